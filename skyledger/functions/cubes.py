@@ -39,6 +39,15 @@ def point_box() -> Column:
     return F.struct(F.struct(*AXES).alias("low"), F.struct(*AXES).alias("high"))
 
 
+def cube_box(cube: Column, edge_km: Column | float) -> Column:
+    """The box that a cube fills."""
+    low, high = (
+        F.struct(*(((cube[i] + offset) * edge_km).alias(axis) for i, axis in enumerate(AXES)))
+        for offset in (0, 1)
+    )
+    return F.struct(low.alias("low"), high.alias("high"))
+
+
 def cubes_around(box: Column, reach_km: Column | float, edge_km: Column | float) -> Column:
     """The cubes that may hold a point within ``reach_km`` of a box."""
     low = F.array(*(F.floor((box["low"][axis] - reach_km) / edge_km) for axis in AXES))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 FIRST_REAL_YEAR = 1901
 LAST_REAL_YEAR = 2100
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 # More than the hours between the first and the last real year.
 _CALENDAR_SPAN = 2**21
 
@@ -40,7 +42,12 @@ def epoch_hour_of(timestamp: Column) -> Column:
 
 def hour_start(hour_number: Column) -> Column:
     """The timestamp at which a numbered hour begins."""
-    return F.timestamp_add("HOUR", hour_number, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    return F.timestamp_add("HOUR", hour_number, F.expr(_EPOCH))
+
+
+def without_zone(instant: Column) -> Column:
+    """An instant as its UTC time without a zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
 
 
 def date_of_hour(hour_number: Column) -> Column:

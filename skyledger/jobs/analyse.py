@@ -49,7 +49,9 @@ def analyse(
     return YearlyMaxReport(yearly_max(store.read(years=years), strict=strict), absent)
 
 
-def answer_sql(readings: DataFrame, statement: str, **parameters: object) -> DataFrame:
+def answer_sql(
+    readings: DataFrame, statement: str, parameters: dict[str, object] | None = None
+) -> DataFrame:
     """Run an analyst's SQL over the views of ``readings``. Parameters are written ``:name``."""
     spark = readings.sparkSession
     catalog.register_views(readings)

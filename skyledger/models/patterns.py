@@ -1,8 +1,8 @@
-"""The leading spatial patterns of daily temperature anomalies, and gaps filled from them.
+"""The leading spatial patterns of daily temperature anomalies.
 
 Daily weather is coherent over about a thousand kilometres, so patterns are learned per region.
 Regions are split until they hold a bounded number of stations, which bounds the matrix that one
-task factors. Anomalies, gaps and the reconstruction are joins and windows around that step.
+task factors. Regions, anomalies and estimates are joins and aggregates around that step.
 """
 
 from dataclasses import dataclass
@@ -16,7 +16,6 @@ from skyledger.functions.cubes import cube_of
 from skyledger.functions.geo import cartesian, has_position, position
 from skyledger.functions.stations import station_id
 from skyledger.models.seasonal import day_angle, year_angle
-from skyledger.operators.hourly import per_station
 from skyledger.operators.quality import sound_temperatures
 from skyledger.operators.skew import splittable
 from skyledger.schema import STATION
@@ -26,21 +25,27 @@ REGION_KM = 1500.0
 STATIONS_PER_REGION = 128
 _HALVINGS = 10
 
-# A day's mean is used if its hours lie so evenly round the clock that the daily cycle cancels.
+# A day's mean is used if its hours lie so evenly about the clock that the daily cycle cancels.
 _MAX_IMBALANCE = 0.3
 
-# A station's seasons start from those of its region, with the weight of about this many days.
+# A yearly wave is held back with the weight of about this many days: a region's towards none, a
+# station's towards its region's. That keeps the normal sane where a record covers one season.
 _SEASON_PRIOR = 2.0
 
 _ITERATIONS = 40
 
+_FACTOR_SCHEMA = (
+    "region string, usaf string, wban string, loadings array<double>, correction array<double>, "
+    "obs_date date, reporting_stations int, scores array<double>"
+)
+
 
 @dataclass(frozen=True)
 class Patterns:
     """A fitted model: a daily mean is the station's seasonal normal plus loadings times scores.
 
-    ``stations`` has each station's ``region``, seasonal coefficients and ``loadings``, which are
-    the spatial patterns, strongest first. ``days`` has each region's daily ``scores``.
+    ``stations`` has each station's ``region``, the coefficients of its ``seasons``, and its
+    ``loadings`` in the spatial patterns, strongest first. ``days`` has each region's ``scores``.
     """
 
     stations: DataFrame
@@ -52,10 +57,6 @@ class Patterns:
         Where ``reporting_stations`` is 0, nothing is known of that day's weather and the estimate
         is the normal alone.
         """
-        angle = year_angle("obs_date")
-        normal = F.col("base") + F.col("year_sin") * F.sin(angle) + F.col("year_cos") * F.cos(angle)
-        products = F.zip_with("loadings", "scores", lambda loading, score: loading * score)
-        anomaly = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
         return (
             station_days.join(self.stations, STATION)
             .join(self.days, ["region", "obs_date"], "left")
@@ -63,12 +64,30 @@ class Patterns:
                 *station_days.columns,
                 "region",
                 F.coalesce("reporting_stations", F.lit(0)).alias("reporting_stations"),
-                normal.alias("normal"),
-                F.coalesce(anomaly, F.lit(0.0)).alias("anomaly"),
+                _normal().alias("normal"),
+                F.coalesce(_dot("loadings", "scores"), F.lit(0.0)).alias("anomaly"),
             )
             .withColumn("estimated_temperature", F.col("normal") + F.col("anomaly"))
         )
 
+    def maps(self) -> DataFrame:
+        """Each station's ``loading`` in each ``pattern`` of its region, in tenths of a degree.
+
+        ``variance_share`` is the pattern's part of what all the region's patterns explain.
+        """
+        rows = self.stations.select(
+            "region", *STATION, F.posexplode("loadings").alias("pattern", "loading")
+        )
+        strength = F.sum(F.col("loading") ** 2)
+        share = F.try_divide(
+            strength.over(Window.partitionBy("region", "pattern")), F.col("region_strength")
+        )
+        return (
+            rows.withColumn("region_strength", strength.over(Window.partitionBy("region")))
+            .withColumns({"pattern": F.col("pattern") + 1, "variance_share": share})
+            .drop("region_strength")
+        )
+
 
 def daily_means(observations: DataFrame) -> DataFrame:
     """Per station and date with a sound reading: ``mean_temperature``, null for a lopsided day."""
@@ -78,72 +97,38 @@ def daily_means(observations: DataFrame) -> DataFrame:
     return checkpoint(sound_temperatures(observations).groupBy(*STATION, "obs_date").agg(mean))
 
 
-def long_gaps(days: DataFrame, min_days: int, max_days: int) -> DataFrame:
-    """One row for each date in a station's outages of ``min_days`` to ``max_days`` dates."""
-    length = F.datediff(F.lead("obs_date").over(per_station().orderBy("obs_date")), "obs_date") - 1
-    gaps = days.withColumn("gap_days", length).where(F.col("gap_days").between(min_days, max_days))
-    dates = gaps.withColumn("step", F.explode(F.sequence(F.lit(1), "gap_days")))
-    return dates.select(*STATION, F.date_add("obs_date", "step").alias("obs_date"), "gap_days")
-
-
-def reconstruct_long_gaps(
-    observations: DataFrame, stations: DataFrame, min_days: int = 3, max_days: int = 1461
-) -> DataFrame:
-    """Estimate the daily mean temperature for every date in each station's long outages.
-
-    A station that is silent for more than ``max_days`` counts as closed for that time.
-    """
-    days = daily_means(observations)
-    return learn_patterns(days, stations).estimate(long_gaps(days, min_days, max_days))
-
-
-def reconstruction_skill(
-    observations: DataFrame, stations: DataFrame, block_days: int = 30, folds: int = 5
-) -> DataFrame:
-    """Hide one in ``folds`` blocks of each station's days, and compare their reconstruction.
-
-    Per region: the error of the estimates, and that of the seasonal normal alone.
-    """
-    days = daily_means(observations).dropna()
-    block = F.floor(F.unix_date("obs_date") / block_days)
-    hidden = F.pmod(block + F.hash(*STATION), folds) == 0
-    estimates = learn_patterns(days.where(~hidden), stations).estimate(days.where(hidden))
-
-    def rmse(estimate: str) -> Column:
-        return F.sqrt(F.avg((F.col(estimate) - F.col("mean_temperature")) ** 2))
-
-    return estimates.groupBy("region").agg(
-        F.count("*").alias("hidden_days"),
-        rmse("estimated_temperature").alias("rmse"),
-        rmse("normal").alias("normal_rmse"),
-    )
-
-
 def learn_patterns(
     days: DataFrame,
     stations: DataFrame,
     patterns: int = 3,
     stations_per_region: int = STATIONS_PER_REGION,
 ) -> Patterns:
-    """Fit seasonal normals and up to ``patterns`` spatial patterns per region to ``daily_means``."""
-    angle = year_angle("obs_date")
-    days = days.dropna().withColumns({"sin": F.sin(angle), "cos": F.cos(angle)})
-    normals = checkpoint(_seasonal_normals(days, _regions(stations, stations_per_region)))
-    normal = F.expr("base + year_sin * sin + year_cos * cos")
+    """Fit seasonal normals and up to ``patterns`` spatial patterns per region to daily means."""
+    days = days.dropna()
+    normals = checkpoint(_regional_normals(days, _regions(stations, stations_per_region)))
+    anomaly = (F.col("mean_temperature") - _normal()).alias("anomaly")
     factors = checkpoint(
         days.join(normals, STATION)
-        .select("region", *STATION, "obs_date", (F.col("mean_temperature") - normal).alias("anomaly"))
+        .select("region", *STATION, "obs_date", year_angle("obs_date").alias("angle"), anomaly)
         .groupBy("region")
-        .applyInPandas(
-            lambda anomalies: _factor_region(anomalies, patterns),
-            "region string, usaf string, wban string, obs_date date, "
-            "reporting_stations int, weights array<double>",
-        )
+        .applyInPandas(lambda anomalies: _factor_region(anomalies, patterns), _FACTOR_SCHEMA)
     )
     of_day = F.col("obs_date").isNotNull()
-    loadings = factors.where(~of_day).select(*STATION, F.col("weights").alias("loadings"))
-    scores = factors.where(of_day).drop(*STATION).withColumnRenamed("weights", "scores")
-    return Patterns(normals.join(loadings, STATION), scores)
+    fitted = normals.join(factors.where(~of_day).drop("region"), STATION)
+    seasons = F.zip_with("seasons", "correction", lambda a, b: a + b).alias("seasons")
+    return Patterns(
+        fitted.select(*STATION, "region", seasons, "loadings"),
+        factors.where(of_day).select("region", "obs_date", "reporting_stations", "scores"),
+    )
+
+
+def _dot(a: str, b: str) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
+
+
+def _normal() -> Column:
+    angle, seasons = year_angle("obs_date"), F.col("seasons")
+    return seasons[0] + seasons[1] * F.sin(angle) + seasons[2] * F.cos(angle)
 
 
 def _regions(stations: DataFrame, capacity: int) -> DataFrame:
@@ -158,82 +143,95 @@ def _regions(stations: DataFrame, capacity: int) -> DataFrame:
         .select("station_id", "level", cube_of(REGION_KM / 2 ** F.col("level")).alias("cube"))
     )
     share = F.pmod(F.xxhash64("station_id"), F.ceil(F.col("count") / capacity))
-    name = F.format_string("%d/%s/%d", "level", F.array_join("cube", ","), share)
+    name = F.concat_ws("/", "level", F.col("cube").cast("array<string>"), share)
     return (
         nested.join(splittable(nested.groupBy("level", "cube").count()), ["level", "cube"])
         .where((F.col("count") <= capacity) | (F.col("level") == _HALVINGS))
-        .withColumn("cube", F.col("cube").cast("array<string>"))
         .groupBy("station_id")
         .agg(F.min_by(name, "level").alias("region"))
     )
 
 
-def _seasonal_normals(days: DataFrame, regions: DataFrame) -> DataFrame:
-    """Fit a yearly wave per station, leaning on the region's where the record is one season.
+def _regional_normals(days: DataFrame, regions: DataFrame) -> DataFrame:
+    """First ``seasons`` for each station: its own level and the yearly wave of its whole region.
 
     A station without a position is a region by itself.
     """
-    pairs = {"ss": ("sin", "sin"), "cc": ("cos", "cos"), "sc": ("sin", "cos")}
-    pairs |= {"st": ("sin", "mean_temperature"), "ct": ("cos", "mean_temperature")}
+    angle = year_angle("obs_date")
+    terms = {"s": F.sin(angle), "c": F.cos(angle), "t": F.col("mean_temperature")}
+    products = ("ss", "cc", "sc", "st", "ct")
     sums = (
-        days.groupBy(*STATION)
+        days.withColumns(terms)
+        .groupBy(*STATION)
         .agg(
-            *(F.avg(name).alias(name) for name in ("sin", "cos", "mean_temperature")),
-            *(F.regr_sxy(a, b).alias(name) for name, (a, b) in pairs.items()),
+            *(F.avg(name).alias(name) for name in terms),
+            *(F.regr_sxy(*pair).alias(pair) for pair in products),
         )
         .withColumn("station_id", station_id())
         .join(regions, "station_id", "left")
         .withColumn("region", F.coalesce("region", "station_id"))
+        .withColumns({pair: F.sum(pair).over(Window.partitionBy("region")) for pair in products})
     )
-    pooled = {name: F.sum(name).over(Window.partitionBy("region")) for name in pairs}
-    own = {name: F.col(name) for name in pairs}
-    return (
-        sums.withColumns(_wave(pooled, F.lit(0.0), F.lit(0.0)))
-        .withColumns(_wave(own, F.col("year_sin"), F.col("year_cos")))
-        .withColumn("base", F.expr("mean_temperature - year_sin * sin - year_cos * cos"))
-        .select(*STATION, "region", "base", "year_sin", "year_cos")
-    )
-
-
-def _wave(sums: dict[str, Column], prior_sin: Column, prior_cos: Column) -> dict[str, Column]:
-    """Solve the two normal equations of a ridge regression that is pulled towards a prior."""
-    ss, cc, sc = sums["ss"] + _SEASON_PRIOR, sums["cc"] + _SEASON_PRIOR, sums["sc"]
-    st, ct = sums["st"] + _SEASON_PRIOR * prior_sin, sums["ct"] + _SEASON_PRIOR * prior_cos
-    determinant = ss * cc - sc * sc
-    return {
-        "year_sin": (cc * st - sc * ct) / determinant,
-        "year_cos": (ss * ct - sc * st) / determinant,
-    }
+    ss, cc, sc, st, ct = map(F.col, products)
+    ss, cc = ss + _SEASON_PRIOR, cc + _SEASON_PRIOR
+    sine = (cc * st - sc * ct) / (ss * cc - sc * sc)
+    cosine = (ss * ct - sc * st) / (ss * cc - sc * sc)
+    level = F.col("t") - sine * F.col("s") - cosine * F.col("c")
+    return sums.select(*STATION, "region", F.array(level, sine, cosine).alias("seasons"))
 
 
 def _factor_region(anomalies: pd.DataFrame, patterns: int) -> pd.DataFrame:
-    """One row of ``weights`` for each station of a region and one for each of its dates."""
-    table = anomalies.pivot(index="obs_date", columns=STATION, values="anomaly").sort_index(axis=1)
-    loadings, scores = _probabilistic_pca(table.to_numpy(), patterns)
-    by_station = table.columns.to_frame(index=False).assign(weights=list(loadings))
-    by_day = table.count(axis=1).reset_index(name="reporting_stations").assign(weights=list(scores))
-    return pd.concat([by_station, by_day]).assign(region=anomalies["region"].iloc[0])
-
-
-def _probabilistic_pca(table: np.ndarray, patterns: int) -> tuple[np.ndarray, np.ndarray]:
-    """Factor a days-by-stations table with holes, by EM (Tipping and Bishop, 1999)."""
+    """One row for each station of a region, and one for each of its dates."""
+    table = anomalies.pivot(index=["obs_date", "angle"], columns=STATION, values="anomaly")
+    table = table.sort_index(axis=1)
+    days = table.count(axis=1).reset_index(name="reporting_stations")
+    angle = days.pop("angle").to_numpy()
+    seasons = np.column_stack([np.ones_like(angle), np.sin(angle), np.cos(angle)])
+    loadings, corrections, scores = _probabilistic_pca(table.to_numpy(), seasons, patterns)
+    stations = table.columns.to_frame(index=False)
+    parts = [
+        stations.assign(loadings=list(loadings), correction=list(corrections)),
+        days.assign(scores=list(scores)),
+    ]
+    rows = pd.concat(parts, ignore_index=True).assign(region=anomalies["region"].iloc[0])
+    return rows.where(rows.notna(), None)
+
+
+def _probabilistic_pca(
+    table: np.ndarray, seasons: np.ndarray, patterns: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Factor a days-by-stations table with holes, by EM (Tipping and Bishop, 1999).
+
+    Each station's seasons are corrected in the same fit. Fitted beforehand, they would absorb the
+    weather of whichever days the station happened to report.
+    """
     seen, values = np.isfinite(table).astype(float), np.nan_to_num(table)
     rank = min(patterns, *table.shape)
-    identity = np.eye(rank)
+    prior = np.diag([*[1.0] * rank, 1e-3, _SEASON_PRIOR, _SEASON_PRIOR])
     _, strengths, directions = np.linalg.svd(values, full_matrices=False)
     loadings = directions[:rank].T * strengths[:rank] / np.sqrt(seen.sum(axis=0))[:, None]
+    corrections = np.zeros((table.shape[1], seasons.shape[1]))
     noise = 1 + np.nanmean(table**2) / 4
-    for iteration in range(_ITERATIONS + 1):
-        information = np.tensordot(seen, loadings[:, :, None] * loadings[:, None, :], 1) / noise
-        doubt = np.linalg.inv(identity + information)
-        scores = np.einsum("dij,dj->di", doubt, values @ loadings) / noise
-        if iteration == _ITERATIONS:
-            break
-        energy = np.tensordot(seen.T, doubt + scores[:, :, None] * scores[:, None, :], 1)
-        evidence = values.T @ scores
-        loadings = np.linalg.solve(energy + identity, evidence[:, :, None])[:, :, 0]
-        noise = max((np.sum(values**2) - np.sum(loadings * evidence)) / seen.sum(), 1)
+
+    def outer(rows: np.ndarray) -> np.ndarray:
+        return rows[:, :, None] * rows[:, None, :]
+
+    def daily_scores() -> tuple[np.ndarray, np.ndarray]:
+        doubt = np.linalg.inv(np.eye(rank) + np.tensordot(seen, outer(loadings), 1) / noise)
+        evidence = (seen * (values - seasons @ corrections.T)) @ loadings / noise
+        return np.einsum("dij,dj->di", doubt, evidence), doubt
+
+    for _ in range(_ITERATIONS):
+        scores, doubt = daily_scores()
+        terms = np.hstack([scores, seasons])
+        moments = outer(terms)
+        moments[:, :rank, :rank] += doubt
+        targets = values.T @ terms
+        weights = np.linalg.solve(np.tensordot(seen.T, moments, 1) + prior, targets[..., None])
+        loadings, corrections = np.hsplit(weights[..., 0], [rank])
+        noise = max((np.sum(values**2) - np.sum(weights[..., 0] * targets)) / seen.sum(), 1)
+
     # Turn the patterns so that they are orthogonal, strongest first, and mostly positive.
     turn = np.linalg.svd(loadings, full_matrices=False)[2].T
     turn *= np.where((loadings @ turn).sum(axis=0) < 0, -1, 1)
-    return loadings @ turn, scores @ turn
+    return loadings @ turn, corrections, daily_scores()[0] @ turn

@@ -80,13 +80,15 @@ def candidate_sites(placed: DataFrame, wanted: int, within_km: float) -> DataFra
     )
     farthest = cubes.greatest_distance(cubes.point_box(), F.col("box"))
     reach = F.least(F.min(farthest), F.lit(within_km)) + cubes.SLACK_KM
-    suitable_level = F.floor(F.log2(within_km / F.col("reach"))).cast("int")
+    suitable_level = F.round(F.log2(within_km / F.col("reach"))).cast("int")
+    gap_to_cube = cubes.least_distance(cubes.point_box(), cubes.cube_box(F.col("cube"), edge))
     searches = (
         gridded.join(splittable(full_cubes), ["level", "cube"], "left")
         .groupBy("site", *cubes.AXES)
         .agg(reach.alias("reach"))
         .withColumn("level", F.least(F.greatest(suitable_level, F.lit(0)), F.lit(FINEST_LEVEL)))
         .withColumn("cube", F.explode(cubes.cubes_around(cubes.point_box(), F.col("reach"), edge)))
+        .where(gap_to_cube <= F.col("reach"))
     )
     return searches.select("site", "level", "cube").join(
         gridded.select("level", "cube", F.col("site").alias("other"), "ids"), ["level", "cube"]

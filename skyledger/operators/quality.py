@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import is_plausible, valid_value
-from skyledger.functions.times import earliest_peak, hour_start, is_real_hour
+from skyledger.functions.times import earliest_peak, hour_start, is_real_hour, real_date
 from skyledger.operators.hourly import hourly_series, hourly_values, per_station
 from skyledger.schema import MEASURES, STATION, STATION_HOUR
 
@@ -157,8 +157,13 @@ def screened_series(observations: DataFrame, stuck_hours: int = 24) -> DataFrame
 
 
 def sound_temperatures(observations: DataFrame) -> DataFrame:
-    """The hourly temperatures in which ``screened_series`` finds no fault."""
-    return screened_series(observations).where(F.col("fault").isNull()).drop("fault")
+    """The hourly temperatures in which ``screened_series`` finds no fault.
+
+    Rows dated after the day of their own load, as a mistyped year causes, are left out too.
+    """
+    misdated = (real_date() > F.col("loaded_at").cast("date")).eqNullSafe(True)
+    screened = screened_series(observations.where(~misdated))
+    return screened.where(F.col("fault").isNull()).drop("fault")
 
 
 def screened_yearly_max(observations: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.models import homogenize, patterns
+from skyledger.models import homogenize, patterns, reconstruction
 from skyledger.operators import copies, neighbours, quality
 from skyledger.sources.tables import read_network, read_observations
 
@@ -59,9 +59,15 @@ def homogenize_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leading_temperature_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct long outages in daily temperatures from their region's leading patterns."""
-    return patterns.reconstruct_long_gaps(*read_network(spark, data_dir))
+    return reconstruction.reconstruct_long_gaps(*read_network(spark, data_dir))
+
+
+def temperature_pattern_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each region's leading patterns of daily anomalies as loadings of its stations."""
+    observations, stations = read_network(spark, data_dir)
+    return patterns.learn_patterns(patterns.daily_means(observations), stations).maps()
 
 
 def gap_reconstruction_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per region how well hidden months are reconstructed from the leading patterns."""
-    return patterns.reconstruction_skill(*read_network(spark, data_dir))
+    return reconstruction.reconstruction_skill(*read_network(spark, data_dir))

@@ -20,5 +20,10 @@ def stated_plans() -> list[str]:
 
 
 def statement(plan: str) -> str:
-    """A plan's statement, complete with the definitions that all statements share."""
-    return f"{_text(_SHARED)}SELECT * FROM (\n{_text(plan)})"
+    """A plan's statement, ready to run."""
+    return with_definitions(_text(plan))
+
+
+def with_definitions(query: str) -> str:
+    """Put the shared definitions, such as ``clean_lines`` and ``hourly_values``, before a query."""
+    return f"{_text(_SHARED)}SELECT * FROM (\n{query})"

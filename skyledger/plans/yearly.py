@@ -25,8 +25,8 @@ def yearly_max_sql(
 ) -> DataFrame:
     """Answer the yearly maxima as SQL over named views, with the years as parameters."""
     years = YearRange.parse(first_year, last_year)
-    readings = read_observations(spark, data_dir)
-    return answer_sql(readings, YEARLY_MAX_STATEMENT, first_year=years.first, last_year=years.last)
+    parameters = {"first_year": years.first, "last_year": years.last}
+    return answer_sql(read_observations(spark, data_dir), YEARLY_MAX_STATEMENT, parameters)
 
 
 def year_range_requests(spark: SparkSession, data_dir: str) -> DataFrame:

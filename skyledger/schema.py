@@ -49,6 +49,9 @@ def reading_schema(measure_type: str = "string") -> str:
     return ", ".join([*times, *measures, "usaf string", "wban string"])
 
 
+# A raw file: the path by which it is known, and the name under which it lies in the raw folder.
+FILE_SCHEMA = "file_path string, name string"
+
 # An observation is a reading together with the time at which it was appended to the store.
 LOADED_AT = "loaded_at timestamp_ntz"
 OBSERVATION_SCHEMA = f"{reading_schema()}, {LOADED_AT}"

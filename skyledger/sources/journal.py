@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources import filesystem
-from skyledger.sources.tables import empty_frame
+from skyledger.sources.empty import empty_frame
 
 
 class ConcurrentWriteError(RuntimeError):

@@ -28,20 +28,21 @@ class KeyedTable:
         rows = self.journal.read("rows", self.schema, since_snapshot)
         return self._newest(rows) if len(since_snapshot) > 1 else rows.drop("version")
 
-    def upsert(self, rows: DataFrame, version: int, **attachments: DataFrame) -> None:
-        """Save ``rows`` as ``version``. A version that is already saved is left as it is.
+    def upsert(self, rows: DataFrame, version: int, **attachments: DataFrame) -> bool:
+        """Save ``rows`` as ``version``. Returns False, and does nothing, if that is already saved.
 
         ``attachments`` are committed together with the rows, as further parts of the journal.
         """
         entries = self.journal.entries()
         if entries and entries[-1].version >= version:
-            return
+            return False
         if entries and len(entries) % SNAPSHOT_EVERY == 0:
             before = self.read().withColumn("version", F.lit(version - 1))
             rows = self._newest(before.unionByName(rows.withColumn("version", F.lit(version))))
         with self.journal.write(version) as entry:
             for part, frame in {"rows": rows, **attachments}.items():
                 frame.write.parquet(entry.folder(part))
+        return True
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.schema import FILE_SCHEMA
 from skyledger.sources import filesystem
 from skyledger.sources.journal import Entry, Journal
 
@@ -59,7 +60,7 @@ class LoadLog:
                 return Load(entry, resumed=True)
         with self.journal.write(number) as entry:
             if files is not None:
-                files.select("file_path").write.parquet(entry.folder("files"))
+                files.write.parquet(entry.folder("files"))
         return Load(entry, resumed=False)
 
     def finish(self, load: Load) -> None:
@@ -77,9 +78,9 @@ class LoadLog:
         return [Load(e, resumed=True) for e in entries if str(e.version) not in finished]
 
     def files(self, load: Load | None = None) -> DataFrame:
-        """The ``file_path`` of every file in one load, or in all loads begun so far."""
+        """The raw files of one load, or of all loads begun so far."""
         entries = [load.entry] if load else self.journal.entries()
-        return self.journal.read("files", "file_path string", entries).select("file_path")
+        return self.journal.read("files", FILE_SCHEMA, entries).drop("version")
 
     def _marker(self, number: int) -> str:
         return f"{self.folder}/finished/{number}"

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources import filesystem
+from skyledger.sources.empty import empty_frame
 from skyledger.sources.loads import appender
-from skyledger.sources.tables import empty_frame
 
 _SCHEMA = "file_path string, line_no bigint, reason string, line string"
 

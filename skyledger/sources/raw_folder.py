@@ -10,12 +10,16 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.times import without_zone
 from skyledger.operators.skew import splittable
+from skyledger.schema import FILE_SCHEMA
 from skyledger.sources import filesystem
-from skyledger.sources.tables import empty_frame
+from skyledger.sources.empty import empty_frame
+from skyledger.sources.scratch import checkpoint
+from skyledger.sources.tables import TABLE_SCHEMAS
 
 LINE_SCHEMA = "file_path string, line string"
 
@@ -25,18 +29,26 @@ LINES_PER_PART = 250_000
 # The most files that one scan is given by name.
 MAX_FILES_BY_NAME = 100_000
 
-# Paths that Hadoop hides or misreads, or that would lead out of the folder, are kept under one
-# percent-encoded name with this prefix.
+# A path that Hadoop would hide, misread or try to decompress, or that would lead out of the
+# folder, is written under one percent-encoded name with this prefix.
 _ENCODED = "%~"
-_NEEDS_ENCODING = r"(\A|/)([._/]|part-|\z)|[\x00-\x1f:\\]|\A%~|\._COPYING_(/|\z)"
+_NEEDS_ENCODING = "|".join(
+    [
+        r"(\A|/)([._/]|part-|\z)",
+        r"[\x00-\x1f:\\]",
+        r"\.(_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)(/|\z)",
+        rf"\A{_ENCODED}",
+    ]
+)
 
 _BYTE_ORDER_MARK = "\ufeff"
 
 
 class RawFolder:
-    """Text files named by their ``file_path`` relative to the folder.
+    """Text files, known by their ``file_path`` relative to the folder.
 
-    As usual in Hadoop, a file may also be a folder of ``part-<n>`` files.
+    As usual in Hadoop, a file may be compressed, or be a folder of ``part-<n>`` files. Its ``name``
+    on disk differs from its ``file_path`` only if ``write`` had to encode it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -44,37 +56,63 @@ class RawFolder:
         self.path = filesystem.qualified(spark, path)
 
     def probe(self, files: DataFrame) -> DataFrame:
-        """``file_path`` and ``found`` for each given path. Empty files are found too.
+        """``file_path``, ``name`` and ``found`` for each given path. Empty files are found too.
 
         The executors ask for exactly these paths, so no folder is listed and no file is opened.
         """
         names = files.select("file_path", _name_on_disk(F.col("file_path")).alias("name"))
-        return names.mapInArrow(partial(_probe, self.path), "file_path string, found boolean")
+        return names.mapInArrow(partial(_probe, self.path), f"{FILE_SCHEMA}, found boolean")
 
     def files(self) -> DataFrame:
-        """The ``file_path`` of every file that has content, without opening any."""
+        """``file_path``, ``name`` and ``modified_at`` of every file that has content."""
         if not filesystem.exists(self.spark, self.path):
-            return empty_frame(self.spark, "file_path string")
+            return empty_frame(self.spark, f"{FILE_SCHEMA}, modified_at timestamp_ntz")
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return filesystem.scan(self.spark, reader, [self.path]).select(self._file_path()).distinct()
+        modified_at = without_zone(F.max("modificationTime")).alias("modified_at")
+        listing = filesystem.scan(self.spark, reader, [self.path])
+        files = listing.groupBy(self._scanned_name()).agg(modified_at)
+        return files.select(_file_path(F.col("name")), "name", "modified_at")
 
     def read(self, subfolders: Iterable[str] | None = None) -> DataFrame:
         """``file_path`` and ``line`` for the whole folder, or for those subfolders that exist."""
         paths = [self.path] if subfolders is None else [f"{self.path}/{s}" for s in subfolders]
         return self._lines([path for path in paths if filesystem.exists(self.spark, path)])
 
+    def read_numbered(self) -> DataFrame:
+        """``file_path``, ``line_no`` and ``line`` for the whole folder: the inverse of ``write``.
+
+        Lines are numbered within the split that a task reads, and then shifted by the lengths of
+        the file's earlier splits, so no task needs a whole file.
+        """
+        if not filesystem.exists(self.spark, self.path):
+            return empty_frame(self.spark, TABLE_SCHEMAS["raw_lines"])
+        split = F.struct("_metadata.file_name", "_metadata.file_block_start").alias("split")
+        lines = checkpoint(
+            self._lines([self.path], split, F.monotonically_increasing_id().alias("id"))
+        )
+        length = F.col("length")
+        earlier = F.sum(length).over(Window.partitionBy("file_path").orderBy("split")) - length
+        shifts = (
+            lines.groupBy("file_path", "split")
+            .agg(F.min("id").alias("first_id"), F.count("*").alias("length"))
+            .select("file_path", "split", (earlier + 1 - F.col("first_id")).alias("shift"))
+        )
+        return lines.join(splittable(shifts), ["file_path", "split"]).select(
+            "file_path", (F.col("id") + F.col("shift")).alias("line_no"), "line"
+        )
+
     def read_files(
         self,
         files: DataFrame,
         within: Iterable[str] | None = None,
         max_paths: int = MAX_FILES_BY_NAME,
     ) -> DataFrame:
-        """The lines of the given existing files.
+        """The lines of files that ``probe`` or ``files`` has found.
 
         Up to ``max_paths`` files are opened by name, and no other file is touched. For more, the
         subfolders ``within`` are scanned and joined with the list, which then stays distributed.
         """
-        names = files.select(_name_on_disk(F.col("file_path"))).take(max_paths + 1)
+        names = files.select("name").take(max_paths + 1)
         if len(names) <= max_paths:
             return self._lines([f"{self.path}/{name}" for (name,) in names])
         wanted = splittable(files.select("file_path"))
@@ -87,7 +125,7 @@ class RawFolder:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         # A file that is moved in keeps its old modification time, and must not be skipped for it.
         text = reader.option("maxFileAge", "36500d").text(filesystem.literal(self.path))
-        return text.select(self._file_path(), F.col("value").alias("line"))
+        return self._with_file_path(text)
 
     def write(
         self, lines: DataFrame, files: DataFrame | None = None, lines_per_part: int = LINES_PER_PART
@@ -117,23 +155,29 @@ class RawFolder:
             .save()
         )
 
-    def _lines(self, paths: list[str]) -> DataFrame:
+    def _lines(self, paths: list[str], *more: Column) -> DataFrame:
         if not paths:
             return empty_frame(self.spark, LINE_SCHEMA)
         reader = self.spark.read.format("text").option("recursiveFileLookup", True)
-        text = filesystem.scan(self.spark, reader, paths)
-        return text.select(self._file_path(), F.col("value").alias("line"))
+        return self._with_file_path(filesystem.scan(self.spark, reader, paths), *more)
 
-    def _file_path(self) -> Column:
-        """Turn the URI of a scanned file back into its ``file_path``."""
+    def _scanned_name(self) -> Column:
+        """Turn the URI of a scanned file or part into the file's relative name on disk."""
         prefix = filesystem.uri(self.spark, self.path).rstrip("/")
         relative = F.substr(F.col("_metadata.file_path"), F.lit(len(prefix) + 2))
         whole = F.regexp_replace(relative, r"/part-[0-9]+\z", "")
-        name = F.url_decode(F.replace(whole, F.lit("+"), F.lit("%2B")))
-        encoded = F.when(name.startswith(_ENCODED), F.substr(name, F.lit(len(_ENCODED) + 1)))
+        unescaped = F.url_decode(F.replace(whole, F.lit("+"), F.lit("%2B")))
         unusual = relative.contains("%") | relative.contains("/part-")
-        decoded = F.coalesce(F.try_url_decode(encoded), name)
-        return F.when(unusual, decoded).otherwise(relative).alias("file_path")
+        return F.when(unusual, unescaped).otherwise(relative).alias("name")
+
+    def _with_file_path(self, text: DataFrame, *more: Column) -> DataFrame:
+        named = text.select(self._scanned_name(), F.col("value").alias("line"), *more)
+        return named.select(_file_path(F.col("name")), *named.columns[1:])
+
+
+def _file_path(name: Column) -> Column:
+    encoded = F.when(name.startswith(_ENCODED), F.substr(name, F.lit(len(_ENCODED) + 1)))
+    return F.coalesce(F.try_url_decode(encoded), name).alias("file_path")
 
 
 def _name_on_disk(file_path: Column) -> Column:
@@ -161,7 +205,7 @@ def _probe(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
     for batch in batches:
         flags = pa.array(map(found, batch["name"].to_pylist()), pa.bool_())
-        yield pa.record_batch({"file_path": batch["file_path"], "found": flags})
+        yield batch.append_column("found", flags)
 
 
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from skyledger.operators.skew import splittable
 from skyledger.schema import READING, STATION_YEAR, reading_schema
 from skyledger.sources import filesystem
+from skyledger.sources.empty import empty_frame
 from skyledger.sources.journal import Entry, Journal
 from skyledger.sources.loads import appender
-from skyledger.sources.tables import empty_frame
 from skyledger.years import YearRange
 
 _YEAR_FOLDER = re.compile(r"year=(-?[0-9]+)")

@@ -1,11 +1,10 @@
 """A data folder: one Parquet table per name, read with a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from skyledger.schema import OBSERVATION_SCHEMA
-from skyledger.sources.filesystem import literal
+from skyledger.schema import LOADED_AT, OBSERVATION_SCHEMA
+from skyledger.sources.filesystem import exists, literal
+from skyledger.sources.store import Store
 
 TABLE_SCHEMAS = {
     "observations": OBSERVATION_SCHEMA,
@@ -26,17 +25,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rows that loads have appended so far, with the time of their load."""
+    """All rows that loads have appended so far, with the time of their load.
+
+    A data folder may hold them as the ORC store ``store`` instead of as a Parquet table.
+    """
+    if exists(spark, f"{data_dir}/store"):
+        return Store(spark, f"{data_dir}/store").read(LOADED_AT)
     return read_table(spark, data_dir, "observations")
 
 
 def read_network(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The observations and the station register."""
     return read_observations(spark, data_dir), read_table(spark, data_dir, "stations")
-
-
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
-    """A frame without rows, which the optimiser folds away."""
-    fields = StructType.fromDDL(schema)
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(1).select(*nulls).limit(0)

@@ -37,7 +37,13 @@ def start(writer: DataStreamWriter, progress_dir: str, every: str | None) -> Str
 
 def keep_current(aggregate: DataFrame, table: KeyedTable, every: str | None) -> StreamingQuery:
     """Save the rows of a streaming aggregate that each batch changes, once per batch."""
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
+
+    def save_changes(changed: DataFrame, number: int) -> None:
+        if not table.upsert(changed, number):
+            # A repeated batch has nothing to save, but must run for its state to be committed.
+            changed.write.format("noop").mode("append").save()
+
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(save_changes)
     return start(writer, progress_dir_of(table), every)
 
 

@@ -40,5 +40,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         )
 
 
-def assert_matches_statement(result: DataFrame, plan: str, data_dir: str) -> None:
-    assert_same_table(result.toArrow(), run_sql(data_dir, statement(plan)))
+def assert_matches_statement(result: DataFrame, plan: str, data_dir: str) -> int:
+    """Returns the number of rows that were compared."""
+    actual = result.toArrow()
+    assert_same_table(actual, run_sql(data_dir, statement(plan)))
+    return actual.num_rows

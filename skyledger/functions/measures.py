@@ -26,14 +26,16 @@ _MAGNUS_B = 2430.4
 def valid_value(measure: str, *, strict: bool = False) -> Column:
     """A measure as a number; null if it is the missing marker or cannot be read.
 
-    With ``strict``, a value that is no integer fails the job instead of counting as missing.
+    With ``strict``, text that is no integer fails the job instead of counting as missing. For a
+    typed store, the optimiser reduces all this to the bare column.
     """
-    text = F.col(measure)
-    number = as_integer(text)
+    stored = F.col(measure)
+    number = as_integer(stored)
     if strict:
-        message = F.format_string(f"{measure} is no integer: '%s'", text)
+        message = F.format_string(f"{measure} is no integer: '%s'", stored)
         number = F.coalesce(number, F.raise_error(message))
-    return F.nullif(number, F.lit(MISSING))
+    is_typed = F.typeof(stored) == "int"
+    return F.when(is_typed, stored.cast("int")).otherwise(F.nullif(number, F.lit(MISSING)))
 
 
 def is_plausible(measure: str) -> Column:

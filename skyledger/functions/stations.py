@@ -11,11 +11,10 @@ def station_id() -> Column:
     return F.concat("usaf", F.lit("-"), "wban")
 
 
-def station_numbers(file_path: Column) -> tuple[Column, Column]:
-    """usaf and wban: the first two dash-separated pieces of the file name, empty if absent."""
-    name = F.substring_index(file_path, "/", -1)
-    first_two = F.substring_index(F.concat(name, F.lit("-")), "-", 2)
-    return F.substring_index(name, "-", 1), F.substring_index(first_two, "-", -1)
+def station_numbers(file_path: Column) -> dict[str, Column]:
+    """usaf and wban: the first two dash-separated pieces of the file name, null if absent."""
+    pieces = F.split(F.substring_index(file_path, "/", -1), "-", 3)
+    return {"usaf": F.get(pieces, 0), "wban": F.get(pieces, 1)}
 
 
 def raw_file_path(year: Column, station: Column) -> Column:

@@ -6,24 +6,28 @@ from pyspark.sql import functions as F
 # Everything up to U+0020 counts as padding: tabs and control characters do, no-break spaces don't.
 _PADDING = "".join(map(chr, range(0x21)))
 
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_PADDED_INTEGER = r"\A[\x00-\x20]*[+-]?[0-9]+[\x00-\x20]*\z"
-
 
 def strip_padding(text: Column) -> Column:
     """Remove blanks and control characters from both ends."""
     return F.btrim(text, F.lit(_PADDING))
 
 
-def has_control_characters(text: Column) -> Column:
-    """Whether the text holds padding other than blanks, which plain ``trim`` would leave."""
-    return text.rlike(r"[\x00-\x1f]")
+def is_printable_ascii(text: Column) -> Column:
+    """Whether each character takes one byte and the only padding is blanks."""
+    return ~text.rlike("[^ -~]")
 
 
-def as_integer(text: Column, *, padded: bool = True) -> Column:
-    """The value of an optional sign and ASCII digits within 32 bits; null for any other text.
+def as_integer(text: Column) -> Column:
+    """The value of an optional sign and ASCII digits within 32 bits, which may be padded.
 
-    The pattern comes first because a failing cast throws inside the JVM, which is slow on dirty
-    data, and because the cast alone would also accept U+007F as padding.
+    Any other text gives null. This is the rule of ``try_cast``, except that the cast also takes
+    U+007F for padding. A failing cast is slow, so text that is empty or begins with a letter, as
+    junk in bulk does, is not tried.
     """
-    return F.when(text.rlike(_PADDED_INTEGER if padded else _INTEGER), text.try_cast("int"))
+    text = text.cast("string")
+    return F.when(text.between("\x00", ":") & ~text.contains("\x7f"), text.try_cast("int"))
+
+
+def as_bare_integer(text: Column) -> Column:
+    """Like ``as_integer``, but null for padded text."""
+    return F.when(text == strip_padding(text), as_integer(text))

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.deliveries import requested_files
 from skyledger.operators.parsing import clean_readings, rejected_lines
 from skyledger.schema import READING
+from skyledger.sources.loads import stamped
 from skyledger.sources.quarantine import Quarantine
 from skyledger.sources.raw_folder import RawFolder
 from skyledger.sources.scratch import checkpoint
@@ -30,12 +30,6 @@ class ConversionReport:
     absent: DataFrame
 
 
-def stamped(readings: DataFrame) -> DataFrame:
-    """Add ``loaded_at``, the present time in UTC, by which later readings supersede these."""
-    now = datetime.now(UTC).replace(tzinfo=None).isoformat()
-    return readings.withColumn("loaded_at", F.lit(now).cast("timestamp_ntz"))
-
-
 def convert(
     spark: SparkSession,
     years: Iterable[int],
@@ -51,8 +45,8 @@ def convert(
     """Append the clean lines of ``<raw_dir>/<year>/<station>-<year>`` to the store.
 
     ``stations`` is a list of ids or a frame with ``station_id``. Absent files are reported and
-    skipped; if none is usable, nothing is written. All files go through one scan and one write.
-    Running it again appends the same rows again.
+    skipped; if none is usable, nothing is written. All files go through one scan and one write,
+    without a shuffle. Running it again appends the same rows again.
     """
     years = sorted(set(years))
     if not isinstance(stations, DataFrame):
@@ -63,7 +57,8 @@ def convert(
     if report.usable_files:
         lines = raw.read_files(requested.where("found"), within=map(str, years))
         readings = clean_readings(lines, fail_on_short_line=fail_on_short_line)
-        Store(spark, store_dir, layout, compression).append(stamped(readings.select(*READING)))
+        store = Store(spark, store_dir, layout, compression)
+        store.append(stamped(readings.select(*READING)), regroup=False)
         if quarantine_dir is not None:
             Quarantine(spark, quarantine_dir).append(rejected_lines(lines))
     return report

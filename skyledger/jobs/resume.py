@@ -1,11 +1,13 @@
 """A conversion of a whole raw folder that can be stopped at any moment and run again."""
 
 import logging
+import math
+from collections.abc import Iterator
+from itertools import islice
 
-from skyledger.jobs.convert import stamped
 from skyledger.operators.parsing import clean_readings
 from skyledger.schema import READING
-from skyledger.sources.loads import LOAD_ID, Load, LoadLog
+from skyledger.sources.loads import LOAD_ID, Load, LoadLog, stamped
 from skyledger.sources.raw_folder import MAX_FILES_BY_NAME, RawFolder
 from skyledger.sources.scratch import checkpoint
 from skyledger.sources.store import Store
@@ -35,24 +37,24 @@ class ResumableConversion:
 
     def run(self, max_loads: int | None = None) -> int:
         """Work until nothing is left or ``max_loads`` are done. Returns the loads done."""
-        waiting, done = self.loads.unfinished(), 0
-        while done != max_loads:
-            load = waiting.pop(0) if waiting else self.begin_load()
-            if load is None:
-                break
+        done = 0
+        for load in islice(self.open_loads(), max_loads):
             self.write(load)
             self.loads.finish(load)
             done += 1
             log.info("finished load %d", load.entry.version)
         return done
 
-    def begin_load(self) -> Load | None:
-        """Record the next files as a load; None if all files are in a load already."""
-        new_files = self.raw.files().join(self.loads.files(), "file_path", "left_anti")
-        files = checkpoint(new_files.orderBy("file_path").limit(self.files_per_load))
-        return None if files.isEmpty() else self.loads.begin(files=files)
+    def open_loads(self) -> Iterator[Load]:
+        """The unfinished loads, and then new ones, each recorded only when it is asked for."""
+        yield from self.loads.unfinished()
+        waiting = checkpoint(self.loads.not_begun(self.raw.files()))
+        for _ in range(math.ceil(waiting.count() / self.files_per_load)):
+            files = self.loads.not_begun(waiting).orderBy("file_path").limit(self.files_per_load)
+            yield self.loads.begin(files=files)
 
     def write(self, load: Load) -> None:
         """Append those rows of a load that the store does not have yet."""
         readings = clean_readings(self.raw.read_files(self.loads.files(load))).select(*READING)
-        self.store.append(stamped(load.still_to_write(readings, lambda: self.store.read(LOAD_ID))))
+        missing = load.still_to_write(readings, lambda: self.store.read(LOAD_ID))
+        self.store.append(stamped(missing), regroup=load.resumed)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.stations import station_id
-from skyledger.operators.hourly import day_profiles
+from skyledger.operators.hourly import fold_days, hourly_series
 from skyledger.operators.skew import splittable
 from skyledger.sources.scratch import checkpoint
 
@@ -34,7 +34,7 @@ def copied_series(
     """
     values = F.array_compact("profile")
     days = (
-        day_profiles(observations)
+        fold_days(hourly_series(observations))
         .where((F.size(values) >= min_values) & (F.size(F.array_distinct(values)) >= min_distinct))
         .select(
             station_id().alias("station"),

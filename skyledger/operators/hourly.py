@@ -7,15 +7,13 @@ Everything here reduces rows before it shuffles them. Afterwards a station has a
 hour of the calendar, however many it had in the store, so windows over a station are bounded.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import valid_value
 from skyledger.functions.times import epoch_hour, is_real_hour, real_date
 from skyledger.schema import STATION
 
-_SLOTS = [f"at_{hour}" for hour in range(24)]
-
 
 def per_station(*also_by: str) -> WindowSpec:
     """A window over the rows of one station."""
@@ -38,43 +36,62 @@ def hourly_values(observations: DataFrame, *measures: str) -> DataFrame:
     return rows.groupBy("epoch_hour", *STATION).agg(*newest)
 
 
-def day_profiles(observations: DataFrame, measure: str = "temperature") -> DataFrame:
-    """One row per station and ``obs_date`` that has a value of one measure.
+def hourly_series(observations: DataFrame, measure: str = "temperature") -> DataFrame:
+    """One row per hourly value of one measure, with ``obs_date``, ``hour`` and ``epoch_hour``.
 
-    ``profile`` holds the day's 24 hourly values, null where there is none. Folding hours into
-    days before the first shuffle moves up to 24 times fewer rows than ``hourly_values``.
+    Hours travel folded into days, which moves up to 24 times fewer rows than ``hourly_values``.
+    The result is partitioned by station, so windows and aggregates per station need no shuffle.
     """
-    rows = at_real_hours(observations).select(
-        *STATION,
-        "obs_date",
-        "hour",
-        valid_value(measure).alias("value"),
-        F.expr("coalesce(loaded_at, TIMESTAMP_NTZ '0001-01-01 00:00:00') AS loaded_at"),
+    later_loads = (
+        per_station("obs_date")
+        .orderBy(F.desc("loaded_at"))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    per_load = rows.groupBy(*STATION, "obs_date", "loaded_at").agg(
-        *(F.expr(f"max(if(hour = {h}, value, NULL)) AS {slot}") for h, slot in enumerate(_SLOTS))
+    return (
+        _loaded_days(observations, measure)
+        .repartition(*STATION)
+        .withColumn("revised", F.coalesce(F.bit_or("hour_bits").over(later_loads), F.lit(0)))
+        .transform(unfold_hours, measure)
+        .where(F.bit_get("revised", "hour") == 0)
+        .select(*STATION, "obs_date", "hour", "epoch_hour", measure)
+    )
+
+
+def _loaded_days(observations: DataFrame, measure: str) -> DataFrame:
+    """What each load brought for a station and date: a ``profile``, and its hours as bits.
+
+    Of the loads that brought the same hours only the last is kept, so reruns add no rows.
+    """
+    hour_bit = F.expr(f"if({measure} IS NULL, NULL, shiftleft(1, hour))")
+    newest_first = Window.partitionBy("obs_date", *STATION, "hour_bits").orderBy(
+        F.desc("loaded_at")
     )
-    newest = [f"max_by({slot}, if({slot} IS NULL, NULL, loaded_at))" for slot in _SLOTS]
-    days = per_load.groupBy(*STATION, "obs_date").agg(
-        F.expr(f"array({', '.join(newest)}) AS profile")
+    return (
+        at_real_hours(observations)
+        .withColumn(measure, valid_value(measure))
+        .groupBy(*STATION, "obs_date", "loaded_at")
+        .agg(_profile(measure), F.bit_or(hour_bit).alias("hour_bits"))
+        .where(F.col("hour_bits").isNotNull())
+        .withColumn("age", F.row_number().over(newest_first))
+        .where("age = 1")
     )
-    return days.where(F.array_max("profile").isNotNull())
 
 
-def unfold_hours(profiles: DataFrame, measure: str = "temperature") -> DataFrame:
-    """One row per value in day profiles, with ``hour``, ``epoch_hour`` and the measure."""
-    slots = profiles.select("*", F.posexplode("profile").alias("hour", measure)).drop("profile")
-    values = slots.where(F.col(measure).isNotNull())
-    return values.withColumn("epoch_hour", epoch_hour("obs_date", F.col("hour")))
+def _profile(measure: str) -> Column:
+    slots = ", ".join(f"max(if(hour = {hour}, {measure}, NULL))" for hour in range(24))
+    return F.expr(f"array({slots}) AS profile")
 
 
-def hourly_series(observations: DataFrame, measure: str = "temperature") -> DataFrame:
-    """The hourly values of one measure, partitioned by station.
+def fold_days(series: DataFrame, measure: str = "temperature") -> DataFrame:
+    """One row per station and ``obs_date``. ``profile`` has a value or null for each hour."""
+    return series.groupBy(*STATION, "obs_date").agg(_profile(measure))
 
-    Stations are brought together while still folded into days. Windows and aggregates per station
-    need no further shuffle.
-    """
-    return unfold_hours(day_profiles(observations, measure).repartition(*STATION), measure)
+
+def unfold_hours(days: DataFrame, measure: str = "temperature") -> DataFrame:
+    """One row per value in ``profile``, with ``hour``, ``epoch_hour`` and the measure."""
+    slots = days.select("*", F.posexplode("profile").alias("hour", measure)).drop("profile")
+    values = slots.where(F.col(measure).isNotNull())
+    return values.withColumn("epoch_hour", epoch_hour("obs_date", F.col("hour")))
 
 
 def daily_temperatures(observations: DataFrame) -> DataFrame:
@@ -83,15 +100,14 @@ def daily_temperatures(observations: DataFrame) -> DataFrame:
     Columns: ``obs_date`` with its ``year`` and ``month``, the number of ``hours`` with a value,
     and their ``low``, ``high`` and ``total``.
     """
-    return day_profiles(observations).select(
-        *STATION,
-        "obs_date",
+    days = hourly_series(observations).groupBy(*STATION, "obs_date")
+    return days.agg(
         F.year("obs_date").alias("year"),
         F.month("obs_date").alias("month"),
-        F.size(F.array_compact("profile")).alias("hours"),
-        F.array_min("profile").alias("low"),
-        F.array_max("profile").alias("high"),
-        F.expr("aggregate(profile, 0L, (sum, value) -> sum + coalesce(value, 0)) AS total"),
+        F.count("*").alias("hours"),
+        F.min("temperature").alias("low"),
+        F.max("temperature").alias("high"),
+        F.sum("temperature").alias("total"),
     )
 
 

@@ -7,7 +7,7 @@ from skyledger.functions.measures import valid_value
 from skyledger.functions.text import as_integer
 from skyledger.functions.times import epoch_hour_of, hours_in_year, is_real_hour
 from skyledger.operators.hourly import at_real_hours, per_station
-from skyledger.operators.skew import splittable
+from skyledger.operators.skew import broadcast_if_small
 from skyledger.schema import MEASURES, MISSING, STATION, STATION_HOUR, STATION_YEAR, YEAR_USAF
 from skyledger.years import YearRange
 
@@ -85,7 +85,7 @@ def repeated_hours(observations: DataFrame) -> DataFrame:
     """
     repeated = observations.groupBy(*STATION_HOUR).count().where("count > 1").drop("count")
     return (
-        observations.join(splittable(repeated), STATION_HOUR, "left_semi")
+        observations.join(broadcast_if_small(repeated), STATION_HOUR, "left_semi")
         .groupBy(*STATION_HOUR)
         .agg(
             F.count("*").alias("row_count"),

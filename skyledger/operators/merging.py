@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.measures import valid_value
 from skyledger.functions.stations import raw_file_path, station_id
 from skyledger.operators.parsing import clean_readings
-from skyledger.operators.skew import splittable
+from skyledger.operators.skew import broadcast_if_small, splittable
 from skyledger.schema import MEASURES, READING, STATION_HOUR, STATION_YEAR
 
 
@@ -24,7 +24,8 @@ def newest_delivered_readings(lines: DataFrame, files: DataFrame) -> DataFrame:
 
     Files that the listing lacks count as oldest; equally old files are ordered by path.
     """
-    dated = clean_readings(lines).join(files.select("file_path", "modified_at"), "file_path", "left")
+    ages = files.select("file_path", "modified_at")
+    dated = clean_readings(lines).join(ages, "file_path", "left")
     winner = F.max(F.struct("modified_at", "file_path", "line_no", *MEASURES)).alias("winner")
     winners = dated.groupBy(*STATION_HOUR).agg(winner)
     return winners.select(*STATION_HOUR, "winner.*").select(*READING)
@@ -36,7 +37,7 @@ def merge_hours(stored: DataFrame, revised: DataFrame) -> DataFrame:
     ``revised`` has one row per station and hour. It is "updated" if it takes the place of stored
     rows and "inserted" if not. The other stored rows of those station-years are "kept".
     """
-    touched = splittable(revised.select(*STATION_YEAR).distinct())
+    touched = broadcast_if_small(revised.select(*STATION_YEAR).distinct())
     affected = stored.join(touched, STATION_YEAR, "left_semi")
     kept = affected.join(splittable(revised.select(*STATION_HOUR)), STATION_HOUR, "left_anti")
     stored_hours = affected.select(*STATION_HOUR).distinct().withColumn("action", F.lit("updated"))

@@ -15,7 +15,7 @@ from skyledger.functions import cubes
 from skyledger.functions.geo import cartesian, distance_km, has_position, position
 from skyledger.functions.stations import station_id
 from skyledger.functions.times import hour_start
-from skyledger.operators.hourly import day_profiles, unfold_hours
+from skyledger.operators.hourly import fold_days, hourly_series, unfold_hours
 from skyledger.operators.skew import splittable
 from skyledger.schema import STATION
 from skyledger.sources.scratch import checkpoint
@@ -119,7 +119,7 @@ def neighbour_outliers(
     observations: DataFrame, stations: DataFrame, tolerance: int = 150, min_neighbours: int = 2
 ) -> DataFrame:
     """The temperatures more than ``tolerance`` off the median of the neighbours at that hour."""
-    profiles = checkpoint(day_profiles(observations))
+    profiles = checkpoint(fold_days(hourly_series(observations)))
     days = (
         pair_with_neighbours(profiles, nearest_stations(stations), "obs_date", "profile")
         .groupBy(*profiles.columns)

@@ -3,6 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.sources.scratch import checkpoint
+
+# A million keys with a few numbers each take about 100 MB as a hash table.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def splittable(lookup: DataFrame) -> DataFrame:
     """Prepare the one-row-per-key side of a join whose other side may have a hot key.
@@ -10,23 +15,32 @@ def splittable(lookup: DataFrame) -> DataFrame:
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle. An
     aggregate by the join key is already partitioned and would be joined in place, sending the
     whole hot key to one task. Forgetting that partitioning costs a shuffle of the small side.
-    Spark still broadcasts it if its measured size allows.
     """
     return lookup.hint("rebalance")
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Compute the narrow, one-row-per-key side of a join first, and count it.
+
+    A small one is broadcast, so the other side is not shuffled at all. A large one is left to a
+    shuffled join that splits hot keys.
+    """
+    lookup = checkpoint(lookup)
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else splittable(lookup)
+
+
 def descending_ranks(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
     """The rank of each distinct ``value`` within ``keys``: 1 plus the rows with a higher value.
 
     Ranks are taken from a histogram, so the window sees distinct values and never a group's rows.
     """
     counts = rows.groupBy(*keys, value).count()
-    hottest_first = Window.partitionBy(*keys).orderBy(F.desc(value))
-    higher = F.sum("count").over(hottest_first) - F.col("count")
+    highest_first = Window.partitionBy(*keys).orderBy(F.desc(value))
+    higher = F.sum("count").over(highest_first) - F.col("count")
     return counts.select(*keys, value, (higher + 1).alias(name))
 
 
 def with_descending_rank(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
     """``rank()`` by descending ``value`` within ``keys``, without sorting a group in one task."""
-    ranks = splittable(descending_ranks(rows, keys, value, name))
+    ranks = broadcast_if_small(descending_ranks(rows, keys, value, name))
     return rows.join(ranks, [*keys, value], "left").select(*rows.columns, name)

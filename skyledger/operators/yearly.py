@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import valid_value
-from skyledger.functions.text import as_integer
-from skyledger.operators.skew import splittable, with_descending_rank
+from skyledger.functions.text import as_bare_integer
+from skyledger.operators.skew import broadcast_if_small, with_descending_rank
 from skyledger.schema import READING, STATION, TIME_FIELDS, YEAR_USAF
 
 
@@ -51,26 +51,21 @@ def temperature_ranks(readings: DataFrame) -> DataFrame:
 def hottest_readings(readings: DataFrame) -> DataFrame:
     """The whole record of every row that reached the maximum of its year and usaf.
 
-    Each input partition first keeps its own hottest rows, so only those are shuffled, and any
-    number of tied rows stays spread over as many tasks as read them.
+    Rows are matched against the maxima instead of being ranked, so no group is gathered or sorted.
     """
-    local_rank = F.rank().over(
-        Window.partitionBy("usaf", "year", "source").orderBy(F.desc("temperature"))
+    maxima = yearly_max(readings).withColumnRenamed("max_temperature", "temperature")
+    return (
+        readings.withColumn("temperature", valid_value("temperature"))
+        .join(broadcast_if_small(maxima), [*YEAR_USAF, "temperature"], "left_semi")
+        .select(*READING)
     )
-    candidates = (
-        with_valid_temperature(readings.select(*READING))
-        .withColumn("source", F.spark_partition_id())
-        .withColumn("local_rank", local_rank)
-        .where("local_rank = 1")
-    )
-    maxima = splittable(yearly_max(readings).withColumnRenamed("max_temperature", "temperature"))
-    return candidates.join(maxima, [*YEAR_USAF, "temperature"], "left_semi").select(*READING)
 
 
 def hottest_stations(maxima: DataFrame, top: int = 10) -> DataFrame:
-    """The ``top`` places of each year in a table of yearly maxima, and the year before's standing."""
+    """The ``top`` places of each year in a table of yearly maxima, with those of a year before."""
     placed = with_descending_rank(maxima, ["year"], "max_temperature", "place")
-    year_before = Window.partitionBy("usaf").orderBy(F.col("year").cast("long")).rangeBetween(-1, -1)
+    in_time = Window.partitionBy("usaf").orderBy(F.col("year").cast("long"))
+    year_before = in_time.rangeBetween(-1, -1)
     return placed.select(
         "*",
         F.max("max_temperature").over(year_before).alias("previous_max"),
@@ -95,7 +90,7 @@ def answer_year_requests(requests: DataFrame, maxima: DataFrame) -> DataFrame:
     ``status`` is "bad_argument", "bad_range", "no_data" or "ok". A range is narrowed to the years
     that have data and then joined by year, so its width costs nothing.
     """
-    first, last = (as_integer(F.get("args", index), padded=False) for index in (0, 1))
+    first, last = (as_bare_integer(F.get("args", index)) for index in (0, 1))
     stored_years = maxima.select(F.collect_set("year")).scalar()
     ranges = requests.select(
         "request_id", first.alias("first"), last.alias("last"), stored_years.alias("stored")

@@ -1,6 +1,7 @@
 """From delivered lines to the store, and reports on the delivery."""
 
 from collections.abc import Iterable
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,9 +62,10 @@ def resume_conversion_after_stop(spark: SparkSession, data_dir: str) -> DataFram
     files_per_load = min(raw.files().count() // 3 + 1, MAX_FILES_BY_NAME)
 
     stopped = ResumableConversion(raw, store, progress_dir, files_per_load)
-    stopped.run(max_loads=1)
-    if unfinished := stopped.begin_load():
-        stopped.write(unfinished)
+    for number, load in enumerate(islice(stopped.open_loads(), 2)):
+        stopped.write(load)
+        if number == 0:
+            stopped.loads.finish(load)
     for _ in range(2):
         ResumableConversion(raw, store, progress_dir).run()
 

@@ -3,6 +3,7 @@
 import secrets
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,12 @@ from skyledger.sources.journal import Entry, Journal
 LOAD_ID = "load_id string"
 
 
+def stamped(readings: DataFrame) -> DataFrame:
+    """Add ``loaded_at``, the present time in UTC, by which later readings supersede these."""
+    now = datetime.now(UTC).replace(tzinfo=None).isoformat()
+    return readings.withColumn("loaded_at", F.lit(now).cast("timestamp_ntz"))
+
+
 def appender(rows: DataFrame) -> DataFrameWriter:
     """A writer that appends ``rows`` and nothing else.
 
@@ -32,16 +39,16 @@ class Load:
     resumed: bool
 
     def still_to_write(self, rows: DataFrame, read_target: Callable[[], DataFrame]) -> DataFrame:
-        """``rows`` stamped with this load's id, less those that the target already has from it.
+        """``rows`` marked with this load's id, less those that the target already has from it.
 
         The earlier run may have written none, some or all of them. Subtracting what is there
         completes the load in each case, and keeps rows that are equal to one another.
         """
-        stamped = rows.withColumn("load_id", F.lit(self.entry.attempt))
+        marked = rows.withColumn("load_id", F.lit(self.entry.attempt))
         if not self.resumed:
-            return stamped
+            return marked
         written = read_target().where(F.col("load_id") == self.entry.attempt)
-        return stamped.exceptAll(written.select(*stamped.columns))
+        return marked.exceptAll(written.select(*marked.columns))
 
 
 class LoadLog:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import without_zone
-from skyledger.operators.skew import splittable
+from skyledger.operators.skew import broadcast_if_small
 from skyledger.schema import FILE_SCHEMA
 from skyledger.sources import filesystem
 from skyledger.sources.empty import empty_frame
@@ -97,7 +97,7 @@ class RawFolder:
             .agg(F.min("id").alias("first_id"), F.count("*").alias("length"))
             .select("file_path", "split", (earlier + 1 - F.col("first_id")).alias("shift"))
         )
-        return lines.join(splittable(shifts), ["file_path", "split"]).select(
+        return lines.join(broadcast_if_small(shifts), ["file_path", "split"]).select(
             "file_path", (F.col("id") + F.col("shift")).alias("line_no"), "line"
         )
 
@@ -115,7 +115,7 @@ class RawFolder:
         names = files.select("name").take(max_paths + 1)
         if len(names) <= max_paths:
             return self._lines([f"{self.path}/{name}" for (name,) in names])
-        wanted = splittable(files.select("file_path"))
+        wanted = broadcast_if_small(files.select("file_path"))
         return self.read(within).join(wanted, "file_path", "left_semi")
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
@@ -138,13 +138,13 @@ class RawFolder:
         lines = lines.select("file_path", "line_no", "line")
         if files is not None:
             lines = lines.unionByName(files.select("file_path"), allowMissingColumns=True)
-        long_files = lines.where(F.col("line_no") > lines_per_part).select("file_path").distinct()
+        long_files = lines.where(F.col("line_no") > lines_per_part).select(
+            "file_path", F.lit(True).alias("in_parts")
+        )
         part = F.floor((F.greatest("line_no", F.lit(1)) - 1) / lines_per_part)
         suffix = F.when(F.col("in_parts"), F.format_string("/part-%08d", part)).otherwise("")
         (
-            lines.join(
-                splittable(long_files.withColumn("in_parts", F.lit(True))), "file_path", "left"
-            )
+            lines.join(broadcast_if_small(long_files.distinct()), "file_path", "left")
             .withColumn("name", F.concat(_name_on_disk(F.col("file_path")), suffix))
             .select("name", "line_no", "line")
             .repartition("name")

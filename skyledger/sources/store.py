@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.skew import splittable
-from skyledger.schema import READING, STATION_YEAR, reading_schema
+from skyledger.schema import READING, STATION_YEAR, YEAR_USAF, reading_schema
 from skyledger.sources import filesystem
 from skyledger.sources.empty import empty_frame
 from skyledger.sources.journal import Entry, Journal
@@ -48,9 +48,13 @@ class Store:
     compression: str = "none"
     typed: bool = False
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows in new files. Columns beyond those of a reading are stored along with them."""
-        self._write(rows, self._layers(self._revisions.entries())[-1])
+    def append(self, rows: DataFrame, *, regroup: bool = True) -> None:
+        """Add rows in new files. Columns beyond those of a reading are stored along with them.
+
+        ``regroup`` brings each year of a usaf into one task, or several if it is too large. Rows
+        that come straight from station files lie together already, and can do without the shuffle.
+        """
+        self._write(rows, self._layers(self._revisions.entries())[-1], regroup)
 
     def replace_station_years(self, rows: DataFrame) -> int:
         """Let ``rows`` supersede all stored rows of their station-years, in one step.
@@ -109,13 +113,16 @@ class Store:
                 return Layout.BY_STATION if name.startswith("usaf=") else Layout.BY_YEAR
         return self.layout if layer == self.path else self._layout_of(self.path)
 
-    def _write(self, rows: DataFrame, layer: str) -> None:
-        # Rebalancing brings a station's year into one file, but splits it if it is too large.
-        arranged = rows.hint("rebalance", "year", "usaf").sortWithinPartitions(
-            *STATION_YEAR, "month", "day", "hour"
+    def _write(self, rows: DataFrame, layer: str, regroup: bool = True) -> None:
+        if regroup:
+            rows = rows.hint("rebalance", *YEAR_USAF)
+        (
+            appender(rows.sortWithinPartitions(*STATION_YEAR, "month", "day", "hour"))
+            .option("compression", self.compression)
+            .option("orc.dictionary.implementation", "hash")
+            .partitionBy(*self._layout_of(layer).value)
+            .orc(layer)
         )
-        writer = appender(arranged).option("compression", self.compression)
-        writer.partitionBy(*self._layout_of(layer).value).orc(layer)
 
     def _folders(self, layer: str, years: YearRange | None, usaf: str | None) -> list[str]:
         wanted = [year for year in self._years_in(layer) if years is None or year in years]

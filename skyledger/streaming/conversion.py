@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.jobs.convert import stamped
 from skyledger.operators.parsing import clean_readings, rejected_lines
 from skyledger.schema import READING
-from skyledger.sources.loads import LOAD_ID, LoadLog
+from skyledger.sources.loads import LOAD_ID, LoadLog, stamped
 from skyledger.sources.quarantine import Quarantine
 from skyledger.sources.store import Store
 from skyledger.streaming.running import start
@@ -31,7 +30,8 @@ def start_conversion(
             return
         load = loads.begin(number)
         readings = clean_readings(batch).select(*READING)
-        store.append(stamped(load.still_to_write(readings, lambda: store.read(LOAD_ID))))
+        missing = load.still_to_write(readings, lambda: store.read(LOAD_ID))
+        store.append(stamped(missing), regroup=load.resumed)
         rejected = rejected_lines(batch)
         quarantine.append(load.still_to_write(rejected, lambda: quarantine.read(LOAD_ID)))
         loads.finish(load)

@@ -44,7 +44,7 @@ def lines_of(spark, texts, path=PATH):
 
 
 def test_each_line_is_rejected_for_the_first_rule_it_breaks(spark):
-    judged = lines_of(spark, REASONS).select("line", parsing.rejection_reason())
+    judged = parsing.judged_lines(lines_of(spark, REASONS)).select("line", "reason")
     assert dict(judged.collect()) == REASONS
 
 

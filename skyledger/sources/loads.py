@@ -89,5 +89,9 @@ class LoadLog:
         entries = [load.entry] if load else self.journal.entries()
         return self.journal.read("files", FILE_SCHEMA, entries).drop("version")
 
+    def not_begun(self, files: DataFrame) -> DataFrame:
+        """Those of ``files`` that are in no load yet."""
+        return files.join(self.files(), "file_path", "left_anti")
+
     def _marker(self, number: int) -> str:
         return f"{self.folder}/finished/{number}"

@@ -105,7 +105,8 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _to_typed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a copy of a store with numbers in place of text."""
-    maintain.migrate_to_typed(Store(spark, args.store).read(LOADED_AT), args.target)
+    readings = Store(spark, args.store).read(LOADED_AT)
+    maintain.migrate_to_typed(readings, args.target, _LAYOUTS[args.layout])
 
 
 def _yearly_max(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -168,7 +169,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_replace, [writes], "raw", "store")
     add(_upsert, [writes, reports], "raw", "store")
     add(_compact, [], "store", "target")
-    add(_to_typed, [], "store", "target")
+    sub = add(_to_typed, [], "store", "target")
+    sub.add_argument("--layout", choices=_LAYOUTS, default="year", help="of the copy")
 
     sub = add(_sql, [reports], "store")
     sub.add_argument("statement")

@@ -21,11 +21,12 @@ def as_integer(text: Column) -> Column:
     """The value of an optional sign and ASCII digits within 32 bits, which may be padded.
 
     Any other text gives null. This is the rule of ``try_cast``, except that the cast also takes
-    U+007F for padding. A failing cast is slow, so text that is empty or begins with a letter, as
-    junk in bulk does, is not tried.
+    U+007F for padding. A failing cast is slow, so the junk that a station may send in bulk is not
+    tried: empty text, words and decimals.
     """
     text = text.cast("string")
-    return F.when(text.between("\x00", ":") & ~text.contains("\x7f"), text.try_cast("int"))
+    promising = text.between("\x00", ":") & ~text.contains(".") & ~text.contains("\x7f")
+    return F.when(promising, text.try_cast("int"))
 
 
 def as_bare_integer(text: Column) -> Column:

@@ -40,12 +40,15 @@ def analyse(
 
     The years are checked before anything is read. Absent years are reported and skipped. With
     ``strict``, a temperature that is no integer fails the job instead of counting as missing.
+    A typed store that is laid out by station is answered from its files' footers alone.
     """
     years = YearRange.parse(first_year, last_year)
     store = Store(spark, store_dir)
     absent = years.without(store.years())
     if absent:
         log.warning("the store has no rows for %s", ", ".join(map(str, absent)))
+    if store.has_footer_maxima():
+        return YearlyMaxReport(store.footer_maxima("temperature", years), absent)
     return YearlyMaxReport(yearly_max(store.read(years=years), strict=strict), absent)
 
 

@@ -2,9 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegressionModel, LinearRegressionModel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ def feature_vector(features: Sequence[Column]) -> Column:
 
 
 def linear_score(
-    model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[Column]
+    model: LinearRegressionModel | GeneralizedLinearRegressionModel, features: Sequence[Column]
 ) -> Column:
     """A fitted model's weighted sum as an expression, which needs no vector per row."""
     weights = model.coefficients.toArray().round(_DECIMALS).tolist()

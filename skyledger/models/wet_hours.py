@@ -3,8 +3,8 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,7 +83,7 @@ def _fit(situations: DataFrame) -> Column:
     if not (wet and dry):
         return F.lit((wet + 1) / (wet + dry + 2))
     features = _features()
-    regression = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5)
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1e-3)
     model = regression.fit(counts.select(feature_vector(features), "label", "count"))
     return 1 / (1 + F.exp(-linear_score(model, features)))
 

@@ -1,6 +1,6 @@
 """Temperature statistics per station, from hourly values. Units are tenths of a degree."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import date_of_hour, earliest_peak, hour_start
@@ -10,15 +10,11 @@ from skyledger.operators.hourly import (
     hourly_values,
     monthly_temperatures,
     per_station,
+    spell_number,
 )
 from skyledger.schema import STATION
 
 
-def spell_number(group: WindowSpec) -> Column:
-    """A number that rows with consecutive ``obs_date`` share within a window's partition."""
-    return F.unix_date("obs_date") - F.row_number().over(group.orderBy("obs_date"))
-
-
 def daily_summaries(observations: DataFrame) -> DataFrame:
     """Temperature, dew point, pressure and wind per station and date with any of the four."""
     measures = ["temperature", "dew", "sea_level", "wind_speed"]
@@ -180,7 +176,6 @@ def yearly_climate_indices(observations: DataFrame) -> DataFrame:
     low, high = F.col("low"), F.col("high")
     return (
         daily_temperatures(observations)
-        .repartition(*STATION, "year")
         .withColumn("frost", low < 0)
         .withColumn("spell", spell_number(per_station("year", "frost")))
         .withColumn("spell_days", F.count("*").over(per_station("year", "frost", "spell")))

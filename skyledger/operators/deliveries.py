@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.stations import raw_file_path
 from skyledger.functions.text import as_integer
 from skyledger.operators.parsing import clean_readings, is_short
+from skyledger.operators.skew import broadcast_if_small
 from skyledger.schema import MISSING, READING, STATION_HOUR, STATION_YEAR
 
 # Line order is checked in blocks of this many lines, so that a huge file is shared among tasks.
@@ -52,13 +53,14 @@ def file_quality(
     Temperatures, repeated hours and steps back in time are counted among clean lines only.
     """
     moment = ((F.col("year").cast("long") * 13 + F.col("month")) * 32 + F.col("day")) * 24
-    clean = clean_readings(lines).select(
+    readings = clean_readings(lines)
+    clean = readings.select(
         "file_path",
         "line_no",
         (moment + F.col("hour")).alias("moment"),
         as_integer(F.col("temperature")).alias("temperature"),
     )
-    hours = clean.groupBy("file_path").agg(F.count_distinct("moment").alias("hours"))
+    hours = _count_hours(readings, ["file_path"], "hours")
     return (
         _line_counts(files, lines)
         .join(_defects_in_line_order(clean, lines_per_block), "file_path", "left")
@@ -116,8 +118,27 @@ def previews(lines: DataFrame, size: int = 5) -> DataFrame:
 def reconcile(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """Count per station-year the hours that are only delivered, only stored, same or different.
 
-    An hour is the same if both sides hold the same set of readings for it, as exact text.
+    An hour is the same if both sides hold the same set of readings for it, as exact text. Only
+    the station-years that the delivery touches are compared. Of the rest of the store, no measure
+    is read and no row is shuffled.
     """
+    touched = broadcast_if_small(delivered.select(*STATION_YEAR).distinct())
+    compared = _compare_hours(delivered, stored.join(touched, STATION_YEAR, "left_semi"))
+    stored_hours = _count_hours(stored, STATION_YEAR, "only_store")
+    untouched = stored_hours.join(touched, STATION_YEAR, "left_anti")
+    return compared.unionByName(untouched, allowMissingColumns=True).fillna(0)
+
+
+def _count_hours(readings: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """The distinct hours for each value of ``keys``, counted from one bit mask per day."""
+    day = [field for field in ("year", "month", "day") if field not in keys]
+    # An hour outside 0-63, which only a damaged store has, falls into a further mask of its day.
+    days = readings.groupBy(*keys, *day, F.shiftright("hour", 6))
+    counted = days.agg(F.expr("bit_count(bit_or(shiftleft(1L, hour & 63))) AS hours"))
+    return counted.groupBy(*keys).agg(F.sum("hours").alias(name))
+
+
+def _compare_hours(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     in_raw, in_store, in_both = 1, 2, 3
     sides = delivered.select(*READING, F.lit(in_raw).alias("side")).unionByName(
         stored.select(*READING, F.lit(in_store).alias("side"))

@@ -6,18 +6,14 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import epoch_hour_of
 
 
-def split_by_load_time(observations: DataFrame, parts: int) -> list[DataFrame]:
-    """Equal spans of ``loaded_at``, oldest first. A load is never split."""
+def delivery_by_load_time(observations: DataFrame, deliveries: int) -> Column:
+    """Number equal spans of ``loaded_at`` from 0, oldest first. A load is never split."""
+    ends = (epoch_hour_of(end("loaded_at")) for end in (F.min, F.max))
+    first, last = (hour or 0 for hour in observations.agg(*ends).first())
     load_hour = epoch_hour_of(F.col("loaded_at"))
-    first, last = observations.agg(F.min(load_hour), F.max(load_hour)).first()
-    return _split(observations, load_hour, first or 0, (last or 0) + 1, parts)
+    return F.width_bucket(load_hour, F.lit(first), F.lit(last + 1), deliveries) - 1
 
 
-def split_by_file(lines: DataFrame, parts: int) -> list[DataFrame]:
-    """About equally many files in each part, in no particular order. A file is never split."""
-    return _split(lines, F.crc32("file_path"), 0, 2**32, parts)
-
-
-def _split(rows: DataFrame, key: Column, start: int, end: int, parts: int) -> list[DataFrame]:
-    part = F.width_bucket(key, F.lit(start), F.lit(end), parts)
-    return [rows.where(part == number) for number in range(1, parts + 1)]
+def delivery_by_file(deliveries: int) -> Column:
+    """Number groups of about equally many files from 0. A file is never split."""
+    return F.crc32("file_path") % deliveries

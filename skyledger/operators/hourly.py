@@ -20,6 +20,11 @@ def per_station(*also_by: str) -> WindowSpec:
     return Window.partitionBy(*STATION, *also_by)
 
 
+def spell_number(group: WindowSpec) -> Column:
+    """A number that rows with consecutive ``obs_date`` share within a window's partition."""
+    return F.unix_date("obs_date") - F.row_number().over(group.orderBy("obs_date"))
+
+
 def at_real_hours(observations: DataFrame) -> DataFrame:
     """The rows whose time can have happened, with ``obs_date`` and ``epoch_hour`` added."""
     dated = observations.where(is_real_hour()).withColumn("obs_date", real_date())
@@ -77,8 +82,17 @@ def _loaded_days(observations: DataFrame, measure: str) -> DataFrame:
     )
 
 
-def _profile(measure: str) -> Column:
-    slots = ", ".join(f"max(if(hour = {hour}, {measure}, NULL))" for hour in range(24))
+def reported_hours(observations: DataFrame) -> DataFrame:
+    """One row per station and real hour that has any row, with the first ``loaded_at`` of them.
+
+    Like ``hourly_series``, the hours travel folded into days and arrive partitioned by station.
+    """
+    days = at_real_hours(observations).groupBy(*STATION, "obs_date")
+    return unfold_hours(days.agg(_profile("loaded_at", "min")).repartition(*STATION), "loaded_at")
+
+
+def _profile(column: str, pick: str = "max") -> Column:
+    slots = ", ".join(f"{pick}(if(hour = {hour}, {column}, NULL))" for hour in range(24))
     return F.expr(f"array({slots}) AS profile")
 
 

@@ -1,12 +1,12 @@
 """What the store holds, and how it got there."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import valid_value
 from skyledger.functions.text import as_integer
-from skyledger.functions.times import epoch_hour_of, hours_in_year, is_real_hour
-from skyledger.operators.hourly import at_real_hours, per_station
+from skyledger.functions.times import epoch_hour_of, hour_start, hours_in_year, is_real_hour
+from skyledger.operators.hourly import per_station, reported_hours
 from skyledger.operators.skew import broadcast_if_small
 from skyledger.schema import MEASURES, MISSING, STATION, STATION_HOUR, STATION_YEAR, YEAR_USAF
 from skyledger.years import YearRange
@@ -48,7 +48,7 @@ def measure_profile(readings: DataFrame) -> DataFrame:
     All measures are summarised side by side and only the summaries are turned into rows.
     """
 
-    def summary(name: str):
+    def summary(name: str) -> Column:
         value = F.col(name)
         valid = F.when(value != MISSING, value)
         return F.struct(
@@ -78,6 +78,41 @@ def station_inventory(readings: DataFrame) -> DataFrame:
     return years.withColumn("completeness", F.col("hours") / hours_in_year(F.col("year")))
 
 
+def reporting_schedules(observations: DataFrame) -> DataFrame:
+    """Each station's usual interval between reports in a year, and how well it kept to it.
+
+    ``interval_hours`` is the most frequent step between reported hours, on ties the shortest.
+    ``missed_reports`` would have fitted into the longer steps. So a station that reports every six
+    hours, or in summer only, can still have a ``reliability`` of 1. A lone report gives no row.
+    """
+    hour, step, steps = F.col("epoch_hour"), F.col("step"), F.col("steps")
+    histogram = (
+        reported_hours(observations)
+        .withColumn("year", F.year("obs_date"))
+        .withColumn("step", hour - F.lag(hour).over(per_station("year").orderBy(hour)))
+        .where(step.isNotNull())
+        .groupBy(*STATION, "year", "step")
+        .agg(
+            F.count("*").alias("steps"),
+            F.min(hour - step).alias("first"),
+            F.max(hour).alias("last"),
+        )
+    )
+    usual = F.first(step).over(per_station("year").orderBy(steps.desc(), step))
+    reports, missed = F.sum(steps) + 1, F.sum(steps * F.floor((step - 1) / F.col("interval_hours")))
+    return (
+        histogram.withColumn("interval_hours", usual)
+        .groupBy(*STATION, "year", "interval_hours")
+        .agg(
+            hour_start(F.min("first")).alias("first_at"),
+            hour_start(F.max("last")).alias("last_at"),
+            reports.alias("reports"),
+            missed.alias("missed_reports"),
+            (reports / (reports + missed)).alias("reliability"),
+        )
+    )
+
+
 def repeated_hours(observations: DataFrame) -> DataFrame:
     """The station hours that are stored more than once. ``versions`` is 1 for plain copies.
 
@@ -103,13 +138,8 @@ def late_loads(observations: DataFrame) -> DataFrame:
     An hour is late if a later hour of its station arrived in an earlier load. Hours that arrived
     before they began are misdated, and neither count nor make others late.
     """
-    arrivals = (
-        at_real_hours(observations)
-        .groupBy(*STATION, "epoch_hour")
-        .agg(F.min("loaded_at").alias("loaded_at"))
-        .withColumn("delay", epoch_hour_of(F.col("loaded_at")) - F.col("epoch_hour"))
-        .where(F.col("delay") >= 0)
-    )
+    delay = epoch_hour_of(F.col("loaded_at")) - F.col("epoch_hour")
+    arrivals = reported_hours(observations).withColumn("delay", delay).where(F.col("delay") >= 0)
     later_hours = (
         per_station().orderBy(F.desc("epoch_hour")).rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import date_of_hour, earliest_peak, hour_start
-from skyledger.operators.hourly import hourly_series, hourly_values, per_station
+from skyledger.operators.hourly import hourly_series, hourly_values, per_station, spell_number
 from skyledger.schema import MISSING, STATION
 
-# A date with at least this total, one millimetre, is a wet day.
+# A date with at least one millimetre is a wet day, and one with at least ten a heavy one.
 WET_DAY = 10
+HEAVY_DAY = 100
 
 
 def _amount(measure: str) -> Column:
@@ -18,7 +19,7 @@ def _amount(measure: str) -> Column:
 
 
 def daily_precipitation(observations: DataFrame) -> DataFrame:
-    """Per station and ``obs_date``: the six-hour ``periods`` that have an amount, and the ``total``.
+    """Per station and ``obs_date``: the six-hour ``periods`` with an amount, and their ``total``.
 
     Periods end at 6, 12, 18 and 24 o'clock. Each takes the six-hour report at its end, or failing
     that the sum of its one-hour reports, so no rain is counted twice.
@@ -55,6 +56,34 @@ def monthly_precipitation(observations: DataFrame) -> DataFrame:
     )
 
 
+def yearly_precipitation_indices(observations: DataFrame) -> DataFrame:
+    """Indices of drought and heavy rain per station and year.
+
+    ``wet_day_intensity`` is the mean total of the wet days, and ``max_five_days`` the highest total
+    of five consecutive dates of the year. A date without an amount ends a dry or a wet spell.
+    """
+    total, wet = F.col("total"), F.col("wet")
+    five_days = per_station("year").orderBy(F.unix_date("obs_date")).rangeBetween(-4, 0)
+    return (
+        daily_precipitation(observations)
+        .withColumns({"year": F.year("obs_date"), "wet": total >= WET_DAY})
+        .withColumn("five_days", F.sum(total).over(five_days))
+        .withColumn("spell", spell_number(per_station("year", "wet")))
+        .withColumn("spell_days", F.count("*").over(per_station("year", "wet", "spell")))
+        .groupBy(*STATION, "year")
+        .agg(
+            F.count("*").alias("days"),
+            F.sum(total).alias("total"),
+            F.count_if(wet).alias("wet_days"),
+            F.count_if(total >= HEAVY_DAY).alias("heavy_days"),
+            F.avg(F.when(wet, total)).alias("wet_day_intensity"),
+            F.max("five_days").alias("max_five_days"),
+            F.max(F.when(wet, 0).otherwise(F.col("spell_days"))).alias("longest_dry_spell"),
+            F.max(F.when(wet, F.col("spell_days")).otherwise(0)).alias("longest_wet_spell"),
+        )
+    )
+
+
 def heaviest_precipitation(
     observations: DataFrame, durations: Sequence[int] = (1, 6, 24)
 ) -> DataFrame:

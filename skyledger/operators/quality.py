@@ -1,11 +1,14 @@
 """Finding gaps and faults in station records. Temperatures are in tenths of a degree."""
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import is_plausible, valid_value
-from skyledger.functions.times import earliest_peak, hour_start, is_real_hour, real_date
-from skyledger.operators.hourly import hourly_series, hourly_values, per_station
+from skyledger.functions.times import earliest_peak, epoch_hour, hour_start, is_real_hour, real_date
+from skyledger.operators.hourly import at_real_hours, hourly_series, per_station
 from skyledger.schema import MEASURES, STATION, STATION_HOUR
 
 
@@ -15,46 +18,63 @@ def implausible_values(readings: DataFrame) -> DataFrame:
     The checks are each measure's physical range, named after the measure,
     "dew_above_temperature", and "time" for an hour that cannot have happened.
     """
-
-    def finding(name: str, failed: Column, value: Column) -> Column:
-        return F.when(failed, F.struct(F.lit(name).alias("failed_check"), value.alias("bad_value")))
-
-    findings = F.array(
-        *(finding(name, ~is_plausible(name), F.col(name)) for name in MEASURES),
-        finding("dew_above_temperature", F.col("dew") > F.col("temperature"), F.col("dew")),
-        finding("time", ~is_real_hour(), F.lit(None).cast("int")),
-    )
+    checks = {
+        **{name: (~is_plausible(name), F.col(name)) for name in MEASURES},
+        "dew_above_temperature": (F.col("dew") > F.col("temperature"), F.col("dew")),
+        "time": (~is_real_hour(), F.lit(None).cast("int")),
+    }
+    findings = [
+        F.when(failed, F.struct(F.lit(name).alias("failed_check"), value.alias("bad_value")))
+        for name, (failed, value) in checks.items()
+    ]
+    # Nearly every row passes, and needs no list of findings.
+    any_failed = reduce(or_, (failed for failed, _ in checks.values()))
     return (
         readings.withColumns({name: valid_value(name) for name in MEASURES})
-        .select(*STATION_HOUR, F.explode(findings).alias("finding"))
+        .select(*STATION_HOUR, F.explode(F.when(any_failed, F.array(*findings))).alias("finding"))
         .where(F.col("finding").isNotNull())
         .select(*STATION_HOUR, "finding.*")
     )
 
 
-def reporting_gaps(observations: DataFrame, longer_than_hours: int = 24) -> DataFrame:
+def reporting_gaps(observations: DataFrame, longer_than_days: int = 1) -> DataFrame:
     """The outages between two successive temperatures of a station.
 
-    ``reported_hours`` tells a broken thermometer, where other rows kept coming, from silence.
+    ``reported_hours`` tells a broken thermometer, where other rows kept coming, from silence. No
+    such outage fits into one date, so a date travels as its first and last hour with a temperature
+    and a bit for each hour with a row.
     """
-    in_time = per_station().orderBy("epoch_hour")
-    hour, before = F.col("epoch_hour"), F.col("hour_before")
-    return (
-        hourly_values(observations, "temperature")
-        .withColumn("report", F.row_number().over(in_time).cast("long"))
-        .where(F.col("temperature").isNotNull())
-        .select(
-            "*",
-            F.lag("epoch_hour").over(in_time).alias("hour_before"),
-            F.lag("report").over(in_time).alias("report_before"),
+    measured = F.when(valid_value("temperature").isNotNull(), F.col("hour"))
+    days = (
+        at_real_hours(observations)
+        .withColumn("measured", measured)
+        .groupBy(*STATION, "obs_date")
+        .agg(
+            F.expr("bit_or(shiftleft(1, hour)) AS hour_bits"),
+            F.min("measured").alias("first"),
+            F.max("measured").alias("last"),
         )
-        .where(hour - before > longer_than_hours)
+    )
+    in_time = per_station().orderBy("obs_date")
+    reports_so_far = F.sum(F.bit_count("hour_bits")).over(in_time)
+
+    def moment(hour: str) -> Column:
+        reports_before = reports_so_far - F.expr(f"bit_count(shiftright(hour_bits, {hour}))")
+        number = epoch_hour("obs_date", F.col(hour)).cast("long")
+        return F.struct(number.alias("hour"), reports_before.alias("reports"))
+
+    before, after = F.col("before"), F.col("opening")
+    return (
+        days.withColumns({"opening": moment("first"), "closing": moment("last")})
+        .where(F.col("first").isNotNull())
+        .withColumn("before", F.lag("closing").over(in_time))
+        .where(after["hour"] - before["hour"] > 24 * longer_than_days)
         .select(
             *STATION,
-            hour_start(before).alias("last_before"),
-            hour_start(hour).alias("first_after"),
-            (hour - before - 1).cast("long").alias("missing_hours"),
-            (F.col("report") - F.col("report_before") - 1).alias("reported_hours"),
+            hour_start(before["hour"]).alias("last_before"),
+            hour_start(after["hour"]).alias("first_after"),
+            (after["hour"] - before["hour"] - 1).alias("missing_hours"),
+            (after["reports"] - before["reports"] - 1).alias("reported_hours"),
         )
     )
 

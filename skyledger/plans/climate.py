@@ -59,6 +59,11 @@ def monthly_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     return precipitation.monthly_precipitation(read_observations(spark, data_dir))
 
 
+def yearly_precipitation_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each station's yearly dry and wet spells, heavy days and wettest five days."""
+    return precipitation.yearly_precipitation_indices(read_observations(spark, data_dir))
+
+
 def heaviest_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each station's heaviest precipitation of the year over 1, 6 and 24 hours."""
     return precipitation.heaviest_precipitation(read_observations(spark, data_dir))

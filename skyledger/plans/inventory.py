@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs.summaries import add_coverage_sketches
-from skyledger.operators import inventory, sketches
+from skyledger.operators import inventory, register, sketches
 from skyledger.sources.scratch import new_folder
-from skyledger.sources.tables import read_observations
+from skyledger.sources.tables import read_network, read_observations, read_table
 from skyledger.years import YearRange
 
 
@@ -24,6 +24,17 @@ def station_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.station_inventory(read_observations(spark, data_dir))
 
 
+def reporting_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer each station's reporting interval per year, and count the reports that it missed."""
+    return inventory.reporting_schedules(read_observations(spark, data_dir))
+
+
+def station_register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where the register, the station list and the store disagree, and incomplete entries."""
+    station_list = read_table(spark, data_dir, "station_list")
+    return register.audit_register(*read_network(spark, data_dir), station_list)
+
+
 def repeated_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hours that are stored more than once, and tell copies from conflicts."""
     return inventory.repeated_hours(read_observations(spark, data_dir))

@@ -1,12 +1,13 @@
 """Backfills of the streaming jobs: the tables arrive in deliveries, with a restart after each."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.jobs.summaries import yearly_max_table
+from skyledger.schema import MEASURES, STATION_HOUR
 from skyledger.sources.quarantine import Quarantine
 from skyledger.sources.raw_folder import RawFolder
 from skyledger.sources.scratch import new_folder
@@ -17,11 +18,20 @@ from skyledger.streaming.conversion import start_conversion
 from skyledger.streaming.replay import replay_files, replay_observations
 
 
-def _backfill(spark: SparkSession, data_dir: str, *jobs: Callable[..., StreamingQuery]) -> str:
-    """Replay the observations to jobs that each get a new folder; return the first job's."""
+def _backfill(
+    spark: SparkSession,
+    data_dir: str,
+    *jobs: Callable[..., StreamingQuery],
+    measures: Sequence[str] = ("temperature",),
+) -> str:
+    """Replay the observations to jobs that each get a new folder; return the first job's.
+
+    Only the ``measures`` that the jobs read are copied along.
+    """
+    observations = read_observations(spark, data_dir).select(*STATION_HOUR, "loaded_at", *measures)
     folders = [new_folder(spark, job.__name__.removeprefix("start_")) for job in jobs]
     bound = [partial(job, folder=folder) for job, folder in zip(jobs, folders, strict=True)]
-    replay_observations(read_observations(spark, data_dir), new_folder(spark, "inbox"), *bound)
+    replay_observations(observations, *bound)
     return folders[0]
 
 
@@ -47,13 +57,14 @@ def stream_yearly_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each reading on once, although reruns deliver it again."""
-    folder = _backfill(spark, data_dir, readings.start_distinct_readings)
+    folder = _backfill(spark, data_dir, readings.start_distinct_readings, measures=MEASURES)
     return readings.read_distinct_readings(spark, folder)
 
 
 def stream_daily_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish daily temperatures, closing each day after two weeks and setting later rows aside."""
-    folder = _backfill(spark, data_dir, daily.start_daily_temperature, daily.start_late_rows)
+    jobs = daily.start_daily_temperature, daily.start_late_rows
+    folder = _backfill(spark, data_dir, *jobs, measures=MEASURES)
     return daily.read_daily_temperature(spark, folder)
 
 
@@ -71,5 +82,5 @@ def stream_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reporting_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each station's periods of unbroken reporting, which late rows may join."""
-    folder = _backfill(spark, data_dir, readings.start_reporting_periods)
+    folder = _backfill(spark, data_dir, readings.start_reporting_periods, measures=())
     return readings.reporting_periods_table(spark, folder).read()

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.jobs.analyse import YEARLY_MAX_STATEMENT, analyse, answer_sql
+from skyledger.jobs.maintain import migrate_to_typed
 from skyledger.operators import sketches, yearly
 from skyledger.plans.staging import starting_store
-from skyledger.sources.scratch import checkpoint
+from skyledger.sources.scratch import checkpoint, new_folder
 from skyledger.sources.store import Layout
 from skyledger.sources.tables import read_observations, read_table
 from skyledger.years import YearRange
@@ -20,6 +21,13 @@ def yearly_max_temperature(
     return analyse(spark, store.path, years.first, years.last).maxima
 
 
+def yearly_max_from_footers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Migrate to a typed store by station, and take all yearly maxima from its ORC footers."""
+    observations = read_observations(spark, data_dir)
+    store = migrate_to_typed(observations, new_folder(spark, "typed"), Layout.BY_STATION)
+    return store.footer_maxima("temperature")
+
+
 def yearly_max_sql(
     spark: SparkSession, data_dir: str, first_year: str = "2016", last_year: str = "2018"
 ) -> DataFrame:

@@ -1,19 +1,25 @@
-"""Spark sessions for the command line. The library itself works with any classic session."""
+"""Spark sessions, and the settings that suit this data."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Applied only where neither the caller nor the cluster has chosen a value.
 SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
     # A station-year is about half a megabyte; Spark's default assumes 4 MB per opened file.
     "spark.sql.files.openCostInBytes": "512k",
+    # Hours are shuffled folded into days, so a shuffled byte stands for much work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Split a hot join partition even where that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Task counts whose defaults are meant for a cluster. On one machine they follow its cores.
+_TASK_COUNTS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -26,11 +32,24 @@ def build_session(
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in unset_among(spark, SQL_DEFAULTS).items():
-        spark.conf.set(key, value)
+    apply_defaults(spark)
     return spark
 
 
+def apply_defaults(spark: SparkSession) -> None:
+    """Tune a session where neither the caller nor the cluster has. No result depends on it."""
+    defaults = dict(SQL_DEFAULTS)
+    if is_single_machine(spark):
+        defaults |= dict.fromkeys(_TASK_COUNTS, str(spark.sparkContext.defaultParallelism))
+    for key, value in unset_among(spark, defaults).items():
+        spark.conf.set(key, value)
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """The part of ``settings`` for which the session still has Spark's own default."""
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

@@ -4,10 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from skyledger.session import scoped_settings, unset_among
-
 _GLOB_CHARACTERS = re.compile(r"([\\*?\[\]{}])")
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -63,17 +60,18 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system."""
+    filesystem, location = _resolve(spark, source)
+    if not filesystem.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def literal(path: str) -> str:
     """Escape a path so that Spark's readers don't take it for a glob pattern."""
     return _GLOB_CHARACTERS.sub(r"\\\1", path)
 
 
-def scan(spark: SparkSession, reader: DataFrameReader, paths: list[str]) -> DataFrame:
-    """Load exactly ``paths``.
-
-    Spark would list with one task per folder. Station folders are many and nearly empty, so the
-    listing is given two tasks per core instead.
-    """
-    tasks = {_LISTING_TASKS: str(2 * spark.sparkContext.defaultParallelism)}
-    with scoped_settings(spark, unset_among(spark, tasks)):
-        return reader.load([literal(path) for path in paths])
+def scan(reader: DataFrameReader, paths: list[str]) -> DataFrame:
+    """Load exactly ``paths``."""
+    return reader.load([literal(path) for path in paths])

@@ -66,4 +66,4 @@ class Journal:
         reader = self.spark.read.format("parquet").schema(schema)
         reader = reader.option("basePath", f"{self.root}/{part}")
         folders = [entry.folder(part) for entry in entries]
-        return filesystem.scan(self.spark, reader, folders).drop("attempt")
+        return filesystem.scan(reader, folders).drop("attempt")

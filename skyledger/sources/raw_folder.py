@@ -69,7 +69,7 @@ class RawFolder:
             return empty_frame(self.spark, f"{FILE_SCHEMA}, modified_at timestamp_ntz")
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         modified_at = without_zone(F.max("modificationTime")).alias("modified_at")
-        listing = filesystem.scan(self.spark, reader, [self.path])
+        listing = filesystem.scan(reader, [self.path])
         files = listing.groupBy(self._scanned_name()).agg(modified_at)
         return files.select(_file_path(F.col("name")), "name", "modified_at")
 
@@ -135,18 +135,19 @@ class RawFolder:
         Paths in ``files`` that have no lines become empty files. A file that exists is kept.
         """
         filesystem.create_folder(self.spark, self.path)
+        overflow = lines.where(F.col("line_no") > lines_per_part)
         lines = lines.select("file_path", "line_no", "line")
         if files is not None:
             lines = lines.unionByName(files.select("file_path"), allowMissingColumns=True)
-        long_files = lines.where(F.col("line_no") > lines_per_part).select(
-            "file_path", F.lit(True).alias("in_parts")
-        )
-        part = F.floor((F.greatest("line_no", F.lit(1)) - 1) / lines_per_part)
-        suffix = F.when(F.col("in_parts"), F.format_string("/part-%08d", part)).otherwise("")
+        name = _name_on_disk(F.col("file_path"))
+        if not overflow.isEmpty():
+            long_files = overflow.select("file_path", F.lit(True).alias("in_parts")).distinct()
+            lines = lines.join(broadcast_if_small(long_files), "file_path", "left")
+            part = F.floor((F.greatest("line_no", F.lit(1)) - 1) / lines_per_part)
+            suffix = F.when(F.col("in_parts"), F.format_string("/part-%08d", part)).otherwise("")
+            name = F.concat(name, suffix)
         (
-            lines.join(broadcast_if_small(long_files.distinct()), "file_path", "left")
-            .withColumn("name", F.concat(_name_on_disk(F.col("file_path")), suffix))
-            .select("name", "line_no", "line")
+            lines.select(name.alias("name"), "line_no", "line")
             .repartition("name")
             .sortWithinPartitions("name", "line_no")
             .mapInArrow(partial(_write_files, self.path), "name string")
@@ -159,7 +160,7 @@ class RawFolder:
         if not paths:
             return empty_frame(self.spark, LINE_SCHEMA)
         reader = self.spark.read.format("text").option("recursiveFileLookup", True)
-        return self._with_file_path(filesystem.scan(self.spark, reader, paths), *more)
+        return self._with_file_path(filesystem.scan(reader, paths), *more)
 
     def _scanned_name(self) -> Column:
         """Turn the URI of a scanned file or part into the file's relative name on disk."""

@@ -9,16 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.skew import splittable
-from skyledger.schema import READING, STATION_YEAR, YEAR_USAF, reading_schema
+from skyledger.schema import MEASURES, READING, STATION_YEAR, YEAR_USAF, reading_schema
+from skyledger.session import scoped_settings
 from skyledger.sources import filesystem
 from skyledger.sources.empty import empty_frame
 from skyledger.sources.journal import Entry, Journal
 from skyledger.sources.loads import appender
+from skyledger.sources.scratch import checkpoint
 from skyledger.years import YearRange
 
 _YEAR_FOLDER = re.compile(r"year=(-?[0-9]+)")
 _UNESCAPED_IN_FOLDER_NAMES = re.compile(r"[A-Za-z0-9]+")
 
+# A station-year fills a few kilobytes per column, for which ORC would allocate 256 KB buffers.
+_SMALL_FILE_BUFFER_BYTES = 16 * 2**10
+
+# Only Spark's newer ORC reader can answer an aggregate from the statistics in a file's footer.
+_FOOTER_READER = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.orc.aggregatePushdown": "true",
+}
+
 
 class Layout(Enum):
     """The folders into which a store sorts its rows."""
@@ -38,8 +49,8 @@ class Store:
     station-years that they supersede. ``read`` applies revisions, and compaction folds them into
     a plain store again.
 
-    ``layout`` decides how a new store is laid out; an existing one keeps the layout it has.
-    ``typed`` stores hold the measures as numbers instead of text.
+    ``typed`` stores hold the measures as numbers instead of text. This and ``layout`` need only be
+    given for a new store; an existing one is recognised for what it is.
     """
 
     spark: SparkSession
@@ -96,6 +107,33 @@ class Store:
             rows = self._without_superseded(older, entries, years).unionByName(rows)
         return rows if with_revision else rows.drop("revision")
 
+    def is_typed(self) -> bool:
+        """Whether the measures are stored as numbers."""
+        to_become_typed = self.typed and not self.years()
+        return to_become_typed or filesystem.exists(self.spark, self._typed_marker)
+
+    def has_footer_maxima(self) -> bool:
+        """Whether every file holds current, numeric rows of a single year and usaf."""
+        by_station = self._layout_of(self.path) is Layout.BY_STATION
+        return by_station and self.is_typed() and not self._revisions.entries()
+
+    def footer_maxima(self, measure: str, years: YearRange | None = None) -> DataFrame:
+        """``max_<measure>`` of each year and usaf that has one, without reading a single row."""
+        if not self.has_footer_maxima():
+            raise ValueError(f"{self.path} is not a typed store by station without revisions")
+        highest = F.max(measure).alias(f"max_{measure}")
+        with scoped_settings(self.spark, _FOOTER_READER):
+            rows = self._files(self.path, self._folders(self.path, years))
+            maxima = checkpoint(rows.groupBy(*YEAR_USAF).agg(highest))
+        return _with_empty_usaf(maxima).dropna()
+
+    def _measure_type(self) -> str:
+        return "int" if self.is_typed() else "string"
+
+    @property
+    def _typed_marker(self) -> str:
+        return f"{self.path}/_typed"
+
     @property
     def _revisions(self) -> Journal:
         return Journal(self.spark, f"{self.path}/_revisions")
@@ -114,17 +152,21 @@ class Store:
         return self.layout if layer == self.path else self._layout_of(self.path)
 
     def _write(self, rows: DataFrame, layer: str, regroup: bool = True) -> None:
+        measure_type = self._measure_type()
+        if {kind for name, kind in rows.dtypes if name in MEASURES} != {measure_type}:
+            raise TypeError(f"the measures in {self.path} are of type {measure_type}")
+        if measure_type == "int" and not filesystem.exists(self.spark, self._typed_marker):
+            filesystem.create_marker(self.spark, self._typed_marker)
         if regroup:
-            rows = rows.hint("rebalance", *YEAR_USAF)
-        (
-            appender(rows.sortWithinPartitions(*STATION_YEAR, "month", "day", "hour"))
-            .option("compression", self.compression)
-            .option("orc.dictionary.implementation", "hash")
-            .partitionBy(*self._layout_of(layer).value)
-            .orc(layer)
-        )
-
-    def _folders(self, layer: str, years: YearRange | None, usaf: str | None) -> list[str]:
+            grouped = rows.hint("rebalance", *YEAR_USAF)
+            rows = grouped.sortWithinPartitions(*STATION_YEAR, "month", "day", "hour")
+        layout = self._layout_of(layer)
+        writer = appender(rows).option("compression", self.compression)
+        if layout is Layout.BY_STATION:
+            writer = writer.option("orc.compress.size", _SMALL_FILE_BUFFER_BYTES)
+        writer.partitionBy(*layout.value).orc(layer)
+
+    def _folders(self, layer: str, years: YearRange | None, usaf: str | None = None) -> list[str]:
         wanted = [year for year in self._years_in(layer) if years is None or year in years]
         folders = [f"{layer}/year={year}" for year in wanted]
         if usaf is None or not _UNESCAPED_IN_FOLDER_NAMES.fullmatch(usaf):
@@ -132,6 +174,13 @@ class Store:
         of_station = [f"{folder}/usaf={usaf}" for folder in folders]
         return [folder for folder in of_station if filesystem.exists(self.spark, folder)]
 
+    def _files(self, layer: str, folders: list[str], extra: tuple[str, ...] = ()) -> DataFrame:
+        schema = ", ".join([reading_schema(self._measure_type()), *extra])
+        if not folders:
+            return empty_frame(self.spark, schema)
+        reader = self.spark.read.format("orc").schema(schema).option("basePath", layer)
+        return filesystem.scan(reader, folders)
+
     def _scan(
         self,
         layer: str,
@@ -139,16 +188,10 @@ class Store:
         years: YearRange | None = None,
         usaf: str | None = None,
     ) -> DataFrame:
-        schema = ", ".join([reading_schema("int" if self.typed else "string"), *extra])
         by_station = self._layout_of(layer) is Layout.BY_STATION
-        folders = self._folders(layer, years, usaf if by_station else None)
-        if not folders:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.format("orc").schema(schema).option("basePath", layer)
-        rows = filesystem.scan(self.spark, reader, folders)
+        rows = self._files(layer, self._folders(layer, years, usaf if by_station else None), extra)
         if by_station:
-            # A folder name cannot tell empty text from null, and usaf is never null.
-            rows = rows.fillna("", subset="usaf")
+            rows = _with_empty_usaf(rows)
         if usaf is not None:
             rows = rows.where(F.col("usaf") == usaf)
         return rows.select(*READING, *(column.split()[0] for column in extra))
@@ -162,3 +205,8 @@ class Store:
         newest = splittable(replaced.groupBy(*STATION_YEAR).agg(F.max("version").alias("version")))
         same_station_year = [rows[key] == newest[key] for key in STATION_YEAR]
         return rows.join(newest, [*same_station_year, rows.revision < newest.version], "left_anti")
+
+
+def _with_empty_usaf(rows: DataFrame) -> DataFrame:
+    """A folder name cannot tell empty text from null, and usaf is never null."""
+    return rows.fillna("", subset="usaf")

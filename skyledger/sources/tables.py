@@ -1,8 +1,12 @@
-"""A data folder: one Parquet table per name, read with a declared schema."""
+"""A data folder: one Parquet table per name, read with a declared schema.
+
+Every plan starts here, so this is also where a caller's own session gets the library's defaults.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schema import LOADED_AT, OBSERVATION_SCHEMA
+from skyledger.session import apply_defaults
 from skyledger.sources.filesystem import exists, literal
 from skyledger.sources.store import Store
 
@@ -21,6 +25,7 @@ TABLE_SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder of files."""
+    apply_defaults(spark)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(literal(f"{data_dir}/{name}.parquet"))
 
 
@@ -29,9 +34,10 @@ def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A data folder may hold them as the ORC store ``store`` instead of as a Parquet table.
     """
-    if exists(spark, f"{data_dir}/store"):
-        return Store(spark, f"{data_dir}/store").read(LOADED_AT)
-    return read_table(spark, data_dir, "observations")
+    if not exists(spark, f"{data_dir}/store"):
+        return read_table(spark, data_dir, "observations")
+    apply_defaults(spark)
+    return Store(spark, f"{data_dir}/store").read(LOADED_AT)
 
 
 def read_network(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -6,7 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.operators.periods import daily_periods, join_periods
 from skyledger.schema import READING, STATION, reading_schema
 from skyledger.sources.keyed_table import KeyedTable
-from skyledger.streaming.running import progress_dir_of, start
+from skyledger.streaming.running import STREAM_DEFAULTS, progress_dir_of, start
+
+# Keeping count of the rows in the state would cost a second lookup for every new reading.
+_UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
 
 
 def start_distinct_readings(
@@ -19,7 +22,7 @@ def start_distinct_readings(
     """
     distinct = stream.select(*READING).dropDuplicates()
     writer = distinct.writeStream.format("parquet").option("path", folder)
-    return start(writer, f"{folder}/_progress", every)
+    return start(writer, f"{folder}/_progress", every, STREAM_DEFAULTS | _UNCOUNTED_STATE)
 
 
 def read_distinct_readings(spark: SparkSession, folder: str) -> DataFrame:

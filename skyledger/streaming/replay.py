@@ -9,27 +9,35 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.operators.history import split_by_file, split_by_load_time
-from skyledger.sources.loads import appender
+from skyledger.operators.history import delivery_by_file, delivery_by_load_time
+from skyledger.sources import filesystem
 from skyledger.sources.raw_folder import RawFolder
+from skyledger.sources.scratch import new_folder
 from skyledger.streaming.running import read_observation_stream
 
 StreamJob = Callable[[DataFrame], StreamingQuery]
 
 
-def replay_observations(
-    observations: DataFrame, inbox: str, *jobs: StreamJob, deliveries: int = 3
-) -> None:
-    """Deliver all observations into ``inbox`` in load order, each load whole."""
-    for loads in split_by_load_time(observations, deliveries):
-        appender(loads).parquet(inbox)
-        _work_off(read_observation_stream(observations.sparkSession, inbox), jobs)
+def replay_observations(observations: DataFrame, *jobs: StreamJob, deliveries: int = 3) -> None:
+    """Deliver all observations in load order, each load whole.
+
+    One pass writes every delivery to a working folder, from which they move into an inbox in turn.
+    """
+    spark = observations.sparkSession
+    waiting, inbox = new_folder(spark, "waiting"), new_folder(spark, "inbox")
+    numbered = observations.withColumn("delivery", delivery_by_load_time(observations, deliveries))
+    numbered.write.partitionBy("delivery").parquet(waiting)
+    filesystem.create_folder(spark, inbox)
+    for name in (f"delivery={number}" for number in range(deliveries)):
+        if filesystem.exists(spark, f"{waiting}/{name}"):
+            filesystem.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
+        _work_off(read_observation_stream(spark, inbox), jobs)
 
 
 def replay_files(lines: DataFrame, raw: RawFolder, *jobs: StreamJob, deliveries: int = 3) -> None:
     """Deliver all lines into ``raw`` as text files, each file whole."""
-    for files in split_by_file(lines, deliveries):
-        raw.write(files)
+    for number in range(deliveries):
+        raw.write(lines.where(delivery_by_file(deliveries) == number))
         _work_off(raw.stream(), jobs)
 
 

@@ -1,5 +1,7 @@
 """Reading observations as a stream, and starting queries with shared defaults."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -27,11 +29,16 @@ def read_observation_stream(spark: SparkSession, inbox: str) -> DataFrame:
     return reader.option("maxFileAge", "36500d").parquet(literal(inbox))
 
 
-def start(writer: DataStreamWriter, progress_dir: str, every: str | None) -> StreamingQuery:
+def start(
+    writer: DataStreamWriter,
+    progress_dir: str,
+    every: str | None,
+    defaults: Mapping[str, str] = STREAM_DEFAULTS,
+) -> StreamingQuery:
     """Start a query, or continue it from the progress it has saved."""
     spark = SparkSession.active()
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with scoped_settings(spark, unset_among(spark, STREAM_DEFAULTS)):
+    with scoped_settings(spark, unset_among(spark, defaults)):
         return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
 
 

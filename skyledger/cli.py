@@ -65,6 +65,7 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
         quarantine_dir=args.quarantine,
         layout=_LAYOUTS[args.layout],
         compression=args.compression,
+        regroup=not args.no_shuffle,
     )
 
 
@@ -155,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     stations.add_argument("--stations", nargs="+", metavar="USAF-WBAN")
     stations.add_argument("--station-file", help="a text file with one station id per line")
     sub.add_argument("--fail-on-short-line", action="store_true")
+    sub.add_argument("--no-shuffle", action="store_true", help="faster, but writes more files")
     sub.add_argument("--quarantine", help="keep the dropped lines in this folder")
 
     sub = add(_yearly_max, [reports], "store")

@@ -30,12 +30,11 @@ def valid_value(measure: str, *, strict: bool = False) -> Column:
     typed store, the optimiser reduces all this to the bare column.
     """
     stored = F.col(measure)
-    number = as_integer(stored)
+    value = F.when(F.typeof(stored) == "int", stored.cast("int"))
     if strict:
         message = F.format_string(f"{measure} is no integer: '%s'", stored)
-        number = F.coalesce(number, F.raise_error(message))
-    is_typed = F.typeof(stored) == "int"
-    return F.when(is_typed, stored.cast("int")).otherwise(F.nullif(number, F.lit(MISSING)))
+        value = value.when(as_integer(stored).isNull(), F.raise_error(message))
+    return value.otherwise(as_integer(stored, unless=MISSING))
 
 
 def is_plausible(measure: str) -> Column:

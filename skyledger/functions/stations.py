@@ -12,9 +12,10 @@ def station_id() -> Column:
 
 
 def station_numbers(file_path: Column) -> dict[str, Column]:
-    """usaf and wban: the first two dash-separated pieces of the file name, null if absent."""
-    pieces = F.split(F.substring_index(file_path, "/", -1), "-", 3)
-    return {"usaf": F.get(pieces, 0), "wban": F.get(pieces, 1)}
+    """usaf and wban: the first two dash-separated pieces of the file name, empty if absent."""
+    name = F.concat(F.substring_index(file_path, "/", -1), F.lit("-"))
+    both = F.substring_index(name, "-", 2)
+    return {"usaf": F.substring_index(both, "-", 1), "wban": F.substring_index(both, "-", -1)}
 
 
 def raw_file_path(year: Column, station: Column) -> Column:

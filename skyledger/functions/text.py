@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # Everything up to U+0020 counts as padding: tabs and control characters do, no-break spaces don't.
 _PADDING = "".join(map(chr, range(0x21)))
 
+_BARE_INTEGER = r"\A[+-]?[0-9]+\z"
+_PADDED_INTEGER = r"\A[\x00-\x20]*[+-]?[0-9]+[\x00-\x20]*\z"
+
 
 def strip_padding(text: Column) -> Column:
     """Remove blanks and control characters from both ends."""
@@ -14,21 +17,17 @@ def strip_padding(text: Column) -> Column:
 
 def is_printable_ascii(text: Column) -> Column:
     """Whether each character takes one byte and the only padding is blanks."""
-    return ~text.rlike("[^ -~]")
+    return text.rlike(r"\A[ -~]*\z")
 
 
-def as_integer(text: Column) -> Column:
-    """The value of an optional sign and ASCII digits within 32 bits, which may be padded.
+def as_integer(text: Column, *, padded: bool = True, unless: int | None = None) -> Column:
+    """The value of an optional sign and ASCII digits within 32 bits; null for any other text.
 
-    Any other text gives null. This is the rule of ``try_cast``, except that the cast also takes
-    U+007F for padding. A failing cast is slow, so the junk that a station may send in bulk is not
-    tried: empty text, words and decimals.
+    The value ``unless`` gives null as well. The pattern comes first because a failing cast throws
+    inside the JVM, which is a hundred times slower for a station that sends nothing but junk.
     """
     text = text.cast("string")
-    promising = text.between("\x00", ":") & ~text.contains(".") & ~text.contains("\x7f")
-    return F.when(promising, text.try_cast("int"))
-
-
-def as_bare_integer(text: Column) -> Column:
-    """Like ``as_integer``, but null for padded text."""
-    return F.when(text == strip_padding(text), as_integer(text))
+    readable = text.rlike(_PADDED_INTEGER if padded else _BARE_INTEGER)
+    if unless is None:
+        return F.when(readable, text.try_cast("int"))
+    return F.when((text != str(unless)) & readable, F.nullif(text.try_cast("int"), F.lit(unless)))

@@ -41,24 +41,27 @@ def convert(
     quarantine_dir: str | None = None,
     layout: Layout = Layout.BY_STATION,
     compression: str = "none",
+    regroup: bool = True,
 ) -> ConversionReport:
     """Append the clean lines of ``<raw_dir>/<year>/<station>-<year>`` to the store.
 
     ``stations`` is a list of ids or a frame with ``station_id``. Absent files are reported and
-    skipped; if none is usable, nothing is written. All files go through one scan and one write,
-    without a shuffle. Running it again appends the same rows again.
+    skipped; if none is usable, nothing is written. All files go through one scan and one write.
+    Running it again appends the same rows again.
+
+    ``regroup`` gives each partition one new file. Without it nothing is shuffled, which suits a
+    large delivery; the price is a further file where several raw files feed one partition.
     """
-    years = sorted(set(years))
     if not isinstance(stations, DataFrame):
         stations = spark.createDataFrame([(name,) for name in stations], "station_id string")
     raw = RawFolder(spark, raw_dir)
     requested = checkpoint(raw.probe(requested_files(stations, years)))
     report = _report(requested)
     if report.usable_files:
-        lines = raw.read_files(requested.where("found"), within=map(str, years))
+        lines = raw.read_probed(requested)
         readings = clean_readings(lines, fail_on_short_line=fail_on_short_line)
         store = Store(spark, store_dir, layout, compression)
-        store.append(stamped(readings.select(*READING)), regroup=False)
+        store.append(stamped(readings.select(*READING)), regroup=regroup)
         if quarantine_dir is not None:
             Quarantine(spark, quarantine_dir).append(rejected_lines(lines))
     return report

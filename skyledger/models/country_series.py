@@ -89,7 +89,8 @@ def _solve_levels(months: pd.DataFrame, overlaps: pd.DataFrame) -> pd.DataFrame:
             system[np.ix_(part, part)] + np.outer(share, share) / share.sum(),
             tied["departure"] + share * tied["anchor"].sum() / share.sum(),
         )
-    dated = months.assign(year=months["period"] // 12, month=months["period"] % 12 + 1, level=levels)
+    years, months_before = divmod(months["period"], 12)
+    dated = months.assign(year=years, month=months_before + 1, level=levels)
     return dated[["country", "year", "month", "station_count", "plain_mean", "level"]]
 
 

@@ -59,7 +59,7 @@ def forecast_next_day_max(observations: DataFrame, test_year: int = 2018) -> For
 
 
 def _examples(observations: DataFrame) -> DataFrame:
-    """One row per date that follows a date with a maximum. ``x_`` columns see earlier dates only."""
+    """One row per date that follows one with a maximum. ``x_`` columns see earlier dates only."""
     in_time = per_station().orderBy("day")
 
     def past(column: str, days: int, ago: int = 1) -> Column:

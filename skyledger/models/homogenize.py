@@ -78,7 +78,8 @@ def _shifts(days: DataFrame, stations: DataFrame, search: ShiftSearch) -> DataFr
     links = nearest_stations(
         stations.join(reporting, "station_id", "left_semi"), search.neighbours, search.within_km
     )
-    return _strongest_nearby(_confirmed(_pair_steps(_differences(days, links), search), search), search)
+    steps = _pair_steps(_differences(days, links), search)
+    return _strongest_nearby(_confirmed(steps, search), search)
 
 
 def _differences(days: DataFrame, links: DataFrame) -> DataFrame:
@@ -86,7 +87,8 @@ def _differences(days: DataFrame, links: DataFrame) -> DataFrame:
     by_hour = F.map_zip_with("values", "theirs", lambda _, own, theirs: own - theirs)
     total = F.aggregate("gaps", F.lit(0), lambda so_far, gap: so_far + gap)
     return (
-        pair_with_neighbours(days.select(*STATION, "obs_date", "values"), links, "obs_date", "values")
+        days.select(*STATION, "obs_date", "values")
+        .transform(pair_with_neighbours, links, "obs_date", "values")
         .withColumn("gaps", F.array_compact(F.map_values(by_hour)))
         .select(
             *STATION,
@@ -104,7 +106,8 @@ def _pair_steps(differences: DataFrame, search: ShiftSearch) -> DataFrame:
     def side(first: int, last: int) -> Column:
         frame = in_time.rangeBetween(first, last)
         statistics = {"days": F.count, "mean": F.avg, "variance": F.var_samp}
-        return F.struct(*(f("difference").over(frame).alias(name) for name, f in statistics.items()))
+        fields = (of("difference").over(frame).alias(name) for name, of in statistics.items())
+        return F.struct(*fields)
 
     sides = differences.withColumns(
         {"before": side(-search.window_days, -1), "after": side(0, search.window_days - 1)}

@@ -18,7 +18,7 @@ def fit_weibull(observations: DataFrame, min_hours: int = 30, min_speeds: int =
     """The maximum-likelihood Weibull shape and scale of each station's non-calm wind speeds.
 
     The likelihood depends only on how often each speed occurs, so a station is fitted from a
-    histogram of at most 900 entries. It needs ``min_hours`` values and ``min_speeds`` distinct ones.
+    histogram of at most 900 entries. It needs ``min_hours`` values, ``min_speeds`` different.
     """
     speed, count = F.col("wind_speed"), F.col("count")
     histograms = (
@@ -40,7 +40,7 @@ def fit_weibull(observations: DataFrame, min_hours: int = 30, min_speeds: int =
 
 
 def _maximum_likelihood(histograms: pa.Array) -> pa.Array:
-    """Solve the likelihood equation, which rises with the shape, for a batch of stations at once."""
+    """Solve the likelihood equation, which rises with the shape, for a batch of stations."""
     sizes = histograms.value_lengths().to_numpy()
     speeds, counts = (field.to_numpy() for field in histograms.flatten().flatten())
     station = np.repeat(np.arange(len(sizes)), sizes)

@@ -25,15 +25,13 @@ _PAIR = ["station_a", "station_b"]
 HOLDERS_PER_BUCKET = 256
 
 
-def copied_series(
-    observations: DataFrame, min_days: int = 3, min_values: int = 8, min_distinct: int = 4
-) -> DataFrame:
-    """The pairs of stations with identical hourly temperatures on at least ``min_days`` dates.
+def telling_days(observations: DataFrame, min_values: int = 8, min_distinct: int = 4) -> DataFrame:
+    """The ``pattern`` of hourly temperatures of each ``station`` and ``obs_date``.
 
     Only days with ``min_values`` values, ``min_distinct`` of them different, are telling enough.
     """
     values = F.array_compact("profile")
-    days = (
+    return checkpoint(
         fold_days(hourly_series(observations))
         .where((F.size(values) >= min_values) & (F.size(F.array_distinct(values)) >= min_distinct))
         .select(
@@ -42,13 +40,40 @@ def copied_series(
             F.array_join(F.col("profile").cast("array<string>"), ",", "").alias("pattern"),
         )
     )
-    return pairs_sharing_days(checkpoint(days), min_days)
+
+
+def copied_series(observations: DataFrame, min_days: int = 3) -> DataFrame:
+    """The pairs of stations with identical hourly temperatures on at least ``min_days`` dates."""
+    return pairs_sharing_days(telling_days(observations), min_days)
+
+
+def copy_originals(observations: DataFrame, min_days: int = 3) -> DataFrame:
+    """The stations to leave out so that a site counts once, each with the ``original_id`` to keep.
+
+    Of all stations that hold the same day, the lowest id is taken for its original. A site with
+    many ids thus gives one row for each further id, where ``copied_series`` gives one per pair.
+    """
+    days = telling_days(observations)
+    originals = days.groupBy(*_DAY).agg(
+        F.min("station").alias("original_id"), F.count("*").alias("holders")
+    )
+    return (
+        days.join(splittable(originals.where("holders > 1")), _DAY)
+        .where(F.col("station") != F.col("original_id"))
+        .groupBy(F.col("station").alias("station_id"), "original_id")
+        .agg(
+            F.count("*").alias("copied_days"),
+            F.min("obs_date").alias("first_date"),
+            F.max("obs_date").alias("last_date"),
+        )
+        .where(F.col("copied_days") >= min_days)
+    )
 
 
 def pairs_sharing_days(
     days: DataFrame, min_days: int, holders_per_bucket: int = HOLDERS_PER_BUCKET
 ) -> DataFrame:
-    """The pairs of ``station`` with the same ``pattern`` on at least ``min_days`` of ``obs_date``."""
+    """The pairs of ``station`` that share ``obs_date`` and ``pattern`` ``min_days`` times."""
     holders = days.groupBy(*_DAY).agg(F.count("*").alias("holders")).where("holders > 1")
     widespread_first = Window.partitionBy("station").orderBy(F.desc("holders"), "obs_date")
     shared = checkpoint(
@@ -91,9 +116,8 @@ def _shared_stretches(days: DataFrame, holders_per_bucket: int) -> DataFrame:
     )
     branch = [*_DAY, "side", "bucket", "way"]
     # A struct compares equal even where the day inside it is null, so it can serve as a join key.
-    partners = members.select(
-        F.col("station").alias("station_b"), *_DAY, "side", "bucket", F.struct("beyond").alias("way")
-    )
+    way = F.struct("beyond").alias("way")
+    partners = members.select(F.col("station").alias("station_b"), *_DAY, "side", "bucket", way)
     together = (F.col("beyond") == F.col("way.beyond")).eqNullSafe(True)
     return (
         members.select(F.col("station").alias("station_a"), *_DAY, "side", "beyond", "weight")

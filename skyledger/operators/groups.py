@@ -82,7 +82,7 @@ def _linked_cubes(sites: DataFrame, edge_km: float, link_km: float, listed: int)
 
 
 def _cube_contents(sites: DataFrame, edge_km: float, listed: int) -> DataFrame:
-    """Per ``cube``, its ``content``: its box, some ``sites``, and whether these are the ``whole``."""
+    """Each ``cube`` with its ``content``: a box, some ``sites``, and if they are the ``whole``."""
     gridded = sites.withColumn("cube", cubes.cube_of(edge_km))
     scattered = Window.partitionBy("cube").orderBy(F.xxhash64("site"), "site")
     some = (

@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import is_plausible, valid_value
@@ -100,7 +100,9 @@ def mark_spikes(series: DataFrame, jump: int = 150, within_hours: int = 6) -> Da
     return flanked.withColumn("spike", (close & apart).eqNullSafe(True)).drop("since", "until")
 
 
-def temperature_spikes(observations: DataFrame, jump: int = 150, within_hours: int = 6) -> DataFrame:
+def temperature_spikes(
+    observations: DataFrame, jump: int = 150, within_hours: int = 6
+) -> DataFrame:
     """The single readings that jump away from both neighbours; see ``mark_spikes``."""
     marked = mark_spikes(hourly_series(observations), jump, within_hours)
     return marked.where("spike").select(

@@ -26,7 +26,30 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     shuffled join that splits hot keys.
     """
     lookup = checkpoint(lookup)
-    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else splittable(lookup)
+    return F.broadcast(lookup) if _is_small(lookup) else splittable(lookup)
+
+
+def _is_small(lookup: DataFrame) -> bool:
+    return lookup.count() <= MAX_BROADCAST_ROWS
+
+
+def rows_at_maximum(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """All rows that have the highest ``value`` within their ``keys``, without gathering a group.
+
+    Rows are matched against the maxima. If those are too many to broadcast, each task first drops
+    all but its own highest rows, so that little more than the result is shuffled.
+    """
+    maxima = checkpoint(rows.groupBy(*keys).agg(F.max(value).alias(value)))
+    if _is_small(maxima):
+        return rows.join(F.broadcast(maxima), [*keys, value], "left_semi").select(*rows.columns)
+    highest_first = Window.partitionBy(*keys, "task").orderBy(F.desc(value))
+    return (
+        rows.withColumn("task", F.spark_partition_id())
+        .withColumn("place", F.rank().over(highest_first))
+        .where("place = 1")
+        .join(splittable(maxima), [*keys, value], "left_semi")
+        .select(*rows.columns)
+    )
 
 
 def descending_ranks(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:

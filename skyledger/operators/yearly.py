@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import valid_value
-from skyledger.functions.text import as_bare_integer
-from skyledger.operators.skew import broadcast_if_small, with_descending_rank
+from skyledger.functions.text import as_integer
+from skyledger.operators.skew import rows_at_maximum, with_descending_rank
 from skyledger.schema import READING, STATION, TIME_FIELDS, YEAR_USAF
 
 
@@ -49,16 +49,9 @@ def temperature_ranks(readings: DataFrame) -> DataFrame:
 
 
 def hottest_readings(readings: DataFrame) -> DataFrame:
-    """The whole record of every row that reached the maximum of its year and usaf.
-
-    Rows are matched against the maxima instead of being ranked, so no group is gathered or sorted.
-    """
-    maxima = yearly_max(readings).withColumnRenamed("max_temperature", "temperature")
-    return (
-        readings.withColumn("temperature", valid_value("temperature"))
-        .join(broadcast_if_small(maxima), [*YEAR_USAF, "temperature"], "left_semi")
-        .select(*READING)
-    )
+    """The whole record of every row that reached the maximum of its year and usaf."""
+    numeric = readings.select(*READING).withColumn("temperature", valid_value("temperature"))
+    return rows_at_maximum(numeric, YEAR_USAF, "temperature")
 
 
 def hottest_stations(maxima: DataFrame, top: int = 10) -> DataFrame:
@@ -90,7 +83,7 @@ def answer_year_requests(requests: DataFrame, maxima: DataFrame) -> DataFrame:
     ``status`` is "bad_argument", "bad_range", "no_data" or "ok". A range is narrowed to the years
     that have data and then joined by year, so its width costs nothing.
     """
-    first, last = (as_bare_integer(F.get("args", index)) for index in (0, 1))
+    first, last = (as_integer(F.get("args", index), padded=False) for index in (0, 1))
     stored_years = maxima.select(F.collect_set("year")).scalar()
     ranges = requests.select(
         "request_id", first.alias("first"), last.alias("last"), stored_years.alias("stored")

@@ -26,7 +26,8 @@ DELIVERY_YEARS = YearRange(2016, 2018)
 def _converted_store(spark: SparkSession, data_dir: str, years: Iterable[int]) -> Store:
     """Write the delivery out as text files and convert the listed stations into a new store."""
     raw, store = delivered_folder(spark, data_dir), Store(spark, new_folder(spark, "store"))
-    convert(spark, years, read_table(spark, data_dir, "station_list"), raw.path, store.path)
+    stations = read_table(spark, data_dir, "station_list")
+    convert(spark, years, stations, raw.path, store.path, regroup=False)
     return store
 
 

@@ -42,6 +42,11 @@ def copied_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.copied_series(read_observations(spark, data_dir))
 
 
+def copied_station_originals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name for each station that copies another the one id to keep in its place."""
+    return copies.copy_originals(read_observations(spark, data_dir))
+
+
 def neighbour_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag temperatures that disagree strongly with nearby stations at the same hour."""
     return neighbours.neighbour_outliers(*read_network(spark, data_dir))

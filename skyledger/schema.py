@@ -39,6 +39,7 @@ STATION = ["usaf", "wban"]
 YEAR_USAF = ["year", "usaf"]
 STATION_YEAR = ["year", *STATION]
 STATION_HOUR = [*STATION, *TIME_FIELDS]
+STORE_ORDER = [*STATION_YEAR, "month", "day", "hour"]
 READING = [*TIME_FIELDS, *MEASURES, *STATION]
 
 

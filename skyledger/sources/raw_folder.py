@@ -1,9 +1,10 @@
 """The folder of fixed-width text files that stations deliver."""
 
 import itertools
+import math
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from operator import itemgetter
 from urllib.parse import quote
@@ -29,6 +30,10 @@ LINES_PER_PART = 250_000
 # The most files that one scan is given by name.
 MAX_FILES_BY_NAME = 100_000
 
+# Beyond that number, tasks open the files themselves: this many each, if none exceeds this size.
+FILES_PER_TASK = 256
+SMALL_FILE_BYTES = 16 * 2**20
+
 # A path that Hadoop would hide, misread or try to decompress, or that would lead out of the
 # folder, is written under one percent-encoded name with this prefix.
 _ENCODED = "%~"
@@ -42,6 +47,7 @@ _NEEDS_ENCODING = "|".join(
 )
 
 _BYTE_ORDER_MARK = "\ufeff"
+_MAX_NAME_BYTES = 255
 
 
 class RawFolder:
@@ -56,12 +62,14 @@ class RawFolder:
         self.path = filesystem.qualified(spark, path)
 
     def probe(self, files: DataFrame) -> DataFrame:
-        """``file_path``, ``name`` and ``found`` for each given path. Empty files are found too.
+        """``file_path``, ``name``, ``found`` and ``size`` for each given path.
 
         The executors ask for exactly these paths, so no folder is listed and no file is opened.
+        Empty files are found too. A file in parts has no ``size``.
         """
         names = files.select("file_path", _name_on_disk(F.col("file_path")).alias("name"))
-        return names.mapInArrow(partial(_probe, self.path), f"{FILE_SCHEMA}, found boolean")
+        schema = f"{FILE_SCHEMA}, found boolean, size bigint"
+        return names.mapInArrow(partial(_probe, self.path), schema)
 
     def files(self) -> DataFrame:
         """``file_path``, ``name`` and ``modified_at`` of every file that has content."""
@@ -73,10 +81,9 @@ class RawFolder:
         files = listing.groupBy(self._scanned_name()).agg(modified_at)
         return files.select(_file_path(F.col("name")), "name", "modified_at")
 
-    def read(self, subfolders: Iterable[str] | None = None) -> DataFrame:
-        """``file_path`` and ``line`` for the whole folder, or for those subfolders that exist."""
-        paths = [self.path] if subfolders is None else [f"{self.path}/{s}" for s in subfolders]
-        return self._lines([path for path in paths if filesystem.exists(self.spark, path)])
+    def read(self) -> DataFrame:
+        """``file_path`` and ``line`` for the whole folder."""
+        return self._lines([self.path] if filesystem.exists(self.spark, self.path) else [])
 
     def read_numbered(self) -> DataFrame:
         """``file_path``, ``line_no`` and ``line`` for the whole folder: the inverse of ``write``.
@@ -101,22 +108,31 @@ class RawFolder:
             "file_path", (F.col("id") + F.col("shift")).alias("line_no"), "line"
         )
 
-    def read_files(
-        self,
-        files: DataFrame,
-        within: Iterable[str] | None = None,
-        max_paths: int = MAX_FILES_BY_NAME,
-    ) -> DataFrame:
-        """The lines of files that ``probe`` or ``files`` has found.
+    def read_files(self, files: DataFrame) -> DataFrame:
+        """The lines of files that ``probe`` or ``files`` has found. No other file is touched.
+
+        As for any Spark scan, one process plans with all names. See ``read_probed`` for long lists.
+        """
+        return self._lines([f"{self.path}/{name}" for (name,) in files.select("name").collect()])
+
+    def read_probed(self, probed: DataFrame, max_by_name: int = MAX_FILES_BY_NAME) -> DataFrame:
+        """The lines of the files that ``probe`` has found, however many they are.
 
-        Up to ``max_paths`` files are opened by name, and no other file is touched. For more, the
-        subfolders ``within`` are scanned and joined with the list, which then stays distributed.
+        A long list stays distributed, and each task opens its share of the small files. Only the
+        large ones, which have to be split among tasks, go to Spark's text reader by name.
         """
-        names = files.select("name").take(max_paths + 1)
-        if len(names) <= max_paths:
-            return self._lines([f"{self.path}/{name}" for (name,) in names])
-        wanted = broadcast_if_small(files.select("file_path"))
-        return self.read(within).join(wanted, "file_path", "left_semi")
+        files = probed.where("found")
+        count = files.count()
+        if count <= max_by_name:
+            return self.read_files(files)
+        is_small = (F.col("size") <= SMALL_FILE_BYTES).eqNullSafe(True)
+        return (
+            files.where(is_small)
+            .repartition(math.ceil(count / FILES_PER_TASK), "name")
+            .mapInArrow(partial(_read_files, self.path), "file_path string, line binary")
+            .withColumn("line", F.col("line").cast("string"))
+            .unionByName(self.read_files(files.where(~is_small)))
+        )
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The lines of all files as a stream. A file must land whole, for instance by renaming."""
@@ -198,15 +214,28 @@ def _open_folder(folder: str) -> tuple[arrow_fs.FileSystem, str]:
 
 def _probe(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     storage, root = _open_folder(folder)
+    absent = arrow_fs.FileType.NotFound
 
-    def found(name: str) -> bool:
-        too_long = any(len(piece.encode()) > 255 for piece in name.split("/"))
-        absent = arrow_fs.FileType.NotFound
-        return not too_long and storage.get_file_info(f"{root}/{name}").type != absent
+    def look_up(name: str) -> arrow_fs.FileInfo:
+        if any(len(piece.encode()) > _MAX_NAME_BYTES for piece in name.split("/")):
+            return arrow_fs.FileInfo(name, absent)
+        return storage.get_file_info(f"{root}/{name}")
 
     for batch in batches:
-        flags = pa.array(map(found, batch["name"].to_pylist()), pa.bool_())
-        yield batch.append_column("found", flags)
+        infos = [look_up(name) for name in batch["name"].to_pylist()]
+        found = pa.array([info.type != absent for info in infos], pa.bool_())
+        sizes = pa.array([info.size if info.is_file else None for info in infos], pa.int64())
+        yield batch.append_column("found", found).append_column("size", sizes)
+
+
+def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Split files as Spark's text reader does: at LF, CR or both, after a byte order mark."""
+    storage, root = _open_folder(folder)
+    for file in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+        with storage.open_input_stream(f"{root}/{file['name']}") as stream:
+            lines = stream.read().removeprefix(_BYTE_ORDER_MARK.encode()).splitlines()
+        paths = pa.repeat(file["file_path"], len(lines))
+        yield pa.record_batch({"file_path": paths, "line": pa.array(lines, pa.binary())})
 
 
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.skew import splittable
-from skyledger.schema import MEASURES, READING, STATION_YEAR, YEAR_USAF, reading_schema
+from skyledger.schema import MEASURES, READING, STATION_YEAR, STORE_ORDER, YEAR_USAF, reading_schema
 from skyledger.session import scoped_settings
 from skyledger.sources import filesystem
 from skyledger.sources.empty import empty_frame
@@ -158,8 +158,7 @@ class Store:
         if measure_type == "int" and not filesystem.exists(self.spark, self._typed_marker):
             filesystem.create_marker(self.spark, self._typed_marker)
         if regroup:
-            grouped = rows.hint("rebalance", *YEAR_USAF)
-            rows = grouped.sortWithinPartitions(*STATION_YEAR, "month", "day", "hour")
+            rows = rows.hint("rebalance", *YEAR_USAF).sortWithinPartitions(*STORE_ORDER)
         layout = self._layout_of(layer)
         writer = appender(rows).option("compression", self.compression)
         if layout is Layout.BY_STATION:

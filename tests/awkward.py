@@ -96,7 +96,8 @@ def record(rng: random.Random, station: str, at: datetime) -> list[dict]:
             six_hr_prep=rng.choice([0, -1, 9, -9999, -9999, -9999]),
         )
         rows.append(row | {name: rng.choice(JUNK) for name in MEASURES if rng.random() < 0.03})
-        at += timedelta(hours=rng.choices([1, 2, 6, 7, 23, 24, 25, 80], [80, 9, 3, 2, 1, 1, 1, 1])[0])
+        (step,) = rng.choices([1, 2, 6, 7, 23, 24, 25, 80], [80, 9, 3, 2, 1, 1, 1, 1])
+        at += timedelta(hours=step)
     return rows
 
 
@@ -104,10 +105,9 @@ def raw_file(rng: random.Random) -> list[str]:
     def damaged(text: str) -> str:
         at = rng.randrange(len(text))
         stray = rng.choice("\t\x00\x1f\x7f \u0085 \U0001f321٣x+-.09 ")
-        return rng.choices(
-            [text, text[:at] + stray + text[at + 1 :], text[:54], text[:55], "", text * 3, f" {text}"],
-            [10, 12, 1, 1, 1, 1, 1],
-        )[0]
+        spoilt = text[:at] + stray + text[at + 1 :]
+        variants = [text, spoilt, text[:54], text[:55], "", text * 3, f" {text}"]
+        return rng.choices(variants, [10, 12, 1, 1, 1, 1, 1])[0]
 
     def plain() -> str:
         year = rng.choices([2018, 2017, 2016, "-001", "+018", "YEAR"], [9, 5, 3, 1, 1, 1])[0]

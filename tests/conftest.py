@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        # Any join without a key, in any step of any job, fails its test.
+        "spark.sql.crossJoin.enabled": "false",
         # A zone with a half-hour offset and summer time shows up any reliance on the session's.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -5,7 +5,9 @@ from skyledger.sources.store import Store
 from tests.building import line, rows_of, write_files
 
 # Made-up deliveries; the second revises the first.
-FIRST = {"2018/010010-99999-2018": [line(hour=0, temperature=99), line(hour=1, temperature=121), ""]}
+FIRST = {
+    "2018/010010-99999-2018": [line(hour=0, temperature=99), line(hour=1, temperature=121), ""]
+}
 SECOND = {"2018/010010-99999-2018": [line(hour=1, temperature=1), line(hour=1, temperature=105)]}
 
 

@@ -57,7 +57,9 @@ def test_rows_are_stored_as_uncompressed_orc_under_their_own_year(store_dir):
     assert {orc.ORCFile(Path(store_dir, name)).compression for name in files} == {"UNCOMPRESSED"}
 
 
-def test_absent_files_are_reported_and_every_line_is_accounted_for(spark, raw_dir, tmp_path, caplog):
+def test_absent_files_are_reported_and_every_line_is_accounted_for(
+    spark, raw_dir, tmp_path, caplog
+):
     store, rejected = str(tmp_path / "store"), str(tmp_path / "rejected")
     report = convert(spark, [2017, 2018], STATIONS * 2, raw_dir, store, quarantine_dir=rejected)
     assert (report.usable_files, report.absent_files) == (5, 3)
@@ -68,6 +70,13 @@ def test_absent_files_are_reported_and_every_line_is_accounted_for(spark, raw_di
     assert reasons == {("month",): 1, ("hour",): 1, ("short_line",): 1}
 
 
+def test_a_conversion_without_a_shuffle_stores_the_same_rows(spark, raw_dir, store_dir, tmp_path):
+    convert(spark, [2017, 2018], STATIONS, raw_dir, str(tmp_path), regroup=False)
+    partitions = [set(map(os.path.dirname, data_files(folder))) for folder in (tmp_path, store_dir)]
+    assert partitions[0] == partitions[1]
+    assert rows_of(Store(spark, str(tmp_path)).read()) == rows_of(Store(spark, store_dir).read())
+
+
 def test_a_second_conversion_appends(spark, raw_dir, tmp_path):
     convert(spark, [2017], STATIONS, raw_dir, str(tmp_path))
     before = data_files(tmp_path)

@@ -90,8 +90,9 @@ def test_the_forecast_beats_repeating_the_previous_day(forecast, sample_dir):
 
 
 def test_a_forecast_knows_nothing_of_its_own_date_or_later(spark, observations, forecast):
-    from_july = (F.col("year") == 2018) & (F.col("month") >= 7) & F.col("temperature").rlike(r"^\d+$")
-    altered = observations.withColumn("temperature", F.when(from_july, "1").otherwise(F.col("temperature")))
+    text = F.col("temperature")
+    from_july = (F.col("year") == 2018) & (F.col("month") >= 7) & text.rlike(r"^\d+$")
+    altered = observations.withColumn("temperature", F.when(from_july, "1").otherwise(text))
     with scoped_settings(spark, OTHER_PARTITIONING):
         other = forecast_next_day_max(altered)
     before, after = (

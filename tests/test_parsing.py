@@ -69,7 +69,8 @@ def test_a_clean_line_keeps_its_measures_as_text(spark):
 def test_the_station_comes_from_the_file_name(spark, path, station):
     lines = lines_of(spark, [line()], path)
     assert list(rows_of(parsing.split_fields(lines), "usaf", "wban")) == [station] * bool(station)
-    assert list(rows_of(parsing.rejected_lines(lines), "reason")) == [("file_name",)] * (not station)
+    reasons = rows_of(parsing.rejected_lines(lines), "reason")
+    assert list(reasons) == [("file_name",)] * (not station)
 
 
 def test_a_short_line_fails_the_job_on_request(spark):

@@ -3,6 +3,7 @@ import os
 from datetime import UTC, datetime
 
 from skyledger.session import scoped_settings
+from skyledger.sources import raw_folder
 from skyledger.sources.raw_folder import RawFolder
 from skyledger.sources.tables import read_table
 from tests.building import frame, line, numbered, rows_of, write_files
@@ -59,17 +60,43 @@ def test_probing_tells_empty_files_from_absent_ones(spark, tmp_path):
     raw = RawFolder(spark, write_files(tmp_path / "raw", FILES))
     write_files(tmp_path, {"outside": ["x"]})
     absent = ["2016/010010-99999-2016", "2018/*", "../outside", "2017/010010-99999-2017/below"]
-    found = dict(raw.probe(listing(spark, *FILES, *absent)).drop("name").collect())
+    found = dict(raw.probe(listing(spark, *FILES, *absent)).select("file_path", "found").collect())
     assert found == dict.fromkeys(FILES, True) | dict.fromkeys(absent, False)
 
 
-def test_few_files_are_opened_by_name_and_many_are_joined(spark, tmp_path):
+def test_few_files_are_scanned_by_name_and_many_are_opened_by_tasks(spark, tmp_path):
     raw = RawFolder(spark, write_files(tmp_path, FILES | {"2018/other-1-2018": [line()]}))
-    wanted = raw.probe(listing(spark, "2018/010010-99999-2018"))
-    by_name, joined = raw.read_files(wanted), raw.read_files(wanted, ["2018", "2019"], max_paths=0)
-    assert len(by_name.inputFiles()) == 1
+    wanted = raw.probe(listing(spark, "2018/010010-99999-2018", "2019/010010-99999-2019"))
+    by_name, by_tasks = raw.read_probed(wanted), raw.read_probed(wanted, max_by_name=0)
+    assert (len(by_name.inputFiles()), len(by_tasks.inputFiles())) == (1, 0)
     assert by_name.count() == 24
-    assert rows_of(joined) == rows_of(by_name)
+    assert rows_of(by_tasks) == rows_of(by_name)
+
+
+def test_tasks_split_lines_as_the_text_reader_does(spark, tmp_path):
+    # Made-up contents with every kind of line end, byte order marks and bytes that are no UTF-8.
+    contents = [b"", b"\n", b"a\r\nb\rc\n\nd", b"\xef\xbb\xbf" * 2 + b"\x0b\x0c\x1c\xc2\x85\xff\n"]
+    for number, content in enumerate(contents):
+        (tmp_path / str(number)).write_bytes(content)
+    raw = RawFolder(spark, str(tmp_path))
+    wanted = raw.probe(listing(spark, *os.listdir(tmp_path)))
+    by_name, by_tasks = (
+        rows_of(raw.read_probed(wanted, limit).selectExpr("file_path", "hex(line) AS bytes"))
+        for limit in (len(contents), 0)
+    )
+    assert by_tasks == by_name
+    assert by_name.total() == 7
+
+
+def test_large_files_among_many_are_left_to_the_text_reader(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_folder, "SMALL_FILE_BYTES", 100)
+    files = FILES | {"2018/large-1-2018": [line()] * 2}
+    lines = frame(spark, "raw_lines", numbered(files))
+    raw = RawFolder(spark, str(tmp_path))
+    raw.write(lines, lines_per_part=10)
+    result = raw.read_probed(raw.probe(listing(spark, *files)), max_by_name=0)
+    assert len(result.inputFiles()) == 4
+    assert rows_of(result) == rows_of(lines, "file_path", "line")
 
 
 def test_compressed_deliveries_are_listed_and_read(spark, tmp_path):

@@ -110,7 +110,7 @@ def test_a_crowded_region_is_split(spark):
     assert max(sizes.values()) <= 2
 
 
-def test_hidden_months_of_the_sample_are_reconstructed_far_better_than_by_normals(spark, sample_dir):
+def test_hidden_months_are_reconstructed_far_better_than_by_normals(spark, sample_dir):
     skill = reconstruction.reconstruction_skill(*read_network(spark, sample_dir)).toPandas()
     model, normal = (np.sqrt(skill["hidden_days"] @ skill[n] ** 2) for n in ("rmse", "normal_rmse"))
     assert model < 0.75 * normal

@@ -31,8 +31,8 @@ def job(spark, tmp_path):
 def test_the_result_does_not_depend_on_where_a_run_stopped(spark, job, monkeypatch, rows_written):
     append = Store.append
 
-    def append_some_and_stop(store, rows):
-        append(store, rows.orderBy("year").limit(rows_written))
+    def append_some_and_stop(store, rows, **options):
+        append(store, rows.orderBy("year").limit(rows_written), **options)
         raise InterruptedError
 
     assert job(files_per_load=1).run(max_loads=1) == 1

@@ -5,7 +5,7 @@ import pytest
 
 from skyledger.jobs.summaries import add_coverage_sketches
 from skyledger.operators import sketches
-from skyledger.operators.history import split_by_load_time
+from skyledger.operators.history import delivery_by_load_time
 from skyledger.operators.yearly import temperature_readings
 from skyledger.schema import MEASURES, STATION, STATION_HOUR
 from skyledger.sources.tables import read_observations
@@ -31,8 +31,9 @@ def test_percentiles_are_temperatures_of_about_the_right_rank(observations):
 
 
 def test_coverage_can_be_combined_from_sketches_saved_at_different_times(observations, tmp_path):
-    for loads in split_by_load_time(observations, 2):
-        saved = add_coverage_sketches(loads, str(tmp_path))
+    delivery = delivery_by_load_time(observations, 2)
+    for number in range(2):
+        saved = add_coverage_sketches(observations.where(delivery == number), str(tmp_path))
     table = observations.select(*STATION_HOUR).toPandas()
     periods = {"all": table} | {str(year): rows for year, rows in table.groupby("year")}
     estimates = {row.period: row for row in sketches.estimated_coverage(saved).collect()}

@@ -2,10 +2,12 @@ import shutil
 from datetime import datetime
 
 import pytest
+from pyarrow import orc
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from skyledger.jobs import maintain
+from skyledger.jobs.analyse import analyse
 from skyledger.operators.climate import daily_summaries
 from skyledger.operators.yearly import yearly_max
 from skyledger.schema import LOADED_AT, READING
@@ -88,7 +90,8 @@ def test_merging_again_changes_no_reading(spark, store):
     kept = {(value, "kept"): 1 for value in "1456"}
     assert first == kept | {("7", "updated"): 1, ("8", "inserted"): 1}
     assert again == kept | {("7", "updated"): 1, ("8", "updated"): 1}
-    assert store.read(LOADED_AT).where("temperature = '4'").first().loaded_at == datetime(2019, 1, 1)
+    untouched = store.read(LOADED_AT).where("temperature = '4'").first()
+    assert untouched.loaded_at == datetime(2019, 1, 1)
 
 
 def test_a_merge_that_stops_before_its_commit_changes_nothing(spark, store, monkeypatch):
@@ -100,7 +103,8 @@ def test_a_merge_that_stops_before_its_commit_changes_nothing(spark, store, monk
         patch.setattr(filesystem, "create_marker", stop)
         maintain.upsert_lines(store, delivery(spark), listing)
     assert temperatures(store.read()) == [1, 2, 3, 4, 5, 6]
-    assert temperatures(maintain.upsert_lines(store, delivery(spark), listing)) == [1, 4, 5, 6, 7, 8]
+    merged = maintain.upsert_lines(store, delivery(spark), listing)
+    assert temperatures(merged) == [1, 4, 5, 6, 7, 8]
 
 
 def test_a_replacement_that_fails_while_writing_changes_nothing(store):
@@ -135,6 +139,38 @@ def test_a_typed_store_gives_the_same_answers(spark, tmp_path, awkward_dir):
     assert rows_of(daily_summaries(typed)) == rows_of(daily_summaries(text))
 
 
+def test_a_typed_store_is_recognised_and_takes_no_text(spark, store, tmp_path):
+    maintain.migrate_to_typed(store.read(), str(tmp_path / "typed"), store.layout)
+    reopened = Store(spark, str(tmp_path / "typed"))
+    assert dict(reopened.read().dtypes)["temperature"] == "int"
+    assert maintain.compact(reopened, str(tmp_path / "compacted")).is_typed()
+    assert not Store(spark, store.path, typed=True).is_typed()
+    with pytest.raises(TypeError):
+        maintain.append_lines(reopened, delivery(spark))
+    with pytest.raises(TypeError):
+        store.append(reopened.read())
+
+
+def test_a_typed_store_by_station_is_analysed_without_reading_rows(spark, tmp_path):
+    rows = frame(spark, "observations", [*STORED, observation((2018, 1, 1, 0), -9999, "none-1")])
+    typed = maintain.migrate_to_typed(rows, str(tmp_path), Layout.BY_STATION)
+    # Made-up damage: the rows of every file are wiped, and only its header and footer stay.
+    for path in tmp_path.rglob("*.orc"):
+        content, end = path.read_bytes(), orc.ORCFile(path).content_length
+        path.write_bytes(content[:3].ljust(end, b"\xff") + content[end:])
+        path.with_name(f".{path.name}.crc").unlink()
+    maxima = analyse(spark, typed.path, 2018, 2019).maxima
+    assert rows_of(maxima) == {(2018, "999999", 5): 1, (2018, "010010", 6): 1}
+
+
+def test_footers_are_not_trusted_once_rows_have_been_replaced(spark, tmp_path):
+    rows = frame(spark, "observations", STORED)
+    typed = maintain.migrate_to_typed(rows, str(tmp_path), Layout.BY_STATION)
+    typed.replace_station_years(typed.read(usaf="010010").withColumn("temperature", F.lit(0)))
+    maxima = analyse(spark, typed.path, 2018, 2018).maxima
+    assert rows_of(maxima) == {(2018, "999999", 5): 1, (2018, "010010", 0): 1}
+
+
 def test_a_data_folder_may_hold_its_observations_as_a_store(spark, store, tmp_path):
     observations = read_observations(spark, str(tmp_path))
     assert observations.columns == [*READING, "loaded_at"]

@@ -99,7 +99,8 @@ def test_days_close_by_load_time_and_not_by_future_dates(spark, tmp_path, delive
     for rows in deliveries:
         query = deliver(daily.start_daily_temperature, rows)
     days = daily.read_daily_temperature(spark, output)
-    assert {(str(d), *rest) for d, *rest in rows_of(days, "obs_date", "readings", "max_temperature")} == {
+    published = rows_of(days, "obs_date", "readings", "max_temperature")
+    assert {(str(day), *rest) for day, *rest in published} == {
         ("2018-03-01", 2, 20),
         ("2018-06-01", 2, 5),
         ("2081-01-01", 2, 1),
@@ -125,7 +126,8 @@ def test_each_alert_is_raised_once(spark, deliver, output, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("owner", "step"), [(LoadLog, "begin"), (Store, "append"), (Quarantine, "append"), (LoadLog, "finish")]
+    ("owner", "step"),
+    [(LoadLog, "begin"), (Store, "append"), (Quarantine, "append"), (LoadLog, "finish")],
 )
 def test_each_line_is_converted_once_wherever_a_batch_stops(
     spark, tmp_path, monkeypatch, owner, step
@@ -133,7 +135,8 @@ def test_each_line_is_converted_once_wherever_a_batch_stops(
     # Made-up files with equal lines and cut lines.
     content = [line(), line(), "cut", "cut"]
     raw = RawFolder(spark, write_files(tmp_path / "raw", {"2018/010010-99999-2018": content}))
-    store, quarantine = Store(spark, str(tmp_path / "store")), Quarantine(spark, str(tmp_path / "bad"))
+    store = Store(spark, str(tmp_path / "store"))
+    quarantine = Quarantine(spark, str(tmp_path / "bad"))
     start = partial(start_conversion, raw.stream(), store, quarantine, str(tmp_path / "progress"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(owner, step, stopping_after(getattr(owner, step)))

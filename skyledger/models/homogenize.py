@@ -3,6 +3,7 @@
 Weather is common to a station and its neighbours, so it cancels in their difference and a shift
 stands out as a step. One pair cannot tell which of the two has moved. A shift is therefore laid
 to a station only if most of its neighbours see it at once (after Menne and Williams, 2009).
+A step against a lone neighbour is reported for both, but adjusts neither.
 """
 
 from dataclasses import dataclass
@@ -38,7 +39,8 @@ def level_shifts(
 ) -> DataFrame:
     """One row per shift: the first ``obs_date`` on the new level, its size, and the evidence.
 
-    ``witnesses`` of the ``neighbours`` that could be compared at that date saw the step.
+    ``witnesses`` of the ``neighbours`` that could be compared at that date saw the step. If they
+    are too few to tell who has moved, the shift is not ``confirmed``.
     """
     return _shifts(_sound_days(observations), stations, search)
 
@@ -49,10 +51,17 @@ def homogenize(
     """Every station's daily mean temperatures, adjusted to the level on which it reports last.
 
     ``shift`` is set on the first date of each new level, and ``adjustment`` is the sum of all later
-    shifts. Faulty readings are left out of the means. Stations without neighbours stay as they are.
+    shifts. ``suspected_shift`` marks a step that may as well be the neighbour's, and adjusts
+    nothing. Faulty readings are left out of the means.
     """
     days = _sound_days(observations)
-    shifts = _shifts(days, stations, search).select(*STATION, "obs_date", "shift")
+    confirmed, size = F.col("confirmed"), F.col("shift")
+    shifts = _shifts(days, stations, search).select(
+        *STATION,
+        "obs_date",
+        F.when(confirmed, size).alias("shift"),
+        F.when(~confirmed, size).alias("suspected_shift"),
+    )
     later = per_station().orderBy(F.desc("obs_date")).rowsBetween(Window.unboundedPreceding, -1)
     return (
         days.drop("values")
@@ -78,8 +87,8 @@ def _shifts(days: DataFrame, stations: DataFrame, search: ShiftSearch) -> DataFr
     links = nearest_stations(
         stations.join(reporting, "station_id", "left_semi"), search.neighbours, search.within_km
     )
-    steps = _pair_steps(_differences(days, links), search)
-    return _strongest_nearby(_confirmed(steps, search), search)
+    steps = _pair_steps(_differences(days, links).repartition(*STATION), search)
+    return _strongest_nearby(_majority_steps(steps, search), search)
 
 
 def _differences(days: DataFrame, links: DataFrame) -> DataFrame:
@@ -120,29 +129,35 @@ def _pair_steps(differences: DataFrame, search: ShiftSearch) -> DataFrame:
             for name in ("before", "after")
         )
     )
-    return sides.select(*STATION, "day", step.alias("step"), (step / error).alias("t_value"))
+    # A second id of the same site moves along with it, and would vouch for any shift.
+    is_copy = (F.col("before.variance") == 0) & (F.col("after.variance") == 0) & (step == 0)
+    tested = sides.where(~is_copy)
+    return tested.select(*STATION, "day", step.alias("step"), (step / error).alias("t_value"))
 
 
-def _confirmed(steps: DataFrame, search: ShiftSearch) -> DataFrame:
+def _majority_steps(steps: DataFrame, search: ShiftSearch) -> DataFrame:
     """The station days at which most neighbours see a clear step in the same direction."""
     clear = (F.abs("step") >= search.min_shift) & (F.abs("t_value") >= search.min_t_value)
-    votes = steps.groupBy(*STATION, "day").agg(
+    # Neighbours that are copies of one another see the very same step, and get one vote together.
+    voters = steps.distinct()
+    votes = voters.groupBy(*STATION, "day").agg(
         F.median("step").alias("shift"),
         F.count("*").alias("neighbours"),
         F.abs(F.sum(F.when(clear, F.signum("step")))).cast("long").alias("witnesses"),
         F.abs(F.median("t_value")).alias("t_value"),
     )
     witnesses = F.col("witnesses")
-    return votes.where((witnesses >= search.min_witnesses) & (2 * witnesses > F.col("neighbours")))
+    carried = votes.where(2 * witnesses > F.col("neighbours"))
+    return carried.withColumn("confirmed", witnesses >= search.min_witnesses)
 
 
-def _strongest_nearby(confirmed: DataFrame, search: ShiftSearch) -> DataFrame:
+def _strongest_nearby(steps: DataFrame, search: ShiftSearch) -> DataFrame:
     """A shift shows on all days around it. Keep the one where it shows most clearly."""
     around = per_station().orderBy("day").rangeBetween(-search.window_days, search.window_days)
-    strongest_day = F.max_by("day", F.struct("t_value", "day")).over(around)
+    strongest_day = F.max_by("day", F.struct("confirmed", "t_value", "day")).over(around)
     return (
-        confirmed.withColumn("strongest_day", strongest_day)
+        steps.withColumn("strongest_day", strongest_day)
         .where(F.col("day") == F.col("strongest_day"))
         .withColumn("obs_date", F.date_from_unix_date("day"))
-        .select(*STATION, "obs_date", "shift", "neighbours", "witnesses", "t_value")
+        .select(*STATION, "obs_date", "shift", "neighbours", "witnesses", "t_value", "confirmed")
     )

@@ -74,6 +74,23 @@ def test_a_sound_network_has_no_shifts(spark):
     assert homogenize.level_shifts(*network(spark, true_temperatures())).count() == 0
 
 
+def test_a_step_between_two_lone_stations_is_reported_but_adjusts_neither(spark):
+    temperatures = {name: true_temperatures()[name] for name in NAMES[:2]}
+    temperatures["b-1"][:150] -= 25
+    table = homogenize.homogenize(*network(spark, temperatures)).toPandas()
+    suspects = table.dropna(subset="suspected_shift").sort_values("usaf")
+    assert list(suspects["suspected_shift"]) == pytest.approx([-25, 25], abs=5)
+    assert (table["adjustment"] == 0).all()
+
+
+def test_further_ids_of_a_site_do_not_vouch_for_it(spark):
+    temperatures = true_temperatures()
+    temperatures["a-1"][:150] -= 25
+    temperatures |= dict.fromkeys(["b-1", "c-1", "d-1"], temperatures["a-1"])
+    found = homogenize.level_shifts(*network(spark, temperatures)).where("confirmed")
+    assert rows_of(found, "usaf") == {(name,): 1 for name in "abcd"}
+
+
 def test_a_long_gap_is_reconstructed_from_the_other_stations(spark):
     temperatures = true_temperatures()
     temperatures["c-1"][200:290] = temperatures["d-1"][50:52] = np.nan

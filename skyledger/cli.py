@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.jobs import maintain
 from skyledger.jobs.analyse import analyse, answer_sql
 from skyledger.jobs.convert import convert
+from skyledger.jobs.export import export
 from skyledger.jobs.resume import ResumableConversion
 from skyledger.operators.deliveries import file_quality
 from skyledger.plans.registry import PLANS
@@ -17,11 +18,27 @@ from skyledger.session import build_session
 from skyledger.sources.quarantine import Quarantine
 from skyledger.sources.raw_folder import RawFolder
 from skyledger.sources.store import Layout, Store
+from skyledger.streaming import daily, readings, temperatures
 from skyledger.streaming.conversion import start_conversion
+from skyledger.streaming.running import read_observation_stream
 from skyledger.years import YearRange, YearRangeError, parse_year
 
 _LAYOUTS = {"station": Layout.BY_STATION, "year": Layout.BY_YEAR}
 
+# How to start each streaming job, and how to read what it has saved.
+_STREAM_JOBS = {
+    "yearly-max": (temperatures.start_yearly_max, temperatures.read_yearly_max),
+    "latest-temperature": (
+        temperatures.start_latest_temperature,
+        temperatures.read_latest_temperature,
+    ),
+    "record-alerts": (temperatures.start_record_alerts, temperatures.read_record_alerts),
+    "daily-temperature": (daily.start_daily_temperature, daily.read_daily_temperature),
+    "late-rows": (daily.start_late_rows, daily.read_late_rows),
+    "distinct-readings": (readings.start_distinct_readings, readings.read_distinct_readings),
+    "reporting-periods": (readings.start_reporting_periods, readings.read_reporting_periods),
+}
+
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 
@@ -106,8 +123,13 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _to_typed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a copy of a store with numbers in place of text."""
-    readings = Store(spark, args.store).read(LOADED_AT)
-    maintain.migrate_to_typed(readings, args.target, _LAYOUTS[args.layout])
+    stored = Store(spark, args.store).read(LOADED_AT)
+    maintain.migrate_to_typed(stored, args.target, _LAYOUTS[args.layout])
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the hourly values of a store as fixed-width text files."""
+    export(Store(spark, args.store).read(LOADED_AT), args.target)
 
 
 def _yearly_max(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -118,8 +140,15 @@ def _yearly_max(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run SQL over the views stored_readings and valid_temperatures."""
-    readings = Store(spark, args.store).read(LOADED_AT)
-    return answer_sql(readings, args.statement, dict(args.parameter))
+    stored = Store(spark, args.store).read(LOADED_AT)
+    return answer_sql(stored, args.statement, dict(args.parameter))
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep a table current from the Parquet files of observations that land in an inbox."""
+    start, read = _STREAM_JOBS[args.job]
+    start(read_observation_stream(spark, args.inbox), args.table, args.every).awaitTermination()
+    return read(spark, args.table)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -139,6 +168,8 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("--output", help="write the whole result to this new Parquet folder")
     reports.add_argument("--show", type=int, default=20, help="rows to print without --output")
     reports.add_argument("--schema", action="store_true", help="print the result's columns")
+    streams = argparse.ArgumentParser(add_help=False)
+    streams.add_argument("--every", help='keep running at this interval, such as "1 minute"')
 
     def add(command: Command, options: list[argparse.ArgumentParser], *folders: str):
         name = command.__name__.strip("_").replace("_", "-")
@@ -165,12 +196,14 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--strict", action="store_true", help="fail at an unreadable temperature")
 
     add(_convert_all, [writes], "raw", "store", "progress")
-    sub = add(_watch, [writes], "raw", "store", "quarantine", "progress")
-    sub.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+    add(_watch, [writes, streams], "raw", "store", "quarantine", "progress")
+    sub = add(_stream, [streams, reports], "inbox", "table")
+    sub.add_argument("--job", choices=_STREAM_JOBS, required=True)
     add(_inspect, [reports], "raw")
     add(_replace, [writes], "raw", "store")
     add(_upsert, [writes, reports], "raw", "store")
     add(_compact, [], "store", "target")
+    add(_export, [], "store", "target")
     sub = add(_to_typed, [], "store", "target")
     sub.add_argument("--layout", choices=_LAYOUTS, default="year", help="of the copy")
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.deliveries import requested_files
-from skyledger.operators.parsing import clean_readings, rejected_lines
-from skyledger.schema import READING
+from skyledger.operators.merging import readings_to_store
+from skyledger.operators.parsing import clean_lines, rejected_lines
 from skyledger.sources.loads import stamped
 from skyledger.sources.quarantine import Quarantine
 from skyledger.sources.raw_folder import RawFolder
@@ -59,9 +59,9 @@ def convert(
     report = _report(requested)
     if report.usable_files:
         lines = raw.read_probed(requested)
-        readings = clean_readings(lines, fail_on_short_line=fail_on_short_line)
-        store = Store(spark, store_dir, layout, compression)
-        store.append(stamped(readings.select(*READING)), regroup=regroup)
+        clean = clean_lines(lines, fail_on_short_line=fail_on_short_line)
+        readings = stamped(readings_to_store(clean, regroup=regroup))
+        Store(spark, store_dir, layout, compression).append(readings, regroup=False)
         if quarantine_dir is not None:
             Quarantine(spark, quarantine_dir).append(rejected_lines(lines))
     return report

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.stations import raw_file_path
 from skyledger.functions.text import as_integer
-from skyledger.operators.parsing import clean_readings, is_short
+from skyledger.operators.parsing import clean_lines, clean_readings, cut_measures, is_short
 from skyledger.operators.skew import broadcast_if_small
 from skyledger.schema import MISSING, READING, STATION_HOUR, STATION_YEAR
 
@@ -111,8 +111,8 @@ def _defects_in_line_order(clean: DataFrame, lines_per_block: int) -> DataFrame:
 def previews(lines: DataFrame, size: int = 5) -> DataFrame:
     """The first ``size`` clean records of each file. Each task passes on only its own first."""
     place = F.row_number().over(Window.partitionBy("file_path").orderBy("line_no"))
-    first = clean_readings(lines).withColumn("place", place).where(F.col("place") <= size)
-    return first.select("file_path", "line_no", *READING)
+    first = clean_lines(lines).withColumn("place", place).where(F.col("place") <= size)
+    return cut_measures(first).select("file_path", "line_no", *READING)
 
 
 def reconcile(delivered: DataFrame, stored: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ def delivery_by_load_time(observations: DataFrame, deliveries: int) -> Column:
     """Number equal spans of ``loaded_at`` from 0, oldest first. A load is never split."""
     ends = (epoch_hour_of(end("loaded_at")) for end in (F.min, F.max))
     first, last = (hour or 0 for hour in observations.agg(*ends).first())
-    load_hour = epoch_hour_of(F.col("loaded_at"))
+    load_hour = F.coalesce(epoch_hour_of(F.col("loaded_at")), F.lit(first))
     return F.width_bucket(load_hour, F.lit(first), F.lit(last + 1), deliveries) - 1
 
 

@@ -87,8 +87,16 @@ def reported_hours(observations: DataFrame) -> DataFrame:
 
     Like ``hourly_series``, the hours travel folded into days and arrive partitioned by station.
     """
-    days = at_real_hours(observations).groupBy(*STATION, "obs_date")
-    return unfold_hours(days.agg(_profile("loaded_at", "min")).repartition(*STATION), "loaded_at")
+    unknown = F.lit("0001-01-01").cast("timestamp_ntz")
+    return (
+        at_real_hours(observations)
+        .withColumn("loaded_at", F.coalesce("loaded_at", unknown))
+        .groupBy(*STATION, "obs_date")
+        .agg(_profile("loaded_at", "min"))
+        .repartition(*STATION)
+        .transform(unfold_hours, "loaded_at")
+        .withColumn("loaded_at", F.nullif("loaded_at", unknown))
+    )
 
 
 def _profile(column: str, pick: str = "max") -> Column:

@@ -5,18 +5,29 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.measures import valid_value
 from skyledger.functions.stations import raw_file_path, station_id
-from skyledger.operators.parsing import clean_readings
+from skyledger.operators.parsing import clean_lines, cut_measures
 from skyledger.operators.skew import broadcast_if_small, splittable
-from skyledger.schema import MEASURES, READING, STATION_HOUR, STATION_YEAR
+from skyledger.schema import MEASURES, READING, STATION_HOUR, STATION_YEAR, STORE_ORDER, YEAR_USAF
 
 
-def properly_filed_readings(lines: DataFrame) -> DataFrame:
+def in_store_order(rows: DataFrame) -> DataFrame:
+    """Bring each year of a usaf into one task, or several if it is too large, and sort it."""
+    return rows.hint("rebalance", *YEAR_USAF).sortWithinPartitions(*STORE_ORDER)
+
+
+def readings_to_store(clean: DataFrame, *, regroup: bool = True) -> DataFrame:
+    """Turn clean lines into readings. With ``regroup``, they come in the order of the store."""
+    lines = clean.select(*STATION_HOUR, "line")
+    return cut_measures(in_store_order(lines) if regroup else lines).select(*READING)
+
+
+def properly_filed_lines(lines: DataFrame) -> DataFrame:
     """The clean lines that lie in the regular file of their own station and year.
 
     Backup copies and stray lines of another year must not replace a whole stored year.
     """
     own_file = F.col("file_path") == raw_file_path(F.col("year"), station_id())
-    return clean_readings(lines).where(own_file).select(*READING)
+    return clean_lines(lines).where(own_file)
 
 
 def newest_delivered_readings(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -25,10 +36,10 @@ def newest_delivered_readings(lines: DataFrame, files: DataFrame) -> DataFrame:
     Files that the listing lacks count as oldest; equally old files are ordered by path.
     """
     ages = files.select("file_path", "modified_at")
-    dated = clean_readings(lines).join(ages, "file_path", "left")
-    winner = F.max(F.struct("modified_at", "file_path", "line_no", *MEASURES)).alias("winner")
+    dated = clean_lines(lines).join(ages, "file_path", "left")
+    winner = F.max(F.struct("modified_at", "file_path", "line_no", "line")).alias("winner")
     winners = dated.groupBy(*STATION_HOUR).agg(winner)
-    return winners.select(*STATION_HOUR, "winner.*").select(*READING)
+    return cut_measures(winners.select(*STATION_HOUR, "winner.line")).select(*READING)
 
 
 def merge_hours(stored: DataFrame, revised: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from skyledger.schema import READING, STATION, TIME_FIELDS, YEAR_USAF
 
 def with_valid_temperature(readings: DataFrame) -> DataFrame:
     """The rows that have a temperature, with that column as a number."""
-    numeric = readings.withColumn("temperature", valid_value("temperature"))
-    return numeric.where(F.col("temperature").isNotNull())
+    valid = readings.where(valid_value("temperature").isNotNull())
+    return valid.withColumn("temperature", F.col("temperature").try_cast("int"))
 
 
 def temperature_readings(readings: DataFrame) -> DataFrame:

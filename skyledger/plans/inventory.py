@@ -9,9 +9,12 @@ from skyledger.sources.tables import read_network, read_observations, read_table
 from skyledger.years import YearRange
 
 
-def year_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows and stations of each year from 2013 to 2020, stored or not."""
-    return inventory.year_row_counts(read_observations(spark, data_dir), YearRange(2013, 2020))
+def year_row_counts(
+    spark: SparkSession, data_dir: str, first_year: str = "2013", last_year: str = "2020"
+) -> DataFrame:
+    """Count the rows and stations of each year in a range, stored or not."""
+    years = YearRange.parse(first_year, last_year)
+    return inventory.year_row_counts(read_observations(spark, data_dir), years)
 
 
 def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.jobs.summaries import yearly_max_table
 from skyledger.schema import MEASURES, STATION_HOUR
 from skyledger.sources.quarantine import Quarantine
 from skyledger.sources.raw_folder import RawFolder
@@ -52,7 +51,7 @@ def stream_convert_to_orc(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_yearly_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the yearly maximum of each usaf current while rows arrive."""
     folder = _backfill(spark, data_dir, temperatures.start_yearly_max)
-    return yearly_max_table(spark, folder).read()
+    return temperatures.read_yearly_max(spark, folder)
 
 
 def stream_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +70,7 @@ def stream_daily_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each station's most recent temperature, which late rows cannot set back."""
     folder = _backfill(spark, data_dir, temperatures.start_latest_temperature)
-    return temperatures.latest_temperature_table(spark, folder).read()
+    return temperatures.read_latest_temperature(spark, folder)
 
 
 def stream_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,4 +82,4 @@ def stream_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reporting_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each station's periods of unbroken reporting, which late rows may join."""
     folder = _backfill(spark, data_dir, readings.start_reporting_periods, measures=())
-    return readings.reporting_periods_table(spark, folder).read()
+    return readings.read_reporting_periods(spark, folder)

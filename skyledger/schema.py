@@ -42,6 +42,16 @@ STATION_HOUR = [*STATION, *TIME_FIELDS]
 STORE_ORDER = [*STATION_YEAR, "month", "day", "hour"]
 READING = [*TIME_FIELDS, *MEASURES, *STATION]
 
+# How older stores spell the measures whose names have several words.
+OLDER_SPELLINGS = {
+    "sea_level": "seaLevel",
+    "wind_direction": "windDirection",
+    "wind_speed": "windSpeed",
+    "sky_coverage": "skyCoverage",
+    "one_hr_prep": "oneHrPrep",
+    "six_hr_prep": "sixHrPrep",
+}
+
 
 def reading_schema(measure_type: str = "string") -> str:
     """The columns of one reading as DDL. Measures are text unless a store has been typed."""

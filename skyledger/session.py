@@ -6,8 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 SQL_DEFAULTS = {
-    # A station-year is about half a megabyte; Spark's default assumes 4 MB per opened file.
-    "spark.sql.files.openCostInBytes": "512k",
+    # A station-year is half a megabyte at most; Spark's default assumes 4 MB per opened file.
+    "spark.sql.files.openCostInBytes": "128k",
     # Hours are shuffled folded into days, so a shuffled byte stands for much work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Split a hot join partition even where that costs the next step its partitioning.
@@ -29,6 +29,8 @@ def build_session(
         SparkSession.builder.appName("skyledger")
         .config("spark.ui.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Plans share their heaviest stages, whose compiled code is worth keeping.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()

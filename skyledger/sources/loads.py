@@ -48,6 +48,12 @@ class Load:
         if not self.resumed:
             return marked
         written = read_target().where(F.col("load_id") == self.entry.attempt)
+        # A write commits as a whole unless it is stopped in the act, so counting mostly suffices.
+        count = written.count()
+        if count == 0:
+            return marked
+        if count == marked.count():
+            return marked.limit(0)
         return marked.exceptAll(written.select(*marked.columns))
 
 

@@ -10,6 +10,7 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import compute
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -166,6 +167,7 @@ class RawFolder:
             lines.select(name.alias("name"), "line_no", "line")
             .repartition("name")
             .sortWithinPartitions("name", "line_no")
+            .select("name", F.coalesce(F.concat("line", F.lit("\n")), F.lit("")).alias("text"))
             .mapInArrow(partial(_write_files, self.path), "name string")
             .write.format("noop")
             .mode("append")
@@ -238,16 +240,22 @@ def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield pa.record_batch({"file_path": paths, "line": pa.array(lines, pa.binary())})
 
 
+def _text_per_file(batch: pa.RecordBatch) -> Iterator[tuple[str, str]]:
+    """Join the ``text`` of each run of rows with one ``name``."""
+    runs = compute.run_end_encode(batch["name"])
+    lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"])
+    texts = compute.binary_join(lines, pa.scalar("", batch["text"].type))
+    return zip(runs.values.to_pylist(), texts.to_pylist())
+
+
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     storage, root = _open_folder(folder)
-    rows = itertools.chain.from_iterable(
-        zip(batch["name"].to_pylist(), batch["line"].to_pylist()) for batch in batches
-    )
-    for name, group in itertools.groupby(rows, key=itemgetter(0)):
+    pieces = itertools.chain.from_iterable(map(_text_per_file, batches))
+    for name, group in itertools.groupby(pieces, key=itemgetter(0)):
         target = f"{root}/{name}"
         if storage.get_file_info(target).is_file:
             continue
-        text = "".join(f"{line}\n" for _, line in group if line is not None)
+        text = "".join(piece for _, piece in group)
         if text.startswith(_BYTE_ORDER_MARK):
             # Readers drop the first mark of a file, and this one belongs to the line.
             text = _BYTE_ORDER_MARK + text

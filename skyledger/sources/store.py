@@ -8,8 +8,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.merging import in_store_order
 from skyledger.operators.skew import splittable
-from skyledger.schema import MEASURES, READING, STATION_YEAR, STORE_ORDER, YEAR_USAF, reading_schema
+from skyledger.schema import (
+    MEASURES,
+    OLDER_SPELLINGS,
+    READING,
+    STATION_YEAR,
+    YEAR_USAF,
+    reading_schema,
+)
 from skyledger.session import scoped_settings
 from skyledger.sources import filesystem
 from skyledger.sources.empty import empty_frame
@@ -50,7 +58,8 @@ class Store:
     a plain store again.
 
     ``typed`` stores hold the measures as numbers instead of text. This and ``layout`` need only be
-    given for a new store; an existing one is recognised for what it is.
+    given for a new store; an existing one is recognised for what it is. Files of older stores, with
+    camel-case columns and no ``loaded_at``, are read alongside new ones and count as the oldest.
     """
 
     spark: SparkSession
@@ -62,19 +71,19 @@ class Store:
     def append(self, rows: DataFrame, *, regroup: bool = True) -> None:
         """Add rows in new files. Columns beyond those of a reading are stored along with them.
 
-        ``regroup`` brings each year of a usaf into one task, or several if it is too large. Rows
-        that come straight from station files lie together already, and can do without the shuffle.
+        ``regroup`` brings the rows of each partition together first. Those that lie together
+        already, as when they come straight from station files, can do without that shuffle.
         """
         self._write(rows, self._layers(self._revisions.entries())[-1], regroup)
 
-    def replace_station_years(self, rows: DataFrame) -> int:
+    def replace_station_years(self, rows: DataFrame, *, regroup: bool = True) -> int:
         """Let ``rows`` supersede all stored rows of their station-years, in one step.
 
         Other files are not touched, not even those of another wban in the same partition.
         Returns the number of the new revision.
         """
         with self._revisions.write(len(self._revisions.entries()) + 1) as revision:
-            self._write(rows, revision.folder("rows"))
+            self._write(rows, revision.folder("rows"), regroup)
             replaced = self._scan(revision.folder("rows")).select(*STATION_YEAR).distinct()
             replaced.write.parquet(revision.folder("replaced"))
         return revision.version
@@ -151,14 +160,14 @@ class Store:
                 return Layout.BY_STATION if name.startswith("usaf=") else Layout.BY_YEAR
         return self.layout if layer == self.path else self._layout_of(self.path)
 
-    def _write(self, rows: DataFrame, layer: str, regroup: bool = True) -> None:
+    def _write(self, rows: DataFrame, layer: str, regroup: bool) -> None:
         measure_type = self._measure_type()
         if {kind for name, kind in rows.dtypes if name in MEASURES} != {measure_type}:
             raise TypeError(f"the measures in {self.path} are of type {measure_type}")
         if measure_type == "int" and not filesystem.exists(self.spark, self._typed_marker):
             filesystem.create_marker(self.spark, self._typed_marker)
         if regroup:
-            rows = rows.hint("rebalance", *YEAR_USAF).sortWithinPartitions(*STORE_ORDER)
+            rows = in_store_order(rows)
         layout = self._layout_of(layer)
         writer = appender(rows).option("compression", self.compression)
         if layout is Layout.BY_STATION:
@@ -188,7 +197,12 @@ class Store:
         usaf: str | None = None,
     ) -> DataFrame:
         by_station = self._layout_of(layer) is Layout.BY_STATION
-        rows = self._files(layer, self._folders(layer, years, usaf if by_station else None), extra)
+        folders = self._folders(layer, years, usaf if by_station else None)
+        spellings = {} if self.is_typed() else OLDER_SPELLINGS
+        older = tuple(f"{name} string" for name in spellings.values())
+        rows = self._files(layer, folders, extra + older).withColumns(
+            {name: F.coalesce(name, spelling) for name, spelling in spellings.items()}
+        )
         if by_station:
             rows = _with_empty_usaf(rows)
         if usaf is not None:

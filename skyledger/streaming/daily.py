@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.functions.measures import valid_value
 from skyledger.operators.hourly import at_real_hours
 from skyledger.operators.yearly import with_valid_temperature
-from skyledger.schema import STATION
+from skyledger.schema import OBSERVATION_SCHEMA, STATION
 from skyledger.sources.keyed_table import KeyedTable
 from skyledger.streaming.running import keep_current, start
 
@@ -68,6 +68,11 @@ def start_late_rows(stream: DataFrame, folder: str, every: str | None = None) ->
     return start(writer, f"{folder}/_progress", every)
 
 
+def read_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The late rows of all committed batches."""
+    return spark.read.schema(OBSERVATION_SCHEMA).parquet(folder)
+
+
 def read_daily_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """One row per station and date, closed or still open."""
     return (

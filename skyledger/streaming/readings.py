@@ -55,3 +55,8 @@ def start_reporting_periods(
         table.upsert(join_periods(pieces.unionByName(saved)), number)
 
     return start(stream.writeStream.foreachBatch(extend_periods), progress_dir_of(table), every)
+
+
+def read_reporting_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """All periods as of the last committed batch."""
+    return reporting_periods_table(spark, folder).read()

@@ -23,6 +23,11 @@ def start_yearly_max(stream: DataFrame, folder: str, every: str | None = None) -
     return keep_current(max_and_count(stream), yearly_max_table(stream.sparkSession, folder), every)
 
 
+def read_yearly_max(spark: SparkSession, folder: str) -> DataFrame:
+    """The maxima as of the last committed batch."""
+    return yearly_max_table(spark, folder).read()
+
+
 def latest_temperature_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The saved table of each station's most recent temperature."""
     schema = (
@@ -50,6 +55,11 @@ def start_latest_temperature(
     return keep_current(latest, latest_temperature_table(stream.sparkSession, folder), every)
 
 
+def read_latest_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's most recent temperature as of the last committed batch."""
+    return latest_temperature_table(spark, folder).read()
+
+
 def _records_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, folder, "year int, usaf string, record int", YEAR_USAF)
 

@@ -2,7 +2,7 @@ import pytest
 
 from skyledger import cli
 from skyledger.sources.store import Store
-from tests.building import line, rows_of, write_files
+from tests.building import frame, line, observation, rows_of, write_files
 
 # Made-up deliveries; the second revises the first.
 FIRST = {
@@ -47,6 +47,21 @@ def test_revise_compact_and_migrate(spark, run, tmp_path):
     assert rows_of(typed.read(), "hour", "temperature") == {(1, 105): 1}
 
 
+def test_exported_files_hold_the_revised_hours_and_can_be_converted_again(spark, run, tmp_path):
+    for delivery in ("first", "second"):
+        run(f"convert @{delivery} @store --years 2018 --stations 010010-99999")
+    run("export @store @exported")
+    assert (tmp_path / "exported/2018/010010-99999-2018").read_text().splitlines() == [
+        line(2018, "01", "01", "00", 99),
+        line(2018, "01", "01", "01", 105),
+    ]
+    run("convert @exported @copy --years 2018 --stations 010010-99999 --no-shuffle")
+    copy, store = (rows_of(Store(spark, str(tmp_path / name)).read()) for name in ("copy", "store"))
+    assert copy.total() == 2 and copy <= store
+    with pytest.raises(FileExistsError):
+        run("export @store @exported")
+
+
 def test_inspect_and_watch(spark, run, tmp_path):
     assert run("inspect @first") == [["2018/010010-99999-2018", "3", "1", "2", "0", "0", "0", "0"]]
     for _ in range(2):
@@ -54,6 +69,16 @@ def test_inspect_and_watch(spark, run, tmp_path):
     assert Store(spark, str(tmp_path / "store")).read().count() == 2
 
 
+@pytest.mark.parametrize(("job", "rows"), [("yearly-max", 1), ("late-rows", 2)])
+def test_a_stream_goes_on_where_it_stopped(spark, run, tmp_path, job, rows):
+    for temperature in (99, 121):
+        load = frame(spark, "observations", [observation((2018, 1, 1, 0), temperature)])
+        load.write.mode("append").parquet(str(tmp_path / "inbox"))
+        printed = run(f"stream @inbox @table --job {job}")
+    assert len(printed) == rows
+    assert any("121" in row for row in printed)
+
+
 @pytest.mark.parametrize(
     ("years", "message"),
     [(["2018"], "required"), (["x", "2018"], "'x'"), (["2018", "2016"], "lies after")],

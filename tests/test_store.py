@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs import maintain
 from skyledger.jobs.analyse import analyse
+from skyledger.operators import hourly
 from skyledger.operators.climate import daily_summaries
 from skyledger.operators.yearly import yearly_max
-from skyledger.schema import LOADED_AT, READING
+from skyledger.schema import LOADED_AT, OLDER_SPELLINGS, READING
 from skyledger.sources import filesystem
 from skyledger.sources.store import Layout, Store
 from skyledger.sources.tables import read_observations
@@ -171,6 +172,19 @@ def test_footers_are_not_trusted_once_rows_have_been_replaced(spark, tmp_path):
     assert rows_of(maxima) == {(2018, "999999", 5): 1, (2018, "010010", 0): 1}
 
 
+def test_an_older_store_is_read_and_its_rows_count_as_the_oldest(spark, tmp_path):
+    rows = [observation((2018, 1, 1, hour), 99, "999999-00001", wind_speed=70) for hour in (0, 1)]
+    older = frame(spark, "observations", rows).drop("loaded_at").withColumnsRenamed(OLDER_SPELLINGS)
+    older.write.partitionBy("year", "usaf").orc(str(tmp_path / "store"))
+    maintain.append_lines(Store(spark, str(tmp_path / "store")), delivery(spark))
+    mixed = read_observations(spark, str(tmp_path))
+    values = hourly.hourly_values(mixed, "temperature", "wind_speed")
+    assert set(rows_of(values, "temperature", "wind_speed")) == {(7, 60), (99, 70), (8, 60)}
+    assert set(rows_of(hourly.hourly_series(mixed), "temperature")) == {(7,), (99,), (8,)}
+    arrivals = dict(hourly.reported_hours(mixed).select("hour", F.isnull("loaded_at")).collect())
+    assert arrivals == {0: True, 1: True, 2: False}
+
+
 def test_a_data_folder_may_hold_its_observations_as_a_store(spark, store, tmp_path):
     observations = read_observations(spark, str(tmp_path))
     assert observations.columns == [*READING, "loaded_at"]

@@ -27,10 +27,10 @@ def valid_value(measure: str, *, strict: bool = False) -> Column:
     """A measure as a number; null if it is the missing marker or cannot be read.
 
     With ``strict``, text that is no integer fails the job instead of counting as missing. For a
-    typed store, the optimiser reduces all this to the bare column.
+    typed store, the optimiser removes the parsing.
     """
     stored = F.col(measure)
-    value = F.when(F.typeof(stored) == "int", stored.cast("int"))
+    value = F.when(F.typeof(stored) == "int", F.nullif(stored.cast("int"), F.lit(MISSING)))
     if strict:
         message = F.format_string(f"{measure} is no integer: '%s'", stored)
         value = value.when(as_integer(stored).isNull(), F.raise_error(message))

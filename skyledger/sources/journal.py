@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.sources import filesystem
 from skyledger.sources.empty import empty_frame
 
+# Markers are spread over folders, so that a long-running stream lists only its recent ones.
+VERSIONS_PER_FOLDER = 500
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed while this one was at work."""
@@ -39,15 +43,21 @@ class Journal:
         self.spark = spark
         self.root = root
 
-    def entries(self) -> list[Entry]:
-        """The committed entries, oldest first."""
-        markers = filesystem.children(self.spark, f"{self.root}/commits")
-        names = (marker.split("-") for marker in markers)
-        return sorted(Entry(int(version), attempt, self.root) for version, attempt in names)
+    def entries(self, since: int = 0) -> list[Entry]:
+        """The committed entries from version ``since`` on, oldest first."""
+        return sorted(takewhile(lambda entry: entry.version >= since, self.newest_first()))
+
+    def newest_first(self) -> Iterator[Entry]:
+        """The committed entries, listed only as far back as they are asked for."""
+        commits = f"{self.root}/commits"
+        for folder in sorted(filesystem.children(self.spark, commits), key=int, reverse=True):
+            markers = (m.split("-") for m in filesystem.children(self.spark, f"{commits}/{folder}"))
+            entries = (Entry(int(version), attempt, self.root) for version, attempt in markers)
+            yield from sorted(entries, reverse=True)
 
     def next_version(self) -> int:
         """One more than the newest committed version; 0 for an empty journal."""
-        return max((entry.version for entry in self.entries()), default=-1) + 1
+        return next((entry.version + 1 for entry in self.newest_first()), 0)
 
     @contextmanager
     def write(self, version: int) -> Iterator[Entry]:
@@ -56,7 +66,8 @@ class Journal:
         yield entry
         if self.next_version() > version:
             raise ConcurrentWriteError(f"{self.root} already has version {version}")
-        filesystem.create_marker(self.spark, f"{self.root}/commits/{version}-{entry.attempt}")
+        folder = f"{self.root}/commits/{version // VERSIONS_PER_FOLDER}"
+        filesystem.create_marker(self.spark, f"{folder}/{version}-{entry.attempt}")
 
     def read(self, part: str, schema: str, entries: Sequence[Entry]) -> DataFrame:
         """One Parquet part of the given entries in one scan, with a ``version`` column."""

@@ -1,5 +1,7 @@
 """A saved result table whose rows are updated and inserted by key."""
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +25,9 @@ class KeyedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after version ``as_of``."""
-        entries = [e for e in self.journal.entries() if as_of is None or e.version <= as_of]
-        since_snapshot = entries[max(len(entries) - 1, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY :]
+        wanted = (e for e in self.journal.newest_first() if as_of is None or e.version <= as_of)
+        generations = groupby(wanted, key=lambda entry: entry.version // SNAPSHOT_EVERY)
+        since_snapshot = next((list(entries) for _, entries in generations), [])
         rows = self.journal.read("rows", self.schema, since_snapshot)
         return self._newest(rows) if len(since_snapshot) > 1 else rows.drop("version")
 
@@ -33,10 +36,10 @@ class KeyedTable:
 
         ``attachments`` are committed together with the rows, as further parts of the journal.
         """
-        entries = self.journal.entries()
-        if entries and entries[-1].version >= version:
+        newest = self.journal.next_version() - 1
+        if newest >= version:
             return False
-        if entries and len(entries) % SNAPSHOT_EVERY == 0:
+        if newest >= 0 and newest // SNAPSHOT_EVERY < version // SNAPSHOT_EVERY:
             before = self.read().withColumn("version", F.lit(version - 1))
             rows = self._newest(before.unionByName(rows.withColumn("version", F.lit(version))))
         with self.journal.write(version) as entry:

@@ -68,7 +68,7 @@ class LoadLog:
     def begin(self, number: int | None = None, files: DataFrame | None = None) -> Load:
         """Record the start of a load, by default the next one, or take up one begun before."""
         number = self.journal.next_version() if number is None else number
-        for entry in self.journal.entries():
+        for entry in self.journal.entries(since=number):
             if entry.version == number:
                 return Load(entry, resumed=True)
         with self.journal.write(number) as entry:

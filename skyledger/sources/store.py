@@ -1,6 +1,7 @@
 """The ORC store of readings."""
 
 import re
+from collections.abc import Container
 from dataclasses import dataclass
 from enum import Enum
 from functools import reduce
@@ -24,7 +25,6 @@ from skyledger.sources.empty import empty_frame
 from skyledger.sources.journal import Entry, Journal
 from skyledger.sources.loads import appender
 from skyledger.sources.scratch import checkpoint
-from skyledger.years import YearRange
 
 _YEAR_FOLDER = re.compile(r"year=(-?[0-9]+)")
 _UNESCAPED_IN_FOLDER_NAMES = re.compile(r"[A-Za-z0-9]+")
@@ -38,6 +38,9 @@ _FOOTER_READER = {
     "spark.sql.orc.aggregatePushdown": "true",
 }
 
+# A ``YearRange`` or any other collection of years; None stands for all.
+Years = Container[int] | None
+
 
 class Layout(Enum):
     """The folders into which a store sorts its rows."""
@@ -96,7 +99,7 @@ class Store:
     def read(
         self,
         *extra: str,
-        years: YearRange | None = None,
+        years: Years = None,
         usaf: str | None = None,
         with_revision: bool = False,
     ) -> DataFrame:
@@ -126,7 +129,7 @@ class Store:
         by_station = self._layout_of(self.path) is Layout.BY_STATION
         return by_station and self.is_typed() and not self._revisions.entries()
 
-    def footer_maxima(self, measure: str, years: YearRange | None = None) -> DataFrame:
+    def footer_maxima(self, measure: str, years: Years = None) -> DataFrame:
         """``max_<measure>`` of each year and usaf that has one, without reading a single row."""
         if not self.has_footer_maxima():
             raise ValueError(f"{self.path} is not a typed store by station without revisions")
@@ -150,9 +153,10 @@ class Store:
     def _layers(self, revisions: list[Entry]) -> list[str]:
         return [self.path, *(revision.folder("rows") for revision in revisions)]
 
-    def _years_in(self, layer: str) -> list[int]:
+    def _years_in(self, layer: str, among: Years = None) -> list[int]:
         matches = map(_YEAR_FOLDER.fullmatch, filesystem.children(self.spark, layer))
-        return [int(match[1]) for match in matches if match]
+        years = [int(match[1]) for match in matches if match]
+        return [year for year in years if among is None or year in among]
 
     def _layout_of(self, layer: str) -> Layout:
         for year in self._years_in(layer):
@@ -174,9 +178,8 @@ class Store:
             writer = writer.option("orc.compress.size", _SMALL_FILE_BUFFER_BYTES)
         writer.partitionBy(*layout.value).orc(layer)
 
-    def _folders(self, layer: str, years: YearRange | None, usaf: str | None = None) -> list[str]:
-        wanted = [year for year in self._years_in(layer) if years is None or year in years]
-        folders = [f"{layer}/year={year}" for year in wanted]
+    def _folders(self, layer: str, years: Years, usaf: str | None = None) -> list[str]:
+        folders = [f"{layer}/year={year}" for year in self._years_in(layer, years)]
         if usaf is None or not _UNESCAPED_IN_FOLDER_NAMES.fullmatch(usaf):
             return folders
         of_station = [f"{folder}/usaf={usaf}" for folder in folders]
@@ -193,7 +196,7 @@ class Store:
         self,
         layer: str,
         extra: tuple[str, ...] = (),
-        years: YearRange | None = None,
+        years: Years = None,
         usaf: str | None = None,
     ) -> DataFrame:
         by_station = self._layout_of(layer) is Layout.BY_STATION
@@ -210,14 +213,17 @@ class Store:
         return rows.select(*READING, *(column.split()[0] for column in extra))
 
     def _without_superseded(
-        self, rows: DataFrame, revisions: list[Entry], years: YearRange | None
+        self, rows: DataFrame, revisions: list[Entry], years: Years
     ) -> DataFrame:
+        """Drop the rows that a later revision replaced. Years that none touched skip the join."""
+        revised = {y for layer in self._layers(revisions)[1:] for y in self._years_in(layer, years)}
+        is_revised = F.col("year").isin(revised)
         replaced = self._revisions.read("replaced", "year int, usaf string, wban string", revisions)
-        if years is not None:
-            replaced = replaced.where(F.col("year").between(years.first, years.last))
-        newest = splittable(replaced.groupBy(*STATION_YEAR).agg(F.max("version").alias("version")))
-        same_station_year = [rows[key] == newest[key] for key in STATION_YEAR]
-        return rows.join(newest, [*same_station_year, rows.revision < newest.version], "left_anti")
+        versions = replaced.where(is_revised).groupBy(*STATION_YEAR)
+        newest = splittable(versions.agg(F.max("version").alias("version")))
+        superseded = [rows.revision < newest.version, *(rows[k] == newest[k] for k in STATION_YEAR)]
+        current = rows.where(is_revised).join(newest, superseded, "left_anti")
+        return current.unionByName(rows.where(~is_revised))
 
 
 def _with_empty_usaf(rows: DataFrame) -> DataFrame:

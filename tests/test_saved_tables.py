@@ -1,12 +1,13 @@
 import re
 from datetime import datetime
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
 from skyledger.jobs import summaries
 from skyledger.operators.yearly import monthly_extremes
-from skyledger.sources import catalog, keyed_table, scratch
+from skyledger.sources import catalog, filesystem, keyed_table, scratch
 from skyledger.sources.journal import ConcurrentWriteError, Journal
 from skyledger.sources.keyed_table import KeyedTable
 from tests.building import data_files, frame, observation, rows_of
@@ -31,6 +32,24 @@ def test_a_writer_that_was_overtaken_does_not_commit(spark, tmp_path):
     assert journal.entries() == [faster]
 
 
+def test_a_long_journal_lists_only_its_recent_markers(spark, tmp_path, monkeypatch):
+    journal, versions = Journal(spark, str(tmp_path)), [0, 499, 500, 1000, 9999, 10_000, 10_001]
+    for version in versions:
+        with journal.write(version):
+            pass
+    assert [entry.version for entry in journal.entries()] == versions
+    assert [entry.version for entry in journal.entries(since=1000)] == versions[3:]
+    monkeypatch.setattr(filesystem, "children", listing := Mock(wraps=filesystem.children))
+    assert (journal.next_version(), listing.call_count) == (10_002, 2)
+
+
+def test_a_keyed_table_can_be_read_as_it_was_even_if_versions_were_skipped(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    for version in (1, 15, 40, 41):
+        table.upsert(spark.range(version, version + 1), version)
+    assert [table.read(as_of).count() for as_of in (0, 1, 39, 40, None)] == [0, 1, 2, 3, 4]
+
+
 def test_a_keyed_table_replaces_whole_keys_and_reads_from_its_last_snapshot(
     spark, tmp_path, monkeypatch
 ):

@@ -1,8 +1,10 @@
 """The command line: ``python -m skyledger <command> ...``."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +53,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             YearRange(args.first_year, args.last_year)
         except YearRangeError as error:
             parser.error(str(error))
+    if "plan" in args and not dict(args.parameter).keys() <= _text_parameters(args.plan):
+        parser.error(f"the parameters of {args.plan} are {sorted(_text_parameters(args.plan))}")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("skyledger").setLevel(logging.INFO)
 
@@ -66,6 +70,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _text_parameters(plan: str) -> set[str]:
+    """The optional parameters of a plan that can be given as text."""
+    _, _, *options = inspect.signature(PLANS[plan]).parameters.values()
+    return {p.name for p in options if str in (p.annotation, *get_args(p.annotation))}
+
+
 def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
     return Store(spark, args.store, _LAYOUTS[args.layout], args.compression)
 
@@ -153,7 +163,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made plan over a data folder."""
-    return PLANS[args.plan](spark, args.data)
+    return PLANS[args.plan](spark, args.data, **dict(args.parameter))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -170,6 +180,10 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("--schema", action="store_true", help="print the result's columns")
     streams = argparse.ArgumentParser(add_help=False)
     streams.add_argument("--every", help='keep running at this interval, such as "1 minute"')
+    parameters = argparse.ArgumentParser(add_help=False)
+    parameters.add_argument(
+        "--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE")
+    )
 
     def add(command: Command, options: list[argparse.ArgumentParser], *folders: str):
         name = command.__name__.strip("_").replace("_", "-")
@@ -207,11 +221,10 @@ def _parser() -> argparse.ArgumentParser:
     sub = add(_to_typed, [], "store", "target")
     sub.add_argument("--layout", choices=_LAYOUTS, default="year", help="of the copy")
 
-    sub = add(_sql, [reports], "store")
+    sub = add(_sql, [parameters, reports], "store")
     sub.add_argument("statement")
-    sub.add_argument("--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
-    sub = add(_run, [reports])
+    sub = add(_run, [parameters, reports])
     sub.add_argument("plan", choices=PLANS, metavar="plan", help="one of the plans below")
     sub.add_argument("data", help="the data folder")
     sub.formatter_class = argparse.RawDescriptionHelpFormatter

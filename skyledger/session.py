@@ -29,6 +29,7 @@ def build_session(
         SparkSession.builder.appName("skyledger")
         .config("spark.ui.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Plans share their heaviest stages, whose compiled code is worth keeping.
         .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config(map=dict(settings or {}))

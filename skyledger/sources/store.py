@@ -47,7 +47,7 @@ class Layout(Enum):
 
     # ``year=Y/usaf=S``: one station is found without opening another's files.
     BY_STATION = ("year", "usaf")
-    # ``year=Y``, sorted by station inside: large files, for stores with very many stations.
+    # ``year=Y``: large files, for stores with very many stations.
     BY_YEAR = ("year",)
 
 

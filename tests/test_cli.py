@@ -34,6 +34,7 @@ def test_convert_then_analyse(spark, run, tmp_path):
     statement = "SELECT min(temperature) FROM valid_temperatures WHERE year = :year"
     assert run("sql @store --parameter year 2018", statement) == [["99"]]
     assert len(run("run temperature_ranks @ --show 1")) == 1
+    assert len(run("run year_row_counts @ --parameter first_year 2018")) == 3
 
 
 def test_revise_compact_and_migrate(spark, run, tmp_path):
@@ -90,6 +91,13 @@ def test_bad_years_end_the_command_before_spark_starts(monkeypatch, capsys, year
     assert message in capsys.readouterr().err
 
 
+def test_an_unknown_parameter_ends_a_plan_before_spark_starts(monkeypatch, capsys):
+    monkeypatch.delattr(cli, "build_session")
+    with pytest.raises(SystemExit):
+        cli.main(["run", "raw_files_to_yearly_max", "data", "--parameter", "year", "2018"])
+    assert "['first_year', 'last_year']" in capsys.readouterr().err
+
+
 def test_help_lists_the_plans(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "--help"])

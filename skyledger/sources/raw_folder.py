@@ -3,6 +3,7 @@
 import itertools
 import math
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -27,6 +28,7 @@ LINE_SCHEMA = "file_path string, line string"
 
 # A file with more lines than this is written as a folder of parts, one task per part.
 LINES_PER_PART = 250_000
+_PART = "part-[0-9]+"
 
 # The most files that one scan is given by name.
 MAX_FILES_BY_NAME = 100_000
@@ -65,7 +67,7 @@ class RawFolder:
     def probe(self, files: DataFrame) -> DataFrame:
         """``file_path``, ``name``, ``found`` and ``size`` for each given path.
 
-        The executors ask for exactly these paths, so no folder is listed and no file is opened.
+        The executors ask for exactly these paths, so no year is listed and no file is opened.
         Empty files are found too. A file in parts has no ``size``.
         """
         names = files.select("file_path", _name_on_disk(F.col("file_path")).alias("name"))
@@ -184,7 +186,7 @@ class RawFolder:
         """Turn the URI of a scanned file or part into the file's relative name on disk."""
         prefix = filesystem.uri(self.spark, self.path).rstrip("/")
         relative = F.substr(F.col("_metadata.file_path"), F.lit(len(prefix) + 2))
-        whole = F.regexp_replace(relative, r"/part-[0-9]+\z", "")
+        whole = F.regexp_replace(relative, rf"/{_PART}\z", "")
         unescaped = F.url_decode(F.replace(whole, F.lit("+"), F.lit("%2B")))
         unusual = relative.contains("%") | relative.contains("/part-")
         return F.when(unusual, unescaped).otherwise(relative).alias("name")
@@ -216,17 +218,21 @@ def _open_folder(folder: str) -> tuple[arrow_fs.FileSystem, str]:
 
 def _probe(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     storage, root = _open_folder(folder)
-    absent = arrow_fs.FileType.NotFound
 
-    def look_up(name: str) -> arrow_fs.FileInfo:
+    def look_up(name: str) -> tuple[bool, int | None]:
         if any(len(piece.encode()) > _MAX_NAME_BYTES for piece in name.split("/")):
-            return arrow_fs.FileInfo(name, absent)
-        return storage.get_file_info(f"{root}/{name}")
+            return False, None
+        info = storage.get_file_info(f"{root}/{name}")
+        if info.type != arrow_fs.FileType.Directory:
+            return info.is_file, info.size
+        inside = storage.get_file_info(arrow_fs.FileSelector(info.path))
+        visible = [child.base_name for child in inside if child.base_name[0] not in "_."]
+        return bool(visible) and all(re.fullmatch(_PART, child) for child in visible), None
 
     for batch in batches:
-        infos = [look_up(name) for name in batch["name"].to_pylist()]
-        found = pa.array([info.type != absent for info in infos], pa.bool_())
-        sizes = pa.array([info.size if info.is_file else None for info in infos], pa.int64())
+        answers = [look_up(name) for name in batch["name"].to_pylist()]
+        found = pa.array([found for found, _ in answers], pa.bool_())
+        sizes = pa.array([size for _, size in answers], pa.int64())
         yield batch.append_column("found", found).append_column("size", sizes)
 
 

@@ -64,6 +64,13 @@ def test_probing_tells_empty_files_from_absent_ones(spark, tmp_path):
     assert found == dict.fromkeys(FILES, True) | dict.fromkeys(absent, False)
 
 
+def test_a_folder_with_the_name_of_a_file_counts_only_if_it_holds_parts(spark, tmp_path):
+    files = ["in-parts/part-0", "in-parts/_SUCCESS", "re-sent/010010-99999-2018"]
+    raw = RawFolder(spark, write_files(tmp_path, dict.fromkeys(files, [line()])))
+    probed = raw.probe(listing(spark, "in-parts", "re-sent"))
+    assert rows_of(probed, "file_path", "found") == {("in-parts", True): 1, ("re-sent", False): 1}
+
+
 def test_few_files_are_scanned_by_name_and_many_are_opened_by_tasks(spark, tmp_path):
     raw = RawFolder(spark, write_files(tmp_path, FILES | {"2018/other-1-2018": [line()]}))
     wanted = raw.probe(listing(spark, "2018/010010-99999-2018", "2019/010010-99999-2019"))

@@ -19,18 +19,18 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.hint("rebalance")
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame, weight: int = 1) -> DataFrame:
     """Compute the narrow, one-row-per-key side of a join first, and count it.
 
     A small one is broadcast, so the other side is not shuffled at all. A large one is left to a
-    shuffled join that splits hot keys.
+    shuffled join that splits hot keys. A wider row counts as ``weight`` narrow ones.
     """
     lookup = checkpoint(lookup)
-    return F.broadcast(lookup) if _is_small(lookup) else splittable(lookup)
+    return F.broadcast(lookup) if _is_small(lookup, weight) else splittable(lookup)
 
 
-def _is_small(lookup: DataFrame) -> bool:
-    return lookup.count() <= MAX_BROADCAST_ROWS
+def _is_small(lookup: DataFrame, weight: int = 1) -> bool:
+    return lookup.count() * weight <= MAX_BROADCAST_ROWS
 
 
 def rows_at_maximum(rows: DataFrame, keys: list[str], value: str) -> DataFrame:

@@ -53,7 +53,8 @@ def merge_hours(stored: DataFrame, revised: DataFrame) -> DataFrame:
     kept = affected.join(splittable(revised.select(*STATION_HOUR)), STATION_HOUR, "left_anti")
     stored_hours = affected.select(*STATION_HOUR).distinct().withColumn("action", F.lit("updated"))
     changed = revised.join(stored_hours, STATION_HOUR, "left").fillna("inserted", subset="action")
-    return kept.withColumn("action", F.lit("kept")).unionByName(changed, allowMissingColumns=True)
+    kept = kept.select(*stored.columns, F.lit("kept").alias("action"))
+    return kept.unionByName(changed, allowMissingColumns=True)
 
 
 def one_row_per_hour(observations: DataFrame) -> DataFrame:

@@ -1,10 +1,15 @@
 """A few questions about single folders, asked of the file system that Spark itself uses."""
 
 import re
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 _GLOB_CHARACTERS = re.compile(r"([\\*?\[\]{}])")
+_MOVES_AT_ONCE = 16
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -18,9 +23,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
-def uri(spark: SparkSession, path: str) -> str:
-    """The qualified path as a scan's ``_metadata.file_path`` spells it, with escapes."""
-    return _resolve(spark, qualified(spark, path))[1].toUri().toString()
+def scanned_name(spark: SparkSession, folder: str) -> Column:
+    """The path below ``folder`` of the file from which a scan took a row."""
+    prefix = _resolve(spark, qualified(spark, folder))[1].toUri().toString().rstrip("/")
+    escaped = F.substr(F.col("_metadata.file_path"), F.lit(len(prefix) + 2))
+    unescaped = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return F.when(escaped.contains("%"), unescaped).otherwise(escaped)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -42,12 +50,6 @@ def children(spark: SparkSession, folder: str, limit: int | None = None) -> list
     return names
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of everything below a folder."""
-    filesystem, location = _resolve(spark, folder)
-    return filesystem.getContentSummary(location).getLength()
-
-
 def create_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder unless it exists."""
     filesystem, location = _resolve(spark, folder)
@@ -67,6 +69,27 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def finish_moves(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> None:
+    """Make those moves from a source to a target that are still to do. Safe to repeat."""
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def finish(move: tuple[str, str]) -> None:
+        source, target = map(path_of, move)
+        filesystem = source.getFileSystem(settings)
+        if filesystem.exists(source):
+            filesystem.mkdirs(target.getParent())
+            if filesystem.rename(source, target):
+                return
+        if filesystem.exists(source) or not filesystem.exists(target):
+            raise OSError("cannot move {} to {}".format(*move))
+
+    moves = iter(moves)
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        while some := list(islice(moves, 64 * _MOVES_AT_ONCE)):
+            list(pool.map(finish, some))
+
+
 def literal(path: str) -> str:
     """Escape a path so that Spark's readers don't take it for a glob pattern."""
     return _GLOB_CHARACTERS.sub(r"\\\1", path)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schema import FILE_SCHEMA
@@ -15,10 +15,19 @@ from skyledger.sources.journal import Entry, Journal
 LOAD_ID = "load_id string"
 
 
+def present_time() -> Column:
+    """The moment of this call in UTC, which stays the same however often a plan runs."""
+    return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
 def stamped(readings: DataFrame) -> DataFrame:
-    """Add ``loaded_at``, the present time in UTC, by which later readings supersede these."""
-    now = datetime.now(UTC).replace(tzinfo=None).isoformat()
-    return readings.withColumn("loaded_at", F.lit(now).cast("timestamp_ntz"))
+    """Add ``loaded_at``, the present time, by which later readings supersede these."""
+    return readings.withColumn("loaded_at", present_time())
+
+
+def years_of(readings: DataFrame) -> list[int]:
+    """The years of delivered readings. A line's year has four characters, which bounds them."""
+    return readings.agg(F.collect_set("year")).first()[0]
 
 
 def appender(rows: DataFrame) -> DataFrameWriter:

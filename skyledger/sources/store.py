@@ -4,13 +4,12 @@ import re
 from collections.abc import Container
 from dataclasses import dataclass
 from enum import Enum
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.merging import in_store_order
-from skyledger.operators.skew import splittable
+from skyledger.operators.skew import broadcast_if_small
 from skyledger.schema import (
     MEASURES,
     OLDER_SPELLINGS,
@@ -22,10 +21,11 @@ from skyledger.schema import (
 from skyledger.session import scoped_settings
 from skyledger.sources import filesystem
 from skyledger.sources.empty import empty_frame
-from skyledger.sources.journal import Entry, Journal
 from skyledger.sources.loads import appender
+from skyledger.sources.rewrites import Rewrite, Rewrites
 from skyledger.sources.scratch import checkpoint
 
+_FILE = "stored_in"
 _YEAR_FOLDER = re.compile(r"year=(-?[0-9]+)")
 _UNESCAPED_IN_FOLDER_NAMES = re.compile(r"[A-Za-z0-9]+")
 
@@ -38,6 +38,9 @@ _FOOTER_READER = {
     "spark.sql.orc.aggregatePushdown": "true",
 }
 
+# A rewrite reads up to so many files by name, and picks more out of a scan of their years.
+MAX_REWRITTEN_BY_NAME = 10_000
+
 # A ``YearRange`` or any other collection of years; None stands for all.
 Years = Container[int] | None
 
@@ -55,10 +58,8 @@ class Layout(Enum):
 class Store:
     """A folder of partitioned ORC files, always read with a declared schema.
 
-    A store that is only appended to is plain ORC for any reader. Replacing rows adds a revision
-    below ``_revisions`` instead of deleting files: it holds the new rows and names the
-    station-years that they supersede. ``read`` applies revisions, and compaction folds them into
-    a plain store again.
+    It is plain ORC for any reader. Taking rows out writes the files that held them anew, and keeps
+    the old ones below ``_rewrites``; see :mod:`skyledger.sources.rewrites`.
 
     ``typed`` stores hold the measures as numbers instead of text. This and ``layout`` need only be
     given for a new store; an existing one is recognised for what it is. Files of older stores, with
@@ -77,62 +78,56 @@ class Store:
         ``regroup`` brings the rows of each partition together first. Those that lie together
         already, as when they come straight from station files, can do without that shuffle.
         """
-        self._write(rows, self._layers(self._revisions.entries())[-1], regroup)
+        self._rewrites.finish()
+        self._write(rows, self.path, regroup)
 
-    def replace_station_years(self, rows: DataFrame, *, regroup: bool = True) -> int:
-        """Let ``rows`` supersede all stored rows of their station-years, in one step.
+    def replace_station_years(self, rows: DataFrame, *, regroup: bool = True) -> None:
+        """Let ``rows`` take the place of all stored rows of their station-years.
 
-        Other files are not touched, not even those of another wban in the same partition.
-        Returns the number of the new revision.
+        Files without such a row are not touched, and other rows of the same files stay.
         """
-        with self._revisions.write(len(self._revisions.entries()) + 1) as revision:
-            self._write(rows, revision.folder("rows"), regroup)
-            replaced = self._scan(revision.folder("rows")).select(*STATION_YEAR).distinct()
-            replaced.write.parquet(revision.folder("replaced"))
-        return revision.version
+        with self._rewrites.begin() as rewrite:
+            new = rewrite.entry.folder("new")
+            self._prepare(rewrite, rows, new, regroup)
+            self._take_out(rewrite, self._scan(new, self._folders(new)))
+
+    def move_station_years(self, station_years: DataFrame, target: "Store") -> None:
+        """Move all rows of the given years and stations into another store, in one rewrite."""
+        with self._rewrites.begin() as rewrite:
+            prepared = f"{target.path}/_arriving/{rewrite.entry.attempt}"
+            target._prepare(rewrite, self._take_out(rewrite, station_years), prepared, regroup=True)
 
     def years(self) -> list[int]:
         """The years that have rows, from folder names alone."""
-        layers = self._layers(self._revisions.entries())
-        return sorted({year for layer in layers for year in self._years_in(layer)})
-
-    def read(
-        self,
-        *extra: str,
-        years: Years = None,
-        usaf: str | None = None,
-        with_revision: bool = False,
-    ) -> DataFrame:
-        """The current readings. Only the folders of ``years`` and ``usaf`` are listed and read.
+        self._rewrites.finish()
+        return sorted(self._years_in(self.path))
+
+    def read(self, *extra: str, years: Years = None, usaf: str | None = None) -> DataFrame:
+        """The readings. Only the folders of ``years`` and ``usaf`` are listed and read.
 
         ``extra`` declares further columns, as in ``"loaded_at timestamp_ntz"``; they are null for
-        files that lack them. ``with_revision`` adds the revision that holds each row, 0 for none.
+        files that lack them. The frame is good until the next rewrite moves its files.
         """
-        entries = self._revisions.entries()
-        layers = [
-            self._scan(layer, extra, years, usaf).withColumn("revision", F.lit(number))
-            for number, layer in enumerate(self._layers(entries))
-        ]
-        rows = layers.pop()
-        if layers:
-            older = reduce(DataFrame.unionByName, layers)
-            rows = self._without_superseded(older, entries, years).unionByName(rows)
-        return rows if with_revision else rows.drop("revision")
+        self._rewrites.finish()
+        by_station = self._layout() is Layout.BY_STATION
+        folders = self._folders(self.path, years, usaf if by_station else None)
+        rows = self._scan(self.path, folders, extra).drop(_FILE)
+        return rows if usaf is None else rows.where(F.col("usaf") == usaf)
 
     def is_typed(self) -> bool:
         """Whether the measures are stored as numbers."""
-        to_become_typed = self.typed and not self.years()
+        to_become_typed = self.typed and not self._years_in(self.path)
         return to_become_typed or filesystem.exists(self.spark, self._typed_marker)
 
     def has_footer_maxima(self) -> bool:
-        """Whether every file holds current, numeric rows of a single year and usaf."""
-        by_station = self._layout_of(self.path) is Layout.BY_STATION
-        return by_station and self.is_typed() and not self._revisions.entries()
+        """Whether every file holds numeric rows of a single year and usaf."""
+        return self._layout() is Layout.BY_STATION and self.is_typed()
 
     def footer_maxima(self, measure: str, years: Years = None) -> DataFrame:
         """``max_<measure>`` of each year and usaf that has one, without reading a single row."""
         if not self.has_footer_maxima():
-            raise ValueError(f"{self.path} is not a typed store by station without revisions")
+            raise ValueError(f"{self.path} is not a typed store by station")
+        self._rewrites.finish()
         highest = F.max(measure).alias(f"max_{measure}")
         with scoped_settings(self.spark, _FOOTER_READER):
             rows = self._files(self.path, self._folders(self.path, years))
@@ -147,24 +142,21 @@ class Store:
         return f"{self.path}/_typed"
 
     @property
-    def _revisions(self) -> Journal:
-        return Journal(self.spark, f"{self.path}/_revisions")
+    def _rewrites(self) -> Rewrites:
+        return Rewrites(self.spark, self.path)
 
-    def _layers(self, revisions: list[Entry]) -> list[str]:
-        return [self.path, *(revision.folder("rows") for revision in revisions)]
-
-    def _years_in(self, layer: str, among: Years = None) -> list[int]:
-        matches = map(_YEAR_FOLDER.fullmatch, filesystem.children(self.spark, layer))
+    def _years_in(self, root: str, among: Years = None) -> list[int]:
+        matches = map(_YEAR_FOLDER.fullmatch, filesystem.children(self.spark, root))
         years = [int(match[1]) for match in matches if match]
         return [year for year in years if among is None or year in among]
 
-    def _layout_of(self, layer: str) -> Layout:
-        for year in self._years_in(layer):
-            for name in filesystem.children(self.spark, f"{layer}/year={year}", limit=1):
+    def _layout(self) -> Layout:
+        for year in self._years_in(self.path):
+            for name in filesystem.children(self.spark, f"{self.path}/year={year}", limit=1):
                 return Layout.BY_STATION if name.startswith("usaf=") else Layout.BY_YEAR
-        return self.layout if layer == self.path else self._layout_of(self.path)
+        return self.layout
 
-    def _write(self, rows: DataFrame, layer: str, regroup: bool) -> None:
+    def _write(self, rows: DataFrame, root: str, regroup: bool) -> None:
         measure_type = self._measure_type()
         if {kind for name, kind in rows.dtypes if name in MEASURES} != {measure_type}:
             raise TypeError(f"the measures in {self.path} are of type {measure_type}")
@@ -172,58 +164,65 @@ class Store:
             filesystem.create_marker(self.spark, self._typed_marker)
         if regroup:
             rows = in_store_order(rows)
-        layout = self._layout_of(layer)
+        layout = self._layout()
         writer = appender(rows).option("compression", self.compression)
         if layout is Layout.BY_STATION:
             writer = writer.option("orc.compress.size", _SMALL_FILE_BUFFER_BYTES)
-        writer.partitionBy(*layout.value).orc(layer)
-
-    def _folders(self, layer: str, years: Years, usaf: str | None = None) -> list[str]:
-        folders = [f"{layer}/year={year}" for year in self._years_in(layer, years)]
+        writer.partitionBy(*layout.value).orc(root)
+
+    def _prepare(self, rewrite: Rewrite, rows: DataFrame, folder: str, regroup: bool) -> None:
+        self._write(rows, folder, regroup)
+        rewrite.bring_in(folder, self.path)
+
+    def _take_out(self, rewrite: Rewrite, station_years: DataFrame) -> DataFrame:
+        """Plan to write the files that hold these station-years without them. Gives their rows."""
+        leaving = broadcast_if_small(station_years.select(*STATION_YEAR).distinct())
+        paths = self._folders(self.path, leaving.agg(F.collect_set("year")).first()[0])
+        holding = self._scan(self.path, paths).join(leaving, STATION_YEAR, "left_semi")
+        files = broadcast_if_small(holding.select(_FILE).distinct(), weight=2)
+        names = files.take(MAX_REWRITTEN_BY_NAME + 1)
+        if len(names) <= MAX_REWRITTEN_BY_NAME:
+            paths = [f"{self.path}/{name}" for (name,) in names]
+        rows = self._scan(self.path, paths, self._further_columns(paths))
+        rows = rows.join(files, _FILE, "left_semi").drop(_FILE)
+        staying = rows.join(leaving, STATION_YEAR, "left_anti").select(*rows.columns)
+        self._prepare(rewrite, staying, rewrite.entry.folder("staying"), regroup=True)
+        rewrite.set_aside(files.toDF("name"), self.path)
+        return rows.join(leaving, STATION_YEAR, "left_semi").select(*rows.columns)
+
+    def _further_columns(self, paths: list[str]) -> tuple[str, ...]:
+        """The columns that any of the files has beyond those of a reading."""
+        reader = self.spark.read.format("orc").options(mergeSchema=True, recursiveFileLookup=True)
+        fields = filesystem.scan(reader, paths).schema if paths else []
+        known = {*READING, *OLDER_SPELLINGS.values()}
+        return tuple(f"{f.name} {f.dataType.simpleString()}" for f in fields if f.name not in known)
+
+    def _folders(self, root: str, years: Years = None, usaf: str | None = None) -> list[str]:
+        folders = [f"{root}/year={year}" for year in self._years_in(root, years)]
         if usaf is None or not _UNESCAPED_IN_FOLDER_NAMES.fullmatch(usaf):
             return folders
         of_station = [f"{folder}/usaf={usaf}" for folder in folders]
         return [folder for folder in of_station if filesystem.exists(self.spark, folder)]
 
-    def _files(self, layer: str, folders: list[str], extra: tuple[str, ...] = ()) -> DataFrame:
+    def _files(self, root: str, paths: list[str], extra: tuple[str, ...] = ()) -> DataFrame:
         schema = ", ".join([reading_schema(self._measure_type()), *extra])
-        if not folders:
+        if not paths:
             return empty_frame(self.spark, schema)
-        reader = self.spark.read.format("orc").schema(schema).option("basePath", layer)
-        return filesystem.scan(reader, folders)
-
-    def _scan(
-        self,
-        layer: str,
-        extra: tuple[str, ...] = (),
-        years: Years = None,
-        usaf: str | None = None,
-    ) -> DataFrame:
-        by_station = self._layout_of(layer) is Layout.BY_STATION
-        folders = self._folders(layer, years, usaf if by_station else None)
+        reader = self.spark.read.format("orc").schema(schema).option("basePath", root)
+        return filesystem.scan(reader, paths)
+
+    def _scan(self, root: str, paths: list[str], extra: tuple[str, ...] = ()) -> DataFrame:
+        """The readings in some folders or files below ``root``, each with the name of its file."""
         spellings = {} if self.is_typed() else OLDER_SPELLINGS
         older = tuple(f"{name} string" for name in spellings.values())
-        rows = self._files(layer, folders, extra + older).withColumns(
+        file = filesystem.scanned_name(self.spark, root) if paths else F.lit("")
+        rows = self._files(root, paths, extra + older).withColumns(
             {name: F.coalesce(name, spelling) for name, spelling in spellings.items()}
+            | {_FILE: file}
         )
-        if by_station:
+        if self._layout() is Layout.BY_STATION:
             rows = _with_empty_usaf(rows)
-        if usaf is not None:
-            rows = rows.where(F.col("usaf") == usaf)
-        return rows.select(*READING, *(column.split()[0] for column in extra))
-
-    def _without_superseded(
-        self, rows: DataFrame, revisions: list[Entry], years: Years
-    ) -> DataFrame:
-        """Drop the rows that a later revision replaced. Years that none touched skip the join."""
-        revised = {y for layer in self._layers(revisions)[1:] for y in self._years_in(layer, years)}
-        is_revised = F.col("year").isin(revised)
-        replaced = self._revisions.read("replaced", "year int, usaf string, wban string", revisions)
-        versions = replaced.where(is_revised).groupBy(*STATION_YEAR)
-        newest = splittable(versions.agg(F.max("version").alias("version")))
-        superseded = [rows.revision < newest.version, *(rows[k] == newest[k] for k in STATION_YEAR)]
-        current = rows.where(is_revised).join(newest, superseded, "left_anti")
-        return current.unionByName(rows.where(~is_revised))
+        return rows.select(*READING, *(column.split()[0] for column in extra), _FILE)
 
 
 def _with_empty_usaf(rows: DataFrame) -> DataFrame:

@@ -11,8 +11,10 @@ from skyledger.jobs.analyse import analyse
 from skyledger.operators import hourly
 from skyledger.operators.climate import daily_summaries
 from skyledger.operators.yearly import yearly_max
+from skyledger.plans.yearly import yearly_max_from_footers
 from skyledger.schema import LOADED_AT, OLDER_SPELLINGS, READING
 from skyledger.sources import filesystem
+from skyledger.sources import store as store_module
 from skyledger.sources.store import Layout, Store
 from skyledger.sources.tables import read_observations
 from skyledger.years import YearRange
@@ -44,6 +46,32 @@ def temperatures(rows):
     return sorted(int(row.temperature) for row in rows.collect())
 
 
+def plain_temperatures(store):
+    """What a reader finds that knows nothing but ORC and the folders of years."""
+    folders = [f"{store.path}/year={year}" for year in store.years()]
+    return sorted(value for at in folders for value in temperatures(store.spark.read.orc(at)))
+
+
+def stop_after_moves(patch, count):
+    """Let a rewrite stop once it has made so many moves, or just before it is marked as finished."""
+    finish_moves, create_marker, left = filesystem.finish_moves, filesystem.create_marker, [count]
+
+    def move_some(spark, moves):
+        moves = list(moves)
+        finish_moves(spark, moves[: left[0]])
+        left[0] -= len(moves)
+        if left[0] < 0:
+            raise InterruptedError
+
+    def mark_unless_finished(spark, path):
+        if "/finished/" in path:
+            raise InterruptedError
+        create_marker(spark, path)
+
+    patch.setattr(filesystem, "finish_moves", move_some)
+    patch.setattr(filesystem, "create_marker", mark_unless_finished)
+
+
 def test_years_and_stations_can_be_read_alone(store):
     assert store.years() == [2017, 2018]
     assert temperatures(store.read(years=YearRange(2000, 2017))) == [1]
@@ -70,15 +98,28 @@ def test_replacing_spares_other_stations_and_all_files(spark, store):
     strays = {"2018/999999-00002-2018.bak": [line()], "2016/010010-99999-2016": [line(2018)]}
     for _ in range(2):
         maintain.replace_station_years(store, delivery(spark, DELIVERY | strays))
-        assert temperatures(store.read()) == [1, 5, 6, 7, 8]
+        assert plain_temperatures(store) == temperatures(store.read()) == [1, 5, 6, 7, 8]
     assert temperatures(store.read(years=YearRange(2018, 2018), usaf="999999")) == [5, 7, 8]
-    assert before.items() < data_files(store.path).items()
+    after = data_files(store.path)
+    assert set(before.values()) < set(after.values())
+    touched = "year=2018/usaf=999999/" if store.layout is Layout.BY_STATION else "year=2018/"
+    assert all(after[name] == before[name] for name in before if not name.startswith(touched))
+
+
+@pytest.mark.parametrize("by_name", [0, 100])
+def test_rows_that_share_a_replaced_file_keep_all_their_columns(spark, store, monkeypatch, by_name):
+    monkeypatch.setattr(store_module, "MAX_REWRITTEN_BY_NAME", by_name)
+    store.append(frame(spark, "observations", STORED).withColumn("remark", F.lit("checked")))
+    maintain.replace_station_years(store, delivery(spark))
+    bystanders = store.read(LOADED_AT, "remark string").where("wban = '00002'")
+    loaded = datetime(2019, 1, 1)
+    assert rows_of(bystanders, "loaded_at", "remark") == {(loaded, None): 1, (loaded, "checked"): 1}
 
 
 def test_appends_and_replacements_take_effect_in_their_order(spark, store):
     maintain.replace_station_years(store, delivery(spark))
     maintain.append_lines(store, delivery(spark, DELIVERY | {"010010-99999": [line(2019)]}))
-    assert temperatures(store.read()) == [1, 5, 6, 7, 7, 8, 8, 50]
+    assert plain_temperatures(store) == temperatures(store.read()) == [1, 5, 6, 7, 7, 8, 8, 50]
     assert store.years() == [2017, 2018, 2019]
     maintain.replace_station_years(store, delivery(spark))
     assert temperatures(store.read()) == [1, 5, 6, 7, 8, 50]
@@ -91,6 +132,7 @@ def test_merging_again_changes_no_reading(spark, store):
     kept = {(value, "kept"): 1 for value in "1456"}
     assert first == kept | {("7", "updated"): 1, ("8", "inserted"): 1}
     assert again == kept | {("7", "updated"): 1, ("8", "updated"): 1}
+    assert plain_temperatures(store) == [1, 4, 5, 6, 7, 8]
     untouched = store.read(LOADED_AT).where("temperature = '4'").first()
     assert untouched.loaded_at == datetime(2019, 1, 1)
 
@@ -108,6 +150,33 @@ def test_a_merge_that_stops_before_its_commit_changes_nothing(spark, store, monk
     assert temperatures(merged) == [1, 4, 5, 6, 7, 8]
 
 
+@pytest.mark.parametrize("moves", [0, 1, 2, 99])
+def test_a_merge_that_stops_among_its_moves_is_completed(spark, store, monkeypatch, moves):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_after_moves(patch, moves)
+        maintain.upsert_lines(store, delivery(spark), frame(spark, "raw_files", []))
+    assert {1, 4, 5, 6} <= set(temperatures(spark.read.orc(store.path)))
+    assert temperatures(store.read()) == plain_temperatures(store) == [1, 4, 5, 6, 7, 8]
+
+
+@pytest.mark.parametrize("moves", [1, 4, 99])
+def test_retiring_loses_and_doubles_no_row_wherever_it_stops(
+    spark, store, tmp_path, monkeypatch, moves
+):
+    ids = ["999999-00001", "999999-00001", "010010-99999", "999999-00002 ", None]
+    listed = frame(spark, "station_list", [{"station_id": name} for name in ids])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_after_moves(patch, moves)
+        maintain.retire(store, str(tmp_path / "archive"), 2018, listed)
+    archive = maintain.retire(store, str(tmp_path / "archive"), 2018, listed)
+    assert (plain_temperatures(store), plain_temperatures(archive)) == ([2, 3, 4, 6], [1, 5])
+    assert store.years() == [2018]
+    assert {orc.ORCFile(at).compression for at in tmp_path.glob("archive/*/*.orc")} == {"ZSTD"}
+    settled = data_files(tmp_path)
+    maintain.retire(store, archive.path, 2018, listed)
+    assert data_files(tmp_path) == settled
+
+
 def test_a_replacement_that_fails_while_writing_changes_nothing(store):
     failing = store.read().withColumn("dew", F.raise_error(F.col("usaf")).cast("string"))
     with pytest.raises(PySparkException):
@@ -154,7 +223,7 @@ def test_a_typed_store_is_recognised_and_takes_no_text(spark, store, tmp_path):
 
 def test_a_typed_store_by_station_is_analysed_without_reading_rows(spark, tmp_path):
     rows = frame(spark, "observations", [*STORED, observation((2018, 1, 1, 0), -9999, "none-1")])
-    typed = maintain.migrate_to_typed(rows, str(tmp_path), Layout.BY_STATION)
+    typed = maintain.migrate_to_typed(rows, str(tmp_path / "store"), Layout.BY_STATION)
     # Made-up damage: the rows of every file are wiped, and only its header and footer stay.
     for path in tmp_path.rglob("*.orc"):
         content, end = path.read_bytes(), orc.ORCFile(path).content_length
@@ -162,9 +231,11 @@ def test_a_typed_store_by_station_is_analysed_without_reading_rows(spark, tmp_pa
         path.with_name(f".{path.name}.crc").unlink()
     maxima = analyse(spark, typed.path, 2018, 2019).maxima
     assert rows_of(maxima) == {(2018, "999999", 5): 1, (2018, "010010", 6): 1}
+    of_all_years = rows_of(yearly_max_from_footers(spark, str(tmp_path)))
+    assert of_all_years == {**rows_of(maxima), (2017, "999999", 1): 1}
 
 
-def test_footers_are_not_trusted_once_rows_have_been_replaced(spark, tmp_path):
+def test_footers_show_the_new_maximum_once_rows_have_been_replaced(spark, tmp_path):
     rows = frame(spark, "observations", STORED)
     typed = maintain.migrate_to_typed(rows, str(tmp_path), Layout.BY_STATION)
     typed.replace_station_years(typed.read(usaf="010010").withColumn("temperature", F.lit(0)))

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from skyledger.operators.merging import readings_to_store
 from skyledger.operators.parsing import clean_lines, rejected_lines
 from skyledger.sources.loads import stamped
 from skyledger.sources.quarantine import Quarantine
-from skyledger.sources.raw_folder import RawFolder
+from skyledger.sources.raw_folder import MAX_FILES_BY_NAME, RawFolder, in_groups
 from skyledger.sources.scratch import checkpoint
 from skyledger.sources.store import Layout, Store
 
@@ -23,11 +24,13 @@ _NAMES_IN_LOG = 5
 
 @dataclass(frozen=True)
 class ConversionReport:
-    """What a conversion found. Empty files are usable; ``absent`` lists every absent file."""
+    """What a conversion found. Empty files are usable. The frames list every file of their kind."""
 
     usable_files: int
     absent_files: int
     absent: DataFrame
+    unreadable_files: int
+    unreadable: DataFrame
 
 
 def convert(
@@ -37,6 +40,7 @@ def convert(
     raw_dir: str,
     store_dir: str,
     *,
+    gzipped: bool = False,
     fail_on_short_line: bool = False,
     quarantine_dir: str | None = None,
     layout: Layout = Layout.BY_STATION,
@@ -49,16 +53,19 @@ def convert(
     skipped; if none is usable, nothing is written. All files go through one scan and one write.
     Running it again appends the same rows again.
 
+    With ``gzipped``, the files' names end in ".gz". Each is first read to its end, and one that
+    breaks off is reported and skipped whole, so that half a transfer is not taken for a year.
+
     ``regroup`` gives each partition one new file. Without it nothing is shuffled, which suits a
     large delivery; the price is a further file where several raw files feed one partition.
     """
     if not isinstance(stations, DataFrame):
         stations = spark.createDataFrame([(name,) for name in stations], "station_id string")
-    raw = RawFolder(spark, raw_dir)
-    requested = checkpoint(raw.probe(requested_files(stations, years)))
+    raw = RawFolder(spark, raw_dir, ".gz" if gzipped else "")
+    probed = checkpoint(raw.probe(requested_files(stations, years)))
+    requested = _checked(raw, probed) if gzipped else probed.withColumn("usable", F.col("found"))
     report = _report(requested)
-    if report.usable_files:
-        lines = raw.read_probed(requested)
+    for lines in raw.scans(requested.where("usable")) if report.usable_files else ():
         clean = clean_lines(lines, fail_on_short_line=fail_on_short_line)
         readings = stamped(readings_to_store(clean, regroup=regroup))
         Store(spark, store_dir, layout, compression).append(readings, regroup=False)
@@ -67,12 +74,25 @@ def convert(
     return report
 
 
+def _checked(raw: RawFolder, probed: DataFrame) -> DataFrame:
+    """Add whether each gzip file is ``usable``."""
+    groups = in_groups(probed.where("found"), MAX_FILES_BY_NAME)
+    checked = (checkpoint(raw.intact(group).select("name")) for group in groups)
+    intact = reduce(DataFrame.union, checked, probed.select("name").limit(0))
+    usable = probed.join(intact.withColumn("usable", F.lit(True)), "name", "left")
+    return checkpoint(usable.fillna(False, "usable"))
+
+
 def _report(requested: DataFrame) -> ConversionReport:
-    found = F.col("found")
-    usable_files, absent_files = requested.agg(F.count_if(found), F.count_if(~found)).first()
-    absent = requested.where(~found).select("file_path")
+    found, usable = F.col("found"), F.col("usable")
+    kinds = {"absent": ~found, "unreadable": found & ~usable}
+    usable_files, *counts = requested.agg(*map(F.count_if, [usable, *kinds.values()])).first()
     log.info("%d usable files", usable_files)
-    if absent_files:
-        examples = [row.file_path for row in absent.orderBy("file_path").take(_NAMES_IN_LOG)]
-        log.warning("skipping %d absent files, such as %s", absent_files, ", ".join(examples))
-    return ConversionReport(usable_files, absent_files, absent)
+    skipped = {}
+    for (kind, condition), count in zip(kinds.items(), counts):
+        files = requested.where(condition).select("file_path")
+        skipped |= {kind: files, f"{kind}_files": count}
+        if count:
+            examples = [row.file_path for row in files.orderBy("file_path").take(_NAMES_IN_LOG)]
+            log.warning("skipping %d %s files, such as %s", count, kind, ", ".join(examples))
+    return ConversionReport(usable_files, **skipped)

@@ -1,15 +1,13 @@
 """A conversion of a whole raw folder that can be stopped at any moment and run again."""
 
 import logging
-import math
 from collections.abc import Iterator
 from itertools import islice
 
 from skyledger.operators.parsing import clean_readings
 from skyledger.schema import READING
-from skyledger.sources.loads import LOAD_ID, Load, LoadLog, stamped
-from skyledger.sources.raw_folder import MAX_FILES_BY_NAME, RawFolder
-from skyledger.sources.scratch import checkpoint
+from skyledger.sources.loads import LOAD_ID, Load, LoadLog, stamped, years_of
+from skyledger.sources.raw_folder import MAX_FILES_BY_NAME, RawFolder, in_groups
 from skyledger.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -48,13 +46,13 @@ class ResumableConversion:
     def open_loads(self) -> Iterator[Load]:
         """The unfinished loads, and then new ones, each recorded only when it is asked for."""
         yield from self.loads.unfinished()
-        waiting = checkpoint(self.loads.not_begun(self.raw.files()))
-        for _ in range(math.ceil(waiting.count() / self.files_per_load)):
-            files = self.loads.not_begun(waiting).orderBy("file_path").limit(self.files_per_load)
+        for files in in_groups(self.loads.not_begun(self.raw.names()), self.files_per_load):
             yield self.loads.begin(files=files)
 
     def write(self, load: Load) -> None:
         """Append those rows of a load that the store does not have yet."""
         readings = clean_readings(self.raw.read_files(self.loads.files(load))).select(*READING)
-        missing = load.still_to_write(readings, lambda: self.store.read(LOAD_ID))
+        missing = load.still_to_write(
+            readings, lambda: self.store.read(LOAD_ID, years=years_of(readings))
+        )
         self.store.append(stamped(missing), regroup=load.resumed)

@@ -2,33 +2,25 @@
 
 import itertools
 import math
-import posixpath
-import re
-import uuid
-from collections.abc import Iterator
-from functools import partial
-from operator import itemgetter
-from urllib.parse import quote
-
-import pyarrow as pa
-from pyarrow import compute
-from pyarrow import fs as arrow_fs
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from urllib.parse import quote, unquote, urlsplit
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import without_zone
 from skyledger.operators.skew import broadcast_if_small
 from skyledger.schema import FILE_SCHEMA
-from skyledger.sources import filesystem
+from skyledger.sources import file_tasks, filesystem
 from skyledger.sources.empty import empty_frame
-from skyledger.sources.scratch import checkpoint
+from skyledger.sources.scratch import checkpoint, new_folder
 from skyledger.sources.tables import TABLE_SCHEMAS
 
 LINE_SCHEMA = "file_path string, line string"
 
 # A file with more lines than this is written as a folder of parts, one task per part.
 LINES_PER_PART = 250_000
-_PART = "part-[0-9]+"
 
 # The most files that one scan is given by name.
 MAX_FILES_BY_NAME = 100_000
@@ -38,7 +30,8 @@ FILES_PER_TASK = 256
 SMALL_FILE_BYTES = 16 * 2**20
 
 # A path that Hadoop would hide, misread or try to decompress, or that would lead out of the
-# folder, is written under one percent-encoded name with this prefix.
+# folder, is written under a percent-encoded name with this prefix. So is one that is too long for
+# a file system, which is then spread over nested folders.
 _ENCODED = "%~"
 _NEEDS_ENCODING = "|".join(
     [
@@ -49,30 +42,38 @@ _NEEDS_ENCODING = "|".join(
     ]
 )
 
-_BYTE_ORDER_MARK = "\ufeff"
-_MAX_NAME_BYTES = 255
+# The most files in one batch of a stream, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 10_000
 
 
 class RawFolder:
     """Text files, known by their ``file_path`` relative to the folder.
 
     As usual in Hadoop, a file may be compressed, or be a folder of ``part-<n>`` files. Its ``name``
-    on disk differs from its ``file_path`` only if ``write`` had to encode it.
+    on disk is its ``file_path`` and the folder's ``suffix``, unless ``write`` had to encode it.
+
+    Any storage that the session reaches can be read. Where Python workers reach it too, they take
+    over listing, looking up and reading long lists of files, so that no one process holds them.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, suffix: str = ""):
         self.spark = spark
+        self.suffix = suffix
         self.path = filesystem.qualified(spark, path)
 
     def probe(self, files: DataFrame) -> DataFrame:
         """``file_path``, ``name``, ``found`` and ``size`` for each given path.
 
-        The executors ask for exactly these paths, so no year is listed and no file is opened.
-        Empty files are found too. A file in parts has no ``size``.
+        Tasks ask for exactly these paths if they can, so no year is listed. No file is opened, and
+        empty files are found too. ``size`` is null for a file in parts or found by a listing.
         """
-        names = files.select("file_path", _name_on_disk(F.col("file_path")).alias("name"))
+        names = files.select("file_path", self._name_on_disk().alias("name"))
+        if not file_tasks.can_open(self.path):
+            return names.join(self._listed_by_spark(), "name", "left").selectExpr(
+                "file_path", "name", "listed IS NOT NULL AS found", "bigint(NULL) AS size"
+            )
         schema = f"{FILE_SCHEMA}, found boolean, size bigint"
-        return names.mapInArrow(partial(_probe, self.path), schema)
+        return names.mapInArrow(partial(file_tasks.probe, self.path), schema)
 
     def files(self) -> DataFrame:
         """``file_path``, ``name`` and ``modified_at`` of every file that has content."""
@@ -82,7 +83,27 @@ class RawFolder:
         modified_at = without_zone(F.max("modificationTime")).alias("modified_at")
         listing = filesystem.scan(reader, [self.path])
         files = listing.groupBy(self._scanned_name()).agg(modified_at)
-        return files.select(_file_path(F.col("name")), "name", "modified_at")
+        return files.select(self._file_path(), "name", "modified_at")
+
+    def names(self) -> DataFrame:
+        """``file_path`` and ``name`` of the same files as ``files``, listed by tasks if they can."""
+        if not file_tasks.can_open(self.path):
+            return self.files().drop("modified_at")
+        list_folders, is_folder = partial(file_tasks.list_folders, self.path), F.isnull("size")
+        levels, folders = [], self.spark.range(1).select(F.lit("").alias("name"))
+        while count := folders.count():
+            spread = folders.repartition(min(count, self.spark.sparkContext.defaultParallelism))
+            levels.append(checkpoint(spread.mapInArrow(list_folders, "name string, size bigint")))
+            folders = levels[-1].where(is_folder)
+        found = reduce(DataFrame.union, levels).where("size > 0")
+        return found.select(_whole_file(F.col("name"))).distinct().select(self._file_path(), "name")
+
+    def intact(self, files: DataFrame) -> DataFrame:
+        """Those of a group of gzip files that can be read to their end, judged by their bytes."""
+        reader = self.spark.read.format("binaryFile").option("ignoreCorruptFiles", True)
+        inflates = F.arrow_udf(file_tasks.is_intact_gzip, "boolean")("content")
+        checked = filesystem.scan(reader, self._paths(files)).where(inflates)
+        return checked.select(self._scanned_name()).select(self._file_path(), "name")
 
     def read(self) -> DataFrame:
         """``file_path`` and ``line`` for the whole folder."""
@@ -114,51 +135,58 @@ class RawFolder:
     def read_files(self, files: DataFrame) -> DataFrame:
         """The lines of files that ``probe`` or ``files`` has found. No other file is touched.
 
-        As for any Spark scan, one process plans with all names. See ``read_probed`` for long lists.
+        As for any Spark scan, one process plans with all names. See ``scans`` for long lists.
         """
-        return self._lines([f"{self.path}/{name}" for (name,) in files.select("name").collect()])
+        return self._lines(self._paths(files))
 
-    def read_probed(self, probed: DataFrame, max_by_name: int = MAX_FILES_BY_NAME) -> DataFrame:
-        """The lines of the files that ``probe`` has found, however many they are.
+    def scans(self, probed: DataFrame, max_by_name: int = MAX_FILES_BY_NAME) -> Iterator[DataFrame]:
+        """The lines of the files that ``probe`` has found, in as few scans as their number allows.
 
-        A long list stays distributed, and each task opens its share of the small files. Only the
-        large ones, which have to be split among tasks, go to Spark's text reader by name.
+        A long list stays distributed, and each task opens its share of the small files. The others,
+        which may have to be split among tasks, go to Spark's text reader in groups of names.
         """
         files = probed.where("found")
         count = files.count()
         if count <= max_by_name:
-            return self.read_files(files)
+            yield self.read_files(files)
+            return
         is_small = (F.col("size") <= SMALL_FILE_BYTES).eqNullSafe(True)
-        return (
-            files.where(is_small)
-            .repartition(math.ceil(count / FILES_PER_TASK), "name")
-            .mapInArrow(partial(_read_files, self.path), "file_path string, line binary")
-            .withColumn("line", F.col("line").cast("string"))
-            .unionByName(self.read_files(files.where(~is_small)))
-        )
-
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
+        if file_tasks.can_open(self.path):
+            yield (
+                files.where(is_small)
+                .repartition(math.ceil(count / FILES_PER_TASK), "name")
+                .mapInArrow(partial(file_tasks.read_files, self.path), "file_path string, line binary")
+                .withColumn("line", F.col("line").cast("string"))
+            )
+        yield from map(self.read_files, in_groups(files.where(~is_small), max(max_by_name, 1)))
+
+    def stream(self, max_files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The lines of all files as a stream. A file must land whole, for instance by renaming."""
-        reader = self.spark.readStream.option("recursiveFileLookup", True)
-        if max_files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        reader = self.spark.readStream.options(
+            recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch
+        )
         # A file that is moved in keeps its old modification time, and must not be skipped for it.
         text = reader.option("maxFileAge", "36500d").text(filesystem.literal(self.path))
         return self._with_file_path(text)
 
     def write(
-        self, lines: DataFrame, files: DataFrame | None = None, lines_per_part: int = LINES_PER_PART
+        self,
+        lines: DataFrame,
+        files: DataFrame | None = None,
+        lines_per_part: int = LINES_PER_PART,
+        pack: Callable[[bytes], bytes] = bytes,
     ) -> None:
         """Write a table of ``file_path``, ``line_no`` and ``line`` out as text files.
 
         Paths in ``files`` that have no lines become empty files. A file that exists is kept.
+        ``pack`` turns a file's text into what is stored, as ``gzip.compress`` does.
         """
         filesystem.create_folder(self.spark, self.path)
         overflow = lines.where(F.col("line_no") > lines_per_part)
         lines = lines.select("file_path", "line_no", "line")
         if files is not None:
             lines = lines.unionByName(files.select("file_path"), allowMissingColumns=True)
-        name = _name_on_disk(F.col("file_path"))
+        name = self._name_on_disk()
         if not overflow.isEmpty():
             long_files = overflow.select("file_path", F.lit(True).alias("in_parts")).distinct()
             lines = lines.join(broadcast_if_small(long_files), "file_path", "left")
@@ -170,7 +198,7 @@ class RawFolder:
             .repartition("name")
             .sortWithinPartitions("name", "line_no")
             .select("name", F.coalesce(F.concat("line", F.lit("\n")), F.lit("")).alias("text"))
-            .mapInArrow(partial(_write_files, self.path), "name string")
+            .mapInArrow(partial(file_tasks.write_files, self.path, pack), "name string")
             .write.format("noop")
             .mode("append")
             .save()
@@ -182,94 +210,63 @@ class RawFolder:
         reader = self.spark.read.format("text").option("recursiveFileLookup", True)
         return self._with_file_path(filesystem.scan(reader, paths), *more)
 
+    def _paths(self, files: DataFrame) -> list[str]:
+        return [f"{self.path}/{name}" for (name,) in files.select("name").collect()]
+
+    def _listed_by_spark(self) -> DataFrame:
+        """The ``name`` of every file, with the empty ones that a scan would pass over."""
+        addresses = self.read().inputFiles()
+        below = len(unquote(urlsplit(quote(self.path, safe="/:@")).path).rstrip("/")) + 1
+        names = [(unquote(urlsplit(address).path)[below:],) for address in addresses]
+        listing = self.spark.createDataFrame(names, "name string")
+        return listing.select(_whole_file(F.col("name")), F.lit(True).alias("listed")).distinct()
+
     def _scanned_name(self) -> Column:
-        """Turn the URI of a scanned file or part into the file's relative name on disk."""
-        prefix = filesystem.uri(self.spark, self.path).rstrip("/")
-        relative = F.substr(F.col("_metadata.file_path"), F.lit(len(prefix) + 2))
-        whole = F.regexp_replace(relative, rf"/{_PART}\z", "")
-        unescaped = F.url_decode(F.replace(whole, F.lit("+"), F.lit("%2B")))
-        unusual = relative.contains("%") | relative.contains("/part-")
-        return F.when(unusual, unescaped).otherwise(relative).alias("name")
+        return _whole_file(filesystem.scanned_name(self.spark, self.path))
 
     def _with_file_path(self, text: DataFrame, *more: Column) -> DataFrame:
         named = text.select(self._scanned_name(), F.col("value").alias("line"), *more)
-        return named.select(_file_path(F.col("name")), *named.columns[1:])
-
-
-def _file_path(name: Column) -> Column:
-    encoded = F.when(name.startswith(_ENCODED), F.substr(name, F.lit(len(_ENCODED) + 1)))
-    return F.coalesce(F.try_url_decode(encoded), name).alias("file_path")
-
-
-def _name_on_disk(file_path: Column) -> Column:
-    encoded = F.replace(F.url_encode(file_path), F.lit("."), F.lit("%2E"))
-    needs_encoding = file_path.rlike(_NEEDS_ENCODING)
-    return F.when(needs_encoding, F.concat(F.lit(_ENCODED), encoded)).otherwise(file_path)
-
-
-def _open_folder(folder: str) -> tuple[arrow_fs.FileSystem, str]:
-    """Reach a qualified Hadoop path from a Python worker."""
-    scheme, _, location = folder.partition(":")
-    if scheme == "file":
-        return arrow_fs.LocalFileSystem(), location
-    scheme = "s3" if scheme == "s3a" else scheme
-    return arrow_fs.FileSystem.from_uri(f"{scheme}:{quote(location, safe='/:@')}")
-
-
-def _probe(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    storage, root = _open_folder(folder)
-
-    def look_up(name: str) -> tuple[bool, int | None]:
-        if any(len(piece.encode()) > _MAX_NAME_BYTES for piece in name.split("/")):
-            return False, None
-        info = storage.get_file_info(f"{root}/{name}")
-        if info.type != arrow_fs.FileType.Directory:
-            return info.is_file, info.size
-        inside = storage.get_file_info(arrow_fs.FileSelector(info.path))
-        visible = [child.base_name for child in inside if child.base_name[0] not in "_."]
-        return bool(visible) and all(re.fullmatch(_PART, child) for child in visible), None
-
-    for batch in batches:
-        answers = [look_up(name) for name in batch["name"].to_pylist()]
-        found = pa.array([found for found, _ in answers], pa.bool_())
-        sizes = pa.array([size for _, size in answers], pa.int64())
-        yield batch.append_column("found", found).append_column("size", sizes)
-
-
-def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Split files as Spark's text reader does: at LF, CR or both, after a byte order mark."""
-    storage, root = _open_folder(folder)
-    for file in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
-        with storage.open_input_stream(f"{root}/{file['name']}") as stream:
-            lines = stream.read().removeprefix(_BYTE_ORDER_MARK.encode()).splitlines()
-        paths = pa.repeat(file["file_path"], len(lines))
-        yield pa.record_batch({"file_path": paths, "line": pa.array(lines, pa.binary())})
-
-
-def _text_per_file(batch: pa.RecordBatch) -> Iterator[tuple[str, str]]:
-    """Join the ``text`` of each run of rows with one ``name``."""
-    runs = compute.run_end_encode(batch["name"])
-    lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"])
-    texts = compute.binary_join(lines, pa.scalar("", batch["text"].type))
-    return zip(runs.values.to_pylist(), texts.to_pylist())
-
-
-def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    storage, root = _open_folder(folder)
-    pieces = itertools.chain.from_iterable(map(_text_per_file, batches))
-    for name, group in itertools.groupby(pieces, key=itemgetter(0)):
-        target = f"{root}/{name}"
-        if storage.get_file_info(target).is_file:
-            continue
-        text = "".join(piece for _, piece in group)
-        if text.startswith(_BYTE_ORDER_MARK):
-            # Readers drop the first mark of a file, and this one belongs to the line.
-            text = _BYTE_ORDER_MARK + text
-        # A hidden draft is renamed into place, so a task that dies leaves no half file.
-        parent = posixpath.dirname(target)
-        draft = f"{parent}/.draft-{uuid.uuid4().hex}"
-        storage.create_dir(parent)
-        with storage.open_output_stream(draft, compression=None) as stream:
-            stream.write(text.encode())
-        storage.move(draft, target)
-    return iter(())
+        return named.select(self._file_path(), *named.columns[1:])
+
+    def _file_path(self) -> Column:
+        name = F.left("name", F.length("name") - len(self.suffix)) if self.suffix else F.col("name")
+        encoded = F.regexp_replace(name, rf"(\A|/){_ENCODED}", "")
+        decoded = F.try_url_decode(F.when(name.startswith(_ENCODED), encoded))
+        return F.coalesce(decoded, name).alias("file_path")
+
+    def _name_on_disk(self) -> Column:
+        path, room = F.col("file_path"), file_tasks.MAX_NAME_BYTES - len(self.suffix)
+        encoded = F.replace(F.url_encode(path), F.lit("."), F.lit("%2E"))
+        nested = F.regexp_replace(encoded, "(.{200})(?=.)", f"$1/{_ENCODED}")
+        needs_encoding = path.rlike(_NEEDS_ENCODING) | (F.octet_length(path) > room)
+        name = F.when(needs_encoding, F.concat(F.lit(_ENCODED), nested)).otherwise(path)
+        return F.concat(name, F.lit(self.suffix))
+
+
+def _whole_file(name: Column) -> Column:
+    """The name of the file that a part belongs to; any other name as it is."""
+    whole = F.regexp_replace(name, rf"/{file_tasks.PART}\z", "")
+    return F.when(name.contains("/part-"), whole).otherwise(name).alias("name")
+
+
+def in_groups(files: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Deal files into groups of at most ``size``, in the order of their names.
+
+    The files are numbered once and saved by group, so taking a group reads only that group.
+    """
+    place = F.monotonically_increasing_id()
+    ordered = checkpoint(files.select("file_path", "name").orderBy("name").withColumn("place", place))
+    # Such an id holds the number of its task above a count of that task's rows.
+    task, row = F.shiftright("place", 33), F.col("place") % 2**33
+    counts = dict(ordered.groupBy(task).count().collect())
+    groups = math.ceil(sum(counts.values()) / size)
+    if groups <= 1:
+        yield from [ordered.drop("place")] * groups
+        return
+    firsts = list(itertools.accumulate((counts.get(n, 0) for n in range(max(counts))), initial=0))
+    group = F.floor((F.lit(firsts)[task.cast("int")] + row) / size)
+    spark = files.sparkSession
+    folder = new_folder(spark, "file-groups")
+    ordered.withColumn("group", group).write.partitionBy("group").parquet(folder)
+    for number in range(groups):
+        yield spark.read.schema(FILE_SCHEMA).parquet(filesystem.literal(f"{folder}/group={number}"))

@@ -1,6 +1,9 @@
 import gzip
 import os
 from datetime import UTC, datetime
+from functools import reduce
+
+from pyspark.sql import DataFrame
 
 from skyledger.session import scoped_settings
 from skyledger.sources import raw_folder
@@ -19,15 +22,44 @@ def listing(spark, *paths):
     return frame(spark, "raw_files", [{"file_path": path} for path in paths])
 
 
+def scanned(raw, probed, max_by_name=100):
+    return reduce(DataFrame.unionByName, raw.scans(probed, max_by_name))
+
+
 def test_any_path_and_line_survives_writing_and_reading(spark, tmp_path, awkward_dir):
     lines = read_table(spark, awkward_dir, "raw_lines")
     raw = RawFolder(spark, str(tmp_path / "raw [files] 100%"))
     raw.write(lines)
     assert rows_of(raw.read_numbered()) == rows_of(lines)
     assert rows_of(raw.read_files(raw.files())) == rows_of(lines, "file_path", "line")
+    assert rows_of(raw.names()) == rows_of(raw.files(), "file_path", "name")
     assert os.listdir(tmp_path) == ["raw [files] 100%"]
 
 
+def test_a_name_too_long_for_the_file_system_survives_too(spark, tmp_path):
+    lines = frame(spark, "raw_lines", numbered({f"2018/{'é._' * 90}-1-2018": [line()]}))
+    raw = RawFolder(spark, str(tmp_path))
+    raw.write(lines)
+    assert rows_of(scanned(raw, raw.probe(lines))) == rows_of(lines, "file_path", "line")
+
+
+def test_storage_that_only_the_session_reaches_is_probed_and_read(spark, tmp_path):
+    files = FILES | {"2018/a 100%+é#?-1-2018": [line()]}
+    mount = {"fs.viewfs.mounttable.deliveries.link./raw": f"file:{write_files(tmp_path, files)}"}
+    with scoped_settings(spark, mount):
+        raw = RawFolder(spark, "viewfs://deliveries/raw")
+        probed = raw.probe(listing(spark, *files, "2018/absent"))
+        assert set(rows_of(probed.where("found"), "file_path")) == {(path,) for path in files}
+        assert scanned(raw, probed, max_by_name=2).count() == 26
+        assert raw.names().count() == 3
+
+
+def test_files_are_dealt_into_bounded_groups_in_order(spark):
+    files = spark.range(0, 25, 1, 4).selectExpr("string(124 - id) AS file_path", "file_path AS name")
+    groups = [sorted(int(row.name) for row in g.collect()) for g in raw_folder.in_groups(files, 10)]
+    assert groups == [list(range(100, 110)), list(range(110, 120)), list(range(120, 125))]
+
+
 def test_regular_files_are_written_under_their_own_names(spark, tmp_path):
     lines = frame(spark, "raw_lines", numbered(FILES)[::-1])
     RawFolder(spark, str(tmp_path)).write(lines, listing(spark, *FILES))
@@ -74,7 +106,7 @@ def test_a_folder_with_the_name_of_a_file_counts_only_if_it_holds_parts(spark, t
 def test_few_files_are_scanned_by_name_and_many_are_opened_by_tasks(spark, tmp_path):
     raw = RawFolder(spark, write_files(tmp_path, FILES | {"2018/other-1-2018": [line()]}))
     wanted = raw.probe(listing(spark, "2018/010010-99999-2018", "2019/010010-99999-2019"))
-    by_name, by_tasks = raw.read_probed(wanted), raw.read_probed(wanted, max_by_name=0)
+    by_name, by_tasks = scanned(raw, wanted), scanned(raw, wanted, max_by_name=0)
     assert (len(by_name.inputFiles()), len(by_tasks.inputFiles())) == (1, 0)
     assert by_name.count() == 24
     assert rows_of(by_tasks) == rows_of(by_name)
@@ -88,7 +120,7 @@ def test_tasks_split_lines_as_the_text_reader_does(spark, tmp_path):
     raw = RawFolder(spark, str(tmp_path))
     wanted = raw.probe(listing(spark, *os.listdir(tmp_path)))
     by_name, by_tasks = (
-        rows_of(raw.read_probed(wanted, limit).selectExpr("file_path", "hex(line) AS bytes"))
+        rows_of(scanned(raw, wanted, limit).selectExpr("file_path", "hex(line) AS bytes"))
         for limit in (len(contents), 0)
     )
     assert by_tasks == by_name
@@ -101,7 +133,7 @@ def test_large_files_among_many_are_left_to_the_text_reader(spark, tmp_path, mon
     lines = frame(spark, "raw_lines", numbered(files))
     raw = RawFolder(spark, str(tmp_path))
     raw.write(lines, lines_per_part=10)
-    result = raw.read_probed(raw.probe(listing(spark, *files)), max_by_name=0)
+    result = scanned(raw, raw.probe(listing(spark, *files)), max_by_name=0)
     assert len(result.inputFiles()) == 4
     assert rows_of(result) == rows_of(lines, "file_path", "line")
 
@@ -119,3 +151,4 @@ def test_compressed_deliveries_are_listed_and_read(spark, tmp_path):
 def test_an_absent_folder_has_no_files(spark, tmp_path):
     raw = RawFolder(spark, str(tmp_path / "absent"))
     assert raw.files().count() == raw.read().count() == raw.read_numbered().count() == 0
+    assert raw.names().count() == 0

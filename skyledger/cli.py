@@ -40,6 +40,7 @@ _STREAM_JOBS = {
     "distinct-readings": (readings.start_distinct_readings, readings.read_distinct_readings),
     "reporting-periods": (readings.start_reporting_periods, readings.read_reporting_periods),
 }
+_NEED_WHOLE_LOADS = {"record-alerts", "daily-temperature"}
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -80,14 +81,19 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
     return Store(spark, args.store, _LAYOUTS[args.layout], args.compression)
 
 
+def _station_list(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return spark.read.text(args.station_file).toDF("station_id")
+
+
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the requested years and stations of a raw folder to a store."""
     convert(
         spark,
         args.years,
-        args.stations or spark.read.text(args.station_file).toDF("station_id"),
+        args.stations or _station_list(spark, args),
         args.raw,
         args.store,
+        gzipped=args.gzipped,
         fail_on_short_line=args.fail_on_short_line,
         quarantine_dir=args.quarantine,
         layout=_LAYOUTS[args.layout],
@@ -126,6 +132,11 @@ def _upsert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return merged.groupBy("action").count()
 
 
+def _retire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move old years and stations that are no longer listed into a compressed archive."""
+    maintain.retire(_store(spark, args), args.archive, args.keep_from, _station_list(spark, args))
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a copy of a store with one row per station and hour, in few files."""
     maintain.compact(Store(spark, args.store), args.target)
@@ -157,7 +168,9 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a table current from the Parquet files of observations that land in an inbox."""
     start, read = _STREAM_JOBS[args.job]
-    start(read_observation_stream(spark, args.inbox), args.table, args.every).awaitTermination()
+    batch_bytes = None if args.job in _NEED_WHOLE_LOADS else args.batch_bytes
+    stream = read_observation_stream(spark, args.inbox, batch_bytes)
+    start(stream, args.table, args.every).awaitTermination()
     return read(spark, args.table)
 
 
@@ -200,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     stations = sub.add_mutually_exclusive_group(required=True)
     stations.add_argument("--stations", nargs="+", metavar="USAF-WBAN")
     stations.add_argument("--station-file", help="a text file with one station id per line")
+    sub.add_argument("--gzipped", action="store_true", help="read .gz files and skip broken ones")
     sub.add_argument("--fail-on-short-line", action="store_true")
     sub.add_argument("--no-shuffle", action="store_true", help="faster, but writes more files")
     sub.add_argument("--quarantine", help="keep the dropped lines in this folder")
@@ -213,9 +227,13 @@ def _parser() -> argparse.ArgumentParser:
     add(_watch, [writes, streams], "raw", "store", "quarantine", "progress")
     sub = add(_stream, [streams, reports], "inbox", "table")
     sub.add_argument("--job", choices=_STREAM_JOBS, required=True)
+    sub.add_argument("--batch-bytes", type=int, default=16 * 2**30, help="where loads may be split")
     add(_inspect, [reports], "raw")
     add(_replace, [writes], "raw", "store")
     add(_upsert, [writes, reports], "raw", "store")
+    sub = add(_retire, [writes], "store", "archive")
+    sub.add_argument("--keep-from", type=parse_year, required=True, help="the first year to keep")
+    sub.add_argument("--station-file", required=True, help="the ids to keep, one per line")
     add(_compact, [], "store", "target")
     add(_export, [], "store", "target")
     sub = add(_to_typed, [], "store", "target")

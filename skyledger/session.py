@@ -41,13 +41,16 @@ def build_session(
 
 def apply_defaults(spark: SparkSession) -> None:
     """Tune a session where neither the caller nor the cluster has. No result depends on it."""
-    defaults = dict(SQL_DEFAULTS)
-    if is_single_machine(spark):
-        defaults |= dict.fromkeys(_TASK_COUNTS, str(spark.sparkContext.defaultParallelism))
-    for key, value in unset_among(spark, defaults).items():
+    for key, value in unset_among(spark, defaults_for(spark)).items():
         spark.conf.set(key, value)
 
 
+def defaults_for(spark: SparkSession) -> dict[str, str]:
+    """The settings that suit this data, on the machines of this session."""
+    task_counts = _TASK_COUNTS if is_single_machine(spark) else ()
+    return SQL_DEFAULTS | dict.fromkeys(task_counts, str(spark.sparkContext.defaultParallelism))
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode."""
     return spark.sparkContext.master.startswith("local")

@@ -23,10 +23,10 @@ class KeyedTable:
         self.schema = schema
         self.keys = keys
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was after version ``as_of``."""
-        wanted = (e for e in self.journal.newest_first() if as_of is None or e.version <= as_of)
-        generations = groupby(wanted, key=lambda entry: entry.version // SNAPSHOT_EVERY)
+    def read(self) -> DataFrame:
+        """The table as of its last committed version."""
+        versions = self.journal.newest_first()
+        generations = groupby(versions, key=lambda entry: entry.version // SNAPSHOT_EVERY)
         since_snapshot = next((list(entries) for _, entries in generations), [])
         rows = self.journal.read("rows", self.schema, since_snapshot)
         return self._newest(rows) if len(since_snapshot) > 1 else rows.drop("version")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.operators.parsing import clean_readings, rejected_lines
+from skyledger.operators.parsing import cut_measures, judged_lines
 from skyledger.schema import READING
-from skyledger.sources.loads import LOAD_ID, LoadLog, stamped
+from skyledger.sources.loads import LOAD_ID, LoadLog, stamped, years_of
 from skyledger.sources.quarantine import Quarantine
 from skyledger.sources.store import Store
 from skyledger.streaming.running import start
@@ -22,6 +22,7 @@ def start_conversion(
 
     Each batch is a load that is completed if it has to run again. Unlike Spark's file sink, this
     needs no log inside the store, which therefore stays open to batch jobs and other readers.
+    A batch is read and judged once for both outputs.
     """
     loads = LoadLog(store.spark, f"{progress_dir}/loads")
 
@@ -29,11 +30,17 @@ def start_conversion(
         if loads.is_finished(number):
             return
         load = loads.begin(number)
-        readings = clean_readings(batch).select(*READING)
-        missing = load.still_to_write(readings, lambda: store.read(LOAD_ID))
-        store.append(stamped(missing), regroup=load.resumed)
-        rejected = rejected_lines(batch)
-        quarantine.append(load.still_to_write(rejected, lambda: quarantine.read(LOAD_ID)))
+        judged = judged_lines(batch).persist()
+        try:
+            readings = cut_measures(judged.where("reason IS NULL")).select(*READING)
+            missing = load.still_to_write(
+                readings, lambda: store.read(LOAD_ID, years=years_of(readings))
+            )
+            store.append(stamped(missing), regroup=load.resumed)
+            rejected = judged.where("reason IS NOT NULL").select(*batch.columns, "reason")
+            quarantine.append(load.still_to_write(rejected, lambda: quarantine.read(LOAD_ID)))
+        finally:
+            judged.unpersist()
         loads.finish(load)
 
     return start(lines.writeStream.foreachBatch(convert_batch), f"{progress_dir}/stream", every)

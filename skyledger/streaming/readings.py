@@ -1,15 +1,21 @@
 """Streams over whole readings, whatever their measures hold."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.periods import daily_periods, join_periods
-from skyledger.schema import READING, STATION, reading_schema
+from skyledger.schema import READING, STATION, STATION_HOUR, reading_schema
+from skyledger.sources import filesystem
+from skyledger.sources.empty import empty_frame
 from skyledger.sources.keyed_table import KeyedTable
-from skyledger.streaming.running import STREAM_DEFAULTS, progress_dir_of, start
+from skyledger.sources.loads import appender
+from skyledger.streaming.running import progress_dir_of, start
 
-# Keeping count of the rows in the state would cost a second lookup for every new reading.
-_UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+# The table of distinct readings has a folder for each month and each of so many groups of stations.
+STATION_BUCKETS = 4
+_FOLDERS = ["year", "month", "bucket"]
+_NULL_IN_FOLDER_NAMES = "__HIVE_DEFAULT_PARTITION__"
 
 
 def start_distinct_readings(
@@ -17,17 +23,45 @@ def start_distinct_readings(
 ) -> StreamingQuery:
     """Append each reading to a Parquet table the first time it arrives.
 
-    A rerun may deliver a reading again years later, so none may be forgotten. The state lies on
-    disk, partitioned by the whole reading, and a batch costs one lookup for each of its rows.
+    A rerun may deliver a reading again years later, so none may be forgotten. The table itself is
+    that memory, and the stream keeps no state.
     """
-    distinct = stream.select(*READING).dropDuplicates()
-    writer = distinct.writeStream.format("parquet").option("path", folder)
-    return start(writer, f"{folder}/_progress", every, STREAM_DEFAULTS | _UNCOUNTED_STATE)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: append_new_readings(batch, folder))
+    return start(writer, f"{folder}/_progress", every)
+
+
+def append_new_readings(readings: DataFrame, folder: str) -> None:
+    """Append the readings that the table lacks, reading only the folders that they belong in.
+
+    Done again after a stop, even one in the middle of a commit, this adds just what is missing.
+    """
+    spark = readings.sparkSession
+    arrived = readings.select(*READING, F.pmod(F.xxhash64(*STATION), STATION_BUCKETS).alias("bucket"))
+    values = [F.coalesce(F.col(key).cast("string"), F.lit(_NULL_IN_FOLDER_NAMES)) for key in _FOLDERS]
+    name = F.format_string("year=%s/month=%s/bucket=%s", *values)
+    touched = arrived.select(*_FOLDERS).distinct().select(name)
+    paths = [f"{folder}/{name}" for (name,) in touched.collect()]
+    known = _read_folders(spark, folder, paths).select(F.struct(*READING).alias("reading"))
+    new = (
+        arrived.groupBy(F.struct(*READING).alias("reading"))
+        .agg(F.first("bucket").alias("bucket"))
+        .join(known, "reading", "left_anti")
+        .select("reading.*", "bucket")
+    )
+    arranged = new.hint("rebalance", *_FOLDERS).sortWithinPartitions(*_FOLDERS, *STATION_HOUR)
+    appender(arranged).partitionBy(*_FOLDERS).parquet(folder)
 
 
 def read_distinct_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """The readings of all committed batches."""
-    return spark.read.schema(reading_schema()).parquet(folder)
+    """All readings that have been passed on."""
+    return _read_folders(spark, folder, [folder]).select(*READING)
+
+
+def _read_folders(spark: SparkSession, table: str, folders: list[str]) -> DataFrame:
+    schema = f"{reading_schema()}, bucket bigint"
+    present = [folder for folder in folders if filesystem.exists(spark, folder)]
+    reader = spark.read.format("parquet").schema(schema).option("basePath", table)
+    return filesystem.scan(reader, present) if present else empty_frame(spark, schema)
 
 
 def reporting_periods_table(spark: SparkSession, folder: str) -> KeyedTable:

@@ -1,12 +1,10 @@
 """Reading observations as a stream, and starting queries with shared defaults."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skyledger.schema import OBSERVATION_SCHEMA
-from skyledger.session import scoped_settings, unset_among
+from skyledger.session import defaults_for, scoped_settings, unset_among
 from skyledger.sources.filesystem import literal
 from skyledger.sources.keyed_table import KeyedTable
 
@@ -22,23 +20,26 @@ STREAM_DEFAULTS = {
 }
 
 
-def read_observation_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    """The Parquet files that loads put into ``inbox``, as a stream of observations."""
+def read_observation_stream(
+    spark: SparkSession, inbox: str, max_bytes_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that loads put into ``inbox``, as a stream of observations.
+
+    ``max_bytes_per_batch`` works a backlog off in steps. It may split a load, so it suits only the
+    jobs that take rows in any order.
+    """
     reader = spark.readStream.schema(OBSERVATION_SCHEMA).option("recursiveFileLookup", True)
+    if max_bytes_per_batch is not None:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     # A load that is moved in keeps its old modification time, and must not be skipped for it.
     return reader.option("maxFileAge", "36500d").parquet(literal(inbox))
 
 
-def start(
-    writer: DataStreamWriter,
-    progress_dir: str,
-    every: str | None,
-    defaults: Mapping[str, str] = STREAM_DEFAULTS,
-) -> StreamingQuery:
+def start(writer: DataStreamWriter, progress_dir: str, every: str | None) -> StreamingQuery:
     """Start a query, or continue it from the progress it has saved."""
     spark = SparkSession.active()
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with scoped_settings(spark, unset_among(spark, defaults)):
+    with scoped_settings(spark, unset_among(spark, defaults_for(spark) | STREAM_DEFAULTS)):
         return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
 
 

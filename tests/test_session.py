@@ -1,4 +1,5 @@
 from skyledger.session import SQL_DEFAULTS, apply_defaults, scoped_settings
+from skyledger.sources.tables import read_network
 
 OPEN_COST = "spark.sql.files.openCostInBytes"
 
@@ -16,3 +17,9 @@ def test_scoped_settings_leave_no_trace(spark):
     with scoped_settings(spark, settings):
         assert {key: spark.conf.get(key) for key in settings} == settings
     assert {key: spark.conf.get(key, None) for key in settings} == before
+
+
+def test_reading_tables_leaves_the_session_as_it_is(spark, empty_dir):
+    session = spark.newSession()
+    read_network(session, empty_dir)
+    assert {session.conf.get(key, None) for key in SQL_DEFAULTS} == {None}

@@ -3,6 +3,7 @@
 import random
 from datetime import datetime, timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -86,6 +87,41 @@ def test_a_reading_is_remembered_for_good(spark, deliver, output):
     assert rows_of(result, "temperature") == {(None,): 1, ("",): 1}
 
 
+def test_distinct_readings_keep_no_state_and_read_only_their_own_months(spark, deliver, output):
+    deliver(readings.start_distinct_readings, [observation((2018, month, 1, 0)) for month in (1, 2)])
+    # Made-up damage, which would fail any batch that opened January.
+    (january,) = Path(output).glob("year=2018/month=1/*/*.parquet")
+    content = january.read_bytes()
+    january.write_bytes(bytes(len(content)))
+    query = deliver(readings.start_distinct_readings, [observation((2018, 2, d, 0)) for d in (1, 2)])
+    january.write_bytes(content)
+    assert query.lastProgress.stateOperators == []
+    result = readings.read_distinct_readings(spark, output)
+    assert rows_of(result, "month", "day") == {(1, 1): 1, (2, 1): 1, (2, 2): 1}
+
+
+def test_a_batch_of_distinct_readings_that_stops_halfway_is_completed(
+    spark, deliver, output, monkeypatch
+):
+    rows, append = [observation(DAY, n % 4) for n in range(8)], readings.append_new_readings
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        append_some = stopping_after(lambda batch, folder: append(batch.limit(2), folder))
+        patch.setattr(readings, "append_new_readings", append_some)
+        deliver(readings.start_distinct_readings, rows)
+    deliver(readings.start_distinct_readings, [])
+    result = readings.read_distinct_readings(spark, output)
+    assert rows_of(result, "temperature") == {(value,): 1 for value in "0123"}
+
+
+def test_a_backlog_of_files_is_converted_in_bounded_batches(spark, tmp_path):
+    raw = RawFolder(spark, write_files(tmp_path / "raw", {f"{n}-1-2018": [line()] for n in range(5)}))
+    store, quarantine = Store(spark, f"{tmp_path}/store"), Quarantine(spark, f"{tmp_path}/bad")
+    query = start_conversion(raw.stream(2), store, quarantine, f"{tmp_path}/progress")
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [2, 2, 1]
+    assert store.read().count() == 5
+
+
 def test_days_close_by_load_time_and_not_by_future_dates(spark, tmp_path, deliver, output):
     closing = DAY + timedelta(days=14)
     in_future = observation((2081, 1, 1, 0), 1, loaded_at=DAY)

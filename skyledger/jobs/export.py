@@ -1,45 +1,66 @@
 """Publish the store in the format in which stations deliver, for programs that read only that."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.measures import if_plausible
 from skyledger.functions.stations import raw_file_path, station_id
-from skyledger.functions.times import date_of_hour
+from skyledger.functions.times import date_of_hour, hour_start
 from skyledger.operators.hourly import hourly_values
-from skyledger.schema import MEASURES, MISSING
+from skyledger.schema import LINE_LAYOUT, MEASURES, MISSING, STATION
 from skyledger.sources import filesystem
 from skyledger.sources.raw_folder import RawFolder
+from skyledger.sources.scratch import checkpoint
+
+log = logging.getLogger(__name__)
 
-_MEASURE_WIDTH = 6
+# The Parquet table, hidden from readers of the text files, of the values that fit no field.
+TOO_WIDE_TABLE = "_too_wide/values"
 
 
-def formatted_lines(observations: DataFrame) -> DataFrame:
-    """One ``line`` per station and real hour, with its ``file_path`` and its place in that file.
+def export(observations: DataFrame, target_dir: str) -> RawFolder:
+    """Write one text file per station and year into a new folder, with its hours in order.
 
-    A measure is written as its hourly value, or as missing if it has none or an impossible one.
+    Every hourly value is written, however implausible. One with more characters than its field
+    cannot be: its line shows it as missing, and it is reported and kept in ``TOO_WIDE_TABLE``.
     """
+    spark = observations.sparkSession
+    if filesystem.children(spark, target_dir, limit=1):
+        raise FileExistsError(f"{target_dir} is not empty")
+    target = RawFolder(spark, target_dir)
+    hours = checkpoint(hourly_values(observations, *MEASURES))
+    target.write(_formatted_lines(hours))
+    too_wide = _too_wide_values(hours)
+    if count := too_wide.count():
+        too_wide.hint("rebalance").write.parquet(f"{target_dir}/{TOO_WIDE_TABLE}")
+        log.warning("%d values do not fit their fields; see %s", count, TOO_WIDE_TABLE)
+    return target
+
+
+def _formatted_lines(hours: DataFrame) -> DataFrame:
+    """Each hour's ``line``, with its ``file_path`` and its place in that file."""
     date, hour = date_of_hour(F.col("epoch_hour")), F.pmod("epoch_hour", F.lit(24))
     clock = (_padded(field, 2, "0") for field in (F.month(date), F.dayofmonth(date), hour))
-    measures = (
-        _padded(F.coalesce(if_plausible(name), F.lit(MISSING)), _MEASURE_WIDTH) for name in MEASURES
-    )
-    return hourly_values(observations, *MEASURES).select(
+    measures = (_padded(F.when(_fits(name), F.col(name)).otherwise(MISSING), 6) for name in MEASURES)
+    return hours.select(
         raw_file_path(F.year(date), station_id()).alias("file_path"),
         (F.dayofyear(date) * 24 + hour).alias("line_no"),
         F.concat(F.concat_ws(" ", F.year(date), *clock), *measures).alias("line"),
     )
 
 
-def export(observations: DataFrame, target_dir: str) -> RawFolder:
-    """Write one text file per station and year into a new folder, with its hours in order."""
-    spark = observations.sparkSession
-    if filesystem.children(spark, target_dir, limit=1):
-        raise FileExistsError(f"{target_dir} is not empty")
-    target = RawFolder(spark, target_dir)
-    target.write(formatted_lines(observations))
-    return target
+def _too_wide_values(hours: DataFrame) -> DataFrame:
+    misfits = hours.withColumns({name: F.when(~_fits(name), F.col(name)) for name in MEASURES})
+    moment = [*STATION, hour_start(F.col("epoch_hour")).alias("observed_at")]
+    return misfits.dropna("all", subset=MEASURES).unpivot(moment, MEASURES, "measure", "value").dropna()
+
+
+def _fits(measure: str) -> Column:
+    value, width = F.col(measure), LINE_LAYOUT[measure].width
+    return value.isNotNull() if width is None else (value > -(10 ** (width - 1))) & (value < 10**width)
 
 
 def _padded(number: Column, width: int, fill: str = " ") -> Column:
-    return F.lpad(number.cast("string"), width, fill)
+    text = number.cast("string")
+    return F.lpad(text, F.greatest(F.length(text), F.lit(width)), fill)

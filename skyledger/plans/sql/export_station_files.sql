@@ -1,13 +1,7 @@
 SELECT format('{0}/{1}-{0}', year(observed_at), station_id) AS file_path,
-       strftime(observed_at, '%Y %m %d %H') || printf(
-           '%6d%6d%6d%6d%6d%6d%6d%6d',
-           if(temperature BETWEEN -900 AND 600, temperature, -9999),
-           if(dew BETWEEN -900 AND 600, dew, -9999),
-           if(sea_level BETWEEN 8600 AND 10900, sea_level, -9999),
-           if(wind_direction BETWEEN 0 AND 360, wind_direction, -9999),
-           if(wind_speed BETWEEN 0 AND 900, wind_speed, -9999),
-           if(sky_coverage BETWEEN 0 AND 19, sky_coverage, -9999),
-           if(one_hr_prep BETWEEN -1 AND 9000, one_hr_prep, -9999),
-           if(six_hr_prep BETWEEN -1 AND 9000, six_hr_prep, -9999)
-       ) AS line
+       strftime(observed_at, '%Y %m %d %H') || array_to_string([
+           printf('%6d', if(length(value::VARCHAR) <= 6, value, -9999))
+           FOR value IN [temperature, dew, sea_level, wind_direction, wind_speed, sky_coverage,
+                         one_hr_prep]
+       ], '') || printf('%6d', coalesce(six_hr_prep, -9999)) AS line
 FROM hourly_values

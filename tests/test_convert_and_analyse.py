@@ -1,6 +1,8 @@
 """The two main jobs, from text files on disk to yearly maxima. The files are made up."""
 
+import gzip
 import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -9,11 +11,13 @@ from pyspark.errors import PySparkException
 
 from skyledger.jobs.analyse import analyse, answer_sql
 from skyledger.jobs.convert import convert
+from skyledger.jobs.export import TOO_WIDE_TABLE, export
+from skyledger.session import scoped_settings
 from skyledger.sources.catalog import available_names
 from skyledger.sources.quarantine import Quarantine
 from skyledger.sources.store import Store
 from skyledger.years import YearArgumentError, YearRange, YearRangeError
-from tests.building import data_files, line, rows_of, write_files
+from tests.building import data_files, frame, line, observation, rows_of, write_files
 
 STATIONS = ["010010-99999", "010014-99999", "010020-99999", "A00001-00001"]
 FILES = {
@@ -136,3 +140,31 @@ def test_sql_sees_both_views_and_treats_parameters_as_values(spark, store_dir):
     assert answer_sql(readings, statement, {"usaf": "' OR '' = '"}).first()[0] == 0
     assert answer_sql(readings, "SELECT sum(temperature) FROM valid_temperatures").first()[0] == 244
     assert {"stored_readings", "valid_temperatures"} <= set(available_names(spark))
+
+
+@pytest.mark.parametrize("mounted", [False, True])
+def test_a_broken_gzip_file_is_reported_and_gives_no_row(spark, tmp_path, mounted):
+    whole = gzip.compress("".join(f"{line(temperature=n)}\n" for n in range(5_000)).encode())
+    # Made-up damage: a transfer that broke off, a wrong checksum, no gzip at all, and no bytes.
+    broken = {"half": whole[: len(whole) // 2], "sum": whole[:-8] + bytes(8), "text": b"x", "no": b""}
+    (tmp_path / "raw/2018").mkdir(parents=True)
+    for name, content in (broken | {"whole": whole, "empty": gzip.compress(b"")}).items():
+        (tmp_path / f"raw/2018/{name}-1-2018.gz").write_bytes(content)
+    stations = [f"{name}-1" for name in [*broken, "whole", "empty", "absent"]]
+    address = "viewfs://transfers/raw" if mounted else str(tmp_path / "raw")
+    with scoped_settings(spark, {"fs.viewfs.mounttable.transfers.link./raw": f"file:{tmp_path}/raw"}):
+        report = convert(spark, [2018], stations, address, str(tmp_path / "store"), gzipped=True)
+    assert (report.usable_files, report.absent_files, report.unreadable_files) == (2, 1, 4)
+    assert set(rows_of(report.unreadable)) == {(f"2018/{name}-1-2018",) for name in broken}
+    assert rows_of(Store(spark, str(tmp_path / "store")).read(), "usaf") == {("whole",): 5_000}
+
+
+def test_implausible_values_survive_export_and_too_wide_ones_are_reported(spark, tmp_path):
+    values = dict(dew=-99_999, sea_level=1_000_000, wind_speed=999_999, six_hr_prep=1_234_567)
+    rows = frame(spark, "observations", [observation((2018, 1, 1, 0), 999, **values)])
+    folder = export(rows, str(tmp_path / "exported")).path
+    convert(spark, [2018], STATIONS, folder, str(tmp_path / "store"))
+    again = rows_of(Store(spark, str(tmp_path / "store")).read(), "temperature", *values)
+    assert again == {("999", "-99999", "-9999", "999999", "1234567"): 1}
+    reported = rows_of(spark.read.parquet(f"{folder}/{TOO_WIDE_TABLE}"))
+    assert reported == {("010010", "99999", datetime(2018, 1, 1), "sea_level", 1_000_000): 1}

@@ -79,7 +79,7 @@ def reporting_gaps(observations: DataFrame, longer_than_days: int = 1) -> DataFr
     )
 
 
-def mark_spikes(series: DataFrame, jump: int = 150, within_hours: int = 6) -> DataFrame:
+def mark_spikes(series: DataFrame, jump: int = 150, within_hours: int | Column = 6) -> DataFrame:
     """Add the neighbouring temperatures to an hourly series, and ``spike``.
 
     A spike lies more than ``jump`` above both its neighbours in time, or that far below both,
@@ -164,20 +164,51 @@ def fill_short_gaps(observations: DataFrame, max_step_hours: int = 6) -> DataFra
 
 
 def screened_series(observations: DataFrame, stuck_hours: int = 24) -> DataFrame:
-    """Hourly temperatures with ``fault``: "implausible", "spike", "stuck", or null if sound."""
+    """Hourly temperatures with ``fault``: "implausible", "spike", "stuck", or null if sound.
+
+    Readings count as neighbours across twice the station's reporting interval at the time, which
+    allows for one missed report; at least across six hours, and at most across two days. A reading
+    at the edge of an outage is a spike if it jumps away from the two readings on its other side.
+    """
+    in_time, hour = per_station().orderBy("epoch_hour"), F.col("epoch_hour")
+    # The interval is the middle one of the five steps around a reading.
+    steps = F.array_sort(F.collect_list("step").over(in_time.rowsBetween(-2, 2)))
+    reach = F.expr("least(48, greatest(6, 2 * get(steps, (size(steps) - 1) div 2)))")
+    series = (
+        hourly_series(observations)
+        .withColumn("step", hour - F.lag(hour).over(in_time))
+        .withColumn("steps", steps)
+        .withColumn("reach", reach)
+        .drop("steps")
+        .withColumn("edge_spike", _is_edge_spike(1) | _is_edge_spike(-1))
+    )
     run = per_station("run")
     run_hours = F.max("epoch_hour").over(run) - F.min("epoch_hour").over(run)
     fault = (
         F.when(~is_plausible("temperature"), "implausible")
-        .when(F.col("spike"), "spike")
+        .when(F.col("spike") | F.col("edge_spike"), "spike")
         .when(run_hours >= stuck_hours, "stuck")
     )
-    marked = number_constant_runs(mark_spikes(hourly_series(observations)))
+    marked = number_constant_runs(mark_spikes(series, within_hours=F.col("reach")))
     return marked.select(
         *STATION, "obs_date", "hour", "epoch_hour", "temperature", fault.alias("fault")
     )
 
 
+def _is_edge_spike(side: int, jump: int = 150) -> Column:
+    """Whether a reading has neighbours within ``reach`` on one side only, and jumps from two."""
+    in_time = per_station().orderBy("epoch_hour")
+
+    def is_near(offset: int) -> Column:
+        hours = F.abs(F.lead("epoch_hour", offset).over(in_time) - F.col("epoch_hour"))
+        return (hours <= abs(offset) * F.col("reach")).eqNullSafe(True)
+
+    value = F.col("temperature").cast("long")
+    others = [F.lead("temperature", offset).over(in_time) for offset in (side, 2 * side)]
+    apart = (value - F.greatest(*others) > jump) | (F.least(*others) - value > jump)
+    return ~is_near(-side) & is_near(side) & is_near(2 * side) & apart
+
+
 def sound_temperatures(observations: DataFrame) -> DataFrame:
     """The hourly temperatures in which ``screened_series`` finds no fault.
 

@@ -3,11 +3,11 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.models.linear import feature_vector, linear_score
+from skyledger.functions.measures import clamp
 from skyledger.operators.hourly import daily_temperatures, per_station
 from skyledger.schema import STATION
 from skyledger.sources.scratch import checkpoint
@@ -17,8 +17,8 @@ log = logging.getLogger(__name__)
 # A departure from the recent level beyond this, in tenths of a degree, is a fault and not weather.
 _MAX_DEPARTURE = 150
 
-# With fewer training days the regression would fit noise, and a fixed blend is used instead.
-_MIN_TRAINING_DAYS = 200
+# The regression is held towards no correction with the weight of so many training days.
+_PRIOR_DAYS = 50
 
 
 @dataclass(frozen=True)
@@ -34,18 +34,16 @@ def forecast_next_day_max(observations: DataFrame, test_year: int = 2018) -> For
     """Learn from the dates before ``test_year``, and forecast each date of that year.
 
     One linear model serves all stations. It predicts the departure from the station's recent
-    level, the median maximum of the past week, which a single faulty reading does not move.
+    level, the median maximum of the past week, which a single faulty reading does not move. It
+    starts from half of yesterday's departure, and a ridge regression over all training days learns
+    what that leaves. So it is the same model at any size, and stays near the start where there is
+    little to learn from. A faulty maximum is damped to the largest departure that weather makes.
     """
     examples = checkpoint(_examples(observations.where(F.col("year") <= test_year)))
     features = [F.col(name) for name in examples.columns if name.startswith("x_")]
-    departure = (F.col("actual_max") - F.col("level")).alias("label")
-    training = examples.where((F.col("year") < test_year) & (F.abs(departure) <= _MAX_DEPARTURE))
-    if training.count() < _MIN_TRAINING_DAYS:
-        change = F.col("x_high") / 2
-    else:
-        regression = LinearRegression(solver="normal", regParam=0.1)
-        model = regression.fit(training.select(feature_vector(features), departure))
-        change = linear_score(model, features)
+    departure = clamp(F.col("actual_max") - F.col("level"), -_MAX_DEPARTURE, _MAX_DEPARTURE)
+    blend, training = F.col("x_high") / 2, examples.where(F.col("year") < test_year)
+    change = blend + _ridge_fit(training, [F.lit(1.0), *features], departure - blend)
     forecasts = examples.where(F.col("year") == test_year).select(
         *STATION,
         "obs_date",
@@ -58,6 +56,17 @@ def forecast_next_day_max(observations: DataFrame, test_year: int = 2018) -> For
     return ForecastTest(forecasts, *errors)
 
 
+def _ridge_fit(rows: DataFrame, terms: list[Column], target: Column) -> Column:
+    """The weighted sum of ``terms`` that fits ``target``. Only sums of products are collected."""
+    products = [F.sum(a * b) for a in terms for b in [*terms, target]]
+    count, *sums = (value or 0 for value in rows.agg(F.count("*"), *products).first())
+    gram, with_target = np.hsplit(np.reshape(sums, (len(terms), -1)), [len(terms)])
+    penalty = np.diag(_PRIOR_DAYS * np.diag(gram) / max(count, 1))
+    # Rounding leaves no trace of the order in which tasks finished.
+    weights = np.linalg.lstsq(gram + penalty, with_target)[0].ravel().round(6).tolist()
+    return sum(weight * term for weight, term in zip(weights, terms, strict=True))
+
+
 def _examples(observations: DataFrame) -> DataFrame:
     """One row per date that follows one with a maximum. ``x_`` columns see earlier dates only."""
     in_time = per_station().orderBy("day")
@@ -100,7 +109,7 @@ def _examples(observations: DataFrame) -> DataFrame:
         weather(F.col("mean_change")).alias("x_mean"),
         weather(F.col("tendency")).alias("x_tendency"),
         # A day with few readings has probably missed its true maximum.
-        F.least("coverage", F.lit(1.0)).alias("x_coverage"),
+        (1 - F.least("coverage", F.lit(1.0))).alias("x_shortfall"),
     )
 
 

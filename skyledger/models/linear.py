@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegressionModel, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +16,7 @@ def feature_vector(features: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*features).cast("array<double>")).alias("features")
 
 
-def linear_score(
-    model: LinearRegressionModel | GeneralizedLinearRegressionModel, features: Sequence[Column]
-) -> Column:
+def linear_score(model: GeneralizedLinearRegressionModel, features: Sequence[Column]) -> Column:
     """A fitted model's weighted sum as an expression, which needs no vector per row."""
     weights = model.coefficients.toArray().round(_DECIMALS).tolist()
     terms = (weight * feature for weight, feature in zip(weights, features, strict=True))

@@ -1,42 +1,32 @@
-"""The leading spatial patterns of daily temperature anomalies.
+"""The leading spatial patterns of daily temperature anomalies, learned per region.
 
-Daily weather is coherent over about a thousand kilometres, so patterns are learned per region.
-Regions are split until they hold a bounded number of stations, which bounds the matrix that one
-task factors. Regions, anomalies and estimates are joins and aggregates around that step.
+The fit alternates between the loadings of each station and the scores of each region's days. Blocks
+of stations are refitted side by side, and Spark adds up what they say about each day. So a region
+is fitted as one however many stations it has, and no task ever holds more than a block of them.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from skyledger.functions.cubes import cube_of
-from skyledger.functions.geo import cartesian, has_position, position
-from skyledger.functions.stations import station_id
-from skyledger.models.seasonal import day_angle, year_angle
-from skyledger.operators.quality import sound_temperatures
+from skyledger.models import factor_steps
+from skyledger.models.factor_steps import DAILY_SUMS, PATTERNS
+from skyledger.models.normals import normal_temperature, regional_normals
+from skyledger.models.seasonal import year_angle
 from skyledger.operators.skew import splittable
 from skyledger.schema import STATION
+from skyledger.sources.empty import empty_frame
 from skyledger.sources.scratch import checkpoint
 
-REGION_KM = 1500.0
-STATIONS_PER_REGION = 128
-_HALVINGS = 10
+# This only shares the work out; the fit does not depend on it.
+STATIONS_PER_BLOCK = 128
 
-# A day's mean is used if its hours lie so evenly about the clock that the daily cycle cancels.
-_MAX_IMBALANCE = 0.3
-
-# A yearly wave is held back with the weight of about this many days: a region's towards none, a
-# station's towards its region's. That keeps the normal sane where a record covers one season.
-_SEASON_PRIOR = 2.0
-
-_ITERATIONS = 40
-
-_FACTOR_SCHEMA = (
-    "region string, usaf string, wban string, loadings array<double>, correction array<double>, "
-    "obs_date date, reporting_stations int, scores array<double>"
+_SUMS_SCHEMA = "region string, day int, sums array<double>"
+_FIT_SCHEMA = (
+    "region string, usaf string, wban string, loadings array<double>, correction array<double>"
 )
 
 
@@ -44,27 +34,33 @@ _FACTOR_SCHEMA = (
 class Patterns:
     """A fitted model: a daily mean is the station's seasonal normal plus loadings times scores.
 
-    ``stations`` has each station's ``region``, the coefficients of its ``seasons``, and its
-    ``loadings`` in the spatial patterns, strongest first. ``days`` has each region's ``scores``.
+    ``stations`` has each station's home ``region``, the coefficients of its ``seasons``, and its
+    ``loadings``. ``days`` has each region's ``scores``.
     """
 
     stations: DataFrame
     days: DataFrame
 
     def estimate(self, station_days: DataFrame) -> DataFrame:
-        """Add the model's view to rows of station and ``obs_date``.
+        """Add the model's view to every row of station and ``obs_date``, and its ``method``.
 
-        Where ``reporting_stations`` is 0, nothing is known of that day's weather and the estimate
-        is the normal alone.
+        That is "patterns" if any of the region's stations reported that day, and "normal" if nothing
+        is known of its weather. It is "none", without an estimate, for a station never seen.
         """
+        method = (
+            F.when(F.isnotnull("scores"), "patterns")
+            .when(F.isnotnull("seasons"), "normal")
+            .otherwise("none")
+        )
         return (
-            station_days.join(self.stations, STATION)
+            station_days.join(self.stations, STATION, "left")
             .join(self.days, ["region", "obs_date"], "left")
             .select(
                 *station_days.columns,
                 "region",
+                method.alias("method"),
                 F.coalesce("reporting_stations", F.lit(0)).alias("reporting_stations"),
-                _normal().alias("normal"),
+                normal_temperature().alias("normal"),
                 F.coalesce(_dot("loadings", "scores"), F.lit(0.0)).alias("anomaly"),
             )
             .withColumn("estimated_temperature", F.col("normal") + F.col("anomaly"))
@@ -73,165 +69,101 @@ class Patterns:
     def maps(self) -> DataFrame:
         """Each station's ``loading`` in each ``pattern`` of its region, in tenths of a degree.
 
-        ``variance_share`` is the pattern's part of what all the region's patterns explain.
+        Patterns are turned to be orthogonal, strongest first. ``variance_share`` is a pattern's part
+        of what they all explain.
         """
-        rows = self.stations.select(
-            "region", *STATION, F.posexplode("loadings").alias("pattern", "loading")
+        sums = [f"sum(loadings[{i}])" for i in range(PATTERNS)]
+        sums += [f"sum(loadings[{i}] * loadings[{j}])" for i in range(PATTERNS) for j in range(PATTERNS)]
+        principal_axes = F.arrow_udf(factor_steps.principal_axes, "array<array<double>>")
+        axes = principal_axes(F.expr(f"array({', '.join(sums)})")).alias("axes")
+        regions = self.stations.groupBy("region").agg(axes, F.count("*").cast("int").alias("size"))
+        turned = F.transform(F.slice("axes", 1, "size"), lambda axis: _dot(axis, "loadings"))
+        rows = self.stations.join(splittable(regions), "region").select(
+            "region", *STATION, F.posexplode(turned).alias("index", "loading")
         )
-        strength = F.sum(F.col("loading") ** 2)
-        share = F.try_divide(
-            strength.over(Window.partitionBy("region", "pattern")), F.col("region_strength")
+        strengths = rows.groupBy("region", "index").agg(F.expr("sum(loading * loading) AS strength"))
+        shares = strengths.selectExpr(
+            "region", "index", "try_divide(strength, sum(strength) OVER (PARTITION BY region)) AS share"
         )
-        return (
-            rows.withColumn("region_strength", strength.over(Window.partitionBy("region")))
-            .withColumns({"pattern": F.col("pattern") + 1, "variance_share": share})
-            .drop("region_strength")
+        return rows.join(splittable(shares), ["region", "index"]).selectExpr(
+            "region", *STATION, "index + 1 AS pattern", "loading", "share AS variance_share"
         )
 
 
-def daily_means(observations: DataFrame) -> DataFrame:
-    """Per station and date with a sound reading: ``mean_temperature``, null for a lopsided day."""
-    angle = day_angle(F.col("hour"))
-    imbalance = F.hypot(F.avg(F.sin(angle)), F.avg(F.cos(angle)))
-    mean = F.when(imbalance <= _MAX_IMBALANCE, F.avg("temperature")).alias("mean_temperature")
-    return checkpoint(sound_temperatures(observations).groupBy(*STATION, "obs_date").agg(mean))
-
-
 def learn_patterns(
     days: DataFrame,
     stations: DataFrame,
-    patterns: int = 3,
-    stations_per_region: int = STATIONS_PER_REGION,
+    tolerance: float = 0.03,
+    stations_per_block: int = STATIONS_PER_BLOCK,
 ) -> Patterns:
-    """Fit seasonal normals and up to ``patterns`` spatial patterns per region to daily means."""
-    days = days.dropna()
-    normals = checkpoint(_regional_normals(days, _regions(stations, stations_per_region)))
-    anomaly = (F.col("mean_temperature") - _normal()).alias("anomaly")
-    factors = checkpoint(
-        days.join(normals, STATION)
-        .select("region", *STATION, "obs_date", year_angle("obs_date").alias("angle"), anomaly)
-        .groupBy("region")
-        .applyInPandas(lambda anomalies: _factor_region(anomalies, patterns), _FACTOR_SCHEMA)
-    )
-    of_day = F.col("obs_date").isNotNull()
-    fitted = normals.join(factors.where(~of_day).drop("region"), STATION)
+    """Fit seasonal normals and spatial patterns to the daily means of all stations.
+
+    A region is done when a pass lowers its misfit by less than the share ``tolerance``.
+    """
+    normals = checkpoint(regional_normals(days, stations))
+    records, regions = station_blocks(days, normals, stations_per_block)
+    sums = _converged_sums(records, regions, tolerance)
+    fits = _blocks(records, regions, sums).applyInArrow(factor_steps.station_fits, _FIT_SCHEMA)
     seasons = F.zip_with("seasons", "correction", lambda a, b: a + b).alias("seasons")
+    fitted = normals.where("home").join(fits, ["region", *STATION])
     return Patterns(
-        fitted.select(*STATION, "region", seasons, "loadings"),
-        factors.where(of_day).select("region", "obs_date", "reporting_stations", "scores"),
+        checkpoint(fitted.select(*STATION, "region", seasons, "loadings")),
+        sums.select(
+            "region",
+            F.date_from_unix_date("day").alias("obs_date"),
+            F.col("sums")[0].cast("int").alias("reporting_stations"),
+            F.arrow_udf(factor_steps.daily_scores, "array<double>")("sums").alias("scores"),
+        ),
     )
 
 
-def _dot(a: str, b: str) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)
-
-
-def _normal() -> Column:
-    angle, seasons = year_angle("obs_date"), F.col("seasons")
-    return seasons[0] + seasons[1] * F.sin(angle) + seasons[2] * F.cos(angle)
-
-
-def _regions(stations: DataFrame, capacity: int) -> DataFrame:
-    """Give each placed station the widest cube around it that holds at most ``capacity``.
-
-    Stations that crowd even the smallest cube are dealt into regions of about that size.
-    """
-    nested = (
-        stations.where(has_position())
-        .withColumns(cartesian(position()))
-        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(_HALVINGS))))
-        .select("station_id", "level", cube_of(REGION_KM / 2 ** F.col("level")).alias("cube"))
-    )
-    share = F.pmod(F.xxhash64("station_id"), F.ceil(F.col("count") / capacity))
-    name = F.concat_ws("/", "level", F.col("cube").cast("array<string>"), share)
-    return (
-        nested.join(splittable(nested.groupBy("level", "cube").count()), ["level", "cube"])
-        .where((F.col("count") <= capacity) | (F.col("level") == _HALVINGS))
-        .groupBy("station_id")
-        .agg(F.min_by(name, "level").alias("region"))
+def station_blocks(
+    days: DataFrame, normals: DataFrame, stations_per_block: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each station's ``record`` of anomalies and ``block`` per region, and each region's ``blocks``."""
+    blocks = F.ceil(F.count("*") / stations_per_block).alias("blocks")
+    anomaly = F.col("mean_temperature") - normal_temperature()
+    entry = F.struct(F.unix_date("obs_date"), year_angle("obs_date"), anomaly)
+    records = checkpoint(
+        days.join(normals, STATION)
+        .groupBy(*STATION, "region", "east", "north")
+        .agg(F.collect_list(entry).alias("record"))
+        .join(splittable(normals.groupBy("region").agg(blocks)), "region")
+        .withColumn("block", F.pmod(F.xxhash64(*STATION), "blocks"))
+        .drop("blocks")
     )
+    return records, checkpoint(records.groupBy("region").agg(F.collect_set("block").alias("blocks")))
+
+
+def _converged_sums(records: DataFrame, regions: DataFrame, tolerance: float) -> DataFrame:
+    """The daily sums of each region, from the pass in which that region settled."""
+    added_up = F.expr(f"array({', '.join(f'sum(sums[{i}])' for i in range(DAILY_SUMS))}) AS sums")
+    # Readings are whole tenths, so a misfit below 1 means nothing. That floor ends the search.
+    misfit = F.expr("1 + sum(sums[1]) / sum(sums[0]) AS misfit")
+    sums, settled = empty_frame(records.sparkSession, _SUMS_SCHEMA), []
+    moving = regions.withColumn("misfit", F.lit(float("inf")))
+    while True:
+        parts = _blocks(records, moving, sums).applyInArrow(factor_steps.daily_sums, _SUMS_SCHEMA)
+        sums = checkpoint(parts.groupBy("region", "day").agg(added_up))
+        progress = checkpoint(
+            sums.groupBy("region")
+            .agg(misfit)
+            .join(moving.withColumnRenamed("misfit", "earlier"), "region")
+        )
+        improved = F.col("misfit") < (1 - tolerance) * F.col("earlier")
+        settled.append(sums.join(progress.where(~improved), "region", "left_semi"))
+        moving = progress.where(improved).drop("earlier")
+        if moving.isEmpty():
+            return checkpoint(reduce(DataFrame.union, settled))
 
 
-def _regional_normals(days: DataFrame, regions: DataFrame) -> DataFrame:
-    """First ``seasons`` for each station: its own level and the yearly wave of its whole region.
+def _blocks(records: DataFrame, regions: DataFrame, sums: DataFrame) -> PandasCogroupedOps:
+    """Each block of the given regions' stations, beside a copy of its region's daily sums."""
+    blocks = regions.select("region", F.explode("blocks").alias("block"))
+    stations = records.join(blocks, ["region", "block"], "left_semi")
+    copies = sums.join(blocks, "region").toDF(*sums.columns, "block")
+    return stations.groupBy("region", "block").cogroup(copies.groupBy("region", "block"))
 
-    A station without a position is a region by itself.
-    """
-    angle = year_angle("obs_date")
-    terms = {"s": F.sin(angle), "c": F.cos(angle), "t": F.col("mean_temperature")}
-    products = ("ss", "cc", "sc", "st", "ct")
-    sums = (
-        days.withColumns(terms)
-        .groupBy(*STATION)
-        .agg(
-            *(F.avg(name).alias(name) for name in terms),
-            *(F.regr_sxy(*pair).alias(pair) for pair in products),
-        )
-        .withColumn("station_id", station_id())
-        .join(regions, "station_id", "left")
-        .withColumn("region", F.coalesce("region", "station_id"))
-        .withColumns({pair: F.sum(pair).over(Window.partitionBy("region")) for pair in products})
-    )
-    ss, cc, sc, st, ct = map(F.col, products)
-    ss, cc = ss + _SEASON_PRIOR, cc + _SEASON_PRIOR
-    sine = (cc * st - sc * ct) / (ss * cc - sc * sc)
-    cosine = (ss * ct - sc * st) / (ss * cc - sc * sc)
-    level = F.col("t") - sine * F.col("s") - cosine * F.col("c")
-    return sums.select(*STATION, "region", F.array(level, sine, cosine).alias("seasons"))
-
-
-def _factor_region(anomalies: pd.DataFrame, patterns: int) -> pd.DataFrame:
-    """One row for each station of a region, and one for each of its dates."""
-    table = anomalies.pivot(index=["obs_date", "angle"], columns=STATION, values="anomaly")
-    table = table.sort_index(axis=1)
-    days = table.count(axis=1).reset_index(name="reporting_stations")
-    angle = days.pop("angle").to_numpy()
-    seasons = np.column_stack([np.ones_like(angle), np.sin(angle), np.cos(angle)])
-    loadings, corrections, scores = _probabilistic_pca(table.to_numpy(), seasons, patterns)
-    stations = table.columns.to_frame(index=False)
-    parts = [
-        stations.assign(loadings=list(loadings), correction=list(corrections)),
-        days.assign(scores=list(scores)),
-    ]
-    rows = pd.concat(parts, ignore_index=True).assign(region=anomalies["region"].iloc[0])
-    return rows.where(rows.notna(), None)
-
-
-def _probabilistic_pca(
-    table: np.ndarray, seasons: np.ndarray, patterns: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Factor a days-by-stations table with holes, by EM (Tipping and Bishop, 1999).
-
-    Each station's seasons are corrected in the same fit. Fitted beforehand, they would absorb the
-    weather of whichever days the station happened to report.
-    """
-    seen, values = np.isfinite(table).astype(float), np.nan_to_num(table)
-    rank = min(patterns, *table.shape)
-    prior = np.diag([*[1.0] * rank, 1e-3, _SEASON_PRIOR, _SEASON_PRIOR])
-    _, strengths, directions = np.linalg.svd(values, full_matrices=False)
-    loadings = directions[:rank].T * strengths[:rank] / np.sqrt(seen.sum(axis=0))[:, None]
-    corrections = np.zeros((table.shape[1], seasons.shape[1]))
-    noise = 1 + np.nanmean(table**2) / 4
-
-    def outer(rows: np.ndarray) -> np.ndarray:
-        return rows[:, :, None] * rows[:, None, :]
-
-    def daily_scores() -> tuple[np.ndarray, np.ndarray]:
-        doubt = np.linalg.inv(np.eye(rank) + np.tensordot(seen, outer(loadings), 1) / noise)
-        evidence = (seen * (values - seasons @ corrections.T)) @ loadings / noise
-        return np.einsum("dij,dj->di", doubt, evidence), doubt
-
-    for _ in range(_ITERATIONS):
-        scores, doubt = daily_scores()
-        terms = np.hstack([scores, seasons])
-        moments = outer(terms)
-        moments[:, :rank, :rank] += doubt
-        targets = values.T @ terms
-        weights = np.linalg.solve(np.tensordot(seen.T, moments, 1) + prior, targets[..., None])
-        loadings, corrections = np.hsplit(weights[..., 0], [rank])
-        noise = max((np.sum(values**2) - np.sum(weights[..., 0] * targets)) / seen.sum(), 1)
-
-    # Turn the patterns so that they are orthogonal, strongest first, and mostly positive.
-    turn = np.linalg.svd(loadings, full_matrices=False)[2].T
-    turn *= np.where((loadings @ turn).sum(axis=0) < 0, -1, 1)
-    return loadings @ turn, corrections, daily_scores()[0] @ turn
+
+def _dot(a: Column | str, b: Column | str) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda x, y: x + y)

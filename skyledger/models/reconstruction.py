@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.models.patterns import daily_means, learn_patterns
+from skyledger.models.normals import daily_means
+from skyledger.models.patterns import learn_patterns
 from skyledger.operators.hourly import per_station
 from skyledger.schema import STATION
 
@@ -30,9 +31,10 @@ def reconstruction_skill(
     """Hide one in ``folds`` blocks of each station's days, learn from the rest, and compare.
 
     Per region: the error of the estimates and that of the seasonal normal alone, and the error on
-    the ``covered_days``, on which another station of the region reported.
+    the ``covered_days``, on which another station of the region reported. A station whose whole
+    record is hidden cannot be tested.
     """
-    days = daily_means(observations).dropna()
+    days = daily_means(observations)
     block = F.floor(F.unix_date("obs_date") / block_days)
     hidden = F.pmod(block + F.hash(*STATION), folds) == 0
     estimates = learn_patterns(days.where(~hidden), stations).estimate(days.where(hidden))
@@ -41,7 +43,7 @@ def reconstruction_skill(
     def rmse(value: Column) -> Column:
         return F.sqrt(F.avg((value - F.col("mean_temperature")) ** 2))
 
-    return estimates.groupBy("region").agg(
+    return estimates.where("method != 'none'").groupBy("region").agg(
         F.count("*").alias("hidden_days"),
         rmse(estimate).alias("rmse"),
         rmse(F.col("normal")).alias("normal_rmse"),

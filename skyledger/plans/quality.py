@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.models import homogenize, patterns, reconstruction
+from skyledger.models import homogenize, normals, patterns, reconstruction
 from skyledger.operators import copies, neighbours, quality
 from skyledger.sources.tables import read_network, read_observations
 
@@ -70,7 +70,7 @@ def leading_temperature_patterns(spark: SparkSession, data_dir: str) -> DataFram
 def temperature_pattern_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each region's leading patterns of daily anomalies as loadings of its stations."""
     observations, stations = read_network(spark, data_dir)
-    return patterns.learn_patterns(patterns.daily_means(observations), stations).maps()
+    return patterns.learn_patterns(normals.daily_means(observations), stations).maps()
 
 
 def gap_reconstruction_skill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import climate, sketches, yearly
+from skyledger.operators import climate, history, sketches, typical_year, yearly
 from skyledger.operators.skew import splittable
-from skyledger.schema import STATION, YEAR_USAF
+from skyledger.schema import STATION, STORE_ORDER, YEAR_USAF
 from skyledger.sources import catalog
 from skyledger.sources.filesystem import literal
 from skyledger.sources.keyed_table import KeyedTable
@@ -48,11 +48,30 @@ def refresh_yearly_max(table: KeyedTable, increment: DataFrame) -> bool:
 def publish_daily_summaries(observations: DataFrame, folder: str) -> DataFrame:
     """Write the daily table as Parquet partitioned by ``year``, and return it as written."""
     days = climate.daily_summaries(observations).withColumn("year", F.year("obs_date"))
-    arranged = days.hint("rebalance", "year", "usaf")
-    arranged.sortWithinPartitions("year", *STATION, "obs_date").write.partitionBy("year").parquet(
-        folder
-    )
-    return observations.sparkSession.read.schema(days.schema).parquet(literal(folder))
+    return _published(days, folder, "year", YEAR_USAF, [*STATION, "obs_date"])
+
+
+def publish_reading_history(observations: DataFrame, folder: str) -> DataFrame:
+    """Write all versions of all readings as Parquet partitioned by ``year``, and return them."""
+    versions = history.reading_versions(observations)
+    saved = _published(versions, folder, "year", YEAR_USAF, [*STORE_ORDER[1:], "version"])
+    return saved.select(*versions.columns)
+
+
+def publish_typical_years(observations: DataFrame, folder: str) -> DataFrame:
+    """Write each station's typical year as Parquet partitioned by ``usaf``, and return them."""
+    hours = typical_year.typical_years(observations)
+    saved = _published(hours, folder, "usaf", STATION, ["wban", "month", "day", "hour"])
+    # A folder name cannot tell an empty usaf from a null one.
+    return saved.select(*hours.columns).fillna("", subset="usaf")
+
+
+def _published(
+    rows: DataFrame, folder: str, partition: str, together: list[str], order: list[str]
+) -> DataFrame:
+    arranged = rows.hint("rebalance", *together).sortWithinPartitions(partition, *order)
+    arranged.write.partitionBy(partition).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))
 
 
 def publish_month_buckets(readings: DataFrame, name: str, folder: str) -> DataFrame:
@@ -61,7 +80,7 @@ def publish_month_buckets(readings: DataFrame, name: str, folder: str) -> DataFr
     catalog.write_month_buckets(readings, name, folder)
     if not spark.catalog.tableExists(name):
         raise LookupError(f"the catalog does not list {name}")
-    return catalog.read_month_buckets(spark, name, folder)
+    return catalog.read_month_buckets(spark, name)
 
 
 def add_coverage_sketches(readings: DataFrame, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ have at least one link between them, and the Earth has room for only so many cub
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import cubes
@@ -31,13 +31,12 @@ def station_groups(
 
     A station without a usable position is a group by itself.
     """
-    edge_km = (chord_km(link_km) - cubes.SLACK_KM) / 3**0.5
     located = stations.select("station_id", position().alias("site"))
     placed = located.where(F.col("site").isNotNull()).withColumns(cartesian(F.col("site")))
-    sites = placed.drop("station_id").distinct()
-    components = connected_components(_linked_cubes(sites, edge_km, link_km, sites_per_comparison))
+    sites = placed.select("site", F.lit(0).alias("layer"))
+    components = connected_components(linked_cubes(sites, link_km, sites_per_comparison))
     members = checkpoint(
-        placed.select("station_id", cubes.cube_of(edge_km).alias("node"))
+        placed.select("station_id", close_cube(link_km, F.lit(0)).alias("node"))
         .join(splittable(components), "node", "left")
         .select("station_id", F.coalesce("component", "node").alias("component"))
     )
@@ -50,9 +49,18 @@ def station_groups(
     return members.join(splittable(groups), "component").drop("component").unionByName(alone)
 
 
-def _linked_cubes(sites: DataFrame, edge_km: float, link_km: float, listed: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of cubes with two sites at most ``link_km`` apart."""
-    reach = chord_km(link_km) + cubes.SLACK_KM
+def close_cube(link_km: float, layer: Column) -> Column:
+    """The cube around ``x``, ``y``, ``z`` in a layer, so small that all its sites are linked."""
+    return _in_layer(cubes.cube_of(_edge_km(link_km)), layer)
+
+
+def linked_cubes(sites: DataFrame, link_km: float, listed: int = SITES_PER_COMPARISON) -> DataFrame:
+    """The pairs ``a``, ``b`` of close cubes with two sites at most ``link_km`` apart.
+
+    ``sites`` has each ``site`` with a numbered ``layer``. Sites of different layers never link.
+    """
+    sites = sites.distinct().withColumns(cartesian(F.col("site")))
+    edge_km, reach = _edge_km(link_km), chord_km(link_km) + cubes.SLACK_KM
     top = checkpoint(_cube_contents(sites, edge_km, listed))
     one, other = F.col("one"), F.col("other")
     pairs = (
@@ -61,6 +69,7 @@ def _linked_cubes(sites: DataFrame, edge_km: float, link_km: float, listed: int)
             F.col("content").alias("one"),
             F.explode(cubes.cubes_around(F.col("content.box"), reach, edge_km)).alias("b"),
         )
+        .withColumn("b", _in_layer(F.col("b"), F.element_at("a", -1)))
         .where(F.col("a") < F.col("b"))
         .join(top.select(F.col("cube").alias("b"), F.col("content").alias("other")), "b")
     )
@@ -76,14 +85,22 @@ def _linked_cubes(sites: DataFrame, edge_km: float, link_km: float, listed: int)
             links[-1], ["a", "b"], "left_anti"
         )
         if undecided.isEmpty():
-            break
+            return reduce(DataFrame.unionByName, links)
         pairs = _pairs_of_parts(undecided, _cube_contents(sites, edge_km / 2**depth, listed))
-    return reduce(DataFrame.unionByName, links)
+    raise ArithmeticError("some sites lie too close together to be told apart")
+
+
+def _edge_km(link_km: float) -> float:
+    return (chord_km(link_km) - cubes.SLACK_KM) / 3**0.5
+
+
+def _in_layer(cube: Column, layer: Column) -> Column:
+    return F.array_append(cube, layer.cast("long"))
 
 
 def _cube_contents(sites: DataFrame, edge_km: float, listed: int) -> DataFrame:
     """Each ``cube`` with its ``content``: a box, some ``sites``, and if they are the ``whole``."""
-    gridded = sites.withColumn("cube", cubes.cube_of(edge_km))
+    gridded = sites.withColumn("cube", _in_layer(cubes.cube_of(edge_km), F.col("layer")))
     scattered = Window.partitionBy("cube").orderBy(F.xxhash64("site"), "site")
     some = (
         gridded.withColumn("place", F.row_number().over(scattered))
@@ -100,7 +117,8 @@ def _cube_contents(sites: DataFrame, edge_km: float, listed: int) -> DataFrame:
 
 def _pairs_of_parts(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     """Replace ``one`` and ``other`` by each of their up to eight parts."""
-    parent = F.transform("cube", lambda index: F.shiftright(index, 1)).alias("parent")
+    halved = F.array(*(F.shiftright(F.col("cube")[axis], 1) for axis in range(len(cubes.AXES))))
+    parent = _in_layer(halved, F.element_at("cube", -1)).alias("parent")
     parts = checkpoint(parts.select(parent, "content"))
     for side in ("one", "other"):
         pairs = pairs.withColumn("parent", F.col(side)["cube"]).join(parts, "parent")

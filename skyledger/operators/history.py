@@ -1,9 +1,33 @@
-"""Cutting a table into the deliveries in which it could have arrived. No row is left out."""
+"""How a table came to be: the versions of its readings, and the deliveries that brought them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import epoch_hour_of
+from skyledger.schema import MEASURES, STATION_HOUR
+
+
+def reading_versions(observations: DataFrame) -> DataFrame:
+    """Every version of each station's hour, current from ``valid_from`` until before ``valid_to``.
+
+    A load counts with its greatest row by the measures as text. It opens a version if that differs
+    from the reading before it, so a plain rerun opens none and a return to older values does. Rows
+    are first reduced to one per load, so an hour's window is bounded by the number of loads.
+    """
+    by_load = Window.partitionBy(*STATION_HOUR).orderBy("loaded_at")
+    return (
+        observations.groupBy(*STATION_HOUR, "loaded_at")
+        .agg(F.max(F.struct(*MEASURES)).alias("reading"))
+        .withColumn("unchanged", F.col("reading").eqNullSafe(F.lag("reading").over(by_load)))
+        .where("NOT unchanged")
+        .select(
+            *STATION_HOUR,
+            F.row_number().over(by_load).alias("version"),
+            "reading.*",
+            F.col("loaded_at").alias("valid_from"),
+            F.lead("loaded_at").over(by_load).alias("valid_to"),
+        )
+    )
 
 
 def delivery_by_load_time(observations: DataFrame, deliveries: int) -> Column:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.jobs.summaries import publish_daily_summaries
-from skyledger.operators import climate, precipitation, weather
+from skyledger.jobs.summaries import publish_daily_summaries, publish_typical_years
+from skyledger.operators import climate, precipitation, trends, weather
 from skyledger.sources.scratch import new_folder
 from skyledger.sources.tables import read_observations
 
@@ -19,6 +19,16 @@ def monthly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.monthly_anomalies(read_observations(spark, data_dir))
 
 
+def temperature_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how fast each station warms or cools, and whether that exceeds chance."""
+    return trends.temperature_trends(read_observations(spark, data_dir))
+
+
+def typical_weather_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each station's year of hourly weather from its most typical months, and read it back."""
+    return publish_typical_years(read_observations(spark, data_dir), new_folder(spark, "typical"))
+
+
 def station_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each station's all-time highest and lowest temperature and its period of record."""
     return climate.station_extremes(read_observations(spark, data_dir))

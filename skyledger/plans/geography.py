@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.models.country_series import country_series
-from skyledger.operators import groups, neighbours, regions
+from skyledger.operators import groups, neighbours, regions, storms
 from skyledger.sources.tables import read_network, read_table
 
 
@@ -30,3 +30,8 @@ def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the stations that steps of at most 30 km chain together."""
     return groups.station_groups(read_table(spark, data_dir, "stations"))
+
+
+def windstorm_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join days of extreme wind at nearby stations and on successive dates into storms."""
+    return storms.windstorms(*read_network(spark, data_dir))

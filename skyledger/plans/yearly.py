@@ -7,7 +7,7 @@ from skyledger.jobs.maintain import migrate_to_typed
 from skyledger.operators import sketches, yearly
 from skyledger.plans.staging import starting_store
 from skyledger.sources.scratch import checkpoint, new_folder
-from skyledger.sources.store import Layout
+from skyledger.sources.store import Layout, Store
 from skyledger.sources.tables import read_observations, read_table
 from skyledger.years import YearRange
 
@@ -22,9 +22,14 @@ def yearly_max_temperature(
 
 
 def yearly_max_from_footers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Migrate to a typed store by station, and take all yearly maxima from its ORC footers."""
-    observations = read_observations(spark, data_dir)
-    store = migrate_to_typed(observations, new_folder(spark, "typed"), Layout.BY_STATION)
+    """Take all yearly maxima from the ORC footers of the data folder's typed store by station.
+
+    A folder without such a store is migrated first, which shows what it would give and costs a pass.
+    """
+    store = Store(spark, f"{data_dir}/store")
+    if not store.has_footer_maxima():
+        observations = read_observations(spark, data_dir)
+        store = migrate_to_typed(observations, new_folder(spark, "typed"), Layout.BY_STATION)
     return store.footer_maxima("temperature")
 
 

@@ -4,16 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.yearly import temperature_readings
-from skyledger.sources import filesystem
 
 STORED_VIEW = "stored_readings"
 TEMPERATURE_VIEW = "valid_temperatures"
 
 MONTH_BUCKETS = 12
 
-# A bucket is read by a single task, which pays off only up to about this size.
-MAX_BUCKET_BYTES = 256 * 2**20
-
 
 def register_views(readings: DataFrame) -> None:
     """Offer all rows as ``stored_readings`` and numeric temperatures as ``valid_temperatures``."""
@@ -38,16 +34,10 @@ def write_month_buckets(readings: DataFrame, name: str, folder: str) -> None:
     )
 
 
-def read_month_buckets(
-    spark: SparkSession, name: str, folder: str, max_bucket_bytes: int = MAX_BUCKET_BYTES
-) -> DataFrame:
+def read_month_buckets(spark: SparkSession, name: str) -> DataFrame:
     """Read a month-bucketed table for grouping by month.
 
-    A small table is read bucket by bucket and then needs no shuffle. A large one would be left to
-    twelve tasks, so ``month`` is passed through an expression, which hides the buckets from the
-    planner and lets it split the scan by size.
+    Read bucket by bucket, it would be left to twelve tasks at most. So ``month`` is passed through
+    an expression, which hides the buckets from the planner and lets it split the scan by size.
     """
-    table = spark.table(name)
-    if filesystem.size_in_bytes(spark, folder) <= MONTH_BUCKETS * max_bucket_bytes:
-        return table
-    return table.withColumn("month", F.col("month").bitwiseOR(0))
+    return spark.table(name).withColumn("month", F.col("month").bitwiseOR(0))

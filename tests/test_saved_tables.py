@@ -1,5 +1,6 @@
 import re
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -43,11 +44,11 @@ def test_a_long_journal_lists_only_its_recent_markers(spark, tmp_path, monkeypat
     assert (journal.next_version(), listing.call_count) == (10_002, 2)
 
 
-def test_a_keyed_table_can_be_read_as_it_was_even_if_versions_were_skipped(spark, tmp_path):
+def test_a_keyed_table_keeps_its_rows_even_if_versions_were_skipped(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
-    for version in (1, 15, 40, 41):
+    for rows, version in enumerate([1, 15, 40, 41], 1):
         table.upsert(spark.range(version, version + 1), version)
-    assert [table.read(as_of).count() for as_of in (0, 1, 39, 40, None)] == [0, 1, 2, 3, 4]
+        assert table.read().count() == rows
 
 
 def test_a_keyed_table_replaces_whole_keys_and_reads_from_its_last_snapshot(
@@ -79,17 +80,15 @@ def test_a_refresh_counts_each_load_once_in_any_order(spark, tmp_path):
     assert summaries.merged_loads(table).count() == 3
 
 
-def test_month_buckets_are_used_only_while_twelve_tasks_suffice(spark, tmp_path):
+def test_month_buckets_are_written_and_do_not_limit_the_tasks_that_read_them(spark, tmp_path):
     rows = frame(spark, "observations", [observation((2018, m, 1, 0), m) for m in range(1, 13)])
     folder = str(tmp_path / "table")
-    small = monthly_extremes(summaries.publish_month_buckets(rows, "by_month", folder))
-    large = monthly_extremes(catalog.read_month_buckets(spark, "by_month", folder, 1))
+    extremes = monthly_extremes(summaries.publish_month_buckets(rows, "by_month", folder))
     description = dict(spark.sql("DESCRIBE EXTENDED by_month").drop("comment").collect())
     assert (description["Num Buckets"], description["Provider"]) == ("12", "orc")
     assert "by_month" in catalog.available_names(spark)
-    assert "Exchange" not in final_plan(small)
-    assert "Bucketed: false" in final_plan(large)
-    assert rows_of(small) == rows_of(large) == rows_of(monthly_extremes(rows))
+    assert "Bucketed: false" in final_plan(extremes)
+    assert rows_of(extremes) == rows_of(monthly_extremes(rows))
 
 
 def test_the_daily_table_is_partitioned_by_year(spark, tmp_path):
@@ -101,9 +100,9 @@ def test_the_daily_table_is_partitioned_by_year(spark, tmp_path):
 
 def test_working_data_goes_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
-    before = len(data_files(shared, "part-00000"))
+    before = set(Path(shared).glob("*/rdd-*"))
     assert scratch.checkpoint(spark.range(3)).count() == 3
-    assert len(data_files(shared, "part-00000")) == before + 1
+    assert len(set(Path(shared).glob("*/rdd-*")) - before) == 1
     assert scratch.new_folder(spark, "store").startswith(f"{shared}/store-")
 
 

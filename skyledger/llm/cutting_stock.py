@@ -14,14 +14,14 @@ import numpy as np
 # The lengths that share one sequence, longest first.
 Pattern = tuple[int, ...]
 
-MAX_PRICINGS = 300
+MAX_PRICINGS = 200
 
 _NOISE = 1e-9
 _LEAST_PIVOT = 1e-7
 _LOG = logging.getLogger(__name__)
 
 
-def plan_patterns(demand: np.ndarray, tolerance: float = 1e-4) -> Counter[Pattern]:
+def plan_patterns(demand: np.ndarray, tolerance: float = 1e-3) -> Counter[Pattern]:
     """How often to use each pattern so that exactly ``demand[n]`` pieces of length n are placed.
 
     The capacity of a sequence is ``len(demand) - 1``, and ``demand[0]`` is ignored. The solution
@@ -56,7 +56,7 @@ def _longest_first(stock: np.ndarray) -> Pattern:
 
 
 def solve_relaxation(demand: np.ndarray, tolerance: float) -> list[tuple[Pattern, float]]:
-    """Fractional uses of patterns, within one sequence and the share ``tolerance`` of the fewest.
+    """Fractional uses of patterns, within two sequences and the share ``tolerance`` of the fewest.
 
     Every step of the search is a complete plan. If ``MAX_PRICINGS`` steps do not close the gap, the
     best plan so far is returned with a warning, which costs padding and never a piece.
@@ -75,7 +75,7 @@ def solve_relaxation(demand: np.ndarray, tolerance: float) -> list[tuple[Pattern
         # Scaled until no pattern is worth more than a sequence, the prices bound any plan.
         lower_bound = max(lower_bound, wanted @ prices / worth)
         gap = basis.uses.sum() - lower_bound
-        if gap <= 1 + tolerance * lower_bound or not sum(map(basis.enter, patterns)):
+        if gap <= 2 + tolerance * lower_bound or not sum(map(basis.enter, patterns)):
             break
     else:
         _LOG.warning("the plan may take up to %.0f sequences more than the best", gap)

@@ -8,12 +8,12 @@ histogram is collected. Places are found without the tokens, and full pieces are
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate, groupby
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.cutting_stock import Pattern, plan_patterns
@@ -21,9 +21,10 @@ from skyledger.llm.frames import constants, staged, uniform, with_rank
 from skyledger.llm.tokens import ID_TYPE, default_tokenizer, encoder, load_vocabulary
 from skyledger.operators.skew import broadcast_if_small
 
-# Lengths are rounded up to so many sizes. That keeps the linear program small at any capacity,
-# and costs a tail 1/512 of a sequence on average.
-SIZES = 256
+# The linear program sees lengths rounded up to sizes, which keeps it small at any capacity. That
+# adds less than these shares of a sequence and of the length itself.
+_STEPS_PER_SEQUENCE = 256
+_STEPS_PER_LENGTH = 32
 
 _ID_BYTES = ID_TYPE.itemsize
 _BATCH_TOKENS = 1_000_000
@@ -35,16 +36,20 @@ def pack_documents(
     capacity: int = 1024,
     tokenizer: str | None = None,
     end_id: int = 0,
+    max_padding: float = 0.05,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """Cut documents into pieces, and place those in sequences of at most ``capacity`` tokens.
 
-    A document is its text's ids by the ``tokenizer`` file, then ``end_id``. It is cut only at
-    multiples of ``capacity``, so one that fits a sequence stays whole. Gives one row per piece:
-    ``doc_id``, its ``start`` in the document, ``length``, ``ids`` (little-endian unsigned 32-bit),
-    ``doc_tokens``, ``sequence_id`` and its ``offset`` there. Sequences have no gaps and are
-    numbered from 0: first the shared ones, then those of one full piece in the order of the input.
+    A document is its text's ids by the ``tokenizer`` file, then ``end_id``. It is cut at multiples
+    of ``capacity``, and its tail stays whole. Only where the best plan leaves more than the share
+    ``max_padding`` of a sequence empty are the tails laid end to end instead, and cut once more.
+
+    Gives one row per piece: ``doc_id``, its ``start`` in the document, ``length``, ``ids``
+    (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and its ``offset`` there.
+    Sequences have no gaps, and are numbered upwards from 0: first the shared ones, then those of
+    one full piece in the order of the input.
 
     A null or empty text is the end id alone. Repeated rows and rows with a null id are each packed.
     Tails of one size are ranked by a hash of id and content. Other columns are ignored. An empty
@@ -59,7 +64,7 @@ def pack_documents(
         {"row": F.monotonically_increasing_id(), "draw": uniform("doc_id", "tail")}
     )
     cut = staged(cut, "tokens", compression="zstd")
-    tails, shared_sequences = _placed_tails(cut, capacity)
+    tails, shared_sequences = _placed_tails(cut, capacity, max_padding)
     pieces = tails.unionByName(_placed_full_pieces(cut, capacity, shared_sequences))
     return pieces.select("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
 
@@ -133,52 +138,77 @@ def _placed_full_pieces(cut: DataFrame, capacity: int, first_sequence: int) -> D
     )
 
 
-def _placed_tails(cut: DataFrame, capacity: int) -> tuple[DataFrame, int]:
+def _placed_tails(cut: DataFrame, capacity: int, max_padding: float) -> tuple[DataFrame, int]:
     """The tails in their sequences, and the number of those."""
-    sizes = min(SIZES, capacity)
+    length, rank, run = F.col("length"), F.col("rank"), F.col("run")
+    size = F.get(constants(_size(n, capacity) for n in range(capacity)), length.cast("int"))
     tails = (
-        cut.withColumn("length", F.col("doc_tokens") % capacity)
-        .where("length > 0")
-        .withColumn("group", F.ceil(F.col("length") * sizes / capacity).cast("int"))
-        .select("row", "length", "group", "draw")
+        cut.select("row", "draw", (F.col("doc_tokens") % capacity).alias("length"))
+        .where(length > 0)
+        .withColumn("group", size.cast("int"))
     )
     histogram = dict(tails.groupBy("group").count().collect())
-    demand = [histogram.get(size, 0) for size in range(sizes + 1)]
-    plan = plan_patterns(np.array(demand))
-    places = cut.sparkSession.createDataFrame(_places(plan))
-    longest_first = Window.partitionBy("sequence_id").orderBy(F.desc("group"), "rank")
+    demand = [histogram.get(size, 0) for size in range(capacity + 1)]
+    places, sequences = _places(plan_patterns(np.array(demand)), capacity, max_padding)
+
+    spot = run["first_spot"] + F.floor((rank - run["first_rank"]) / run["together"]) * run["stride"]
+    room = capacity - F.col("spot") % capacity
+    skipped = F.col("skipped")
+    in_order = Window.partitionBy("sequence_id").orderBy("spot", F.desc("group"), rank)
     placed = (
         with_rank(tails, demand)
-        .join(F.broadcast(places), "group")
-        .withColumn("sequence_id", _sequence_of(F.col("rank"), F.col("runs")))
-        .withColumn("offset", F.sum("length").over(longest_first) - F.col("length"))
-        .select("row", "length", "sequence_id", "offset")
+        .join(F.broadcast(cut.sparkSession.createDataFrame(places)), "group")
+        .withColumn("run", F.element_at(F.filter("runs", lambda r: r["first_rank"] <= rank), -1))
+        .withColumn("spot", spot)
+        .withColumn("skipped", F.explode(F.array(F.lit(0), room)))
+        .where(skipped < length)
+        .withColumn("length", F.when(skipped == 0, F.least(length, room)).otherwise(length - room))
+        .withColumn("sequence_id", F.expr(f"(spot + skipped) div {capacity:d}"))
+        .withColumn("offset", F.sum(length).over(in_order) - length)
+        .select("row", "skipped", "length", "sequence_id", "offset")
     )
-    pieces = (
-        cut.select("row", "doc_id", "doc_tokens", F.col("tail").alias("ids"))
-        .join(broadcast_if_small(placed), "row")
-        .withColumn("start", F.col("doc_tokens") - F.col("length"))
+    pieces = cut.join(broadcast_if_small(placed), "row").select(
+        "doc_id",
+        "doc_tokens",
+        F.substr("tail", skipped * _ID_BYTES + 1, length * _ID_BYTES).alias("ids"),
+        (F.col("doc_tokens") - F.col("doc_tokens") % capacity + skipped).alias("start"),
+        "length",
+        "sequence_id",
+        "offset",
     )
-    return pieces.drop("row"), plan.total()
+    return pieces, sequences
 
 
-def _places(plan: Counter[Pattern]) -> pa.Table:
-    """For each size, the ``runs`` of places that the patterns offer it, by their first rank."""
-    runs: dict[int, list[tuple[int, int, int]]] = {}
-    offered: Counter[int] = Counter()
-    sequence = 0
-    for pattern, uses in plan.items():
-        for size, same in groupby(pattern):
-            per_sequence = len(list(same))
-            runs.setdefault(size, []).append((offered[size], sequence, per_sequence))
-            offered[size] += uses * per_sequence
-        sequence += uses
-    run = pa.struct(dict.fromkeys(["first_rank", "first_sequence", "per_sequence"], pa.int64()))
-    return pa.table(
-        {"group": pa.array(runs, pa.int32()), "runs": pa.array(runs.values(), pa.list_(run))}
-    )
+def _size(length: int, capacity: int) -> int:
+    """The room that is set aside for a tail."""
+    allowed = max(min(length // _STEPS_PER_LENGTH, -(-capacity // _STEPS_PER_SEQUENCE)), 1)
+    step = 1 << allowed.bit_length() - 1
+    return min(-(-length // step) * step, capacity)
 
 
-def _sequence_of(rank: Column, runs: Column) -> Column:
-    run = F.element_at(F.filter(runs, lambda run: run["first_rank"] <= rank), -1)
-    return run["first_sequence"] + F.floor((rank - run["first_rank"]) / run["per_sequence"])
+def _places(plan: Counter[Pattern], capacity: int, max_padding: float) -> tuple[pa.Table, int]:
+    """For each size the ``runs`` of places that the plan offers it, and the sequences that takes.
+
+    A spot counts tokens through all sequences laid end to end. A run gives its first spot to so
+    many ranks ``together``, and moves on by its ``stride``. A pattern's spots are the starts of its
+    sequences. The tails of a wasteful pattern instead get a spot each, straight after one another.
+    """
+
+    def is_wasteful(pattern: Pattern) -> bool:
+        return sum(pattern) < (1 - max_padding) * capacity
+
+    runs: dict[int, list[tuple[int, int, int, int]]] = {}
+    offered: Counter[int] = Counter()
+    spot = 0
+    for pattern in sorted(plan, key=is_wasteful):
+        for size, copies in Counter(pattern).items():
+            together, stride = (1, size) if is_wasteful(pattern) else (copies, capacity)
+            runs.setdefault(size, []).append((offered[size], spot, together, stride))
+            offered[size] += plan[pattern] * copies
+            if is_wasteful(pattern):
+                spot += plan[pattern] * copies * size
+        if not is_wasteful(pattern):
+            spot += plan[pattern] * capacity
+    run = pa.struct(dict.fromkeys(["first_rank", "first_spot", "together", "stride"], pa.int64()))
+    columns = {"group": pa.array(runs, pa.int32()), "runs": pa.array(runs.values(), pa.list_(run))}
+    return pa.table(columns), -(-spot // capacity)

@@ -44,12 +44,16 @@ def remove_boilerplate(
     widespread = widespread_lines(occurrences, min_sites, sketch_bits)
     marked = rows.join(_places_by_document(occurrences, widespread), "key", "left")
 
-    lines, places = F.col("lines"), F.col("places")
-    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
-    shortened = F.array_join(F.transform(staying, lambda place: lines[place]), "\n")
+    places = F.col("places")
+
+    def without_places(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+        return F.array_join(F.transform(staying, lambda place: lines[place]), "\n")
+
+    # As a lambda's argument the split is done once, wherever the optimiser copies this expression.
+    shortened = F.transform(F.array(F.split(text, "\n")), without_places)[0]
     cleaned = (
-        marked.withColumn("lines", F.when(places.isNotNull(), F.split(text, "\n")))
-        .withColumn("shortened", F.when(places.isNotNull(), shortened))
+        marked.withColumn("shortened", F.when(places.isNotNull(), shortened))
         .withColumn("removed_lines", F.coalesce(F.array_size(places), F.lit(0)))
         .withColumn("emptied", _trimmed(F.col("shortened"), _BLANKS + "\n").eqNullSafe(""))
     )

@@ -41,9 +41,10 @@ def with_statistics(texts: DataFrame) -> DataFrame:
         "n_repeat_words": F.aggregate(gains, F.lit(0), lambda total, gain: total + gain),
     }
     others = [name for name in texts.columns if name != "text"]
-    return _with_repeat_starts(parts).select(
-        *others, *(counts[name].cast("long").alias(name) for name in STATISTICS)
-    )
+    together = F.struct(*(counts[name].cast("long").alias(name) for name in STATISTICS))
+    counted = _with_repeat_starts(parts).select(*others, together.alias("counts"))
+    # A generator keeps later filters from being pushed into the arrays' expressions.
+    return counted.select(*others, F.inline_outer(F.array("counts")))
 
 
 def _with_repeat_starts(parts: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.frames import document_key, staged, unwrap, wrap
+from skyledger.llm.frames import constants, document_key, staged, unwrap, wrap
 from skyledger.operators.components import connected_components
 from skyledger.operators.skew import broadcast_if_small, splittable
 from skyledger.sources.scratch import checkpoint
@@ -136,15 +136,12 @@ def fingerprint_links(prints: DataFrame, radius: int, max_bucket: int = MAX_BUCK
     """
     if not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"radius must be between 0 and {MAX_RADIUS}")
-    spark, bucket = prints.sparkSession, ["mask", "masked"]
+    bucket = ["mask", "masked"]
     entries, masks = prints.select("fingerprint", F.lit(0).alias("parent")).distinct(), [0]
     buckets = []
     while masks:
-        entries = checkpoint(
-            entries.join(F.broadcast(spark.createDataFrame(_tables(masks, radius))), "parent")
-            .withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
-            .drop("parent")
-        )
+        entries = checkpoint(entries).select("fingerprint", _finer_masks(masks, radius))
+        entries = entries.withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
         divisible = 64 - F.bit_count("mask") > radius
         sizes = entries.groupBy(*bucket).count().where("count > 1")
         shared = sizes.select(*bucket, ((F.col("count") > max_bucket) & divisible).alias("crowded"))
@@ -186,12 +183,13 @@ def _members(
     return linked.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
-def _tables(parents: list[int], radius: int) -> pa.Table:
-    """Each ``parent`` mask with every ``mask`` that refines it, as signed integers."""
-    unsigned = [parent & _ALL_BITS for parent in parents]
-    pairs = [(parent, mask) for parent in unsigned for mask in covering_masks(radius, parent)]
-    parent, mask = np.array(pairs, np.uint64).view(np.int64).T
-    return pa.table({"parent": parent, "mask": mask})
+def _finer_masks(parents: list[int], radius: int) -> Column:
+    """A row for each ``mask`` that covers what ``parent`` leaves out, as a signed integer."""
+    families = np.array([covering_masks(radius, parent & _ALL_BITS) for parent in parents], np.uint64)
+    size = families.shape[1]
+    first = (F.array_position(constants(parents), F.col("parent")) - 1) * size + 1
+    masks = constants(families.view(np.int64).ravel())
+    return F.explode(F.slice(masks, first.cast("int"), size)).alias("mask")
 
 
 def _spanning_edges(buckets: pa.ListArray, radius: int) -> pa.RecordBatch:

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.llm.warc_format import RECORD_END, Gap, encode_record, salvage
 from skyledger.operators.skew import broadcast_if_small, splittable
-from skyledger.sources.filesystem import children, literal, move
+from skyledger.sources.filesystem import children, finish_moves, literal
 
 # Spark's own reader delivers a file up to this size whole. A larger one is streamed by its task.
 MAX_WHOLE_FILE_BYTES = 128 << 20
@@ -173,28 +173,24 @@ def _write_records(records: DataFrame, folder: str, compress: bool, records_per_
 
     That writer passes bytes on as they are and adds a separator. So each record goes without its
     last bytes, and those are the separator. A gzip member ends with the top byte of its size, which
-    is 0 below 16 MiB; the rare larger record goes into a plain file.
+    is 0 below 16 MiB; the rare larger one is followed by an empty member, which ends that way too.
     """
-    fits = F.octet_length("payload") + 3 * F.octet_length("headers.WARC-Target-URI") < 16_000_000
-    packed = fits & F.lit(compress)
-    spark = records.sparkSession
-    for gzip, chosen in ((True, records.where(packed)), (False, records.where(~packed))):
-        ending = b"\0" if gzip else RECORD_END
-        chunks = chosen.mapInArrow(_encoder(gzip, ending), "value binary")
-        writer = chunks.select(F.col("value").cast("string")).write
-        writer.option("maxRecordsPerFile", records_per_file).text(
-            part := f"{folder}/{'gzip' if gzip else 'plain'}", "none", ending.decode()
-        )
-        for name in children(spark, part):
-            suffix = ".warc.gz" if gzip else ".warc"
-            move(spark, f"{part}/{name}", f"{part}/{name.removesuffix('.txt')}{suffix}")
+    ending, suffix = (b"\0", ".warc.gz") if compress else (RECORD_END, ".warc")
+    chunks = records.mapInArrow(_encoder(compress, ending), "value binary")
+    writer = chunks.select(F.col("value").cast("string")).write
+    writer.option("maxRecordsPerFile", records_per_file).text(folder, "none", ending.decode())
+    written = (f"{folder}/{name}" for name in children(records.sparkSession, folder))
+    finish_moves(records.sparkSession, ((at, at.removesuffix(".txt") + suffix) for at in written))
 
 
-def _encoder(gzip: bool, ending: bytes):
+def _encoder(compress: bool, ending: bytes):
     def encode(headers: dict[str, str | None], payload: bytes) -> bytes:
         body = payload if headers["WARC-Type"] == "response" else b""
-        record = encode_record(headers, _HTTP_HEAD % len(payload) + body)
-        return (zlib.compress(record, level=3, wbits=31) if gzip else record).removesuffix(ending)
+        chunk = encode_record(headers, _HTTP_HEAD % len(payload) + body)
+        if compress:
+            chunk = zlib.compress(chunk, level=3, wbits=31)
+            chunk += b"" if chunk.endswith(ending) else zlib.compress(b"", wbits=31)
+        return chunk.removesuffix(ending)
 
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -68,8 +68,8 @@ def salvage(stream: BinaryIO, *, inside_member: bool = False) -> Iterator[Record
     A member must inflate and match its checksum. A record must have a version line, the mandatory
     headers, its stated length, its closing blank lines and its block digest if it states one. After
     a failed check, the search for the next member or version line goes on one byte further, since a
-    damaged length cannot be trusted. Every byte ends up in a record or a gap. Whatever a member
-    holds is reported with the member's own place.
+    damaged length cannot be trusted. Every byte ends up in a record, a gap or an empty member.
+    Whatever a member holds is reported with the member's own place.
     """
     size = stream.seek(0, io.SEEK_END)
     position, gap = 0, None
@@ -77,7 +77,7 @@ def salvage(stream: BinaryIO, *, inside_member: bool = False) -> Iterator[Record
         stream.seek(position)
         is_member = stream.read(len(_GZIP_START)) == _GZIP_START and not inside_member
         try:
-            found = _read_member(stream, position) if is_member else [_read_record(stream, position)]
+            found, end = (_read_member if is_member else _read_record)(stream, position)
         except _Damage as damage:
             gap = gap or Gap(position, 0, str(damage))
             position = _next_start(stream, position + 1)
@@ -85,7 +85,7 @@ def salvage(stream: BinaryIO, *, inside_member: bool = False) -> Iterator[Record
         if gap:
             yield gap._replace(length=position - gap.offset)
         yield from found
-        position, gap = position + found[0].length, None
+        position, gap = end, None
     if gap:
         yield gap._replace(length=size - gap.offset)
 
@@ -102,7 +102,8 @@ def _next_start(stream: BinaryIO, position: int) -> int:
         position += _READ_BYTES - _LONGEST_START
 
 
-def _read_member(stream: BinaryIO, start: int) -> list[Record | Gap]:
+def _read_member(stream: BinaryIO, start: int) -> tuple[list[Record | Gap], int]:
+    """What a gzip member holds, and where it ends."""
     stream.seek(start)
     inflater, content = zlib.decompressobj(wbits=31), io.BytesIO()
     while not inflater.eof:
@@ -116,12 +117,13 @@ def _read_member(stream: BinaryIO, start: int) -> list[Record | Gap]:
             raise _Damage("oversized member")
     length = stream.tell() - len(inflater.unused_data) - start
     found = list(salvage(content, inside_member=True))
-    if not any(isinstance(item, Record) for item in found):
-        raise _Damage(found[0].reason if found else "empty member")
-    return [item._replace(offset=start, length=length) for item in found]
+    if found and not any(isinstance(item, Record) for item in found):
+        raise _Damage(found[0].reason)
+    return [item._replace(offset=start, length=length) for item in found], start + length
 
 
-def _read_record(stream: BinaryIO, start: int) -> Record:
+def _read_record(stream: BinaryIO, start: int) -> tuple[list[Record], int]:
+    """A plain record, and where it ends."""
     headers, block_start = _read_headers(stream, start)
     if not re.fullmatch("[0-9]{1,18}", headers["content-length"]):
         raise _Damage("bad length")
@@ -138,7 +140,7 @@ def _read_record(stream: BinaryIO, start: int) -> Record:
     block = stream.read(block_length)
     if not _matches(block, headers.get("warc-block-digest", "")):
         raise _Damage("bad digest")
-    return Record(start, end - start, headers, block)
+    return [Record(start, end - start, headers, block)], end
 
 
 def _read_headers(stream: BinaryIO, start: int) -> tuple[dict[str, str], int]:

@@ -1,19 +1,27 @@
 """Allowing and blocking URLs by a trie over reversed host labels and path segments."""
 
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from skyledger.llm.frames import unwrap, wrap
+from skyledger.sources.scratch import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
 
-# The trie is broadcast. This bound admits about a million ordinary rules.
-MAX_RULE_CHARACTERS = 25_000_000
+# A trie is broadcast, and holds rules of at most this many characters: about 250,000 usual ones.
+MAX_TRIE_CHARACTERS = 6_000_000
+
+# What is known of a rule that fits, in the order in which it decides between rules.
+_MATCH = pa.struct(
+    {"length": pa.int32(), "host_length": pa.int32(), "verdict": pa.string(), "rule": pa.string()}
+)
 
 
 class Rule(NamedTuple):
@@ -42,7 +50,7 @@ def judge_urls(
 
     Of the rules that fit, the longest wins, host and path together. Ties go to the longer host, and
     then to blocking. Where none fits, ``rule`` is null and the verdict is ``default``. Nothing is
-    shuffled, and a lookup costs the same for any number of rules.
+    shuffled. A list too long for one trie is applied in several passes, each saved before the next.
 
     Every row gives one row, repeated ones too. A null or empty URL, or one without ``://``, has an
     empty host and path and fits no rule. A port or user name is part of the host. URLs may have any
@@ -50,18 +58,17 @@ def judge_urls(
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"unknown verdict {default!r}")
-    trie = pages.sparkSession.sparkContext.broadcast(build_trie(rules))
-    outcome = pa.struct({"rule": pa.string(), "verdict": pa.string()})
-
-    @F.arrow_udf("rule string, verdict string")
-    def judge(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        urls = zip(hosts.to_pylist(), paths.to_pylist())
-        return pa.array([best_rule(trie.value, *url) or (None, default) for url in urls], outcome)
-
     url = F.col(url_column)
-    parsed = wrap(pages, host=url_host(url), path=url_path(url))
-    found = judge(F.make_valid_utf8("host"), F.make_valid_utf8("path"))
-    judged = parsed.withColumn("found", found).select("row", "host", "path", "found.*")
+    rows = wrap(pages, host=url_host(url), path=url_path(url), best=F.lit(None))
+    trie = None
+    for some in _bounded_lists(rules):
+        if trie:
+            rows = checkpoint(rows)
+            trie.unpersist()
+        trie = pages.sparkSession.sparkContext.broadcast(build_trie(some))
+        rows = rows.withColumn("best", F.greatest("best", _match(trie)))
+    verdict = F.coalesce("best.verdict", F.lit(default))
+    judged = rows.withColumns({"rule": F.col("best.rule"), "verdict": verdict})
     return unwrap(judged, "host", "path", "rule", "verdict")
 
 
@@ -74,26 +81,22 @@ def build_trie(rules: Iterable[Rule]) -> tuple[dict, dict]:
     """
     steps: dict[tuple[int, str], int] = {}
     ends: dict[int, dict[int, dict[str, tuple]]] = {}
-    characters = 0
     for verdict, host, path in rules:
         if verdict not in (ALLOW, BLOCK) or not host or "/" in host or path[:1] not in ("", "/"):
             raise ValueError(f"malformed rule {(verdict, host, path)}")
-        characters += len(host) + len(path)
-        if characters > MAX_RULE_CHARACTERS:
-            raise ValueError(f"the rules exceed {MAX_RULE_CHARACTERS} characters")
         host = host.encode().lower().decode()
         *segments, rest = path.split("/")
         node = 0
         for step in [*reversed(host.split(".")), *(segment + "/" for segment in segments)]:
             node = steps.setdefault((node, step), len(steps) + 1)
-        entry = (len(host + path), len(host), verdict == BLOCK, host + path, verdict)
+        entry = (len(host + path), len(host), verdict, host + path)
         rivals = ends.setdefault(node, {}).setdefault(len(rest), {})
         rivals[rest] = max(entry, rivals.get(rest, ()))
     return steps, ends
 
 
-def best_rule(trie: tuple[dict, dict], host: str, path: str) -> tuple[str, str] | None:
-    """The text and verdict of the rule that decides a host and path."""
+def best_rule(trie: tuple[dict, dict], host: str, path: str) -> tuple | None:
+    """The length, host length, verdict and text of the rule that decides a host and path."""
     steps, ends = trie
     segments = path.split("/")
     best, domain = (), 0
@@ -107,4 +110,25 @@ def best_rule(trie: tuple[dict, dict], host: str, path: str) -> tuple[str, str]
             node = steps.get((node, segment + "/"))
             if node is None:
                 break
-    return best[-2:] or None
+    return best or None
+
+
+def _bounded_lists(rules: Iterable[Rule]) -> Iterator[list[Rule]]:
+    some, characters = [], 0
+    for rule in map(Rule._make, rules):
+        length = len(rule.host + rule.path)
+        if some and characters + length > MAX_TRIE_CHARACTERS:
+            yield some
+            some, characters = [], 0
+        some.append(rule)
+        characters += length
+    yield some
+
+
+def _match(trie: Broadcast) -> Column:
+    @F.arrow_udf(from_arrow_type(_MATCH))
+    def look_up(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        urls = zip(hosts.to_pylist(), paths.to_pylist())
+        return pa.array([best_rule(trie.value, *url) or (0, 0, None, None) for url in urls], _MATCH)
+
+    return look_up(F.make_valid_utf8("host"), F.make_valid_utf8("path"))

@@ -45,8 +45,15 @@ def test_urls_are_parsed_and_judged_without_a_shuffle(spark):
 def test_the_trie_finds_what_trying_every_rule_finds(rules, host, path):
     fitting = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
     fitting.sort(key=lambda r: (len(r.host + r.path), len(r.host), r.verdict == BLOCK))
-    expected = (fitting[-1].host + fitting[-1].path, fitting[-1].verdict) if fitting else None
-    assert urls.best_rule(urls.build_trie(rules), host, path) == expected
+    expected = (fitting[-1].verdict, fitting[-1].host + fitting[-1].path) if fitting else None
+    found = urls.best_rule(urls.build_trie(rules), host, path)
+    assert (found and found[2:]) == expected
+
+
+def test_a_list_too_long_for_one_trie_gives_the_same_verdicts(spark, monkeypatch):
+    monkeypatch.setattr(urls, "MAX_TRIE_CHARACTERS", 16)
+    judged = judge_urls(table(spark, [case[:1] for case in CASES], "url string"), URL_RULES[::-1])
+    assert rows_of(judged) == dict.fromkeys(CASES, 1)
 
 
 def test_without_rules_the_default_decides_and_an_empty_table_stays_empty(spark):
@@ -55,8 +62,7 @@ def test_without_rules_the_default_decides_and_an_empty_table_stays_empty(spark)
     assert judge_urls(pages.limit(0), URL_RULES).collect() == []
 
 
-def test_malformed_and_too_many_rules_are_refused(monkeypatch):
-    monkeypatch.setattr(urls, "MAX_RULE_CHARACTERS", 20)
-    for rules in ([Rule("maybe", "org")], [Rule(ALLOW, "org", "es")], [Rule(ALLOW, "")], URL_RULES):
-        with pytest.raises(ValueError):
-            urls.build_trie(rules)
+@pytest.mark.parametrize("rule", [Rule("maybe", "org"), Rule(ALLOW, "org", "es"), Rule(ALLOW, "")])
+def test_a_malformed_rule_is_refused(rule):
+    with pytest.raises(ValueError):
+        urls.build_trie([rule])

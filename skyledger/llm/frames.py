@@ -3,7 +3,7 @@
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.sources.filesystem import literal
@@ -71,22 +71,25 @@ def bounded_sample(rows: DataFrame, key: str, size: int, total: int, seed: int =
     return rows.where(draw * total < 1.1 * size + 100).orderBy(draw).limit(size)
 
 
-def with_rank(rows: DataFrame, group_sizes: list[int]) -> DataFrame:
-    """Add ``rank``, which numbers the rows of each ``group`` from 0 in the order of ``draw``.
+def with_rank(rows: DataFrame, group_rows: list[int], *ties: str) -> DataFrame:
+    """Add ``rank``: the total ``size`` of the rows of its ``group`` that have a lower ``draw``.
 
-    ``group`` is an index into ``group_sizes``, and ``draw`` comes from :func:`uniform`. Each group
-    is cut into slices of that order. Slices are counted first and then ranked by themselves, so a
-    group of any size is spread over many tasks. Rows of equal draw take their ranks in any order.
+    ``group`` is an index into ``group_rows``, and ``draw`` comes from :func:`uniform`. Each group
+    is cut into slices of that order. Slices are summed first and then ranked by themselves, so a
+    group of any size is spread over many tasks. Equal draws go by ``ties``, or else in any order.
     """
-    slice_rows = max(_LEAST_SLICE_ROWS, sum(group_sizes) // MAX_SLICES + 1)
-    slices = constants(size // slice_rows + 1 for size in group_sizes)
+    slice_rows = max(_LEAST_SLICE_ROWS, sum(group_rows) // MAX_SLICES + 1)
+    slices = constants(count // slice_rows + 1 for count in group_rows)
     sliced = rows.withColumn("slice", F.floor(F.col("draw") * F.get(slices, "group")))
-    rows_before = F.sum("count").over(Window.partitionBy("group").orderBy("slice")) - F.col("count")
-    counts = sliced.groupBy("group", "slice").count()
-    starts = counts.select("group", "slice", rows_before.alias("rank"))
-    within = F.row_number().over(Window.partitionBy("group", "slice").orderBy("draw")) - 1
+
+    def before(window: WindowSpec) -> Column:
+        return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+
+    totals = sliced.groupBy("group", "slice").agg(F.sum("size").alias("size"))
+    start = before(Window.partitionBy("group").orderBy("slice")).alias("rank")
+    within = before(Window.partitionBy("group", "slice").orderBy("draw", *ties))
     return (
-        sliced.join(F.broadcast(starts), ["group", "slice"])
+        sliced.join(F.broadcast(totals.select("group", "slice", start)), ["group", "slice"])
         .withColumn("rank", F.col("rank") + within)
         .drop("slice")
     )

@@ -12,7 +12,7 @@ corpus, and every document finds its slot by arithmetic on its rank.
 import enum
 import heapq
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from fractions import Fraction
 
 import pandas as pd
@@ -41,7 +41,8 @@ def mix_sources(
     documents: DataFrame,
     weights: Weights,
     *,
-    block_rows: int = 8,
+    block_size: int = 8,
+    size_column: str | None = None,
     slots: int | None = None,
     epochs: int = 1,
     seed: int = 0,
@@ -50,19 +51,22 @@ def mix_sources(
 ) -> DataFrame:
     """Give every document its place in the mix, and say whether it is ``selected``.
 
-    Adds its source's ``weight``, its ``block`` of ``block_rows`` documents, that block's
+    Adds its source's ``weight``, its ``block`` of ``block_size`` documents, that block's
     ``release``, ``deadline`` and ``slot``, and the ``position`` by which to order the mix. The mix
     is ``slots`` blocks long; by default it ends where the first source would run out. A short
     source may be read up to ``epochs`` times, which adds rows with a later ``epoch``. If it still
     runs out, its slots stay empty.
 
+    With a ``size_column``, such as a count of tokens, blocks and weights are in its unit instead of
+    in documents. A document then belongs to the block in which it starts, and counts as at least 1.
+
     No document is lost: a surplus one has a slot beyond the end, and one whose source has no weight
     has a null slot. A null source is the source ``None``. Texts are not looked at. Repeated rows
     and rows with a null id each get a place; those with equal ids follow each other in any order.
     An empty table gives an empty one.
     """
-    if block_rows < 1 or epochs < 1:
-        raise ValueError("block_rows and epochs must be at least 1")
+    if block_size < 1 or epochs < 1:
+        raise ValueError("block_size and epochs must be at least 1")
     names = sorted(weights.keys() - {Sources.OTHERS}, key=lambda name: (name is None, name or ""))
     if len(names) > MAX_NAMED_SOURCES:
         raise ValueError(f"name at most {MAX_NAMED_SOURCES} sources, and pool the others")
@@ -73,13 +77,14 @@ def mix_sources(
         documents,
         group=_source_index(F.col(source_column).cast("string"), names),
         draw=uniform(id_column, seed=seed),
+        size=_size(size_column),
     )
-    counted = dict(rows.groupBy("group").count().collect())
-    sizes = [counted.get(group, 0) for group in range(len(shares))]
+    counted = dict(rows.groupBy("group").agg(F.array(F.count("*"), F.sum("size"))).collect())
+    counts, sizes = zip(*(counted.get(group, (0, 0)) for group in range(len(shares))))
     if slots is None:
-        slots = _first_idle_slot(period, shares, [-(-n * epochs // block_rows) for n in sizes])
+        slots = _first_idle_slot(period, shares, [-(-n * epochs // block_size) for n in sizes])
 
-    def of_source(values: list[int]) -> Column:
+    def of_source(values: Iterable[int]) -> Column:
         return F.get(constants(values), "group")
 
     turns = documents.sparkSession.createDataFrame(
@@ -87,16 +92,16 @@ def mix_sources(
     )
     elapsed = F.expr("block div share") * len(period)
     scheduled = (
-        with_rank(rows, sizes)
+        with_rank(rows, list(counts))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
         .withColumn("rank", F.col("rank") + F.col("epoch") * of_source(sizes))
-        .withColumn("block", F.expr(f"rank div {block_rows:d}"))
+        .withColumn("block", F.expr(f"rank div {block_size:d}"))
         .withColumn("share", F.nullif(of_source(shares), F.lit(0)))
         .withColumn("turn", F.col("block") % F.col("share"))
         .join(F.broadcast(turns), ["group", "turn"], "left")
         .withColumns({time: F.col(time) + elapsed for time in ("release", "deadline", "slot")})
         .withColumn("weight", of_source(shares) / max(len(period), 1))
-        .withColumn("position", F.col("slot") * block_rows + F.col("rank") % block_rows)
+        .withColumn("position", F.col("slot") * block_size + F.col("rank") % block_size)
         .withColumn("selected", F.coalesce(F.col("slot") < slots, F.lit(False)))
         .where(F.col("selected") | (F.col("epoch") == 0))
     )
@@ -109,29 +114,38 @@ def mixed_documents(
     *,
     id_column: str = "doc_id",
     source_column: str = "source",
+    size_column: str | None = None,
     **options,
 ) -> DataFrame:
     """The documents that :func:`mix_sources` selects, unchanged and in the order of the mix."""
-    rows = wrap(documents, doc_id=F.col(id_column), source=F.col(source_column))
-    return unwrap(mix_sources(rows, weights, **options).where("selected").orderBy("position"))
+    keys = {"doc_id": F.col(id_column), "source": F.col(source_column), "size": _size(size_column)}
+    mixed = mix_sources(wrap(documents, **keys), weights, size_column="size", **options)
+    return unwrap(mixed.where("selected").orderBy("position"))
 
 
 def tempered_blocks(
-    documents: DataFrame, exponent: float = 0.7, block_rows: int = 8, source_column: str = "source"
+    documents: DataFrame,
+    *,
+    exponent: float = 0.7,
+    block_size: int = 8,
+    size_column: str | None = None,
+    source_column: str = "source",
 ) -> dict[str | None | Sources, int]:
     """Target weights that rein in large sources, as the number of blocks that each should give.
 
     A source up to the mean size gives all it has, so a tiny one never cuts the mix short. A larger
-    one gives mean * (size / mean) ** ``exponent``. Beyond the ``MAX_NAMED_SOURCES`` largest, sources
-    are pooled and give all they have. The sum of the weights is the natural length of the mix.
+    one gives mean * (size / mean) ** ``exponent``. Beyond the ``MAX_NAMED_SOURCES`` largest,
+    sources are pooled and give all they have. The sum of the weights is the natural length of the
+    mix.
     """
-    sizes = documents.groupBy(F.col(source_column).cast("string").alias("source")).count()
-    named = dict(sizes.orderBy(F.desc("count"), "source").limit(MAX_NAMED_SOURCES).collect())
+    sources = documents.groupBy(F.col(source_column).cast("string").alias("source"))
+    sizes = sources.agg(F.sum(_size(size_column)).alias("size"))
+    named = dict(sizes.orderBy(F.desc("size"), "source").limit(MAX_NAMED_SOURCES).collect())
     mean = sum(named.values()) / max(len(named), 1)
     wanted = {name: min(size, mean * (size / mean) ** exponent) for name, size in named.items()}
     if len(named) == MAX_NAMED_SOURCES:
-        wanted[Sources.OTHERS] = documents.count() - sum(named.values())
-    return {name: math.ceil(size / block_rows) for name, size in wanted.items()}
+        wanted[Sources.OTHERS] = sizes.agg(F.sum("size")).first()[0] - sum(named.values())
+    return {name: math.ceil(size / block_size) for name, size in wanted.items()}
 
 
 def period_shares(weights: list[float]) -> list[int]:
@@ -173,6 +187,10 @@ def _first_idle_slot(period: pd.DataFrame, shares: list[int], blocks: list[int])
     return min(idle, default=0)
 
 
+def _size(size_column: str | None) -> Column:
+    return F.greatest(F.col(size_column).cast("long"), F.lit(1)) if size_column else F.lit(1)
+
+
 def _source_index(source: Column, names: list[str | None]) -> Column:
     """The place of a source in ``names``, where ``None`` comes last; their number for others."""
     texts = F.lit([name for name in names if name is not None]).cast("array<string>")

@@ -70,7 +70,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its padded ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
+    """One row per sequence: its padded ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     padding = F.lit(np.array([pad_id], ID_TYPE).tobytes())
@@ -156,7 +156,7 @@ def _placed_tails(cut: DataFrame, capacity: int, max_padding: float) -> tuple[Da
     skipped = F.col("skipped")
     in_order = Window.partitionBy("sequence_id").orderBy("spot", F.desc("group"), rank)
     placed = (
-        with_rank(tails, demand)
+        with_rank(tails.withColumn("size", F.lit(1)), demand, "row")
         .join(F.broadcast(cut.sparkSession.createDataFrame(places)), "group")
         .withColumn("run", F.element_at(F.filter("runs", lambda r: r["first_rank"] <= rank), -1))
         .withColumn("spot", spot)

@@ -21,11 +21,13 @@ def test_ranks_equal_those_of_one_window_per_group(spark):
         {"group": (F.col("id") >= 2_990).cast("int") * 2, "draw": frames.uniform("id")}
     )
     plain = F.expr("row_number() OVER (PARTITION BY group ORDER BY draw) - 1")
-    ranked = frames.with_rank(rows, [2_990, 0, 10])
+    ranked = frames.with_rank(rows.withColumn("size", F.lit(1)), [2_990, 0, 10])
     assert rows_of(ranked, "id", "rank") == rows_of(rows.select("id", plain.alias("rank")))
 
 
 def test_a_sample_is_bounded_and_does_not_depend_on_partitions(spark):
-    one, other = (frames.bounded_sample(spark.range(0, 5_000, 1, n), "id", 70, 5_000) for n in (1, 7))
+    one, other = (
+        frames.bounded_sample(spark.range(0, 5_000, 1, n), "id", 70, 5_000) for n in (1, 7)
+    )
     assert rows_of(one) == rows_of(other)
     assert one.count() == 70

@@ -38,7 +38,7 @@ def test_simple_weights_are_exact_and_tiny_ones_are_not_lost():
 
 def test_the_mix_follows_the_weights_until_a_source_runs_out(spark):
     weights = {"hot": 0.5, "b": 0.3, "c": 0.2}
-    rows = mix_sources(corpus(spark, hot=900, b=120, c=400, d=5), weights, block_rows=4).collect()
+    rows = mix_sources(corpus(spark, hot=900, b=120, c=400, d=5), weights, block_size=4).collect()
     assert sorted(row.doc_id for row in rows) == list(range(1_425))
     assert {row.slot for row in rows if row.source == "d"} == {None}
     mix = sorted((row for row in rows if row.selected), key=lambda row: row.position)
@@ -52,11 +52,26 @@ def test_the_mix_follows_the_weights_until_a_source_runs_out(spark):
 
 
 def test_a_short_source_is_repeated_only_as_often_as_allowed(spark):
-    mixed = mix_sources(corpus(spark, a=50, b=4), {"a": 1, "b": 1}, block_rows=1, slots=40, epochs=3)
+    mixed = mix_sources(
+        corpus(spark, a=50, b=4), {"a": 1, "b": 1}, block_size=1, slots=40, epochs=3
+    )
     expected = {("a", 0): 20, ("b", 0): 4, ("b", 1): 4, ("b", 2): 4}
     assert rows_of(mixed.where("selected"), "source", "epoch") == expected
 
 
+def test_weights_may_be_in_characters_instead_of_documents(spark):
+    rows = [document(i, "x" * (5 + i % 10), source="short") for i in range(500)]
+    rows += [document(i, "x" * (60 + i % 80), source="long") for i in range(500, 600)]
+    weights, lead = {"short": 1, "long": 1}, 0
+    mix = mixing.mixed_documents(
+        documents(spark, rows), weights, block_size=50, size_column="n_chars"
+    )
+    for row in mix.collect():
+        lead += row.n_chars if row.source == "long" else -row.n_chars
+        assert abs(lead) < 50 + 140
+    assert mix.where("source = 'short'").count() == 500
+
+
 def test_the_order_depends_on_the_seed_and_not_on_partitions(spark):
     rows, weights = corpus(spark, a=200, b=100), {"a": 2, "b": 1}
 
@@ -69,15 +84,15 @@ def test_the_order_depends_on_the_seed_and_not_on_partitions(spark):
 def test_tempering_trims_large_sources_and_pools_those_beyond_the_named(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_NAMED_SOURCES", 2)
     rows = corpus(spark, hot=180, b=20, c=3, d=1)
-    blocks = mixing.tempered_blocks(rows, exponent=0.5, block_rows=1)
+    blocks = mixing.tempered_blocks(rows, exponent=0.5, block_size=1)
     assert blocks == {"hot": 135, "b": 20, Sources.OTHERS: 4}
-    mixed = mixing.mixed_documents(rows, blocks, block_rows=1, slots=159)
+    mixed = mixing.mixed_documents(rows, blocks, block_size=1, slots=159)
     assert rows_of(mixed, "source") == {("hot",): 135, ("b",): 20, ("c",): 3, ("d",): 1}
 
 
 def test_odd_rows_each_get_a_place(spark):
     rows = with_clashes(documents(spark, odd_rows()))
-    mixed = mix_sources(rows, {"a": 5, None: 1}, block_rows=1)
+    mixed = mix_sources(rows, {"a": 5, None: 1}, block_size=1)
     assert sorted(row.position for row in mixed.collect()) == list(range(12))
     assert rows_of(mixed, "doc_id", "text", "rank") == rows_of(rows, "doc_id", "text", "rank")
 

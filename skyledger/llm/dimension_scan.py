@@ -38,7 +38,8 @@ def scan(
     """Each query's ``k`` nearest candidates within its radius, and the dimensions that were read.
 
     Candidates are taken in growing runs, and radii shrink as soon as ``k`` are found. Survivors are
-    measured on the original vectors in double precision. A candidate with the query's id is skipped.
+    measured on the original vectors in double precision. A candidate with the query's id is
+    skipped.
     """
     dimensions = queries.originals.shape[1]
     longest_run = max(_NUMBERS_AT_ONCE // (len(queries.ids) * dimensions), 1)

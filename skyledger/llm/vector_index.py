@@ -50,18 +50,15 @@ class VectorIndex:
 
 
 def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """The ``id`` and ``vector`` of the rows with an id and a finite, non-zero vector without nulls."""
+    """The ``id`` and ``vector`` of the rows with an id and a complete, finite, non-zero vector."""
     vector = F.col("vector")
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
-    named = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
+    named = rows.select(
+        F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector")
+    )
     return named.where(F.col("id").isNotNull() & finite & F.exists(vector, lambda x: x != 0))
 
 
-def one_per_id(vectors: DataFrame) -> DataFrame:
-    """Each ``id`` once, with the least of its vectors."""
-    return vectors.groupBy("id").agg(F.min("vector").alias("vector"))
-
-
 def build_index(
     rows: DataFrame,
     *,
@@ -79,8 +76,9 @@ def build_index(
     segments are saved in the shared working space.
 
     A row takes no part if its id is null, if its vector is null, empty or zero, holds a null or
-    non-finite number, or has another length than most. A repeated id is indexed once, with the
-    least of its vectors. Other columns are ignored. An empty table gives an empty index.
+    non-finite number, or has another length than most. A repeated row is indexed once, and rows
+    that only share an id each count. Other columns are ignored. An empty table gives an empty
+    index.
     """
     vectors = usable_vectors(rows, id_column, vector_column)
     lengths = vectors.groupBy(F.size("vector").alias("length")).count()
@@ -90,7 +88,8 @@ def build_index(
     vectors = vectors.where(F.size("vector") == dimensions)
 
     size = min(sample_rows, MAX_SAMPLE_NUMBERS // dimensions)
-    sample = as_matrix(bounded_sample(vectors, "id", size, total, seed).toArrow()["vector"], dimensions)
+    drawn = bounded_sample(vectors, "id", size, total, seed).toArrow()
+    sample = as_matrix(drawn["vector"], dimensions)
     lists = min(math.isqrt(total), len(sample), MAX_LISTS)
     centroids = _k_means(sample.astype(np.float64), lists) if lists else np.zeros((1, dimensions))
     rotation, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(dimensions, dimensions)))
@@ -99,7 +98,8 @@ def build_index(
 
     @F.arrow_udf("int")
     def home(column: pa.Array) -> pa.Array:
-        return pa.array(_nearest(as_matrix(column, dimensions), shared.value["centroids"]), pa.int32())
+        homes = _nearest(as_matrix(column, dimensions), shared.value["centroids"])
+        return pa.array(homes, pa.int32())
 
     def to_segment(key: tuple, members: pa.Table) -> pa.Table:
         originals = as_matrix(members["vector"], dimensions)
@@ -114,8 +114,8 @@ def build_index(
             }
         )
 
-    assigned = staged(one_per_id(vectors).withColumn("list", home("vector")), "vectors")
-    counted = dict(assigned.groupBy("list").count().collect())
+    assigned = staged(vectors.withColumn("list", home("vector")), "vectors")
+    counted = dict(assigned.groupBy("list").agg(F.count_distinct("id")).collect())
     list_sizes = np.array([counted.get(number, 0) for number in range(len(centroids))])
     segment_counts = -(-list_sizes // segment_rows)
     segment = F.pmod(F.xxhash64("id"), F.get(constants(segment_counts), "list"))
@@ -123,12 +123,13 @@ def build_index(
         "list int, segment long, ids array<long>, "
         f"originals {vectors.schema['vector'].dataType.simpleString()}, blocks array<binary>"
     )
-    by_segment = assigned.withColumn("segment", segment).groupBy("list", "segment")
+    dealt = assigned.withColumn("segment", segment).repartition("list", "segment")
+    by_segment = dealt.distinct().groupBy("list", "segment")
     segments = staged(by_segment.applyInArrow(to_segment, schema), "index")
     return VectorIndex(space, segments, list_sizes, segment_counts)
 
 
-def read_segment(segment: pa.Table) -> Vectors:
+def read_segment(segment: pa.Table | pa.RecordBatch) -> Vectors:
     """The vectors that one row of an index holds."""
     ids = segment["ids"][0].values.to_numpy()
     blocks = [np.frombuffer(block, np.float32) for block in segment["blocks"][0].as_py()]
@@ -153,7 +154,7 @@ def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 def _k_means(sample: np.ndarray, lists: int) -> np.ndarray:
-    """A few passes of Lloyd's method. Recall is calibrated afterwards, so they need not converge."""
+    """A few passes of Lloyd's method. They need not converge, as recall is calibrated later."""
     centroids = sample[:lists].copy()
     for _ in range(_K_MEANS_PASSES):
         homes = _nearest(sample, centroids)

@@ -1,33 +1,31 @@
 """Approximate nearest neighbours by an adaptive scan of dimensions within the probed lists.
 
 The queries that probe a list are dealt into blocks, and each block meets each segment of that list
-in one bounded unit of work. Neither queries nor candidates are broadcast. A query's nearest lists
+in one bounded unit of work. Neither side is broadcast. A query's nearest lists
 are searched first, and the radius found there lets all its other lists abandon candidates early.
 """
 
 import logging
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.llm.dimension_scan import Vectors, scan
 from skyledger.llm.frames import bounded_sample, constants
-from skyledger.llm.vector_index import (
-    Space,
-    VectorIndex,
-    as_matrix,
-    one_per_id,
-    read_segment,
-    usable_vectors,
-)
+from skyledger.llm.vector_index import Space, VectorIndex, as_matrix, read_segment, usable_vectors
 from skyledger.sources.scratch import checkpoint
 
 QUERIES_PER_BLOCK = 2_048
 
+_MATCHES = pa.schema(
+    {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "probe": pa.int32()}
+)
 _LOG = logging.getLogger(__name__)
 
 
@@ -46,8 +44,8 @@ def search(
 
     The score is the Euclidean distance of the original vectors in double precision, and ties go to
     the smaller id. A row with the query's own id is no candidate. Each query probes ``probes``
-    lists, by default as many as :func:`probes_for_recall` finds necessary, and always enough to find
-    ``k`` rows if there are so many.
+    lists, by default as many as :func:`probes_for_recall` finds necessary, and always enough to
+    find ``k`` rows if there are so many.
 
     Queries that the index would not accept give no rows, nor does an empty index or table. A
     repeated id is answered once, for the least of its vectors. ``probe`` tells in which of the
@@ -57,7 +55,7 @@ def search(
         raise ValueError("k must be at least 1")
     dimensions = len(index.space.rotation)
     usable = usable_vectors(queries, id_column, vector_column).where(F.size("vector") == dimensions)
-    usable = checkpoint(one_per_id(usable))
+    usable = checkpoint(usable.groupBy("id").agg(F.min("vector").alias("vector")))
     probes = probes or probes_for_recall(index, usable, k, recall)
     space = queries.sparkSession.sparkContext.broadcast(vars(index.space))
     routed = checkpoint(usable.withColumn("lists", _lists_to_probe(index, space, probes, k)))
@@ -78,11 +76,21 @@ def probes_for_recall(
     The true neighbours of at most ``sample_queries`` of them are found by brute force: in all
     lists, and without abandoning any candidate on a mere estimate.
     """
-    space = queries.sparkSession.sparkContext.broadcast(vars(index.space))
-    everywhere = _lists_to_probe(index, space, len(index.list_sizes), k)
-    sample = bounded_sample(queries, "id", sample_queries, queries.count(), seed=1)
-    sample = checkpoint(sample.withColumns({"lists": everywhere, "radius": F.lit(math.inf)}))
-    truth = _best(_scan_lists(index, space, _visits(sample), k, caution=math.inf), k)
+    sample = bounded_sample(queries, "id", sample_queries, queries.count(), seed=1).toArrow()
+    if not len(sample):
+        return 1
+    vectors = as_matrix(sample["vector"], len(index.space.rotation))
+    asking = Vectors(sample["id"].to_numpy(), vectors, index.space.blocks(vectors))
+    probe_of_list = np.argsort(index.space.nearest_lists(vectors), axis=1).astype(np.int32)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for segment in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            radii = np.full(len(asking.ids), math.inf)
+            (rows, ids, scores), _ = scan(asking, read_segment(segment), k, radii, math.inf)
+            probes = probe_of_list[rows, segment["list"][0].as_py()]
+            yield pa.record_batch([asking.ids[rows], ids, scores, probes], schema=_MATCHES)
+
+    truth = _best(index.segments.mapInArrow(compare, from_arrow_schema(_MATCHES)), k)
     needed = truth.agg(F.percentile("probe", recall), F.count("*")).first()
     probes = math.ceil(needed[0] or 0) + 1
     _LOG.info("%d lists hold %.0f%% of %d true neighbours", probes, 100 * recall, needed[1])
@@ -113,7 +121,7 @@ def _visits(routed: DataFrame) -> DataFrame:
 def _scan_lists(
     index: VectorIndex, space: Broadcast, visits: DataFrame, k: int, caution: float
 ) -> DataFrame:
-    """For each visit of a query to a ``list``, up to ``k`` matches per segment in its ``radius``."""
+    """For each visit of a query to a ``list``, up to ``k`` matches in each of its segments."""
     dimensions = len(index.space.rotation)
     visitors = dict(visits.groupBy("list").count().collect())
     blocks = constants(
@@ -136,11 +144,11 @@ def _scan_lists(
             radii = asking["radius"].to_numpy()
             (rows, ids, scores), _ = scan(block, read_segment(segment), k, radii, caution)
         query_ids, probes = asking["id"].take(rows), asking["probe"].take(rows)
-        return pa.table({"query_id": query_ids, "vec_id": ids, "score": scores, "probe": probes})
+        return pa.table([query_ids, ids, scores, probes], schema=_MATCHES)
 
     unit = ("list", "segment", "block")
     pairs = visits.groupBy(*unit).cogroup(visited.groupBy(*unit))
-    return pairs.applyInArrow(compare, "query_id long, vec_id long, score double, probe int")
+    return pairs.applyInArrow(compare, from_arrow_schema(_MATCHES))
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:

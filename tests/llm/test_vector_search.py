@@ -36,7 +36,9 @@ def test_the_scan_finds_the_nearest_from_a_part_of_the_dimensions(caution, most_
     vectors = clustered(3_000, 0.5)
     rotation = np.linalg.qr(np.random.default_rng(0).normal(size=(64, 64)))[0]
     space = Space(np.zeros((1, 64)), rotation, 16)
-    everyone, queries = (Vectors(np.arange(n), vectors[:n], space.blocks(vectors[:n])) for n in (3_000, 30))
+    everyone, queries = (
+        Vectors(np.arange(n), vectors[:n], space.blocks(vectors[:n])) for n in (3_000, 30)
+    )
     matches, read = scan(queries, everyone, 10, np.full(30, np.inf), caution)
     assert read < most_read * 30 * vectors.size
     for query in range(30):
@@ -68,20 +70,22 @@ def test_a_flood_of_one_vector_is_split_and_ties_go_to_small_ids(spark, monkeypa
     index = build_index(rows, segment_rows=50)
     assert index.segments.selectExpr("max(size(ids))").first()[0] < 80
     found = ranked(search(index, rows.where("vec_id % 25 = 0 AND vec_id < 300"), k=3))
-    expected = {query: [(i, 0.0) for i in range(4) if i != query][:3] for query in range(0, 300, 25)}
+    expected = {
+        query: [(i, 0.0) for i in range(4) if i != query][:3] for query in range(0, 300, 25)
+    }
     assert found == expected
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
-    usable = [(1, [1, 0]), (1, [1, 0]), (2, [1, 3]), (2, [5, 5]), (3, [5, 3]), (4, [2.0**127, 0])]
+    usable = [(1, [1, 0]), (1, [1, 0]), (2, [1, 3]), (2, [5, 0]), (3, [5, 3]), (4, [2.0**127, 0])]
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [1, -math.inf], [1, 2, 3]]
     rows = with_clashes(table(spark, [*usable, *enumerate(unusable, 10), (None, [1, 1])], SCHEMA))
     far = 2.0**127
     assert ranked(search(build_index(rows), rows, probes=1)) == {
-        1: [(2, 3), (3, 5), (4, far)],
+        1: [(2, 3), (2, 4), (3, 5), (4, far)],
         2: [(1, 3), (3, 4), (4, far)],
-        3: [(2, 4), (1, 5), (4, far)],
-        4: [(1, far), (2, far), (3, far)],
+        3: [(2, 3), (2, 4), (1, 5), (4, far)],
+        4: [(1, far), (2, far), (2, far), (3, far)],
     }
 
 

@@ -5,7 +5,7 @@ robust estimate of what is usual, and a document is judged by its Mahalanobis di
 Everything is built from DataFrame functions; texts are read once and never shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.frames import content_hash, staged
@@ -31,7 +31,7 @@ COORDINATES = {
 def judge_by_rules(
     documents: DataFrame,
     *,
-    false_alarms: float = 1e-6,
+    false_alarms: float = 1e-10,
     support: float = 0.6,
     min_group: int = 50,
     id_column: str = "doc_id",
@@ -47,7 +47,8 @@ def judge_by_rules(
     towards an estimate, so that even a flood of them does not become the norm.
 
     A language and source with fewer than ``min_group`` texts is judged by its whole language, or
-    else by the whole corpus. If even that has fewer, the distance is null and the base rules decide.
+    else by the whole corpus. If even that has fewer, the distance is null and the base rules
+    decide.
 
     Every row gives one row, whatever its id. A null text is empty. A null language or source is a
     value like any other. Other columns are ignored. An empty table gives an empty one.
@@ -80,17 +81,14 @@ def judge_by_rules(
         *STATISTICS,
         "base_failed",
         F.sqrt("distance_squared").alias("distance"),
-        (~failed & ~_is_true(outlying)).alias("kept"),
+        (~failed & ~outlying.eqNullSafe(True)).alias("kept"),
     )
 
 
 def _judging_groups(passed: DataFrame, members: DataFrame, min_group: int) -> DataFrame:
-    """For each chain of ``groups`` from narrow to wide, the first ``group`` that is large enough."""
+    """For each chain of ``groups`` from narrow to wide, its first large ``group``."""
     large = members.groupBy("group").count().where(F.col("count") >= min_group)
     chains = passed.select("groups").distinct()
     links = chains.select("groups", F.posexplode("groups").alias("level", "group"))
-    return links.join(large, "group").groupBy("groups").agg(F.min_by("group", "level").alias("group"))
-
-
-def _is_true(condition: Column) -> Column:
-    return F.coalesce(condition, F.lit(False))
+    narrowest = F.min_by("group", "level").alias("group")
+    return links.join(large, "group").groupBy("groups").agg(narrowest)

@@ -32,7 +32,7 @@ _CHARACTERS_AT_ONCE = 1_000_000
 
 @dataclass(frozen=True)
 class Profiles:
-    """Languages' profiles as postings: ascending ``grams``, each with a ``language`` and ``rank``."""
+    """The profiles as postings: ascending ``grams``, each with a ``language`` and ``rank``."""
 
     names: list[str]
     length: int
@@ -56,12 +56,17 @@ class Profiles:
 
 
 def learn_profiles(
-    documents: DataFrame, *, length: int = 1_000, text_column: str = "text", lang_column: str = "lang"
+    documents: DataFrame,
+    *,
+    length: int = 1_000,
+    text_column: str = "text",
+    lang_column: str = "lang",
 ) -> Profiles:
     """The ``length`` most frequent n-grams of each language, counted over all its whole texts.
 
     Rows with a null text or language teach nothing, and repeated rows count each time. Equally
-    frequent n-grams are ranked by their code points. Tasks count first, so only counts are shuffled.
+    frequent n-grams are ranked by their code points. Tasks count first, so only counts are
+    shuffled.
     """
     letters = documents.sparkSession.sparkContext.broadcast(_letter_table())
 
@@ -128,9 +133,7 @@ def count_ngrams(text: str, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
     Only trigrams are sorted. Shorter n-grams are their prefixes, and are summed from their counts.
     """
-    points = letters[np.frombuffer(f" {text}  ".encode("utf-32-le"), "<u4")].astype(np.int64)
-    windows = points[:-2] << 2 * _BITS | points[1:-1] << _BITS | points[2:]
-    three, of_three = np.unique(windows, return_counts=True)
+    three, of_three = _trigrams(f" {text}  ", letters)
     two, of_two = _prefixes(three, of_three)
     one, of_one = _prefixes(two, of_two)
     in_a_word = np.concatenate(
@@ -140,6 +143,18 @@ def count_ngrams(text: str, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return grams[in_a_word], counts[in_a_word]
 
 
+def _trigrams(text: str, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count every run of three characters. A huge text is halved, to bound the memory needed."""
+    if len(text) <= 2 * _CHARACTERS_AT_ONCE:
+        points = letters[np.frombuffer(text.encode("utf-32-le"), "<u4")].astype(np.int64)
+        runs = points[:-2] << 2 * _BITS | points[1:-1] << _BITS | points[2:]
+        return np.unique(runs, return_counts=True)
+    halves = text[: len(text) // 2 + 2], text[len(text) // 2 :]
+    grams, counts = map(np.concatenate, zip(*(_trigrams(half, letters) for half in halves)))
+    merged, places = np.unique(grams, return_inverse=True)
+    return merged, np.bincount(places, counts).astype(np.int64)
+
+
 def _prefixes(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     shorter = grams >> _BITS
     starts = np.flatnonzero(np.concatenate([[True], shorter[1:] != shorter[:-1]]))

@@ -70,7 +70,9 @@ def without_boilerplate(
     **options,
 ) -> DataFrame:
     """What :func:`remove_boilerplate` leaves, less the emptied rows and with no column added."""
-    rows = wrap(documents, doc_id=F.col(id_column), text=F.col(text_column), source=F.col(site_column))
+    rows = wrap(
+        documents, doc_id=F.col(id_column), text=F.col(text_column), source=F.col(site_column)
+    )
     rows = rows.withColumn("row", F.col("row").withField(text_column, F.lit("")))
     cleaned = remove_boilerplate(rows, **options).where("NOT emptied")
     return unwrap(cleaned.select(F.col("row").withField(text_column, F.col("text")).alias("row")))
@@ -89,7 +91,9 @@ def site_sketches(occurrences: DataFrame, sketch_bits: int) -> DataFrame:
     Each task sketches its own rows and the aggregation merges the sketches, so the most common line
     costs one sketch per task, however many sites it is on.
     """
-    return occurrences.groupBy("line_hash").agg(F.hll_sketch_agg("site", sketch_bits).alias("sketch"))
+    return occurrences.groupBy("line_hash").agg(
+        F.hll_sketch_agg("site", sketch_bits).alias("sketch")
+    )
 
 
 def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int = 10) -> DataFrame:

@@ -105,7 +105,8 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by its text and its site, with a model learned from the labels."""
-    documents, model = read_corpus_table(spark, data_dir, "documents"), quality_model(spark, data_dir)
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model = quality_model(spark, data_dir)
     return classify_quality(documents, model, host=F.col("source"), path=F.col("lang"))
 
 

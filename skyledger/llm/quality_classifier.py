@@ -49,8 +49,8 @@ def classify_quality(
 
     Every row gives one row, whatever its id. Copies of a text within a path get the same result and
     count once towards the site. A null, empty or blank text has score 0, is rejected and says
-    nothing about its site. A null host or path is a value like any other. Other columns are ignored.
-    An empty table gives an empty one.
+    nothing about its site. A null host or path is a value like any other. Other columns are
+    ignored. An empty table gives an empty one.
     """
     judged = _judged(documents, model, host, path, threshold, id_column, text_column)
     scores = ("text_score", "host_score", "path_score", "score", "kept")
@@ -75,7 +75,7 @@ def keep_good_documents(
 
 
 def with_site_scores(scored: DataFrame) -> DataFrame:
-    """Add ``host_score`` and ``path_score`` to rows of ``host``, ``path``, ``content``, ``text_score``.
+    """Add ``host_score`` and ``path_score`` beside the ``text_score`` of each ``content``.
 
     Each is a posterior mean in which the text scores count as soft outcomes. A row's own outcome is
     left out, since its evidence is applied afterwards.

@@ -21,6 +21,8 @@ from skyledger.sources.scratch import checkpoint
 _RING_GROWTH = 1.1
 # The start rounds each coordinate to this share of its resolution, to bound its histograms.
 _START_GRID = 0.1
+# The distance between the quartiles of the standard normal distribution.
+_QUARTILE_RANGE = 1.349
 
 
 def fit_mcd(
@@ -28,10 +30,10 @@ def fit_mcd(
 ) -> DataFrame:
     """The robust ``mean`` and Cholesky ``factor`` of each ``group`` of the vectors ``x``.
 
-    The estimate rests on the share ``support`` of a group, so it withstands the rest being outliers.
-    A group is done when a step lowers its log determinant by less than ``tolerance``. The estimate
-    is then made consistent at the normal distribution, and taken again from all rows within its
-    97.5% ellipsoid.
+    The estimate rests on the share ``support`` of a group, so it withstands the rest being
+    outliers. A group is done when a step lowers its log determinant by less than ``tolerance``. The
+    estimate is then made consistent at the normal distribution, and taken again from all rows
+    within its 97.5% ellipsoid.
 
     Each coordinate's variance is raised by the square of its entry in ``resolutions``, the least
     difference that matters. So a group in which most rows agree still has a regular matrix, and the
@@ -105,7 +107,8 @@ def _start(points: DataFrame, resolutions: list[float]) -> DataFrame:
         on_grid = F.rint(F.col("x")[i] / grid) * grid
         quartiles.append(F.percentile(on_grid, [0.25, 0.5, 0.75]).alias(f"quartiles_{i}"))
         means.append(column[1])
-        factor.append(F.array(*[F.lit(0.0)] * i, F.hypot((column[2] - column[0]) / 1.349, resolution)))
+        spread = F.hypot((column[2] - column[0]) / _QUARTILE_RANGE, resolution)
+        factor.append(F.array(*[F.lit(0.0)] * i, spread))
     return (
         points.groupBy("group")
         .agg(*quartiles)

@@ -185,7 +185,9 @@ def _members(
 
 def _finer_masks(parents: list[int], radius: int) -> Column:
     """A row for each ``mask`` that covers what ``parent`` leaves out, as a signed integer."""
-    families = np.array([covering_masks(radius, parent & _ALL_BITS) for parent in parents], np.uint64)
+    families = np.array(
+        [covering_masks(radius, parent & _ALL_BITS) for parent in parents], np.uint64
+    )
     size = families.shape[1]
     first = (F.array_position(constants(parents), F.col("parent")) - 1) * size + 1
     masks = constants(families.view(np.int64).ravel())

@@ -25,13 +25,17 @@ def with_statistics(texts: DataFrame) -> DataFrame:
     parts = texts.withColumns(
         {
             "words": F.regexp_extract_all(text, F.lit(_WORD), 0),
-            "lines": F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)) != ""),
+            "lines": F.filter(
+                F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)) != ""
+            ),
             "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
         }
     )
     starts = F.col("repeat_starts")
     # A window adds the words by which it reaches beyond the window before it.
-    gains = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(WINDOW_WORDS)))
+    gains = F.transform(
+        starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(WINDOW_WORDS))
+    )
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),

@@ -22,7 +22,9 @@ MAX_WHOLE_FILE_BYTES = 128 << 20
 
 _PAGE_ID_HEADER = "X-Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BATCH_BYTES = 8 << 20
 _FINDINGS = pa.schema(
     {
@@ -87,7 +89,9 @@ def write_archives(
     records = (
         rows.join(broadcast_if_small(shared, weight=2), "content", "left")
         .withColumn("sha1", F.sha1("payload"))
-        .select(F.struct(*(v.alias(name) for name, v in headers.items())).alias("headers"), "payload")
+        .select(
+            F.struct(*(v.alias(name) for name, v in headers.items())).alias("headers"), "payload"
+        )
     )
     _write_records(records, folder, compress, records_per_file)
 
@@ -98,23 +102,24 @@ def scan_archives(
     """Salvage all ``*.warc`` and ``*.warc.gz`` below a folder: one row per record and per gap.
 
     Each row has its ``file``, and the ``offset`` and ``length`` of its bytes there. A record has
-    its ``headers``, by lower-case name, and its ``payload``. A gap has neither, and ``damage`` names
-    the check that failed. Damage never stops the job, and costs only the records that it touches.
-    Files are read in parallel; an empty file or folder gives no rows.
+    its ``headers``, by lower-case name, and its ``payload``. A gap has neither, and ``damage``
+    names the check that failed. Damage never stops the job, and costs only the records that it
+    touches. Files are read in parallel; an empty file or folder gives no rows.
     """
     files = (
         spark.read.format("binaryFile")
         .options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
         .load(literal(folder))
     )
-    name, whole = F.col("_metadata.file_path").alias("file"), F.col("length") <= max_whole_file_bytes
+    name = F.col("_metadata.file_path").alias("file")
+    whole = F.col("length") <= max_whole_file_bytes
     streamed = files.where(~whole).select(name, F.lit(None).cast("binary").alias("content"))
     sources = files.where(whole).select(name, "content").unionByName(streamed)
     return sources.mapInArrow(_findings, from_arrow_schema(_FINDINGS))
 
 
 def salvage_archives(spark: SparkSession, folder: str, output: str) -> tuple[DataFrame, DataFrame]:
-    """Read damaged archives once into a new Parquet table. Gives its records and its log of gaps."""
+    """Read damaged archives once into a new Parquet table. Gives its records and its gaps."""
     findings = scan_archives(spark, folder)
     findings.write.parquet(output)
     saved = spark.read.schema(findings.schema).parquet(literal(output))
@@ -165,11 +170,13 @@ def base32(sha1: Column) -> Column:
 def _record_id(page_id: str) -> Column:
     """A name-based UUID, which a revisit can work out without seeing the record that it means."""
     name = F.md5(F.concat_ws("/", "content", page_id))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.regexp_replace(
+        name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )
 
 
 def _write_records(records: DataFrame, folder: str, compress: bool, records_per_file: int) -> None:
-    """Write ``headers`` and ``payload`` through Spark's text writer, on any storage that it reaches.
+    """Write ``headers`` and ``payload`` through Spark's text writer, to any of its storages.
 
     That writer passes bytes on as they are and adds a separator. So each record goes without its
     last bytes, and those are the separator. A gzip member ends with the top byte of its size, which

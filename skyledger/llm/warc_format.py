@@ -173,4 +173,5 @@ def _matches(block: bytes, labelled_digest: str) -> bool:
     if algorithm not in _DIGEST_ALGORITHMS:
         return True
     digest = hashlib.new(algorithm, block).digest()
-    return stated.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    in_base_32 = base64.b32encode(digest).decode().lower()
+    return stated == digest.hex() or stated.rstrip("=") == in_base_32.rstrip("=")

@@ -9,7 +9,11 @@ from tests.building import rows_of
 from tests.llm.building import document, documents, odd_rows, prose, with_clashes
 
 ALPHABETS = {"en": "aeiostnrld", "fr": "aeéèiostnu", "ru": "аеиостнрлд"}
-TRAINING = [document(i, prose(i, 60, letters), lang) for lang, letters in ALPHABETS.items() for i in range(8)]
+TRAINING = [
+    document(i, prose(i, 60, letters), lang)
+    for lang, letters in ALPHABETS.items()
+    for i in range(8)
+]
 
 
 def plain_profile(text, length):
@@ -25,19 +29,26 @@ def plain_prediction(text):
     own, distances = plain_profile(text, 50), {}
     for lang in ALPHABETS:
         theirs = plain_profile(" ".join(row[1] for row in TRAINING if row[2] == lang), 200)
-        distances[lang] = sum(abs(theirs[g] - rank) if g in theirs else 200 for g, rank in own.items())
+        distances[lang] = sum(
+            abs(theirs[g] - rank) if g in theirs else 200 for g, rank in own.items()
+        )
     best = min(distances, key=distances.get)
     return best, pytest.approx(1 - distances[best] / (200 * len(own)))
 
 
 @pytest.fixture(scope="module")
 def profiles(spark):
-    unlabelled = [document(None, "zzz " * 999, None), document(1, None, "xx"), document(2, "12", "yy")]
+    unlabelled = [
+        document(None, "zzz " * 999, None), document(1, None, "xx"), document(2, "12", "yy")
+    ]
     return learn_profiles(with_clashes(documents(spark, TRAINING + unlabelled)), length=200)
 
 
-def test_predictions_equal_the_plain_out_of_place_distance(spark, profiles):
-    texts = [prose(99, words, letters).title() for letters in ALPHABETS.values() for words in (1, 5, 300)]
+def test_predictions_equal_the_plain_out_of_place_distance(spark, profiles, monkeypatch):
+    monkeypatch.setattr(language, "_CHARACTERS_AT_ONCE", 500)
+    texts = [
+        prose(99, words, letters).title() for letters in ALPHABETS.values() for words in (1, 5, 300)
+    ]
     texts += ["漢字", prose(1, 50) + prose(2, 40_000, ALPHABETS["ru"])]
     rows = documents(spark, [document(i, text, "wrong") for i, text in enumerate(texts)])
     for row in identify_languages(rows, profiles, length=50).collect():

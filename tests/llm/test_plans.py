@@ -1,10 +1,11 @@
-"""The corpus plans that SQL can state, against their statements."""
+"""The corpus plans against their SQL statements, and from the command line."""
 
 import duckdb
 import pyarrow as pa
 import pytest
 
 from skyledger.llm import plans, statements
+from skyledger.llm.__main__ import main
 from tests.comparing import assert_same_table
 
 
@@ -24,3 +25,9 @@ def test_plan_matches_its_statement(spark, sample_dir, plan, statement):
         expected = pa.table(database.sql(statement))
     assert len(expected) > 0
     assert_same_table(plan(spark, sample_dir).toArrow(), expected)
+
+
+def test_a_plan_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["source_mix", sample_dir, str(tmp_path / "mix")])
+    documents = plans.read_corpus_table(spark, sample_dir, "documents")
+    assert spark.read.parquet(str(tmp_path / "mix")).count() == documents.count()

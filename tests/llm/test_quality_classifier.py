@@ -23,13 +23,19 @@ def spam(seed, marks=200):
 def model(spark):
     rows = [document(i, prose(i) if i % 2 else spam(i)) for i in range(100)]
     labels = [(i, i % 2) for i in range(100)] + [(None, 1), (1, None), (3, 7), (5, 1), (9007, 1)]
-    return train_text_model(with_clashes(documents(spark, rows + odd_rows())), table(spark, labels, LABELS))
+    return train_text_model(
+        with_clashes(documents(spark, rows + odd_rows())), table(spark, labels, LABELS)
+    )
 
 
 def site_scores(spark, rates, sizes):
     """Draw outcomes at the given rates per host and path, and score them."""
     rng = np.random.default_rng(4)
-    drawn = [(*at, float(rng.random() < rate)) for at, rate in np.ndenumerate(rates) for _ in range(sizes[at])]
+    drawn = [
+        (*at, float(rng.random() < rate))
+        for at, rate in np.ndenumerate(rates)
+        for _ in range(sizes[at])
+    ]
     rows = [(*row, content) for content, row in enumerate(drawn)]
     scored = table(spark, rows, "host long, path long, text_score double, content long")
     return classifier.with_site_scores(scored).toPandas()
@@ -43,7 +49,9 @@ def test_logistic_regression_recovers_known_weights():
 
 
 def test_held_out_documents_are_classified_well(spark, sample_dir):
-    corpus, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    corpus, labels = (
+        read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels")
+    )
     learned = train_text_model(corpus, labels.where("doc_id % 3 > 0"), max_examples=250)
     verdicts = classifier.classify_quality(corpus, learned, **site())
     outcomes = rows_of(verdicts.join(labels.where("doc_id % 3 = 0"), "doc_id"), "quality", "kept")
@@ -78,7 +86,9 @@ def test_the_site_decides_a_doubtful_text_but_not_a_clear_one(spark, model):
         rows += [(first + number, text, f"http://{folder}") for first, text in texts.items()]
     pages = table(spark, rows, "doc_id long, text string, url string")
     kept = classifier.keep_good_documents(pages, model, **classifier.url_site(F.col("url")))
-    assert sorted(row.doc_id for row in kept.where("doc_id >= 100").collect()) == [100, 101, 200, 201, 202, 203]
+    assert sorted(
+        row.doc_id for row in kept.where("doc_id >= 100").collect()
+    ) == [100, 101, 200, 201, 202, 203]
 
 
 def test_odd_rows_are_each_judged_and_blank_ones_go(spark, model):

@@ -46,7 +46,9 @@ def test_chi_square_quantiles_match_the_tables():
 def test_estimates_ignore_a_tight_cluster_of_outliers(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
     rng, covariance = np.random.default_rng(2), np.array([[4, 1.5, 0], [1.5, 1, 0.3], [0, 0.3, 1]])
-    points = {group: rng.multivariate_normal([10 * group, 0, 5], covariance, 5_000) for group in (0, 1)}
+    points = {
+        group: rng.multivariate_normal([10 * group, 0, 5], covariance, 5_000) for group in (0, 1)
+    }
     points[1][:1_000] = rng.normal([18, -6, 5], 0.1, (1_000, 3))
     rows = [(group, x) for group, vectors in points.items() for x in vectors]
     fitted = robust.fit_mcd(table(spark, rows, "group int, x array<double>"), [0.01] * 3).collect()
@@ -75,12 +77,19 @@ def test_odd_rows_and_the_edges_of_the_base_rules(spark):
     def text(fresh, repeated):
         return " ".join([*map(str, range(fresh)), *["again"] * repeated])
 
-    edges = [document(i, text(*counts)) for i, counts in enumerate([(49, 0), (50, 0), (25, 25), (25, 26)])]
+    edges = [
+        document(i, text(*counts))
+        for i, counts in enumerate([(49, 0), (50, 0), (25, 25), (25, 26)])
+    ]
     rows = edges + odd_rows()
     verdicts = judge_by_rules(with_clashes(documents(spark, rows)))
     passes = [False, True, True, False] + [plain_statistics(row[1])[0] >= 50 for row in odd_rows()]
-    expected = [(row[0], *plain_statistics(row[1]), not ok, None, ok) for row, ok in zip(rows, passes)]
-    assert rows_of(verdicts, "doc_id", *STATISTICS, "base_failed", "distance", "kept") == Counter(expected)
+    expected = [
+        (row[0], *plain_statistics(row[1]), not ok, None, ok) for row, ok in zip(rows, passes)
+    ]
+    assert rows_of(
+        verdicts, "doc_id", *STATISTICS, "base_failed", "distance", "kept"
+    ) == Counter(expected)
 
 
 def test_an_empty_table_gives_no_verdicts(spark):

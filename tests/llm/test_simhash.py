@@ -54,7 +54,9 @@ def test_some_mask_leaves_out_any_bits_within_the_radius(radius):
 def test_links_connect_what_comparing_all_pairs_connects(spark, radius, max_bucket):
     rng = random.Random(radius)
     centre, unsure = rng.getrandbits(64), rng.sample(range(64), 16)
-    prints = {centre ^ sum(1 << b for b in rng.sample(unsure, rng.randint(0, 6))) for _ in range(500)}
+    prints = {
+        centre ^ sum(1 << b for b in rng.sample(unsure, rng.randint(0, 6))) for _ in range(500)
+    }
     for start in [rng.getrandbits(64) for _ in range(60)]:
         for _ in range(5):
             start ^= sum(1 << b for b in rng.sample(range(64), rng.randint(1, 4)))
@@ -71,7 +73,9 @@ def test_copies_and_near_copies_are_grouped_under_their_smallest_id(spark):
     texts += [prose(50).upper(), prose(50).replace(" ", "\t ")] * 20 + [prose(51), prose(52)]
     prints = list(map(plain_fingerprint, texts))
     ids = range(len(texts))
-    group = groups_of(ids, [(a, b) for a, b in combinations(ids, 2) if is_close(prints[a], prints[b], 2)])
+    group = groups_of(
+        ids, [(a, b) for a, b in combinations(ids, 2) if is_close(prints[a], prints[b], 2)]
+    )
     assert len(set(group.values())) < len(set(prints))
     found = simhash.near_duplicate_groups(documents(spark, list(map(document, ids, texts))))
     found = found.withColumn("fingerprint", simhash.hexadecimal(found.fingerprint))

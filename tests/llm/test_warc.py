@@ -118,8 +118,12 @@ def test_a_damaged_file_is_salvaged_alike_whole_and_streamed(spark, tmp_path):
     (tmp_path / "damaged 100%/crawl.warc.gz").write_bytes(data[:-5])
     whole, streamed = (warc.scan_archives(spark, f"{tmp_path}/damaged 100%", n) for n in (10**6, 0))
     assert rows_of(whole.drop("headers")) == rows_of(streamed.drop("headers"))
-    assert rows_of(whole, "damage") == {(None,): 48, ("corrupt member",): 1, ("truncated member",): 1}
-    assert (victim.offset, victim.length) in rows_of(whole.dropna(subset="damage"), "offset", "length")
+    assert rows_of(whole, "damage") == {
+        (None,): 48, ("corrupt member",): 1, ("truncated member",): 1
+    }
+    assert (victim.offset, victim.length) in rows_of(
+        whole.dropna(subset="damage"), "offset", "length"
+    )
 
 
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):

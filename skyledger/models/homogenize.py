@@ -1,9 +1,10 @@
 """Finding and removing lasting level shifts, as a new sensor or a moved site causes them.
 
 Weather is common to a station and its neighbours, so it cancels in their difference and a shift
-stands out as a step. One pair cannot tell which of the two has moved. A shift is therefore laid
-to a station only if most of its neighbours see it at once (after Menne and Williams, 2009).
-A step against a lone neighbour is reported for both, but adjusts neither.
+stands out as a step. One pair cannot tell which of the two has moved. A shift is laid to a
+station if most of its near neighbours see it at once (after Menne and Williams, 2009). Where only
+one does, the weaker witnesses decide: distant stations, and the station's own anomalies. A step
+that they leave open is reported for both stations, but adjusts neither.
 """
 
 from dataclasses import dataclass
@@ -12,19 +13,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.stations import station_id
+from skyledger.models.normals import daily_means, normal_temperature, regional_normals
 from skyledger.operators.hourly import per_station
 from skyledger.operators.neighbours import nearest_stations, pair_with_neighbours
-from skyledger.operators.quality import sound_temperatures
 from skyledger.schema import STATION
-from skyledger.sources.scratch import checkpoint
+
+_EVIDENCE = ("neighbours", "witnesses", "t_value", "support")
 
 
 @dataclass(frozen=True)
 class ShiftSearch:
     """What counts as evidence of a shift. Temperatures are in tenths of a degree."""
 
+    # Neighbours are chosen anew in each period, among the stations that report in it.
     neighbours: int = 8
-    within_km: float = 250.0
+    period_days: int = 90
+    # Only a near neighbour can reveal a step. One farther off can still tell whose it is.
+    near_km: float = 300.0
+    within_km: float = 1500.0
     # Days compared on either side of a date, and how many of them need a difference.
     window_days: int = 30
     min_days: int = 10
@@ -32,6 +38,10 @@ class ShiftSearch:
     min_shift: float = 10.0
     min_t_value: float = 5.0
     min_witnesses: int = 2
+    # Spells of weather last, so a month of anomalies is worth only about two samples.
+    days_per_sample: float = 15.0
+    # The log of how much likelier the weaker witnesses must find it that this station has moved.
+    min_support: float = 1.0
 
 
 def level_shifts(
@@ -39,8 +49,9 @@ def level_shifts(
 ) -> DataFrame:
     """One row per shift: the first ``obs_date`` on the new level, its size, and the evidence.
 
-    ``witnesses`` of the ``neighbours`` that could be compared at that date saw the step. If they
-    are too few to tell who has moved, the shift is not ``confirmed``.
+    ``witnesses`` of the near ``neighbours`` that could be compared at that date saw the step, and
+    ``support`` is the log-likelihood ratio of the weaker witnesses. If neither tells who has moved,
+    the shift is not ``confirmed``.
     """
     return _shifts(_sound_days(observations), stations, search)
 
@@ -72,23 +83,35 @@ def homogenize(
 
 
 def _sound_days(observations: DataFrame) -> DataFrame:
-    days = sound_temperatures(observations).groupBy(*STATION, "obs_date")
-    return checkpoint(
-        days.agg(
-            F.count("*").alias("hours"),
-            F.avg("temperature").alias("mean_temperature"),
-            F.map_from_entries(F.collect_list(F.struct("hour", "temperature"))).alias("values"),
+    values = F.map_from_entries(F.collect_list(F.struct("hour", "temperature")))
+    return daily_means(observations, F.count("*").alias("hours"), values.alias("values"))
+
+
+def _shifts(days: DataFrame, stations: DataFrame, search: ShiftSearch) -> DataFrame:
+    period = F.floor(F.unix_date("obs_date") / search.period_days).alias("period")
+    periods = days.groupBy(station_id().alias("station_id"), period).count()
+    reporting = stations.join(periods.where(F.col("count") >= search.min_days), "station_id")
+    links = (
+        nearest_stations(reporting, search.neighbours, search.within_km, among=["period"])
+        .select(
+            "station_id", "neighbour_id", (F.col("distance_km") <= search.near_km).alias("near")
         )
+        .distinct()
     )
+    series = _differences(days, links).unionByName(_own_anomalies(days, stations))
+    steps = _pair_steps(series.repartition(*STATION), search)
+    return _strongest_nearby(_attributed_steps(steps, search), search)
 
 
-def _shifts(days: DataFrame, stations: DataFrame, search: ShiftSearch) -> DataFrame:
-    reporting = days.select(station_id().alias("station_id")).distinct()
-    links = nearest_stations(
-        stations.join(reporting, "station_id", "left_semi"), search.neighbours, search.within_km
+def _own_anomalies(days: DataFrame, stations: DataFrame) -> DataFrame:
+    """A station minus its seasonal normal, which serves as one more, distant neighbour."""
+    return days.join(regional_normals(days, stations).where("home"), STATION).select(
+        *STATION,
+        F.lit(None).cast("string").alias("neighbour_id"),
+        F.lit(False).alias("near"),
+        F.unix_date("obs_date").alias("day"),
+        (F.col("mean_temperature") - normal_temperature()).alias("difference"),
     )
-    steps = _pair_steps(_differences(days, links).repartition(*STATION), search)
-    return _strongest_nearby(_majority_steps(steps, search), search)
 
 
 def _differences(days: DataFrame, links: DataFrame) -> DataFrame:
@@ -102,6 +125,7 @@ def _differences(days: DataFrame, links: DataFrame) -> DataFrame:
         .select(
             *STATION,
             "neighbour_id",
+            "near",
             F.unix_date("obs_date").alias("day"),
             F.try_divide(total, F.size("gaps")).alias("difference"),
         )
@@ -111,12 +135,18 @@ def _differences(days: DataFrame, links: DataFrame) -> DataFrame:
 def _pair_steps(differences: DataFrame, search: ShiftSearch) -> DataFrame:
     """Welch's test, at every day of every pair, of the days from then on against those before."""
     in_time = per_station("neighbour_id").orderBy("day")
+    powers = [F.col("difference") ** power for power in range(3)]
+
+    def up_to(offset: int) -> list[Column]:
+        frame = in_time.rangeBetween(Window.unboundedPreceding, offset)
+        return [F.coalesce(F.sum(power).over(frame), F.lit(0.0)) for power in powers]
 
     def side(first: int, last: int) -> Column:
-        frame = in_time.rangeBetween(first, last)
-        statistics = {"days": F.count, "mean": F.avg, "variance": F.var_samp}
-        fields = (of("difference").over(frame).alias(name) for name, of in statistics.items())
-        return F.struct(*fields)
+        """From running sums, which cost the same for a window of any length."""
+        days, total, squares = (a - b for a, b in zip(up_to(last), up_to(first - 1)))
+        mean = F.try_divide(total, days)
+        variance = F.try_divide(squares - total * mean, days - 1)
+        return F.struct(days.alias("days"), mean.alias("mean"), variance.alias("variance"))
 
     sides = differences.withColumns(
         {"before": side(-search.window_days, -1), "after": side(0, search.window_days - 1)}
@@ -132,23 +162,32 @@ def _pair_steps(differences: DataFrame, search: ShiftSearch) -> DataFrame:
     # A second id of the same site moves along with it, and would vouch for any shift.
     is_copy = (F.col("before.variance") == 0) & (F.col("after.variance") == 0) & (step == 0)
     tested = sides.where(~is_copy)
-    return tested.select(*STATION, "day", step.alias("step"), (step / error).alias("t_value"))
-
-
-def _majority_steps(steps: DataFrame, search: ShiftSearch) -> DataFrame:
-    """The station days at which most neighbours see a clear step in the same direction."""
-    clear = (F.abs("step") >= search.min_shift) & (F.abs("t_value") >= search.min_t_value)
+    step, error = (F.rint(value * 1e6) / 1e6 for value in (step, error))
+    return tested.select(*STATION, "day", "near", step.alias("step"), error.alias("error"))
+
+
+def _attributed_steps(steps: DataFrame, search: ShiftSearch) -> DataFrame:
+    """The station days with a clear step that most near neighbours see, and who else does."""
+    step, t_value = F.col("step"), F.abs("step") / F.col("error")
+    clear = F.col("near") & (F.abs(step) >= search.min_shift) & (t_value >= search.min_t_value)
+    weight = F.when(~F.col("near"), 1 / (F.col("error") ** 2 * search.days_per_sample))
+    shift = F.median(F.when(F.col("near"), step))
+    # The weaker witnesses share their weather, so together they are no surer than the best of them.
+    seen_by_others = F.sum(weight * step) / F.sum(weight)
+    support = F.coalesce(F.max(weight) * shift * (seen_by_others - shift / 2), F.lit(0.0))
     # Neighbours that are copies of one another see the very same step, and get one vote together.
-    voters = steps.distinct()
+    suspect = F.some(clear).over(per_station("day"))
+    voters = steps.withColumn("suspect", suspect).where("suspect").distinct()
     votes = voters.groupBy(*STATION, "day").agg(
-        F.median("step").alias("shift"),
-        F.count("*").alias("neighbours"),
-        F.abs(F.sum(F.when(clear, F.signum("step")))).cast("long").alias("witnesses"),
-        F.abs(F.median("t_value")).alias("t_value"),
+        shift.alias("shift"),
+        F.count_if("near").alias("neighbours"),
+        F.abs(F.sum(F.when(clear, F.signum(step)))).cast("long").alias("witnesses"),
+        F.median(F.when(clear, t_value)).alias("t_value"),
+        support.alias("support"),
     )
     witnesses = F.col("witnesses")
-    carried = votes.where(2 * witnesses > F.col("neighbours"))
-    return carried.withColumn("confirmed", witnesses >= search.min_witnesses)
+    confirmed = (witnesses >= search.min_witnesses) | (F.col("support") >= search.min_support)
+    return votes.where(2 * witnesses > F.col("neighbours")).withColumn("confirmed", confirmed)
 
 
 def _strongest_nearby(steps: DataFrame, search: ShiftSearch) -> DataFrame:
@@ -159,5 +198,5 @@ def _strongest_nearby(steps: DataFrame, search: ShiftSearch) -> DataFrame:
         steps.withColumn("strongest_day", strongest_day)
         .where(F.col("day") == F.col("strongest_day"))
         .withColumn("obs_date", F.date_from_unix_date("day"))
-        .select(*STATION, "obs_date", "shift", "neighbours", "witnesses", "t_value", "confirmed")
+        .select(*STATION, "obs_date", "shift", *_EVIDENCE, "confirmed")
     )

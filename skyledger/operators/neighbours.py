@@ -8,6 +8,8 @@ The search is exact, and its work grows about linearly however densely stations
 3. Each site searches only the few cubes within that reach, in the grid that suits the reach.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,12 +26,16 @@ from skyledger.sources.scratch import checkpoint
 FINEST_LEVEL = 20
 
 
-def nearest_stations(stations: DataFrame, count: int = 5, within_km: float = 100.0) -> DataFrame:
+def nearest_stations(
+    stations: DataFrame, count: int = 5, within_km: float = 100.0, among: Sequence[str] = ()
+) -> DataFrame:
     """Up to ``count`` nearest other stations within ``within_km``, numbered by ``place``.
 
-    Equal distances are decided by the lower ``neighbour_id``.
+    Equal distances are decided by the lower ``neighbour_id``. With ``among``, each row is matched
+    only with those that agree in these columns, such as the period in which they report.
     """
-    placed = stations.where(has_position()).select("station_id", position().alias("site"))
+    site = position().withField("network", F.xxhash64(F.lit(0), *among))
+    placed = stations.where(has_position()).select("station_id", site.alias("site"))
     # A site's list has one entry to spare, since each station strikes itself from it.
     lists = _nearest_to_sites(placed, count + 1, within_km)
     others = F.filter("nearest", lambda entry: entry["neighbour_id"] != F.col("station_id"))
@@ -61,20 +67,25 @@ def _nearest_to_sites(placed: DataFrame, wanted: int, within_km: float) -> DataF
 
 
 def candidate_sites(placed: DataFrame, wanted: int, within_km: float) -> DataFrame:
-    """Pair each ``site`` with every ``other`` whose ``ids`` may be among its ``wanted`` nearest."""
+    """Pair each ``site`` with every ``other`` whose ``ids`` may be among its ``wanted`` nearest.
+
+    If sites have fields beyond their position, only those that agree in them are paired.
+    """
+    unplaced = F.col("site").withField("latitude", F.lit(0)).withField("longitude", F.lit(0))
     lowest_first = Window.partitionBy("site").orderBy("station_id")
     sites = checkpoint(
         placed.withColumn("place", F.row_number().over(lowest_first))
         .where(F.col("place") <= wanted)
         .groupBy("site")
         .agg(F.collect_list("station_id").alias("ids"))
-        .withColumns(cartesian(F.col("site")))
+        .withColumns(cartesian(F.col("site")) | {"network": F.xxhash64(unplaced)})
     )
+    cell = ["network", "level", "cube"]
     edge = within_km / F.pow(F.lit(2.0), "level")
     levels = F.explode(F.sequence(F.lit(0), F.lit(FINEST_LEVEL)))
     gridded = sites.withColumn("level", levels).withColumn("cube", cubes.cube_of(edge))
     full_cubes = (
-        gridded.groupBy("level", "cube")
+        gridded.groupBy(*cell)
         .agg(F.sum(F.size("ids")).alias("stations"), cubes.bounding_box().alias("box"))
         .where(F.col("stations") >= wanted)
     )
@@ -83,16 +94,16 @@ def candidate_sites(placed: DataFrame, wanted: int, within_km: float) -> DataFra
     suitable_level = F.round(F.log2(within_km / F.col("reach"))).cast("int")
     gap_to_cube = cubes.least_distance(cubes.point_box(), cubes.cube_box(F.col("cube"), edge))
     searches = (
-        gridded.join(splittable(full_cubes), ["level", "cube"], "left")
-        .groupBy("site", *cubes.AXES)
+        gridded.join(splittable(full_cubes), cell, "left")
+        .groupBy("site", "network", *cubes.AXES)
         .agg(reach.alias("reach"))
         .withColumn("level", F.least(F.greatest(suitable_level, F.lit(0)), F.lit(FINEST_LEVEL)))
         .withColumn("cube", F.explode(cubes.cubes_around(cubes.point_box(), F.col("reach"), edge)))
         .where(gap_to_cube <= F.col("reach"))
     )
-    return searches.select("site", "level", "cube").join(
-        gridded.select("level", "cube", F.col("site").alias("other"), "ids"), ["level", "cube"]
-    )
+    searches = checkpoint(searches.select("site", *cell))
+    searched = gridded.where(F.col("level").isin(searches.agg(F.collect_set("level")).first()[0]))
+    return searches.join(searched.select(*cell, F.col("site").alias("other"), "ids"), cell)
 
 
 def pair_with_neighbours(rows: DataFrame, links: DataFrame, moment: str, value: str) -> DataFrame:
@@ -105,7 +116,7 @@ def pair_with_neighbours(rows: DataFrame, links: DataFrame, moment: str, value:
     theirs = rows.select(station_id().alias("neighbour_id"), moment, F.col(value).alias("theirs"))
     return (
         rows.withColumn("station_id", station_id())
-        .join(links.select("station_id", "neighbour_id"), "station_id")
+        .join(links, "station_id")
         .join(theirs, ["neighbour_id", moment])
     )
 

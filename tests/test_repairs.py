@@ -4,8 +4,12 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from skyledger.models import homogenize, patterns, reconstruction
+from skyledger.functions.measures import valid_value
+from skyledger.functions.times import real_date
+from skyledger.models import homogenize, normals, patterns, reconstruction
+from skyledger.schema import STATION
 from skyledger.sources.tables import read_network
 from tests.building import frame, observation, rows_of, site
 
@@ -74,7 +78,7 @@ def test_a_sound_network_has_no_shifts(spark):
     assert homogenize.level_shifts(*network(spark, true_temperatures())).count() == 0
 
 
-def test_a_step_between_two_lone_stations_is_reported_but_adjusts_neither(spark):
+def test_a_step_that_either_of_two_lone_stations_could_have_made_adjusts_neither(spark):
     temperatures = {name: true_temperatures()[name] for name in NAMES[:2]}
     temperatures["b-1"][:150] -= 25
     table = homogenize.homogenize(*network(spark, temperatures)).toPandas()
@@ -83,6 +87,41 @@ def test_a_step_between_two_lone_stations_is_reported_but_adjusts_neither(spark)
     assert (table["adjustment"] == 0).all()
 
 
+def test_a_large_step_between_two_lone_stations_shows_in_the_anomalies_of_one(spark):
+    temperatures = {name: true_temperatures()[name] for name in NAMES[:2]}
+    temperatures["b-1"][:150] -= 60
+    found = homogenize.level_shifts(*network(spark, temperatures))
+    assert rows_of(found, "usaf", "confirmed") == {("a", False): 1, ("b", True): 1}
+
+
+def test_shifts_put_into_the_sample_network_are_found_with_few_false_alarms(spark, large_dir):
+    observations, stations = read_network(spark, large_dir)
+    middle = F.date_from_unix_date(F.percentile_approx(F.unix_date("obs_date"), 0.5))
+    records = normals.daily_means(observations).groupBy(*STATION)
+    long_ones = records.agg(
+        middle.alias("moved_on"), F.count("*").alias("days")
+    ).where("days >= 120")
+    moves = long_ones.where(F.crc32(F.concat(*STATION)) % 4 == 0).checkpoint()
+    # Made-up shifts: two degrees from the middle of every fourth long record on.
+    step = F.when(real_date() >= F.col("moved_on"), 20).otherwise(0)
+    altered = observations.join(moves, STATION, "left").withColumn(
+        "temperature", (valid_value("temperature") + step).cast("string")
+    )
+    before, after = (
+        rows_of(homogenize.level_shifts(rows, stations).where("confirmed"), *STATION, "obs_date")
+        for rows in (observations, altered.select(*observations.columns))
+    )
+
+    def is_among(shift, others):
+        return any(shift[:2] == o[:2] and abs((shift[2] - o[2]).days) <= 15 for o in others)
+
+    injected = rows_of(moves, *STATION, "moved_on")
+    found = sum(is_among(shift, after) for shift in injected)
+    false_alarms = sum(not is_among(shift, injected + before) for shift in after)
+    assert found >= 0.4 * len(injected)
+    assert false_alarms <= 0.2 * found
+
+
 def test_further_ids_of_a_site_do_not_vouch_for_it(spark):
     temperatures = true_temperatures()
     temperatures["a-1"][:150] -= 25
@@ -106,25 +145,66 @@ def test_a_long_gap_is_reconstructed_from_the_other_stations(spark):
 
     blackout = table.drop(gap.index)
     assert len(blackout) == 4 * len(NAMES)
+    assert (set(gap["method"]), set(blackout["method"])) == ({"patterns"}, {"normal"})
     assert (blackout[["reporting_stations", "anomaly"]] == 0).all(axis=None)
 
 
-def test_the_first_pattern_is_the_shared_weather(spark):
-    observations, stations = network(spark, true_temperatures())
-    model = patterns.learn_patterns(patterns.daily_means(observations), stations)
-    loadings = np.array([row.loadings for row in model.stations.collect()])
-    strengths = (loadings**2).sum(axis=0)
-    assert (loadings[:, 0] > 0).all()
-    assert strengths[0] > 0.95 * strengths.sum()
+def test_a_daytime_station_gets_all_its_gap_days_and_silent_entries_change_nothing(spark):
+    temperatures = true_temperatures()
+    temperatures["c-1"][:, 0] = temperatures["c-1"][200:290] = np.nan
+    observations, stations = network(spark, temperatures)
+    silent = frame(spark, "stations", [site(f"silent-{n}", 40 + n / 999, 30.0) for n in range(700)])
+    alone, crowded = (
+        reconstruction.reconstruct_long_gaps(observations, register).orderBy("obs_date").toPandas()
+        for register in (stations, stations.union(silent))
+    )
+    errors = alone["estimated_temperature"] - true_temperatures()["c-1"][200:290].mean(axis=1)
+    assert np.sqrt(np.mean(errors**2)) < 7
+    assert list(crowded["estimated_temperature"]) == pytest.approx(alone["estimated_temperature"])
 
 
-def test_a_crowded_region_is_split(spark):
+def test_the_first_pattern_is_the_shared_weather(spark):
     observations, stations = network(spark, true_temperatures())
-    days = patterns.daily_means(observations)
-    model = patterns.learn_patterns(days, stations, stations_per_region=2)
-    sizes = rows_of(model.stations, "region")
-    assert sizes.total() == len(NAMES)
-    assert max(sizes.values()) <= 2
+    model = patterns.learn_patterns(normals.daily_means(observations), stations)
+    first = model.maps().where("pattern = 1").collect()
+    assert len(first) == len(NAMES)
+    assert all(row.loading > 0 and row.variance_share > 0.95 for row in first)
+
+
+def crowd(spark, latitudes):
+    """Sixty days of common weather at stations on one meridian."""
+    days = spark.range(60 * len(latitudes)).selectExpr(
+        "string(id div 60) AS usaf",
+        "'1' AS wban",
+        "date_add(DATE '2018-01-01', int(id % 60)) AS obs_date",
+        "40 * sin(id % 60) + hash(id) % 10 AS mean_temperature",
+    )
+    return days, frame(
+        spark, "stations", [site(f"{n}-1", at, 30.0) for n, at in enumerate(latitudes)]
+    )
+
+
+def test_a_thousand_stations_are_fitted_as_one_region_in_small_blocks(spark):
+    days, stations = crowd(spark, [40 + n / 2_000 for n in range(1_000)])
+    records, regions = patterns.station_blocks(days, normals.regional_normals(days, stations), 50)
+    assert regions.count() == 1
+    assert max(rows_of(records, "block").values()) < 100
+    in_blocks, at_once = (
+        patterns.learn_patterns(days, stations, stations_per_block=size).stations.orderBy("usaf")
+        for size in (50, 1_000)
+    )
+    one, other = (np.array([row.loadings for row in fit.collect()]) for fit in (in_blocks, at_once))
+    assert len(one) == 1_000
+    assert one == pytest.approx(other, abs=1e-6)
+
+
+def test_a_station_learns_from_a_neighbour_across_the_border_of_its_region(spark):
+    days, stations = crowd(spark, [0.1, -0.1])
+    hidden = F.expr("usaf = '0' AND obs_date BETWEEN '2018-01-20' AND '2018-01-30'")
+    model = patterns.learn_patterns(days.where(~hidden), stations)
+    table = model.estimate(days.where(hidden)).toPandas()
+    assert len(rows_of(model.stations, "region")) == 2
+    assert np.sqrt(np.mean((table["estimated_temperature"] - table["mean_temperature"]) ** 2)) < 12
 
 
 def test_hidden_months_are_reconstructed_far_better_than_by_normals(spark, sample_dir):

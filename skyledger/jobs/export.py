@@ -42,7 +42,9 @@ def _formatted_lines(hours: DataFrame) -> DataFrame:
     """Each hour's ``line``, with its ``file_path`` and its place in that file."""
     date, hour = date_of_hour(F.col("epoch_hour")), F.pmod("epoch_hour", F.lit(24))
     clock = (_padded(field, 2, "0") for field in (F.month(date), F.dayofmonth(date), hour))
-    measures = (_padded(F.when(_fits(name), F.col(name)).otherwise(MISSING), 6) for name in MEASURES)
+    measures = (
+        _padded(F.when(_fits(name), F.col(name)).otherwise(MISSING), 6) for name in MEASURES
+    )
     return hours.select(
         raw_file_path(F.year(date), station_id()).alias("file_path"),
         (F.dayofyear(date) * 24 + hour).alias("line_no"),
@@ -53,12 +55,15 @@ def _formatted_lines(hours: DataFrame) -> DataFrame:
 def _too_wide_values(hours: DataFrame) -> DataFrame:
     misfits = hours.withColumns({name: F.when(~_fits(name), F.col(name)) for name in MEASURES})
     moment = [*STATION, hour_start(F.col("epoch_hour")).alias("observed_at")]
-    return misfits.dropna("all", subset=MEASURES).unpivot(moment, MEASURES, "measure", "value").dropna()
+    affected = misfits.dropna("all", subset=MEASURES)
+    return affected.unpivot(moment, MEASURES, "measure", "value").dropna()
 
 
 def _fits(measure: str) -> Column:
     value, width = F.col(measure), LINE_LAYOUT[measure].width
-    return value.isNotNull() if width is None else (value > -(10 ** (width - 1))) & (value < 10**width)
+    if width is None:
+        return value.isNotNull()
+    return (value > -(10 ** (width - 1))) & (value < 10**width)
 
 
 def _padded(number: Column, width: int, fill: str = " ") -> Column:

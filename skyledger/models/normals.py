@@ -41,11 +41,11 @@ def daily_means(observations: DataFrame, *more: Column) -> DataFrame:
 
 
 def regional_normals(days: DataFrame, stations: DataFrame) -> DataFrame:
-    """One row per reporting station and ``region`` that listens to it; one of these is its ``home``.
+    """One row per reporting station and ``region`` that listens to it; one is its ``home``.
 
-    ``seasons`` has the station's own level and the yearly wave of the whole region, and ``east`` and
-    ``north`` its place there in km. Regions depend on positions alone, and a station without one is
-    a region by itself.
+    ``seasons`` has the station's own level and the yearly wave of the whole region, and ``east``
+    and ``north`` its place there in km. Regions depend on positions alone, and a station without
+    one is a region by itself.
     """
     terms = _with_wave_terms(days, year_angle("obs_date"), "mean_temperature")
     sites = stations.select("station_id", position().alias("site"))

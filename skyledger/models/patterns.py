@@ -44,8 +44,9 @@ class Patterns:
     def estimate(self, station_days: DataFrame) -> DataFrame:
         """Add the model's view to every row of station and ``obs_date``, and its ``method``.
 
-        That is "patterns" if any of the region's stations reported that day, and "normal" if nothing
-        is known of its weather. It is "none", without an estimate, for a station never seen.
+        That is "patterns" if any of the region's stations reported that day, and "normal" if
+        nothing is known of its weather. It is "none", without an estimate, for a station never
+        seen.
         """
         method = (
             F.when(F.isnotnull("scores"), "patterns")
@@ -69,11 +70,13 @@ class Patterns:
     def maps(self) -> DataFrame:
         """Each station's ``loading`` in each ``pattern`` of its region, in tenths of a degree.
 
-        Patterns are turned to be orthogonal, strongest first. ``variance_share`` is a pattern's part
-        of what they all explain.
+        Patterns are turned to be orthogonal, strongest first. ``variance_share`` is a pattern's
+        part of what they all explain.
         """
         sums = [f"sum(loadings[{i}])" for i in range(PATTERNS)]
-        sums += [f"sum(loadings[{i}] * loadings[{j}])" for i in range(PATTERNS) for j in range(PATTERNS)]
+        sums += [
+            f"sum(loadings[{i}] * loadings[{j}])" for i in range(PATTERNS) for j in range(PATTERNS)
+        ]
         principal_axes = F.arrow_udf(factor_steps.principal_axes, "array<array<double>>")
         axes = principal_axes(F.expr(f"array({', '.join(sums)})")).alias("axes")
         regions = self.stations.groupBy("region").agg(axes, F.count("*").cast("int").alias("size"))
@@ -81,10 +84,11 @@ class Patterns:
         rows = self.stations.join(splittable(regions), "region").select(
             "region", *STATION, F.posexplode(turned).alias("index", "loading")
         )
-        strengths = rows.groupBy("region", "index").agg(F.expr("sum(loading * loading) AS strength"))
-        shares = strengths.selectExpr(
-            "region", "index", "try_divide(strength, sum(strength) OVER (PARTITION BY region)) AS share"
+        strengths = rows.groupBy("region", "index").agg(
+            F.expr("sum(loading * loading) AS strength")
         )
+        share = F.expr("try_divide(strength, sum(strength) OVER (PARTITION BY region)) AS share")
+        shares = strengths.select("region", "index", share)
         return rows.join(splittable(shares), ["region", "index"]).selectExpr(
             "region", *STATION, "index + 1 AS pattern", "loading", "share AS variance_share"
         )
@@ -120,7 +124,7 @@ def learn_patterns(
 def station_blocks(
     days: DataFrame, normals: DataFrame, stations_per_block: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Each station's ``record`` of anomalies and ``block`` per region, and each region's ``blocks``."""
+    """Each station's ``record`` and ``block`` per region, and each region's ``blocks``."""
     blocks = F.ceil(F.count("*") / stations_per_block).alias("blocks")
     anomaly = F.col("mean_temperature") - normal_temperature()
     entry = F.struct(F.unix_date("obs_date"), year_angle("obs_date"), anomaly)
@@ -132,7 +136,9 @@ def station_blocks(
         .withColumn("block", F.pmod(F.xxhash64(*STATION), "blocks"))
         .drop("blocks")
     )
-    return records, checkpoint(records.groupBy("region").agg(F.collect_set("block").alias("blocks")))
+    return records, checkpoint(
+        records.groupBy("region").agg(F.collect_set("block").alias("blocks"))
+    )
 
 
 def _converged_sums(records: DataFrame, regions: DataFrame, tolerance: float) -> DataFrame:

@@ -15,7 +15,7 @@ from skyledger.sources.scratch import checkpoint
 
 
 def storm_days(observations: DataFrame, percentile: int = 98) -> DataFrame:
-    """The dates whose highest plausible ``speed`` exceeds their station's positive ``threshold``."""
+    """The dates whose highest plausible ``speed`` exceeds the station's ``threshold``."""
     station = per_station()
     at_or_below, days = (F.count("*").over(among) for among in (station.orderBy("speed"), station))
     return (
@@ -50,7 +50,9 @@ def windstorms(observations: DataFrame, stations: DataFrame, link_km: float = 10
     unplaced = F.when(F.isnull("site"), F.array(*STATION))
     own, before = (_node(close_cube(link_km, layer), unplaced) for layer in layers)
 
-    placed = days.where("site IS NOT NULL").select("site", F.explode(F.array(*layers)).alias("layer"))
+    placed = days.where("site IS NOT NULL").select(
+        "site", F.explode(F.array(*layers)).alias("layer")
+    )
     nearby = linked_cubes(placed, link_km).select(*(_node(F.col(end)).alias(end) for end in "ab"))
     components = connected_components(nearby.union(days.select(own, before)))
 

@@ -25,7 +25,7 @@ def temperature_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typical_weather_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each station's year of hourly weather from its most typical months, and read it back."""
+    """Write each station's hourly year made of its most typical months, and read it back."""
     return publish_typical_years(read_observations(spark, data_dir), new_folder(spark, "typical"))
 
 

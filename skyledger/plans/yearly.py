@@ -24,7 +24,8 @@ def yearly_max_temperature(
 def yearly_max_from_footers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take all yearly maxima from the ORC footers of the data folder's typed store by station.
 
-    A folder without such a store is migrated first, which shows what it would give and costs a pass.
+    A folder without such a store is migrated first, which shows what it would give and costs a
+    pass.
     """
     store = Store(spark, f"{data_dir}/store")
     if not store.has_footer_maxima():

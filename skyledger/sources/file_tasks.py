@@ -55,7 +55,9 @@ def list_folders(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     storage, root = _open_folder(folder)
     for prefix in itertools.chain.from_iterable(batch["name"].to_pylist() for batch in batches):
         inside = storage.get_file_info(arrow_fs.FileSelector(f"{root}/{prefix}", True))
-        visible = [child for child in inside if not re.search(r"\A[_.]|\._COPYING_\Z", child.base_name)]
+        visible = [
+            child for child in inside if not re.search(r"\A[_.]|\._COPYING_\Z", child.base_name)
+        ]
         names = [prefix + child.base_name + ("" if child.is_file else "/") for child in visible]
         sizes = pa.array([child.size for child in visible], pa.int64())
         yield pa.record_batch({"name": pa.array(names, pa.string()), "size": sizes})
@@ -66,11 +68,13 @@ def _open_folder(folder: str) -> tuple[arrow_fs.FileSystem, str]:
     scheme, _, location = folder.partition(":")
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), location
-    return arrow_fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, safe='/:@')}")
+    return arrow_fs.FileSystem.from_uri(
+        f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(location, safe='/:@')}"
+    )
 
 
 def probe(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add whether each ``name`` is ``found`` as a file or a folder of parts, and a file's ``size``."""
+    """Add whether each ``name`` is ``found``, whole or in parts, and a whole file's ``size``."""
     storage, root = _open_folder(folder)
 
     def look_up(name: str) -> tuple[bool, int | None]:

@@ -86,7 +86,7 @@ class RawFolder:
         return files.select(self._file_path(), "name", "modified_at")
 
     def names(self) -> DataFrame:
-        """``file_path`` and ``name`` of the same files as ``files``, listed by tasks if they can."""
+        """``file_path`` and ``name`` of all that ``files`` gives, listed by tasks if they can."""
         if not file_tasks.can_open(self.path):
             return self.files().drop("modified_at")
         list_folders, is_folder = partial(file_tasks.list_folders, self.path), F.isnull("size")
@@ -155,7 +155,9 @@ class RawFolder:
             yield (
                 files.where(is_small)
                 .repartition(math.ceil(count / FILES_PER_TASK), "name")
-                .mapInArrow(partial(file_tasks.read_files, self.path), "file_path string, line binary")
+                .mapInArrow(
+                    partial(file_tasks.read_files, self.path), "file_path string, line binary"
+                )
                 .withColumn("line", F.col("line").cast("string"))
             )
         yield from map(self.read_files, in_groups(files.where(~is_small), max(max_by_name, 1)))
@@ -255,7 +257,9 @@ def in_groups(files: DataFrame, size: int) -> Iterator[DataFrame]:
     The files are numbered once and saved by group, so taking a group reads only that group.
     """
     place = F.monotonically_increasing_id()
-    ordered = checkpoint(files.select("file_path", "name").orderBy("name").withColumn("place", place))
+    ordered = checkpoint(
+        files.select("file_path", "name").orderBy("name").withColumn("place", place)
+    )
     # Such an id holds the number of its task above a count of that task's rows.
     task, row = F.shiftright("place", 33), F.col("place") % 2**33
     counts = dict(ordered.groupBy(task).count().collect())

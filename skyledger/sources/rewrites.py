@@ -42,7 +42,9 @@ class Rewrite:
     def _plan(self, files: DataFrame, source: str, target: str, outgoing: bool) -> None:
         folders = (filesystem.qualified(self.spark, folder) for folder in (source, target))
         paths = (F.concat(F.lit(f"{folder}/"), "name") for folder in folders)
-        self.moves.append(files.select(*paths, F.lit(outgoing)).toDF("source", "target", "outgoing"))
+        self.moves.append(
+            files.select(*paths, F.lit(outgoing)).toDF("source", "target", "outgoing")
+        )
 
 
 class Rewrites:

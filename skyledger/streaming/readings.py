@@ -36,8 +36,12 @@ def append_new_readings(readings: DataFrame, folder: str) -> None:
     Done again after a stop, even one in the middle of a commit, this adds just what is missing.
     """
     spark = readings.sparkSession
-    arrived = readings.select(*READING, F.pmod(F.xxhash64(*STATION), STATION_BUCKETS).alias("bucket"))
-    values = [F.coalesce(F.col(key).cast("string"), F.lit(_NULL_IN_FOLDER_NAMES)) for key in _FOLDERS]
+    arrived = readings.select(
+        *READING, F.pmod(F.xxhash64(*STATION), STATION_BUCKETS).alias("bucket")
+    )
+    values = [
+        F.coalesce(F.col(key).cast("string"), F.lit(_NULL_IN_FOLDER_NAMES)) for key in _FOLDERS
+    ]
     name = F.format_string("year=%s/month=%s/bucket=%s", *values)
     touched = arrived.select(*_FOLDERS).distinct().select(name)
     paths = [f"{folder}/{name}" for (name,) in touched.collect()]

@@ -146,13 +146,17 @@ def test_sql_sees_both_views_and_treats_parameters_as_values(spark, store_dir):
 def test_a_broken_gzip_file_is_reported_and_gives_no_row(spark, tmp_path, mounted):
     whole = gzip.compress("".join(f"{line(temperature=n)}\n" for n in range(5_000)).encode())
     # Made-up damage: a transfer that broke off, a wrong checksum, no gzip at all, and no bytes.
-    broken = {"half": whole[: len(whole) // 2], "sum": whole[:-8] + bytes(8), "text": b"x", "no": b""}
+    broken = {
+        "half": whole[: len(whole) // 2], "sum": whole[:-8] + bytes(8), "text": b"x", "no": b""
+    }
     (tmp_path / "raw/2018").mkdir(parents=True)
     for name, content in (broken | {"whole": whole, "empty": gzip.compress(b"")}).items():
         (tmp_path / f"raw/2018/{name}-1-2018.gz").write_bytes(content)
     stations = [f"{name}-1" for name in [*broken, "whole", "empty", "absent"]]
     address = "viewfs://transfers/raw" if mounted else str(tmp_path / "raw")
-    with scoped_settings(spark, {"fs.viewfs.mounttable.transfers.link./raw": f"file:{tmp_path}/raw"}):
+    with scoped_settings(
+        spark, {"fs.viewfs.mounttable.transfers.link./raw": f"file:{tmp_path}/raw"}
+    ):
         report = convert(spark, [2018], stations, address, str(tmp_path / "store"), gzipped=True)
     assert (report.usable_files, report.absent_files, report.unreadable_files) == (2, 1, 4)
     assert set(rows_of(report.unreadable)) == {(f"2018/{name}-1-2018",) for name in broken}

@@ -111,8 +111,12 @@ def test_one_more_training_day_or_a_faulty_one_hardly_moves_the_forecast(spark):
     maxima = 100 + np.convolve(np.random.default_rng(1).normal(0, 15, 240), np.ones(4), "same")
     rows = series(datetime(2017, 6, 14), maxima.astype(int), 24)
     faulty = [*rows[:90], rows[90] | {"temperature": "9000"}, *rows[91:]]
-    forecasts = (forecast_next_day_max(frame(spark, "observations", r)) for r in (rows, rows[1:], faulty))
-    usual, *others = (f.forecasts.orderBy("obs_date").toPandas()["predicted_max"] for f in forecasts)
+    forecasts = (
+        forecast_next_day_max(frame(spark, "observations", r)) for r in (rows, rows[1:], faulty)
+    )
+    usual, *others = (
+        f.forecasts.orderBy("obs_date").toPandas()["predicted_max"] for f in forecasts
+    )
     assert all(0 < np.abs(other - usual).mean() < 3 for other in others)
 
 

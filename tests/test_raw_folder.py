@@ -55,7 +55,9 @@ def test_storage_that_only_the_session_reaches_is_probed_and_read(spark, tmp_pat
 
 
 def test_files_are_dealt_into_bounded_groups_in_order(spark):
-    files = spark.range(0, 25, 1, 4).selectExpr("string(124 - id) AS file_path", "file_path AS name")
+    files = spark.range(0, 25, 1, 4).selectExpr(
+        "string(124 - id) AS file_path", "file_path AS name"
+    )
     groups = [sorted(int(row.name) for row in g.collect()) for g in raw_folder.in_groups(files, 10)]
     assert groups == [list(range(100, 110)), list(range(110, 120)), list(range(120, 125))]
 

@@ -53,7 +53,7 @@ def plain_temperatures(store):
 
 
 def stop_after_moves(patch, count):
-    """Let a rewrite stop once it has made so many moves, or just before it is marked as finished."""
+    """Let a rewrite stop after so many moves, or just before it is marked as finished."""
     finish_moves, create_marker, left = filesystem.finish_moves, filesystem.create_marker, [count]
 
     def move_some(spark, moves):

@@ -88,12 +88,16 @@ def test_a_reading_is_remembered_for_good(spark, deliver, output):
 
 
 def test_distinct_readings_keep_no_state_and_read_only_their_own_months(spark, deliver, output):
-    deliver(readings.start_distinct_readings, [observation((2018, month, 1, 0)) for month in (1, 2)])
+    deliver(
+        readings.start_distinct_readings, [observation((2018, month, 1, 0)) for month in (1, 2)]
+    )
     # Made-up damage, which would fail any batch that opened January.
     (january,) = Path(output).glob("year=2018/month=1/*/*.parquet")
     content = january.read_bytes()
     january.write_bytes(bytes(len(content)))
-    query = deliver(readings.start_distinct_readings, [observation((2018, 2, d, 0)) for d in (1, 2)])
+    query = deliver(
+        readings.start_distinct_readings, [observation((2018, 2, d, 0)) for d in (1, 2)]
+    )
     january.write_bytes(content)
     assert query.lastProgress.stateOperators == []
     result = readings.read_distinct_readings(spark, output)
@@ -114,7 +118,9 @@ def test_a_batch_of_distinct_readings_that_stops_halfway_is_completed(
 
 
 def test_a_backlog_of_files_is_converted_in_bounded_batches(spark, tmp_path):
-    raw = RawFolder(spark, write_files(tmp_path / "raw", {f"{n}-1-2018": [line()] for n in range(5)}))
+    raw = RawFolder(
+        spark, write_files(tmp_path / "raw", {f"{n}-1-2018": [line()] for n in range(5)})
+    )
     store, quarantine = Store(spark, f"{tmp_path}/store"), Quarantine(spark, f"{tmp_path}/bad")
     query = start_conversion(raw.stream(2), store, quarantine, f"{tmp_path}/progress")
     query.awaitTermination()

@@ -30,11 +30,13 @@ def ranges(lows_and_highs):
 
 @pytest.fixture
 def check(spark, tmp_path):
-    """Hold a plan to its rows in any order. The station is left out where the rows have only one."""
+    """Hold a plan to its rows in any order. The station is left out if there is only one."""
     folders = (tmp_path / str(number) for number in itertools.count())
 
     def compare(plan, observations, expected, **tables):
-        result = PLANS[plan](spark, write_tables(next(folders), observations=observations, **tables))
+        result = PLANS[plan](
+            spark, write_tables(next(folders), observations=observations, **tables)
+        )
         if len({(row["usaf"], row["wban"]) for row in observations}) == 1:
             result = result.drop("usaf", "wban")
         assert rounded(result.collect()) == rounded(expected)
@@ -117,7 +119,9 @@ def test_normals_take_percentiles_without_interpolation(check):
 
 
 def test_the_rolling_day_reaches_23_hours_back(check):
-    expected = [(at(-12), 10, 1, 10, 10, 10), (at(11), 20, 2, 15, 10, 20), (at(12), 40, 2, 30, 20, 40)]
+    expected = [
+        (at(-12), 10, 1, 10, 10, 10), (at(11), 20, 2, 15, 10, 20), (at(12), 40, 2, 30, 20, 40)
+    ]
     check("rolling_day_temperature", by_hour({-12: 10, 11: 20, 12: 40}), expected)
 
 
@@ -169,7 +173,9 @@ def test_wind_sectors_wrap_around_north(check):
 
 def test_humidity_is_limited_to_saturation(check):
     hours = [(8, 100, 150), (8, 601, 0), (0, 200, 0), (9, 100, -9999)]
-    rows = [observation(at(n), t, dew=dew, sky_coverage=sky) for n, (sky, t, dew) in enumerate(hours)]
+    rows = [
+        observation(at(n), t, dew=dew, sky_coverage=sky) for n, (sky, t, dew) in enumerate(hours)
+    ]
     dry = 100 * math.exp(-17.625 * 200 / 2630.4)
     expected = [(8, 2, 0.5, 1, 100), (0, 1, 0.25, 1, dry), (9, 1, 0.25, 0, None)]
     check("humidity_by_sky_cover", rows, expected)
@@ -214,7 +220,9 @@ def test_rows_hours_and_copies_are_counted_each_by_its_own_rule(check):
 
 
 def test_an_hour_is_late_if_a_later_one_came_before_it(check):
-    rows = by_hour({0: 1, 2: 1, 99: 1}, loaded_at=at(10.5)) + by_hour({1: 1, 2: 1, 3: 1}, loaded_at=at(20))
+    rows = by_hour({0: 1, 2: 1, 99: 1}, loaded_at=at(10.5)) + by_hour(
+        {1: 1, 2: 1, 3: 1}, loaded_at=at(20)
+    )
     check("late_loads", rows, [(at(10.5), 2, 0, 9, 10), (at(20), 2, 1, 18, 19)])
 
 
@@ -225,9 +233,13 @@ def test_missed_reports_are_counted_by_the_usual_interval(check):
 
 def test_the_register_is_held_against_the_list_and_the_store(check):
     stations = [site("quiet-1", 91.0, 0.0, " ") | {"elevation": -999.9}]
-    expected = [("quiet-1", name, 0) for name in ("silent", "no_position", "no_country", "no_elevation")]
+    expected = [
+        ("quiet-1", name, 0) for name in ("silent", "no_position", "no_country", "no_elevation")
+    ]
     expected += [("a-1", "unregistered", 2), ("a-1", "unlisted", 2)]
-    check("station_register_audit", by_hour({0: 1, 1: 1}, station="a-1"), expected, stations=stations)
+    check(
+        "station_register_audit", by_hour({0: 1, 1: 1}, station="a-1"), expected, stations=stations
+    )
 
 
 def test_a_delivery_is_listed_inspected_previewed_and_reconciled(check):
@@ -245,7 +257,9 @@ def test_a_delivery_is_listed_inspected_previewed_and_reconciled(check):
     empty = [(name, *[0] * 7) for name in ("2017/a-1-2017", "stray")]
     check("file_quality_report", stored, [("2018/a-1-2018", 8, 1, 6, 1, 2, 1, 1), *empty], **tables)
     shown = enumerate(temperatures[:5], 3)
-    first = [("2018/a-1-2018", n, 2018, 1, 1, hour, str(t), *["-9999"] * 7) for n, (hour, t) in shown]
+    first = [
+        ("2018/a-1-2018", n, 2018, 1, 1, hour, str(t), *["-9999"] * 7) for n, (hour, t) in shown
+    ]
     check("file_previews", stored, first, **tables)
     check("reconcile_raw_with_store", stored, [(2018, 3, 1, 1, 1)], **tables)
 
@@ -260,15 +274,20 @@ def test_a_rerun_opens_no_version_but_a_return_to_older_values_does(check):
 
 def test_the_month_nearest_to_the_pool_is_typical_and_ties_go_to_the_latest(check):
     years = {2013: [0] * 20, 2014: [0, 9] * 10, 2015: [9, 0] * 10, 2016: [0, 0, 9] * 6 + [0, 9]}
-    rows = [row for y, days in years.items() for row in series(datetime(y, 3, 1), [-9999, *days], -24)]
-    # Half the days of 2015 are cold, against two thirds of the pool. 2016 lacks a day without the 29th.
+    rows = [
+        row for y, days in years.items() for row in series(datetime(y, 3, 1), [-9999, *days], -24)
+    ]
+    # Half the days of 2015 are cold, against two thirds of the pool. 2016 lacks a day without the
+    # 29th.
     expected = [(2, day, 0, 2015, 1 / 6, 0 if day % 2 else 9, *[None] * 5) for day in range(9, 29)]
     check("typical_weather_year", rows, expected)
 
 
 def test_the_trend_is_the_median_slope_between_like_months(check):
     means = {(2014, 1): 0, (2015, 1): 10, (2018, 1): 40, (2014, 7): 5, (2016, 7): 5}
-    rows = [row for month, mean in means.items() for row in series(datetime(*month, 1), [mean] * 10, 24)]
+    rows = [
+        row for month, mean in means.items() for row in series(datetime(*month, 1), [mean] * 10, 24)
+    ]
     rows += series(datetime(2017, 7, 1), [-500] * 9, 24)
     check("temperature_trends", rows, [(4, 10, 3, 2 / math.sqrt(66 / 18 + 1))])
 

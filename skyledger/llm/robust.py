@@ -52,7 +52,8 @@ def fit_mcd(
     settled = [moving.limit(0)]
     while not moving.isEmpty():
         core = _estimates(_inner_moments(measured(moving), size, support), resolutions, support)
-        step = checkpoint(core.withColumn("gain", F.col("earlier") - F.col("log_determinant")))
+        gain = F.nanvl(F.col("earlier") - F.col("log_determinant"), F.lit(0.0))
+        step = checkpoint(core.withColumn("gain", gain))
         moving = step.where(F.col("gain") >= tolerance).drop("earlier", "gain")
         settled.append(step.where(F.col("gain") < tolerance).drop("earlier", "gain"))
 

@@ -55,7 +55,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row into pieces with their ids, and place those in sequences of 1,024 tokens.
 
-    A null or empty text is one end-of-document id.
+    Full sequences follow the order of the mix, and shared ones draw on all of it at random. A null
+    or empty text is one end-of-document id, and repeated rows are each packed.
     """
     return with_checksum(pack_documents(docs, capacity=1024))
 

@@ -48,7 +48,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
     listed = [path.removeprefix("2018/").removesuffix("-2018") for path in PATHS]
     times = [datetime(2019, 1, 1), datetime(2019, 1, 2)]
     return {
-        "observations": observations(rng),
+        "observations": observations(rng) + long_records(random.Random(seed)),
         "raw_lines": numbered({path: raw_file(rng) for path in PATHS}),
         "raw_files": [
             dict(file_path=path, modified_at=rng.choice(times))
@@ -58,7 +58,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
             dict(station_id=name)
             for name in [*listed, *STATIONS, None, None, "", "010010-99999 ", "x" * 300]
         ],
-        "stations": stations(rng),
+        "stations": [*stations(rng), site("LONG-1", 0.0, 179.8), site("LONG-2", 0.0, -179.8)],
         "year_requests": [dict(request_id=i, args=args) for i, args in enumerate(requests())],
     }
 
@@ -75,6 +75,21 @@ def observations(rng: random.Random) -> list[dict]:
     return rows
 
 
+def long_records(rng: random.Random) -> list[dict]:
+    """Whole winters with one reading a day, many ties, and gales around New Year."""
+    return [
+        observation(
+            datetime(year, 12, 1) + timedelta(days=day),
+            rng.choice([0, 10, 10, 20, -9999]),
+            name,
+            wind_speed=rng.randrange(200, 400) if abs(day - 31) < 3 else rng.randrange(50),
+        )
+        for name in ("LONG-1", "LONG-2", "LONG-3")
+        for year in (2014, 2015, 2016)
+        for day in range(95)
+    ]
+
+
 def record(rng: random.Random, station: str, at: datetime) -> list[dict]:
     rows, temperature, pressure, stuck = [], rng.randrange(-60, 260), 10100, 0
     for _ in range(150):

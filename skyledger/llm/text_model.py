@@ -32,6 +32,7 @@ _KIND_OF_BYTE = bytes(
     for byte in range(256)
 )
 _WORD_BUCKETS = 256
+_EXAMPLES_AT_ONCE = 1_000
 
 FEATURES = _KIND_COUNT**2 + _WORD_BUCKETS + 5
 
@@ -110,32 +111,36 @@ def train_text_model(
         .groupBy("id", "label")
         .agg(describe(F.min("text")).alias("features"))
         .toArrow()
-        .sort_by("id")
     )
-    outcomes = examples["label"].to_numpy()
+    order = np.argsort(examples["id"].to_numpy())
+    outcomes = examples["label"].to_numpy()[order]
     if len(set(outcomes)) < 2:
         return TextModel(np.zeros(FEATURES), 0.5)
-    matrix = np.frombuffer(b"".join(examples["features"].to_pylist()), np.float32)
-    weights = fit_logistic(matrix.reshape(-1, FEATURES), outcomes, penalty)
-    return TextModel(weights, float(outcomes.mean()))
+    rows = (np.frombuffer(examples["features"][row].as_py(), np.float32) for row in order)
+    matrix = np.fromiter(rows, (np.float32, FEATURES), len(order))
+    return TextModel(fit_logistic(matrix, outcomes, penalty), float(outcomes.mean()))
 
 
 def fit_logistic(matrix: np.ndarray, outcomes: np.ndarray, penalty: float) -> np.ndarray:
     """Ridge logistic regression by damped Newton steps. The last column is the free intercept."""
-    matrix = matrix.astype(np.float64)
+    parts = np.array_split(matrix, len(matrix) // _EXAMPLES_AT_ONCE + 1)
+    blocks = list(zip(parts, np.array_split(outcomes, len(parts))))
     ridge = np.append(np.full(matrix.shape[1] - 1, penalty), 1e-6)
 
     def loss(weights: np.ndarray) -> float:
-        scores = matrix @ weights
+        scores = np.concatenate([part @ weights for part in parts])
         return (np.logaddexp(0, scores) - outcomes * scores).sum() + ridge @ weights**2 / 2
 
     weights = np.zeros(matrix.shape[1])
     while True:
-        chance = (1 + np.tanh(matrix @ weights / 2)) / 2
-        gradient = matrix.T @ (chance - outcomes) + ridge * weights
-        scaled = matrix * np.sqrt(chance * (1 - chance))[:, None]
+        gradient, curvature = ridge * weights, np.diag(ridge)
+        for part, seen in blocks:
+            chance = (1 + np.tanh(part @ weights / 2)) / 2
+            scaled = part * np.sqrt(chance * (1 - chance))[:, None]
+            gradient += (chance - seen) @ part
+            curvature += scaled.T @ scaled
         # Not ``solve``: OpenBLAS's threaded LU can hang in a process that has forked a JVM.
-        step = np.linalg.lstsq(scaled.T @ scaled + np.diag(ridge), gradient)[0]
+        step = np.linalg.lstsq(curvature, gradient)[0]
         while loss(weights - step) > loss(weights):
             step /= 2
         weights = weights - step

@@ -50,10 +50,11 @@ def remove_boilerplate(
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
         return F.array_join(F.transform(staying, lambda place: lines[place]), "\n")
 
-    # As a lambda's argument the split is done once, wherever the optimiser copies this expression.
+    # As a lambda's argument the text is split once, and behind a generator no filter redoes that.
     shortened = F.transform(F.array(F.split(text, "\n")), without_places)[0]
     cleaned = (
         marked.withColumn("shortened", F.when(places.isNotNull(), shortened))
+        .withColumn("shortened", F.explode_outer(F.array("shortened")))
         .withColumn("removed_lines", F.coalesce(F.array_size(places), F.lit(0)))
         .withColumn("emptied", _trimmed(F.col("shortened"), _BLANKS + "\n").eqNullSafe(""))
     )

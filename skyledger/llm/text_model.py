@@ -79,7 +79,7 @@ def train_text_model(
     labels: DataFrame,
     *,
     max_examples: int = 20_000,
-    penalty: float = 0.1,
+    penalty: float = 0.01,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "quality",

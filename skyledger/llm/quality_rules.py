@@ -20,7 +20,7 @@ MAX_REPEAT_PERCENT = 50
 # difference too small to matter even where nearly all documents agree. The constants in the
 # divisors keep one stray symbol or line in a short text from standing out.
 COORDINATES = {
-    "ln(n_words)": 0.3,
+    "ln(n_words)": 0.7,
     "ln(word_chars / n_words)": 0.04,
     "sqrt(n_symbols / (word_chars + 100))": 0.02,
     "sqrt(n_dup_lines / (n_lines + 5))": 0.09,

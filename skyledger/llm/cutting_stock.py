@@ -11,6 +11,8 @@ from collections import Counter
 
 import numpy as np
 
+log = logging.getLogger(__name__)
+
 # The lengths that share one sequence, longest first.
 Pattern = tuple[int, ...]
 
@@ -18,7 +20,6 @@ MAX_PRICINGS = 200
 
 _NOISE = 1e-9
 _LEAST_PIVOT = 1e-7
-_LOG = logging.getLogger(__name__)
 
 
 def plan_patterns(demand: np.ndarray, tolerance: float = 1e-3) -> Counter[Pattern]:
@@ -78,7 +79,7 @@ def solve_relaxation(demand: np.ndarray, tolerance: float) -> list[tuple[Pattern
         if gap <= 2 + tolerance * lower_bound or not sum(map(basis.enter, patterns)):
             break
     else:
-        _LOG.warning("the plan may take up to %.0f sequences more than the best", gap)
+        log.warning("the plan may take up to %.0f sequences more than the best", gap)
     return [(p, uses) for p, uses in zip(basis.patterns, basis.uses.tolist()) if uses > _NOISE]
 
 

@@ -43,7 +43,6 @@ def remove_boilerplate(
     occurrences = staged(line_occurrences(rows.select("key", "site", text.alias("text"))), "lines")
     widespread = widespread_lines(occurrences, min_sites, sketch_bits)
     marked = rows.join(_places_by_document(occurrences, widespread), "key", "left")
-
     places = F.col("places")
 
     def without_places(lines: Column) -> Column:
@@ -123,7 +122,7 @@ def widespread_lines(occurrences: DataFrame, min_sites: int, sketch_bits: int =
 
 
 def _places_by_document(occurrences: DataFrame, widespread: DataFrame) -> DataFrame:
-    """The ``places`` of each document's boilerplate. Few of them are broadcast to the texts."""
+    """The ``places`` of each document's boilerplate. They are broadcast if they are few."""
     hashes = broadcast_if_small(widespread.select("line_hash"))
     places = checkpoint(
         occurrences.join(hashes, "line_hash", "left_semi")

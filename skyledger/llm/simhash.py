@@ -5,8 +5,8 @@ left out of at least one mask. Two fingerprints within the radius therefore agre
 and meet in that table's bucket: no link is missed, and none depends on chance.
 
 The members of a bucket differ only in the bits that its mask leaves out. A crowded bucket is split
-by covering those bits again, which keeps the guarantee and about halves the bits in which
-members can differ. So every comparison happens in a bucket of bounded size.
+by covering those bits again, which keeps the guarantee and about halves the bits in which members
+can differ. So every comparison happens in a bucket of bounded size.
 """
 
 from collections.abc import Iterator
@@ -25,7 +25,10 @@ from skyledger.operators.skew import broadcast_if_small, splittable
 from skyledger.sources.scratch import checkpoint
 
 HASH_SEED = 42
+
+# The number of masks doubles with each bit of the radius.
 MAX_RADIUS = 6
+# A bucket with more distinct fingerprints than this is split.
 MAX_BUCKET = 2_048
 
 _ALL_BITS = (1 << 64) - 1

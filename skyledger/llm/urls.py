@@ -18,7 +18,7 @@ ALLOW, BLOCK = "allow", "block"
 # A trie is broadcast, and holds rules of at most this many characters: about 250,000 usual ones.
 MAX_TRIE_CHARACTERS = 6_000_000
 
-# What is known of a rule that fits, in the order in which it decides between rules.
+# What is known of a rule that fits, in the order that decides between rules: the greatest wins.
 _MATCH = pa.struct(
     {"length": pa.int32(), "host_length": pa.int32(), "verdict": pa.string(), "rule": pa.string()}
 )

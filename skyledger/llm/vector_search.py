@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by an adaptive scan of dimensions within the probed lists.
 
 The queries that probe a list are dealt into blocks, and each block meets each segment of that list
-in one bounded unit of work. Neither side is broadcast. A query's nearest lists
-are searched first, and the radius found there lets all its other lists abandon candidates early.
+in one bounded unit of work. Neither side is broadcast. A query's nearest lists are searched first,
+and the radius found there lets all its other lists abandon candidates early.
 """
 
 import logging
@@ -21,12 +21,13 @@ from skyledger.llm.frames import bounded_sample, constants
 from skyledger.llm.vector_index import Space, VectorIndex, as_matrix, read_segment, usable_vectors
 from skyledger.sources.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 QUERIES_PER_BLOCK = 2_048
 
 _MATCHES = pa.schema(
     {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "probe": pa.int32()}
 )
-_LOG = logging.getLogger(__name__)
 
 
 def search(
@@ -93,7 +94,7 @@ def probes_for_recall(
     truth = _best(index.segments.mapInArrow(compare, from_arrow_schema(_MATCHES)), k)
     needed = truth.agg(F.percentile("probe", recall), F.count("*")).first()
     probes = math.ceil(needed[0] or 0) + 1
-    _LOG.info("%d lists hold %.0f%% of %d true neighbours", probes, 100 * recall, needed[1])
+    log.info("%d lists hold %.0f%% of %d true neighbours", probes, 100 * recall, needed[1])
     return probes
 
 
@@ -128,12 +129,9 @@ def _scan_lists(
         -(-visitors.get(number, 0) // QUERIES_PER_BLOCK) for number in range(len(index.list_sizes))
     )
     blocks, segments = F.get(blocks, "list"), F.get(constants(index.segment_counts), "list")
-    visits = visits.withColumn("block", F.pmod(F.xxhash64("id"), blocks)).withColumn(
-        "segment", F.explode(F.sequence(F.lit(0), segments - 1))
-    )
-    visited = index.segments.where(blocks > 0).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), blocks - 1))
-    )
+    visits = visits.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
+    visits = visits.withColumn("segment", _each_below(segments))
+    visited = index.segments.where(blocks > 0).withColumn("block", _each_below(blocks))
 
     def compare(asking: pa.Table, segment: pa.Table) -> pa.Table:
         asking = asking if len(segment) else asking[:0]
@@ -151,6 +149,10 @@ def _scan_lists(
     return pairs.applyInArrow(compare, from_arrow_schema(_MATCHES))
 
 
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
 def _best(matches: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
     ranked = matches.withColumn("rank", F.row_number().over(nearest_first))

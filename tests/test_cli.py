@@ -48,6 +48,14 @@ def test_revise_compact_and_migrate(spark, run, tmp_path):
     assert rows_of(typed.read(), "hour", "temperature") == {(1, 105): 1}
 
 
+def test_unlisted_stations_are_retired(spark, run, tmp_path):
+    run("convert-all @first @store @progress")
+    (tmp_path / "others").write_text("010014-99999\n")
+    run("retire @store @archive --keep-from 2016 --station-file @others")
+    assert run("yearly-max @store 2018 2018") == []
+    assert run("yearly-max @archive 2018 2018") == [["2018", "010010", "121"]]
+
+
 def test_exported_files_hold_the_revised_hours_and_can_be_converted_again(spark, run, tmp_path):
     for delivery in ("first", "second"):
         run(f"convert @{delivery} @store --years 2018 --stations 010010-99999")

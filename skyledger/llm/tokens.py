@@ -14,7 +14,10 @@ from tokenizers import Tokenizer
 ID_TYPE = np.dtype("<u4")
 
 # How byte-level BPE splits a text before it merges, and the bytes that it spells as themselves.
-_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The atomic group changes no match, and keeps the common cases out of the backtracking engine.
+_BYTE_LEVEL_SPLIT = (
+    r"(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
+)
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 # tiktoken's regex engine gives up on a run of a million like characters.
@@ -42,9 +45,9 @@ def encoder(definition: str, ranks: dict[bytes, int] | None) -> Callable[[str],
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    special = {token.content: at for at, token in tokenizer.get_added_tokens_decoder().items()}
     fast = ranks and tiktoken.Encoding(
-        "byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+        "byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special
     )
 
     def encode(text: str) -> np.ndarray:

@@ -47,7 +47,11 @@ class Gap(NamedTuple):
 
 
 class _Damage(Exception):
-    """The bytes at a position are no intact record."""
+    """The bytes at a position fail a check. A member may have ``inflated`` in part before that."""
+
+    def __init__(self, reason: str, inflated: BinaryIO | None = None):
+        super().__init__(reason)
+        self.inflated = inflated
 
 
 def encode_record(headers: Mapping[str, str | None], block: bytes) -> bytes:
@@ -70,18 +74,22 @@ def salvage(stream: BinaryIO, *, inside_member: bool = False) -> Iterator[Record
     a failed check, the search for the next member or version line goes on one byte further, since a
     damaged length cannot be trusted. Every byte ends up in a record, a gap or an empty member.
     Whatever a member holds is reported with the member's own place.
+
+    A damaged member of many records, such as a file that was compressed as a whole, is a gap too.
+    But the records in it that a block digest vouches for are recovered, with that gap's place.
     """
     size = stream.seek(0, io.SEEK_END)
     position, gap = 0, None
     while position < size:
-        stream.seek(position)
-        is_member = stream.read(len(_GZIP_START)) == _GZIP_START and not inside_member
+        is_member = not inside_member and _is_member(stream, position)
         try:
             found, end = (_read_member if is_member else _read_record)(stream, position)
         except _Damage as damage:
-            gap = gap or Gap(position, 0, str(damage))
-            position = _next_start(stream, position + 1)
-            continue
+            if not (found := _rescue(damage, stream, position)):
+                gap = gap or Gap(position, 0, str(damage))
+                position = _next_start(stream, position + 1)
+                continue
+            end = position + found[0].length
         if gap:
             yield gap._replace(length=position - gap.offset)
         yield from found
@@ -90,6 +98,63 @@ def salvage(stream: BinaryIO, *, inside_member: bool = False) -> Iterator[Record
         yield gap._replace(length=size - gap.offset)
 
 
+def _rescue(damage: _Damage, stream: BinaryIO, start: int) -> list[Record | Gap]:
+    """The proven records of a damaged member and then its gap, or nothing if there are none.
+
+    The gap ends at the next record that the member does not hold. The member is inflated again up
+    to there, since one that breaks off may have swallowed records that follow it.
+    """
+    if not (proven := _proven_records(damage)):
+        return []
+    end = _next_start(stream, start + 1)
+    while end < stream.seek(0, io.SEEK_END) and not _gives_another_record(stream, end, proven):
+        end = _next_start(stream, end + 1)
+    try:
+        inflated, _ = _inflate(stream, start, end)
+    except _Damage as shortened:
+        inflated = shortened.inflated
+    records = [record for record in _records_in(inflated) if _identity(record) in proven]
+    found = [*records, Gap(0, 0, str(damage))]
+    return [item._replace(offset=start, length=end - start) for item in found]
+
+
+def _proven_records(damage: _Damage) -> set[tuple[str, ...]]:
+    """Which inflated records match a digest. One that ends the content falls with the checksum."""
+    if not damage.inflated:
+        return set()
+    size = damage.inflated.seek(0, io.SEEK_END)
+    return {
+        _identity(record)
+        for record in _records_in(damage.inflated)
+        if record.offset + record.length < size
+        and _stated_digest(record.headers)[0] in _DIGEST_ALGORITHMS
+    }
+
+
+def _gives_another_record(stream: BinaryIO, start: int, known: set[tuple[str, ...]]) -> bool:
+    """Whether a seeming start is neither chance nor a ``known`` record stored uncompressed."""
+    try:
+        if _is_member(stream, start):
+            return bool(_read_member(stream, start)[0])
+        (record,), _ = _read_record(stream, start)
+    except _Damage as damage:
+        return bool(_proven_records(damage))
+    return _identity(record) not in known
+
+
+def _records_in(inflated: BinaryIO) -> Iterator[Record]:
+    return (item for item in salvage(inflated, inside_member=True) if isinstance(item, Record))
+
+
+def _identity(record: Record) -> tuple[str, ...]:
+    return record.headers["warc-record-id"], *_stated_digest(record.headers)
+
+
+def _is_member(stream: BinaryIO, position: int) -> bool:
+    stream.seek(position)
+    return stream.read(len(_GZIP_START)) == _GZIP_START
+
+
 def _next_start(stream: BinaryIO, position: int) -> int:
     """Where the next member or version line begins, or else the end of the stream."""
     while True:
@@ -104,22 +169,27 @@ def _next_start(stream: BinaryIO, position: int) -> int:
 
 def _read_member(stream: BinaryIO, start: int) -> tuple[list[Record | Gap], int]:
     """What a gzip member holds, and where it ends."""
+    content, end = _inflate(stream, start, stream.seek(0, io.SEEK_END))
+    found = list(salvage(content, inside_member=True))
+    if found and not any(isinstance(item, Record) for item in found):
+        raise _Damage(found[0].reason)
+    return [item._replace(offset=start, length=end - start) for item in found], end
+
+
+def _inflate(stream: BinaryIO, start: int, limit: int) -> tuple[BinaryIO, int]:
+    """The content of a gzip member that must end by ``limit``, and where it does end."""
     stream.seek(start)
     inflater, content = zlib.decompressobj(wbits=31), io.BytesIO()
     while not inflater.eof:
-        if not (chunk := stream.read(_READ_BYTES)):
-            raise _Damage("truncated member")
+        if not (chunk := stream.read(min(_READ_BYTES, limit - stream.tell()))):
+            raise _Damage("truncated member", content)
         try:
             content.write(inflater.decompress(chunk))
         except zlib.error as error:
-            raise _Damage("corrupt member") from error
+            raise _Damage("corrupt member", content) from error
         if content.tell() > MAX_RECORD_BYTES:
             raise _Damage("oversized member")
-    length = stream.tell() - len(inflater.unused_data) - start
-    found = list(salvage(content, inside_member=True))
-    if found and not any(isinstance(item, Record) for item in found):
-        raise _Damage(found[0].reason)
-    return [item._replace(offset=start, length=length) for item in found], start + length
+    return content, stream.tell() - len(inflater.unused_data)
 
 
 def _read_record(stream: BinaryIO, start: int) -> tuple[list[Record], int]:
@@ -138,7 +208,7 @@ def _read_record(stream: BinaryIO, start: int) -> tuple[list[Record], int]:
         raise _Damage("bad length")
     stream.seek(block_start)
     block = stream.read(block_length)
-    if not _matches(block, headers.get("warc-block-digest", "")):
+    if not _matches(block, *_stated_digest(headers)):
         raise _Damage("bad digest")
     return [Record(start, end - start, headers, block)], end
 
@@ -167,9 +237,14 @@ def _read_headers(stream: BinaryIO, start: int) -> tuple[dict[str, str], int]:
     return headers, start + end + len(RECORD_END)
 
 
-def _matches(block: bytes, labelled_digest: str) -> bool:
+def _stated_digest(headers: Mapping[str, str]) -> tuple[str, str]:
+    """The algorithm and value of a record's block digest, in lower case."""
+    algorithm, _, value = headers.get("warc-block-digest", "").lower().partition(":")
+    return algorithm.replace("-", ""), value
+
+
+def _matches(block: bytes, algorithm: str, stated: str) -> bool:
     """Whether a block has a digest, in base 32 or 16. An unknown algorithm proves nothing wrong."""
-    algorithm, _, stated = labelled_digest.lower().replace("-", "").partition(":")
     if algorithm not in _DIGEST_ALGORITHMS:
         return True
     digest = hashlib.new(algorithm, block).digest()

@@ -73,6 +73,27 @@ def test_a_quoted_record_is_payload_and_a_member_may_hold_many():
     assert [gap.reason for gap in gaps] == ["no version line"]
 
 
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("follows", [b"", record(1), gzip.compress(record(1))], ids=range(3))
+def test_a_file_compressed_as_a_whole_keeps_its_records_up_to_a_break(level, follows):
+    pages = [random.Random(n).randbytes(2_000).hex().encode() for n in range(100)]
+    whole = gzip.compress(b"".join(map(record, range(100), pages)), level)
+    blocks, gaps = findings(whole[: len(whole) // 2] + follows)
+    later, _ = findings(follows)
+    saved = len(blocks) - len(later)
+    assert 44 <= saved <= 50
+    assert blocks == pages[:saved] + later
+    assert gaps
+
+
+def test_only_a_digest_saves_a_record_from_a_damaged_member():
+    unproven = record(1).replace(b"WARC-Block-Digest", b"X-Comment")
+    member = gzip.compress(record(0) + unproven + record(2) + record(3))[:-12]
+    blocks, gaps = findings(member)
+    assert blocks == findings(record(0) + record(2))[0]
+    assert gaps == [Gap(0, len(member), "truncated member")]
+
+
 def test_a_gzip_bomb_is_quarantined(monkeypatch):
     monkeypatch.setattr(warc_format, "MAX_RECORD_BYTES", 10_000)
     blocks, gaps = findings(gzip.compress(bytes(10**6)) + gzip.compress(record(1)))

@@ -10,8 +10,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Bounds the numbers that one step of a scan holds.
-_NUMBERS_AT_ONCE = 2_000_000
+# Bounds on the pairs that one run tests, and on the numbers that one exact measurement holds.
+_PAIRS_AT_ONCE = 250_000
+_NUMBERS_AT_ONCE = 100_000
+# Below this share of pairs, looking each one up costs less than a product over all of them.
+_FEW_ALIVE = 0.1
 # The error of a rotated single-precision vector, relative to its length, is far below this.
 _ROUNDING = 1e-5
 
@@ -23,6 +26,11 @@ class Vectors(NamedTuple):
     originals: np.ndarray
     blocks: list[np.ndarray]
 
+    def between(self, first: int, last: int) -> "Vectors":
+        """The rows from ``first`` up to but not including ``last``."""
+        blocks = [block[first:last] for block in self.blocks]
+        return Vectors(self.ids[first:last], self.originals[first:last], blocks)
+
 
 class Matches(NamedTuple):
     """Pairs of a query's row and a candidate's id, with their exact distance."""
@@ -41,33 +49,81 @@ def scan(
     measured on the original vectors in double precision. A candidate with the query's id is
     skipped.
     """
-    dimensions = queries.originals.shape[1]
-    longest_run = max(_NUMBERS_AT_ONCE // (len(queries.ids) * dimensions), 1)
+    longest_run = max(_PAIRS_AT_ONCE // len(queries.ids), 1)
     slack = _ROUNDING * np.linalg.norm(np.hstack(queries.blocks).astype(np.float64), axis=1)
     best = Matches(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
     radii, first, read = radii.copy(), 0, 0
     while first < len(candidates.ids):
         last = first + min(max(first, 4 * k), longest_run)
-        rows, columns = np.nonzero(queries.ids[:, None] != candidates.ids[None, first:last])
-        columns += first
-        partial, seen = np.zeros(len(rows)), 0
+        run = candidates.between(first, last)
         reach = (radii * (1 + _ROUNDING) + slack) ** 2
-        for query_block, candidate_block in zip(queries.blocks, candidates.blocks):
-            differences = query_block.take(rows, axis=0) - candidate_block.take(columns, axis=0)
-            partial += np.einsum("ij,ij->i", differences, differences)
-            read += differences.size
-            seen += query_block.shape[1]
-            allowed = min(seen / dimensions * (1 + caution / seen**0.5) ** 2, 1)
-            # A sum that overflowed single precision rejects nothing.
-            alive = np.flatnonzero((partial <= allowed * reach[rows]) | ~np.isfinite(partial))
-            rows, columns, partial = rows[alive], columns[alive], partial[alive]
-        apart = queries.originals[rows].astype(np.float64) - candidates.originals[columns]
-        found = (rows, candidates.ids[columns], np.sqrt((apart * apart).sum(axis=1)))
+        with np.errstate(over="ignore", invalid="ignore"):
+            rows, columns, read_in_run = _survivors(queries, run, reach, caution)
+        distances = _distances(queries.originals, run.originals, rows, columns)
+        near = distances <= radii[rows]
+        found = (rows[near], run.ids[columns[near]], distances[near])
         best = _nearest(Matches(*map(np.concatenate, zip(best, found))), k, radii)
-        first = last
+        first, read = last, read + read_in_run
     return best, read
 
 
+def _survivors(
+    queries: Vectors, run: Vectors, reach: np.ndarray, caution: float
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """The pairs of a query's and a candidate's row that no test rejects, and the dimensions read.
+
+    While many pairs are alive, a block is applied to all of them by one matrix product. After that
+    only the pairs that are left are looked up.
+    """
+    seen = np.cumsum([block.shape[1] for block in queries.blocks])
+    allowed = np.minimum(seen / seen[-1] * (1 + caution / seen**0.5) ** 2, 1)
+    steps = zip(queries.blocks, run.blocks, allowed)
+
+    alive = queries.ids[:, None] != run.ids
+    partial, read = np.zeros(alive.shape), 0
+    for query_block, run_block, share in steps:
+        partial += _squared_distances(query_block, run_block)
+        read += alive.size * query_block.shape[1]
+        alive &= _may_be_near(partial, share * reach[:, None])
+        if np.count_nonzero(alive) < _FEW_ALIVE * alive.size:
+            break
+
+    places = np.flatnonzero(alive)
+    (rows, columns), partial = np.divmod(places, len(run.ids)), partial.take(places)
+    for query_block, run_block, share in steps:
+        differences = query_block.take(rows, axis=0) - run_block.take(columns, axis=0)
+        partial += np.einsum("ij,ij->i", differences, differences)
+        read += differences.size
+        left = np.flatnonzero(_may_be_near(partial, share * reach[rows]))
+        rows, columns, partial = rows[left], columns[left], partial[left]
+    return rows, columns, read
+
+
+def _may_be_near(partial: np.ndarray, bound: np.ndarray) -> np.ndarray:
+    """The hypothesis test. A sum that overflowed single precision rejects nothing."""
+    return (partial <= bound) | ~np.isfinite(partial)
+
+
+def _squared_distances(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """From each row of ``one`` to each of ``other``, in double precision against cancellation."""
+    one, other = one.astype(np.float64), other.astype(np.float64)
+    left = np.column_stack([-2 * one, np.vecdot(one, one), np.ones(len(one))])
+    right = np.column_stack([other, np.ones(len(other)), np.vecdot(other, other)])
+    return left @ right.T
+
+
+def _distances(
+    queries: np.ndarray, candidates: np.ndarray, rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    """The exact distances of some pairs, in bounded steps since all of a run may have survived."""
+    distances = np.empty(len(rows))
+    step = max(_NUMBERS_AT_ONCE // queries.shape[1], 1)
+    for some in (slice(at, at + step) for at in range(0, len(rows), step)):
+        apart = queries[rows[some]].astype(np.float64) - candidates[columns[some]]
+        distances[some] = np.sqrt((apart * apart).sum(axis=1))
+    return distances
+
+
 def _nearest(matches: Matches, k: int, radii: np.ndarray) -> Matches:
     """The ``k`` best matches of each query. Shrinks the radius of every query that has so many."""
     order = np.lexsort((matches.ids, matches.distances, matches.query_rows))

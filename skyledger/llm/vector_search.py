@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by an adaptive scan of dimensions within the probed lists.
 
 The queries that probe a list are dealt into blocks, and each block meets each segment of that list
-in one bounded unit of work. Neither side is broadcast. A query's nearest lists are searched first,
+in one bounded unit of work. The blocks are counted first. Few are broadcast, so that the index is
+read in place; many meet their segments in a shuffle. A query's nearest lists are searched first,
 and the radius found there lets all its other lists abandon candidates early.
 """
 
@@ -19,12 +20,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from skyledger.llm.dimension_scan import Vectors, scan
 from skyledger.llm.frames import bounded_sample, constants
 from skyledger.llm.vector_index import Space, VectorIndex, as_matrix, read_segment, usable_vectors
+from skyledger.operators import skew
 from skyledger.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
 QUERIES_PER_BLOCK = 2_048
 
+# So many numbers of a vector count as one row towards the bound on a broadcast.
+_NUMBERS_PER_NARROW_ROW = 8
+
 _MATCHES = pa.schema(
     {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "probe": pa.int32()}
 )
@@ -85,7 +90,7 @@ def probes_for_recall(
     probe_of_list = np.argsort(index.space.nearest_lists(vectors), axis=1).astype(np.int32)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segment in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        for segment in _single_rows(batches):
             radii = np.full(len(asking.ids), math.inf)
             (rows, ids, scores), _ = scan(asking, read_segment(segment), k, radii, math.inf)
             probes = probe_of_list[rows, segment["list"][0].as_py()]
@@ -124,29 +129,39 @@ def _scan_lists(
 ) -> DataFrame:
     """For each visit of a query to a ``list``, up to ``k`` matches in each of its segments."""
     dimensions = len(index.space.rotation)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for unit in _single_rows(batches):
+            asking = pa.RecordBatch.from_struct_array(unit["asking"][0].values)
+            vectors = as_matrix(asking["vector"], dimensions)
+            block = Vectors(asking["id"].to_numpy(), vectors, Space(**space.value).blocks(vectors))
+            radii, probes = asking["radius"].to_numpy(), asking["probe"].to_numpy()
+            (rows, ids, scores), _ = scan(block, read_segment(unit), k, radii, caution)
+            yield pa.record_batch([block.ids[rows], ids, scores, probes[rows]], schema=_MATCHES)
+
+    return _units(index, visits).mapInArrow(compare, from_arrow_schema(_MATCHES))
+
+
+def _units(index: VectorIndex, visits: DataFrame) -> DataFrame:
+    """A row for each segment and each block of the queries that are ``asking`` its list."""
     visitors = dict(visits.groupBy("list").count().collect())
     blocks = constants(
         -(-visitors.get(number, 0) // QUERIES_PER_BLOCK) for number in range(len(index.list_sizes))
     )
     blocks, segments = F.get(blocks, "list"), F.get(constants(index.segment_counts), "list")
-    visits = visits.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-    visits = visits.withColumn("segment", _each_below(segments))
-    visited = index.segments.where(blocks > 0).withColumn("block", _each_below(blocks))
-
-    def compare(asking: pa.Table, segment: pa.Table) -> pa.Table:
-        asking = asking if len(segment) else asking[:0]
-        rows, ids, scores = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-        if len(asking):
-            vectors = as_matrix(asking["vector"], dimensions)
-            block = Vectors(asking["id"].to_numpy(), vectors, Space(**space.value).blocks(vectors))
-            radii = asking["radius"].to_numpy()
-            (rows, ids, scores), _ = scan(block, read_segment(segment), k, radii, caution)
-        query_ids, probes = asking["id"].take(rows), asking["probe"].take(rows)
-        return pa.table([query_ids, ids, scores, probes], schema=_MATCHES)
-
-    unit = ("list", "segment", "block")
-    pairs = visits.groupBy(*unit).cogroup(visited.groupBy(*unit))
-    return pairs.applyInArrow(compare, from_arrow_schema(_MATCHES))
+    asking = F.collect_list(F.struct("id", "vector", "radius", "probe")).alias("asking")
+    dealt = visits.groupBy("list", F.pmod(F.xxhash64("id"), blocks).alias("block")).agg(asking)
+    visited = index.segments.where(F.col("list").isin(list(visitors)))
+    weight = len(index.space.rotation) // _NUMBERS_PER_NARROW_ROW + 1
+    if sum(visitors.values()) * weight <= skew.MAX_BROADCAST_ROWS:
+        return visited.join(F.broadcast(dealt), "list")
+    dealt = dealt.withColumn("segment", _each_below(segments)).hint("merge")
+    visited = visited.withColumn("block", _each_below(blocks))
+    return visited.join(dealt, ["list", "segment", "block"])
+
+
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
 
 
 def _each_below(count: Column) -> Column:

@@ -3,10 +3,11 @@ import math
 import numpy as np
 import pytest
 
-from skyledger.llm import vector_search
+from skyledger.llm import dimension_scan, vector_search
 from skyledger.llm.dimension_scan import Vectors, scan
 from skyledger.llm.vector_index import Space, build_index
 from skyledger.llm.vector_search import search
+from skyledger.operators import skew
 from tests.llm.building import table, with_clashes
 
 SCHEMA = "vec_id long, embedding array<float>"
@@ -46,6 +47,19 @@ def test_the_scan_finds_the_nearest_from_a_part_of_the_dimensions(caution, most_
         assert list(matches.ids[matches.query_rows == query]) == list(distances)[:10]
 
 
+@pytest.mark.parametrize("few_alive", [0, 0.1, 2])
+def test_tight_clusters_far_from_the_centre_are_ranked_exactly(monkeypatch, few_alive):
+    monkeypatch.setattr(dimension_scan, "_FEW_ALIVE", few_alive)
+    monkeypatch.setattr(dimension_scan, "_NUMBERS_AT_ONCE", 500)
+    vectors = clustered(1_000, 1e-5) * 1e6
+    space = Space(np.zeros((1, 64)), np.eye(64), 24)
+    everyone = Vectors(np.arange(1_000), vectors, space.blocks(vectors))
+    matches, _ = scan(everyone.between(0, 20), everyone, 5, np.full(20, np.inf), math.inf)
+    for query in range(20):
+        expected = list(true_neighbours(vectors, query))[:5]
+        assert list(matches.ids[matches.query_rows == query]) == expected
+
+
 @pytest.mark.parametrize("spread", [0.5, 50])
 def test_recall_is_high_and_scores_are_exact(spark, spread):
     vectors = clustered(4_000, spread)
@@ -62,7 +76,9 @@ def test_recall_is_high_and_scores_are_exact(spark, spread):
     assert hits >= 0.93 * 4_000
 
 
-def test_a_flood_of_one_vector_is_split_and_ties_go_to_small_ids(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast", [0, 10**6])
+def test_a_flood_of_one_vector_is_split_and_ties_go_to_small_ids(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast)
     monkeypatch.setattr(vector_search, "QUERIES_PER_BLOCK", 4)
     vectors = clustered(600, 0.5)
     vectors[:300] = vectors[0]

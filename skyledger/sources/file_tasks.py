@@ -17,6 +17,9 @@ from pyarrow import fs as arrow_fs
 PART = "part-[0-9]+"
 MAX_NAME_BYTES = 255
 
+# An encoded path is cut into nested names of this length, and each of them has this prefix.
+ENCODED, ENCODED_LENGTH = "%~", 200
+
 # The Hadoop schemes that a Python worker can open by itself, with Arrow's name for each.
 _ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
 
@@ -73,8 +76,18 @@ def _open_folder(folder: str) -> tuple[arrow_fs.FileSystem, str]:
     )
 
 
-def probe(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add whether each ``name`` is ``found``, whole or in parts, and a whole file's ``size``."""
+def _spare_name(name: str, suffix: str) -> str:
+    """The encoded name of a file whose own is taken by a folder, or lies below another file."""
+    path, ending = re.fullmatch(f"(?s)(.*?)({re.escape(suffix)}(?:/{PART})?)", name).groups()
+    pieces = re.findall(f".{{1,{ENCODED_LENGTH}}}", quote(path, safe="").replace(".", "%2E"))
+    return "/".join(ENCODED + piece for piece in pieces) + ending
+
+
+def probe(folder: str, suffix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add whether each ``name`` is ``found``, whole or in parts, and a whole file's ``size``.
+
+    A file that is found only under its spare name gets that as its ``name``.
+    """
     storage, root = _open_folder(folder)
 
     def look_up(name: str) -> tuple[bool, int | None]:
@@ -87,11 +100,14 @@ def probe(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         visible = [child.base_name for child in inside if child.base_name[0] not in "_."]
         return bool(visible) and all(re.fullmatch(PART, child) for child in visible), None
 
+    def locate(name: str) -> tuple[str, bool, int | None]:
+        tried = ((place, *look_up(place)) for place in (name, _spare_name(name, suffix)))
+        return next(filter(itemgetter(1), tried), (name, False, None))
+
+    answer = pa.struct({"name": pa.string(), "found": pa.bool_(), "size": pa.int64()})
     for batch in batches:
-        answers = [look_up(name) for name in batch["name"].to_pylist()]
-        found = pa.array([found for found, _ in answers], pa.bool_())
-        sizes = pa.array([size for _, size in answers], pa.int64())
-        yield batch.append_column("found", found).append_column("size", sizes)
+        answers = pa.array([locate(name) for name in batch["name"].to_pylist()], answer)
+        yield pa.RecordBatch.from_struct_array(answers).add_column(0, "file_path", batch.column(0))
 
 
 def read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,24 +129,36 @@ def _text_per_file(batch: pa.RecordBatch) -> Iterator[tuple[str, str]]:
 
 
 def write_files(
-    folder: str, pack: Callable[[bytes], bytes], batches: Iterator[pa.RecordBatch]
+    folder: str, suffix: str, pack: Callable[[bytes], bytes], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Write each run of ``text`` under its ``name``, as the bytes that ``pack`` makes of it."""
+    """Write each run of ``text`` under its ``name``, as the bytes that ``pack`` makes of it.
+
+    Where one name is a folder of another, the file that comes second goes under its spare name.
+    """
     storage, root = _open_folder(folder)
     pieces = itertools.chain.from_iterable(map(_text_per_file, batches))
     for name, group in itertools.groupby(pieces, key=itemgetter(0)):
-        target = f"{root}/{name}"
-        if storage.get_file_info(target).is_file:
-            continue
         text = "".join(piece for _, piece in group)
         if text.startswith(_BYTE_ORDER_MARK):
             # Readers drop the first mark of a file, and this one belongs to the line.
             text = _BYTE_ORDER_MARK + text
-        # A hidden draft is renamed into place, so a task that dies leaves no half file.
-        parent = posixpath.dirname(target)
-        draft = f"{parent}/.draft-{uuid.uuid4().hex}"
-        storage.create_dir(parent)
-        with storage.open_output_stream(draft, compression=None) as stream:
-            stream.write(pack(text.encode()))
-        storage.move(draft, target)
+        content = pack(text.encode())
+        try:
+            _write_unless_present(storage, f"{root}/{name}", content)
+        except (FileExistsError, IsADirectoryError, NotADirectoryError):
+            if name.startswith(ENCODED):
+                raise
+            _write_unless_present(storage, f"{root}/{_spare_name(name, suffix)}", content)
     return iter(())
+
+
+def _write_unless_present(storage: arrow_fs.FileSystem, target: str, content: bytes) -> None:
+    """A hidden draft is renamed into place, so a task that dies leaves no half file."""
+    if storage.get_file_info(target).is_file:
+        return
+    parent = posixpath.dirname(target)
+    draft = f"{parent}/.draft-{uuid.uuid4().hex}"
+    storage.create_dir(parent)
+    with storage.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    storage.move(draft, target)

@@ -14,6 +14,7 @@ from skyledger.operators.skew import broadcast_if_small
 from skyledger.schema import FILE_SCHEMA
 from skyledger.sources import file_tasks, filesystem
 from skyledger.sources.empty import empty_frame
+from skyledger.sources.file_tasks import ENCODED, ENCODED_LENGTH
 from skyledger.sources.scratch import checkpoint, new_folder
 from skyledger.sources.tables import TABLE_SCHEMAS
 
@@ -30,15 +31,14 @@ FILES_PER_TASK = 256
 SMALL_FILE_BYTES = 16 * 2**20
 
 # A path that Hadoop would hide, misread or try to decompress, or that would lead out of the
-# folder, is written under a percent-encoded name with this prefix. So is one that is too long for
-# a file system, which is then spread over nested folders.
-_ENCODED = "%~"
+# folder, is written under a percent-encoded name. So is one that is too long for a file system,
+# which is then spread over nested folders.
 _NEEDS_ENCODING = "|".join(
     [
         r"(\A|/)([._/]|part-|\z)",
         r"[\x00-\x1f:\\]",
         r"\.(_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)(/|\z)",
-        rf"\A{_ENCODED}",
+        rf"\A{ENCODED}",
     ]
 )
 
@@ -73,7 +73,7 @@ class RawFolder:
                 "file_path", "name", "listed IS NOT NULL AS found", "bigint(NULL) AS size"
             )
         schema = f"{FILE_SCHEMA}, found boolean, size bigint"
-        return names.mapInArrow(partial(file_tasks.probe, self.path), schema)
+        return names.mapInArrow(partial(file_tasks.probe, self.path, self.suffix), schema)
 
     def files(self) -> DataFrame:
         """``file_path``, ``name`` and ``modified_at`` of every file that has content."""
@@ -195,12 +195,13 @@ class RawFolder:
             part = F.floor((F.greatest("line_no", F.lit(1)) - 1) / lines_per_part)
             suffix = F.when(F.col("in_parts"), F.format_string("/part-%08d", part)).otherwise("")
             name = F.concat(name, suffix)
+        write_files = partial(file_tasks.write_files, self.path, self.suffix, pack)
         (
             lines.select(name.alias("name"), "line_no", "line")
             .repartition("name")
             .sortWithinPartitions("name", "line_no")
             .select("name", F.coalesce(F.concat("line", F.lit("\n")), F.lit("")).alias("text"))
-            .mapInArrow(partial(file_tasks.write_files, self.path, pack), "name string")
+            .mapInArrow(write_files, "name string")
             .write.format("noop")
             .mode("append")
             .save()
@@ -232,16 +233,16 @@ class RawFolder:
 
     def _file_path(self) -> Column:
         name = F.left("name", F.length("name") - len(self.suffix)) if self.suffix else F.col("name")
-        encoded = F.regexp_replace(name, rf"(\A|/){_ENCODED}", "")
-        decoded = F.try_url_decode(F.when(name.startswith(_ENCODED), encoded))
+        encoded = F.regexp_replace(name, rf"(\A|/){ENCODED}", "")
+        decoded = F.try_url_decode(F.when(name.startswith(ENCODED), encoded))
         return F.coalesce(decoded, name).alias("file_path")
 
     def _name_on_disk(self) -> Column:
         path, room = F.col("file_path"), file_tasks.MAX_NAME_BYTES - len(self.suffix)
         encoded = F.replace(F.url_encode(path), F.lit("."), F.lit("%2E"))
-        nested = F.regexp_replace(encoded, "(.{200})(?=.)", f"$1/{_ENCODED}")
+        nested = F.regexp_replace(encoded, f"(.{{{ENCODED_LENGTH}}})(?=.)", f"$1/{ENCODED}")
         needs_encoding = path.rlike(_NEEDS_ENCODING) | (F.octet_length(path) > room)
-        name = F.when(needs_encoding, F.concat(F.lit(_ENCODED), nested)).otherwise(path)
+        name = F.when(needs_encoding, F.concat(F.lit(ENCODED), nested)).otherwise(path)
         return F.concat(name, F.lit(self.suffix))
 
 

@@ -3,6 +3,7 @@ import os
 from datetime import UTC, datetime
 from functools import reduce
 
+import pytest
 from pyspark.sql import DataFrame
 
 from skyledger.session import scoped_settings
@@ -43,6 +44,16 @@ def test_a_name_too_long_for_the_file_system_survives_too(spark, tmp_path):
     assert rows_of(scanned(raw, raw.probe(lines))) == rows_of(lines, "file_path", "line")
 
 
+@pytest.mark.parametrize("paths", [("a.b", "a.b/c+d", "a.b/e/f"), ("a.b/e/f", "a.b/e", "a.b")])
+def test_a_path_may_be_a_folder_of_another(spark, tmp_path, paths):
+    lines = frame(spark, "raw_lines", numbered({path: [path] for path in paths}))
+    raw = RawFolder(spark, str(tmp_path))
+    for some in (lines.where(lines.file_path == paths[0]), lines, lines):
+        raw.write(some)
+    assert rows_of(raw.read()) == rows_of(lines, "file_path", "line")
+    assert rows_of(scanned(raw, raw.probe(lines))) == rows_of(raw.read())
+
+
 def test_storage_that_only_the_session_reaches_is_probed_and_read(spark, tmp_path):
     files = FILES | {"2018/a 100%+é#?-1-2018": [line()]}
     mount = {"fs.viewfs.mounttable.deliveries.link./raw": f"file:{write_files(tmp_path, files)}"}

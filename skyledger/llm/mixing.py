@@ -5,24 +5,22 @@ released at slot floor(j / w) and is due before slot ceil((j + 1) / w). Each slo
 released block with the earliest deadline. After any t slots, every source has then had w * t
 blocks, give or take less than one.
 
-With rational weights the schedule repeats. So one period is worked out, whatever the size of the
-corpus, and every document finds its slot by arithmetic on its rank.
+Weights are never rounded. :mod:`skyledger.llm.pfair` works the schedule out on Spark, until it
+repeats or the last block is due, and every document finds its block by its rank.
 """
 
 import enum
-import heapq
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Mapping
 from fractions import Fraction
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm import pfair
 from skyledger.llm.frames import constants, uniform, unwrap, with_rank, wrap
+from skyledger.operators.skew import broadcast_if_small
 
-# Weights are exact if their common denominator is at most this, and are rounded to it otherwise.
-MAX_PERIOD = 100_000
 MAX_NAMED_SOURCES = 1_000
 
 SCHEDULE_COLUMNS = ("weight", "epoch", "block", "release", "deadline", "slot", "position")
@@ -63,7 +61,8 @@ def mix_sources(
     No document is lost: a surplus one has a slot beyond the end, and one whose source has no weight
     has a null slot. A null source is the source ``None``. Texts are not looked at. Repeated rows
     and rows with a null id each get a place; those with equal ids follow each other in any order.
-    An empty table gives an empty one.
+    An empty table gives an empty one. Surplus blocks get their exact slots too, so a source with a
+    billionth of the weight makes for a schedule of a billion slots.
     """
     if block_size < 1 or epochs < 1:
         raise ValueError("block_size and epochs must be at least 1")
@@ -71,7 +70,8 @@ def mix_sources(
     if len(names) > MAX_NAMED_SOURCES:
         raise ValueError(f"name at most {MAX_NAMED_SOURCES} sources, and pool the others")
     shares = period_shares([*(weights[name] for name in names), weights.get(Sources.OTHERS, 0)])
-    period = pfair_period(shares)
+    weighted = [group for group, share in enumerate(shares) if share]
+    tiers = pfair.Tiers([shares[group] for group in weighted], [1] * len(weighted))
 
     rows = wrap(
         documents,
@@ -81,26 +81,24 @@ def mix_sources(
     )
     counted = dict(rows.groupBy("group").agg(F.array(F.count("*"), F.sum("size"))).collect())
     counts, sizes = zip(*(counted.get(group, (0, 0)) for group in range(len(shares))))
+    blocks = [-(-sizes[group] * epochs // block_size) for group in weighted]
+    with_slots = _slot_finder(documents.sparkSession, tiers, blocks)
+    sources = documents.sparkSession.createDataFrame(
+        [(group, tier, 0, shares[group] / tiers.period) for tier, group in enumerate(weighted)],
+        "group int, tier int, member long, weight double",
+    )
     if slots is None:
-        slots = _first_idle_slot(period, shares, [-(-n * epochs // block_size) for n in sizes])
-
-    def of_source(values: Iterable[int]) -> Column:
-        return F.get(constants(values), "group")
+        lacking = with_slots(sources.withColumn("block", F.get(constants(blocks), "tier")))
+        slots = lacking.agg(F.min("slot")).first()[0] or 0
 
-    turns = documents.sparkSession.createDataFrame(
-        period, "group long, turn long, release long, deadline long, slot long"
-    )
-    elapsed = F.expr("block div share") * len(period)
     scheduled = (
         with_rank(rows, list(counts))
+        .join(F.broadcast(sources), "group", "left")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-        .withColumn("rank", F.col("rank") + F.col("epoch") * of_source(sizes))
+        .withColumn("rank", F.col("rank") + F.col("epoch") * F.get(constants(sizes), "group"))
         .withColumn("block", F.expr(f"rank div {block_size:d}"))
-        .withColumn("share", F.nullif(of_source(shares), F.lit(0)))
-        .withColumn("turn", F.col("block") % F.col("share"))
-        .join(F.broadcast(turns), ["group", "turn"], "left")
-        .withColumns({time: F.col(time) + elapsed for time in ("release", "deadline", "slot")})
-        .withColumn("weight", of_source(shares) / max(len(period), 1))
+        .transform(with_slots)
+        .withColumn("weight", F.coalesce("weight", F.lit(0.0)))
         .withColumn("position", F.col("slot") * block_size + F.col("rank") % block_size)
         .withColumn("selected", F.coalesce(F.col("slot") < slots, F.lit(False)))
         .where(F.col("selected") | (F.col("epoch") == 0))
@@ -149,42 +147,49 @@ def tempered_blocks(
 
 
 def period_shares(weights: list[float]) -> list[int]:
-    """The slots per period for each weight. Every positive weight gets at least one."""
+    """The slots per period for each weight: the smallest whole numbers in the same proportions."""
     if not all(math.isfinite(weight) and weight >= 0 for weight in weights):
         raise ValueError("weights must be finite and not negative")
-    total = sum(weights) or 1
-    fractions = [Fraction(weight / total).limit_denominator(MAX_PERIOD) for weight in weights]
-    period = min(math.lcm(*(fraction.denominator for fraction in fractions)), MAX_PERIOD)
-    if any(weight and not fraction for weight, fraction in zip(weights, fractions)):
-        period = MAX_PERIOD
-    return [max(round(weight / total * period), int(weight > 0)) for weight in weights]
-
-
-def pfair_period(shares: list[int]) -> pd.DataFrame:
-    """One period of the schedule: whose ``turn`` each ``slot`` is, and that block's window."""
-    length = sum(shares)
-    waiting = [(0, group, 0) for group, share in enumerate(shares) if share]
-    released, turns = [], []
-    for slot in range(length):
-        while waiting and waiting[0][0] <= slot:
-            release, group, turn = heapq.heappop(waiting)
-            deadline = -(-(turn + 1) * length // shares[group])
-            heapq.heappush(released, (deadline, group, turn, release))
-        deadline, group, turn, release = heapq.heappop(released)
-        turns.append((group, turn, release, deadline, slot))
-        heapq.heappush(waiting, ((turn + 1) * length // shares[group], group, turn + 1))
-    return pd.DataFrame(turns, columns=["group", "turn", "release", "deadline", "slot"])
-
-
-def _first_idle_slot(period: pd.DataFrame, shares: list[int], blocks: list[int]) -> int:
-    """The first slot that asks a source for a block beyond those it has."""
-    slot_of = dict(zip(zip(period["group"], period["turn"]), period["slot"]))
-    idle = (
-        count // share * len(period) + slot_of[group, count % share]
-        for group, (share, count) in enumerate(zip(shares, blocks))
-        if share
-    )
-    return min(idle, default=0)
+    fractions = [_fraction(weight) for weight in weights]
+    scale = math.lcm(*(fraction.denominator for fraction in fractions))
+    shares = [int(fraction * scale) for fraction in fractions]
+    common = math.gcd(*shares) or 1
+    return [share // common for share in shares]
+
+
+def _fraction(weight: float) -> Fraction:
+    """A short fraction that is the very same number as a float, such as 3/10 for 0.3."""
+    if weight == int(weight):
+        return Fraction(int(weight))
+    weight, denominator = float(weight), 10
+    while float(fraction := Fraction(weight).limit_denominator(denominator)) != weight:
+        denominator *= 10
+    return fraction
+
+
+def _slot_finder(
+    spark: SparkSession, tiers: pfair.Tiers, blocks: list[int]
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds the window and ``slot`` of a ``block`` of a ``tier``'s ``member``.
+
+    It knows so many ``blocks`` for the members of each tier, and the first that any source lacks.
+    """
+    due = [tiers.deadline(tier, count - 1) for tier, count in enumerate(blocks)]
+    lacking = min((tiers.deadline(tier, count) for tier, count in enumerate(blocks)), default=0)
+    length = min(tiers.period, max([lacking, *due]))
+    wanted = [min(share, count + 1) for share, count in zip(tiers.shares, blocks)]
+    turns = broadcast_if_small(pfair.schedule(spark, tiers, length, wanted))
+    elapsed = F.expr("block div turns") * length
+
+    def with_slots(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("turns", F.get(constants(wanted), "tier"))
+            .withColumn("turn", F.col("block") % F.col("turns"))
+            .join(turns, ["tier", "member", "turn"], "left")
+            .withColumns({time: F.col(time) + elapsed for time in ("release", "deadline", "slot")})
+        )
+
+    return with_slots
 
 
 def _size(size_column: str | None) -> Column:

@@ -1,10 +1,13 @@
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from skyledger.llm import mixing
+from skyledger.llm import mixing, pfair
 from skyledger.llm.mixing import Sources, mix_sources
 from tests.building import rows_of
 from tests.llm.building import document, documents, odd_rows, with_clashes
@@ -15,15 +18,33 @@ def corpus(spark, **sizes):
     return documents(spark, [document(i, "text", source=name) for i, name in enumerate(sources)])
 
 
+def large_corpus(spark, sizes):
+    sources = spark.createDataFrame(list(sizes.items()), "source string, size long")
+    numbered = sources.select("source", F.explode(F.sequence(F.lit(1), "size")).alias("number"))
+    return numbered.select(F.xxhash64("source", "number").alias("doc_id"), "source")
+
+
+def largest_deviation(mix, weights):
+    """The most blocks that any source is ahead of its weight or behind it, over all prefixes."""
+    total, largest = sum(weights.values()), 0
+    for source, slots in mix.groupby("source")["slot"]:
+        slots, weight = np.unique(slots), weights[source] / total
+        behind = weight * slots - np.arange(len(slots))
+        largest = max(largest, behind.max(), (1 - weight - behind).max())
+    return largest
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 60), min_size=1, max_size=9))
 def test_every_prefix_of_a_period_is_within_one_block_of_every_weight(shares):
-    period, given_so_far = mixing.pfair_period(shares), Counter()
+    shares = [share for share in shares if share]
+    turns = pfair.Tiers(shares, [1] * len(shares)).turns(0, sum(shares), [0] * len(shares))
+    period, given_so_far = pd.DataFrame(turns, columns=pfair.TURN_COLUMNS), Counter()
     assert len(period) == sum(shares)
     for turn in period.itertuples():
         assert turn.release <= turn.slot < turn.deadline
-        assert turn.turn == given_so_far[turn.group]
-        given_so_far[turn.group] += 1
+        assert turn.turn == given_so_far[turn.tier]
+        given_so_far[turn.tier] += 1
         for group, share in enumerate(shares):
             assert abs(given_so_far[group] * len(period) - share * (turn.slot + 1)) < len(period)
 
@@ -31,7 +52,7 @@ def test_every_prefix_of_a_period_is_within_one_block_of_every_weight(shares):
 def test_simple_weights_are_exact_and_tiny_ones_are_not_lost():
     assert mixing.period_shares([0.5, 0.3, 0.2, 0]) == [5, 3, 2, 0]
     assert mixing.period_shares([1 / 3, 2 / 3]) == [1, 2]
-    assert mixing.period_shares([1, 1e-9]) == [mixing.MAX_PERIOD, 1]
+    assert mixing.period_shares([1, 1e-9]) == [10**9, 1]
     with pytest.raises(ValueError):
         mixing.period_shares([1, -1])
 
@@ -51,6 +72,24 @@ def test_the_mix_follows_the_weights_until_a_source_runs_out(spark):
     assert seen["b"] == 120
 
 
+def test_a_long_mix_takes_every_document_and_stays_within_one_block(spark):
+    sizes = {"hot": 200_003, "b": 49_999} | {f"site{i}": 3 + i for i in range(20)}
+    slots = sum(sizes.values())
+    mixed = mix_sources(large_corpus(spark, sizes), sizes, block_size=1, slots=slots)
+    mix = mixed.where("selected").select("source", "slot").toArrow().to_pandas()
+    assert np.array_equal(np.sort(mix["slot"]), np.arange(slots))
+    assert largest_deviation(mix, sizes) < 1
+
+
+def test_weights_without_a_short_period_are_followed(spark):
+    weights = {name: size**0.7 for name, size in zip("abcd", (300, 70, 20, 11))}
+    mix = mix_sources(corpus(spark, a=300, b=70, c=20, d=11), weights, block_size=1).toPandas()
+    assert mix["slot"].nunique() == 401
+    assert sorted(mix["slot"][mix["selected"]]) == list(range(mix["selected"].sum()))
+    assert mix["selected"][mix["source"] == "d"].all()
+    assert largest_deviation(mix, weights) < 1
+
+
 def test_a_short_source_is_repeated_only_as_often_as_allowed(spark):
     mixed = mix_sources(
         corpus(spark, a=50, b=4), {"a": 1, "b": 1}, block_size=1, slots=40, epochs=3

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.frames import staged
 from skyledger.llm.lines import without_boilerplate
-from skyledger.llm.mixing import mixed_documents, tempered_blocks
+from skyledger.llm.mixing import mixed_documents, natural_length, tempered_blocks
 from skyledger.llm.packing import pack_documents
 from skyledger.llm.plans import quality_model, read_corpus_table, with_checksum
 from skyledger.llm.quality_classifier import keep_good_documents
@@ -49,7 +49,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null source is a source. Each row appears at most once, whatever its id and text.
     """
     blocks = tempered_blocks(docs)
-    return mixed_documents(docs, blocks, slots=sum(blocks.values()))
+    return mixed_documents(docs, blocks, slots=natural_length(blocks))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,11 +1,12 @@
 """Small DataFrame tools that the corpus operators share."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from skyledger.operators.skew import broadcast_if_small
 from skyledger.sources.filesystem import literal
 from skyledger.sources.scratch import new_folder
 
@@ -78,9 +79,24 @@ def with_rank(rows: DataFrame, group_rows: list[int], *ties: str) -> DataFrame:
     is cut into slices of that order. Slices are summed first and then ranked by themselves, so a
     group of any size is spread over many tasks. Equal draws go by ``ties``, or else in any order.
     """
-    slice_rows = max(_LEAST_SLICE_ROWS, sum(group_rows) // MAX_SLICES + 1)
+    slice_rows = rows_per_slice(sum(group_rows))
     slices = constants(count // slice_rows + 1 for count in group_rows)
-    sliced = rows.withColumn("slice", F.floor(F.col("draw") * F.get(slices, "group")))
+    return with_sliced_rank(rows, F.get(slices, "group"), *ties, lookup=F.broadcast)
+
+
+def rows_per_slice(total: int) -> int:
+    """The size of the slices in which to rank ``total`` rows."""
+    return max(_LEAST_SLICE_ROWS, total // MAX_SLICES + 1)
+
+
+def with_sliced_rank(
+    rows: DataFrame,
+    slices: Column,
+    *ties: str,
+    lookup: Callable[[DataFrame], DataFrame] = broadcast_if_small,
+) -> DataFrame:
+    """:func:`with_rank` for any number of groups, where each row knows its group's ``slices``."""
+    sliced = rows.withColumn("slice", F.floor(F.col("draw") * slices))
 
     def before(window: WindowSpec) -> Column:
         return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
@@ -89,7 +105,7 @@ def with_rank(rows: DataFrame, group_rows: list[int], *ties: str) -> DataFrame:
     start = before(Window.partitionBy("group").orderBy("slice")).alias("rank")
     within = before(Window.partitionBy("group", "slice").orderBy("draw", *ties))
     return (
-        sliced.join(F.broadcast(totals.select("group", "slice", start)), ["group", "slice"])
+        sliced.join(lookup(totals.select("group", "slice", start)), ["group", "slice"])
         .withColumn("rank", F.col("rank") + within)
         .drop("slice")
     )

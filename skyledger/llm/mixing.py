@@ -18,10 +18,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import pfair
-from skyledger.llm.frames import constants, uniform, unwrap, with_rank, wrap
+from skyledger.llm.frames import (
+    constants,
+    rows_per_slice,
+    uniform,
+    unwrap,
+    with_rank,
+    with_sliced_rank,
+    wrap,
+)
 from skyledger.operators.skew import broadcast_if_small
-
-MAX_NAMED_SOURCES = 1_000
+from skyledger.sources.scratch import checkpoint
 
 SCHEDULE_COLUMNS = ("weight", "epoch", "block", "release", "deadline", "slot", "position")
 
@@ -32,7 +39,7 @@ class Sources(enum.Enum):
     OTHERS = "others"
 
 
-Weights = Mapping[str | None | Sources, float]
+Weights = Mapping[str | None | Sources, float] | DataFrame
 
 
 def mix_sources(
@@ -55,6 +62,9 @@ def mix_sources(
     source may be read up to ``epochs`` times, which adds rows with a later ``epoch``. If it still
     runs out, its slots stay empty.
 
+    ``weights`` is a mapping, or a table with one row for each ``source`` and its ``weight``. There
+    may be any number of sources: only the distinct weights are collected.
+
     With a ``size_column``, such as a count of tokens, blocks and weights are in its unit instead of
     in documents. A document then belongs to the block in which it starts, and counts as at least 1.
 
@@ -66,39 +76,38 @@ def mix_sources(
     """
     if block_size < 1 or epochs < 1:
         raise ValueError("block_size and epochs must be at least 1")
-    names = sorted(weights.keys() - {Sources.OTHERS}, key=lambda name: (name is None, name or ""))
-    if len(names) > MAX_NAMED_SOURCES:
-        raise ValueError(f"name at most {MAX_NAMED_SOURCES} sources, and pool the others")
-    shares = period_shares([*(weights[name] for name in names), weights.get(Sources.OTHERS, 0)])
-    weighted = [group for group, share in enumerate(shares) if share]
-    tiers = pfair.Tiers([shares[group] for group in weighted], [1] * len(weighted))
-
+    tiers, members = _tiers(_weight_table(documents.sparkSession, weights), seed)
     rows = wrap(
         documents,
-        group=_source_index(F.col(source_column).cast("string"), names),
+        group=_group(F.col(source_column)),
         draw=uniform(id_column, seed=seed),
         size=_size(size_column),
     )
-    counted = dict(rows.groupBy("group").agg(F.array(F.count("*"), F.sum("size"))).collect())
-    counts, sizes = zip(*(counted.get(group, (0, 0)) for group in range(len(shares))))
-    blocks = [-(-sizes[group] * epochs // block_size) for group in weighted]
-    with_slots = _slot_finder(documents.sparkSession, tiers, blocks)
-    sources = documents.sparkSession.createDataFrame(
-        [(group, tier, 0, shares[group] / tiers.period) for tier, group in enumerate(weighted)],
-        "group int, tier int, member long, weight double",
+    if isinstance(weights, Mapping) and Sources.OTHERS in weights:
+        named = _weight_table(documents.sparkSession, weights).select(F.col("group").alias("named"))
+        rows = rows.join(F.broadcast(named), F.col("group") == F.col("named"), "left")
+        rows = rows.withColumn("group", F.coalesce("named", F.lit(Sources.OTHERS.value)))
+
+    sources = checkpoint(
+        rows.groupBy("group")
+        .agg(F.count("*").alias("count"), F.sum("size").alias("total"))
+        .join(members, "group", "full")
+        .fillna(0, ["count", "total", "weight"])
     )
+    blocks = F.expr(f"(total * {epochs:d} + {block_size - 1:d}) div {block_size:d}")
+    counted = sources.groupBy("tier").agg(F.max(blocks), F.sum("count")).collect()
+    most = {tier: count for tier, count, _ in counted if tier is not None}
+    with_slots = _slot_finder(documents.sparkSession, tiers, [most[tier] for tier in sorted(most)])
     if slots is None:
-        lacking = with_slots(sources.withColumn("block", F.get(constants(blocks), "tier")))
-        slots = lacking.agg(F.min("slot")).first()[0] or 0
+        slots = with_slots(sources.withColumn("block", blocks)).agg(F.min("slot")).first()[0] or 0
 
+    slices = F.expr(f"count div {rows_per_slice(sum(count for *_, count in counted)):d} + 1")
     scheduled = (
-        with_rank(rows, list(counts))
-        .join(F.broadcast(sources), "group", "left")
+        with_sliced_rank(rows.join(broadcast_if_small(sources), "group"), slices)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-        .withColumn("rank", F.col("rank") + F.col("epoch") * F.get(constants(sizes), "group"))
+        .withColumn("rank", F.col("rank") + F.col("epoch") * F.col("total"))
         .withColumn("block", F.expr(f"rank div {block_size:d}"))
         .transform(with_slots)
-        .withColumn("weight", F.coalesce("weight", F.lit(0.0)))
         .withColumn("position", F.col("slot") * block_size + F.col("rank") % block_size)
         .withColumn("selected", F.coalesce(F.col("slot") < slots, F.lit(False)))
         .where(F.col("selected") | (F.col("epoch") == 0))
@@ -128,22 +137,23 @@ def tempered_blocks(
     block_size: int = 8,
     size_column: str | None = None,
     source_column: str = "source",
-) -> dict[str | None | Sources, int]:
-    """Target weights that rein in large sources, as the number of blocks that each should give.
+) -> DataFrame:
+    """A ``weight`` for each ``source`` that reins in large ones: the blocks that it should give.
 
-    A source up to the mean size gives all it has, so a tiny one never cuts the mix short. A larger
-    one gives mean * (size / mean) ** ``exponent``. Beyond the ``MAX_NAMED_SOURCES`` largest,
-    sources are pooled and give all they have. The sum of the weights is the natural length of the
-    mix.
+    A source up to the mean size of all sources gives all it has, so a tiny one never cuts the mix
+    short. A larger one gives mean * (size / mean) ** ``exponent``.
     """
     sources = documents.groupBy(F.col(source_column).cast("string").alias("source"))
-    sizes = sources.agg(F.sum(_size(size_column)).alias("size"))
-    named = dict(sizes.orderBy(F.desc("size"), "source").limit(MAX_NAMED_SOURCES).collect())
-    mean = sum(named.values()) / max(len(named), 1)
-    wanted = {name: min(size, mean * (size / mean) ** exponent) for name, size in named.items()}
-    if len(named) == MAX_NAMED_SOURCES:
-        wanted[Sources.OTHERS] = sizes.agg(F.sum("size")).first()[0] - sum(named.values())
-    return {name: math.ceil(size / block_size) for name, size in wanted.items()}
+    sizes = checkpoint(sources.agg(F.sum(_size(size_column)).alias("size")))
+    total, count = sizes.agg(F.sum("size"), F.count("*")).first()
+    size, mean = F.col("size"), total / count if count else 1
+    wanted = F.least(size, mean * (size / mean) ** exponent)
+    return sizes.select("source", F.ceil(wanted / block_size).alias("weight"))
+
+
+def natural_length(blocks: DataFrame) -> int:
+    """The slots in which every source gives just its :func:`tempered_blocks`."""
+    return blocks.agg(F.sum("weight")).first()[0] or 0
 
 
 def period_shares(weights: list[float]) -> list[int]:
@@ -167,6 +177,34 @@ def _fraction(weight: float) -> Fraction:
     return fraction
 
 
+def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    """The ``weight`` of each ``group``."""
+    if isinstance(weights, DataFrame):
+        return weights.select(_group(F.col("source")).alias("group"), "weight")
+    rows = [
+        (name.value, None, float(weight)) if name is Sources.OTHERS else (None, name, float(weight))
+        for name, weight in weights.items()
+    ]
+    table = spark.createDataFrame(rows, "pool string, source string, weight double")
+    return table.select(F.coalesce("pool", _group(F.col("source"))).alias("group"), "weight")
+
+
+def _tiers(weights: DataFrame, seed: int) -> tuple[pfair.Tiers, DataFrame]:
+    """The tiers, heaviest first, and the ``tier``, ``member`` and ``weight`` of each ``group``."""
+    weights = weights.where(F.col("weight") != 0).toDF("name", "given")
+    histogram = dict(sorted(weights.groupBy("given").count().collect(), reverse=True))
+    tiers = pfair.Tiers(period_shares(list(histogram)), list(histogram.values()))
+    numbers = weights.sparkSession.createDataFrame(
+        [(given, tier, tiers.shares[tier] / tiers.period) for tier, given in enumerate(histogram)],
+        f"given {weights.schema['given'].dataType.simpleString()}, group int, weight double",
+    )
+    members = weights.join(F.broadcast(numbers), "given").withColumns(
+        {"draw": uniform("name", seed=seed), "size": F.lit(1)}
+    )
+    ranked = with_rank(members, tiers.members, "name").select("name", "group", "rank", "weight")
+    return tiers, ranked.toDF("group", "tier", "member", "weight")
+
+
 def _slot_finder(
     spark: SparkSession, tiers: pfair.Tiers, blocks: list[int]
 ) -> Callable[[DataFrame], DataFrame]:
@@ -196,10 +234,6 @@ def _size(size_column: str | None) -> Column:
     return F.greatest(F.col(size_column).cast("long"), F.lit(1)) if size_column else F.lit(1)
 
 
-def _source_index(source: Column, names: list[str | None]) -> Column:
-    """The place of a source in ``names``, where ``None`` comes last; their number for others."""
-    texts = F.lit([name for name in names if name is not None]).cast("array<string>")
-    place = F.array_position(texts, source)
-    null_source = names.index(None) if None in names else len(names)
-    index = F.when(source.isNull(), null_source).when(place > 0, place - 1).otherwise(len(names))
-    return index.cast("int")
+def _group(source: Column) -> Column:
+    """A join key for a source, which tells every name from the null source and from the pool."""
+    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit("null"))

@@ -11,7 +11,7 @@ from skyledger.llm import warc
 from skyledger.llm.frames import staged
 from skyledger.llm.language import identify_languages, learn_profiles
 from skyledger.llm.lines import remove_boilerplate
-from skyledger.llm.mixing import mix_sources, tempered_blocks
+from skyledger.llm.mixing import mix_sources, natural_length, tempered_blocks
 from skyledger.llm.packing import pack_documents
 from skyledger.llm.quality_classifier import classify_quality
 from skyledger.llm.quality_rules import judge_by_rules
@@ -55,7 +55,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schedule every document in a mix that reins in the large sources."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source")
     blocks = tempered_blocks(documents)
-    return mix_sources(documents, blocks, slots=sum(blocks.values()))
+    return mix_sources(documents, blocks, slots=natural_length(blocks))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,11 +120,29 @@ def test_the_order_depends_on_the_seed_and_not_on_partitions(spark):
     assert order(rows, 1) == order(rows.repartition(5), 1) != order(rows, 2)
 
 
-def test_tempering_trims_large_sources_and_pools_those_beyond_the_named(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_NAMED_SOURCES", 2)
+def test_every_one_of_many_sources_has_its_own_weight_and_windows(spark):
+    sites = [f"site{i}" for i in range(10_000)]
+    rows = large_corpus(spark, {"hot": 100_000} | dict.fromkeys(sites, 20))
+    blocks, expected = mixing.tempered_blocks(rows), {"hot": 1_097} | dict.fromkeys(sites, 3)
+    assert dict(blocks.collect()) == expected
+    mixed = mix_sources(rows, blocks, slots=mixing.natural_length(blocks))
+    mix = mixed.where("selected").toArrow().to_pandas()
+    assert Counter(mix["source"]) == {"hot": 8_776} | dict.fromkeys(sites, 20)
+    assert (mix["weight"] == mix["source"].map(expected) / 31_097).all()
+    assert sorted(mix.drop_duplicates(["source", "block"])["slot"]) == list(range(31_097))
+    assert largest_deviation(mix, expected) < 1
+
+
+def test_any_number_of_sources_may_be_named(spark):
+    sizes = {f"site{i}": 1 + i % 3 for i in range(1_500)}
+    mix = mix_sources(large_corpus(spark, sizes), sizes, block_size=1).where("selected").toPandas()
+    assert Counter(mix["source"]) == sizes
+    assert largest_deviation(mix, sizes) < 1
+
+
+def test_sources_that_are_not_named_are_pooled_on_request(spark):
     rows = corpus(spark, hot=180, b=20, c=3, d=1)
-    blocks = mixing.tempered_blocks(rows, exponent=0.5, block_size=1)
-    assert blocks == {"hot": 135, "b": 20, Sources.OTHERS: 4}
+    blocks = {"hot": 135, "b": 20, Sources.OTHERS: 4}
     mixed = mixing.mixed_documents(rows, blocks, block_size=1, slots=159)
     assert rows_of(mixed, "source") == {("hot",): 135, ("b",): 20, ("c",): 3, ("d",): 1}
 
@@ -138,5 +156,5 @@ def test_odd_rows_each_get_a_place(spark):
 
 def test_an_empty_table_gives_an_empty_mix(spark):
     empty = documents(spark, [])
-    assert mixing.tempered_blocks(empty) == {}
+    assert mixing.tempered_blocks(empty).collect() == []
     assert mix_sources(empty, {}).count() == mix_sources(empty, {"a": 1}).count() == 0

@@ -28,11 +28,14 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and the documents that had no others.
+    """Remove the lines that many sources share, from the documents that have others.
 
-    ``n_chars`` is brought up to date. Null and empty texts and repeated rows pass.
+    A text copied to many sources has no others. It passes unchanged, so that the next stage keeps
+    one of its copies. ``n_chars`` is brought up to date. Null and empty texts and repeated rows
+    pass.
     """
-    return without_boilerplate(docs).withColumn("n_chars", F.length("text").cast("long"))
+    cleaned = without_boilerplate(docs, spare_emptied=True)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

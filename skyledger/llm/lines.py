@@ -23,6 +23,7 @@ def remove_boilerplate(
     *,
     min_sites: int = 8,
     sketch_bits: int = 10,
+    spare_emptied: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
     site_column: str = "source",
@@ -31,7 +32,8 @@ def remove_boilerplate(
 
     Texts are split at line feeds. Lines are compared by a 64-bit hash, without the blanks at their
     ends. Blank lines always stay, and what stays is unchanged and in order. Adds ``removed_lines``,
-    and ``emptied`` for a text that lost lines and has only blank ones left.
+    and ``emptied`` for a text that lost lines and has only blank ones left. A text that is copied
+    to enough sites is one of those. With ``spare_emptied`` they are marked but lose nothing.
 
     Every row gives one row; repeated rows and null ids make no difference to that. A null or empty
     text stays as it is. All null sites together count as one. Time is linear in a text's length.
@@ -57,6 +59,14 @@ def remove_boilerplate(
         .withColumn("removed_lines", F.coalesce(F.array_size(places), F.lit(0)))
         .withColumn("emptied", _trimmed(F.col("shortened"), _BLANKS + "\n").eqNullSafe(""))
     )
+    if spare_emptied:
+        cut = ~F.col("emptied")
+        cleaned = cleaned.withColumns(
+            {
+                "shortened": F.when(cut, F.col("shortened")),
+                "removed_lines": F.when(cut, F.col("removed_lines")).otherwise(0),
+            }
+        )
     row = F.col("row").withField(text_column, F.coalesce("shortened", text))
     return unwrap(cleaned.withColumn("row", row), "removed_lines", "emptied")
 
@@ -64,17 +74,23 @@ def remove_boilerplate(
 def without_boilerplate(
     documents: DataFrame,
     *,
+    spare_emptied: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
     site_column: str = "source",
     **options,
 ) -> DataFrame:
-    """What :func:`remove_boilerplate` leaves, less the emptied rows and with no column added."""
+    """What :func:`remove_boilerplate` leaves, with no column added.
+
+    Emptied rows are dropped, or with ``spare_emptied`` passed on unchanged.
+    """
     rows = wrap(
         documents, doc_id=F.col(id_column), text=F.col(text_column), source=F.col(site_column)
     )
     rows = rows.withColumn("row", F.col("row").withField(text_column, F.lit("")))
-    cleaned = remove_boilerplate(rows, **options).where("NOT emptied")
+    cleaned = remove_boilerplate(rows, spare_emptied=spare_emptied, **options)
+    if not spare_emptied:
+        cleaned = cleaned.where("NOT emptied")
     return unwrap(cleaned.select(F.col("row").withField(text_column, F.col("text")).alias("row")))
 
 

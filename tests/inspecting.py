@@ -2,8 +2,10 @@
 
 import contextlib
 import io
+import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.session import scoped_settings
 
@@ -16,3 +18,19 @@ def final_plan(result: DataFrame) -> str:
         with contextlib.redirect_stdout(io.StringIO()) as printed:
             result.explain()
     return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+@contextlib.contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that holds Spark's figures for each stage of the block, once that has ended."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, figures = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    attempts = map(figures.lastStageAttempt, sorted({n for job in jobs for n in job.stageIds}))
+    stages.extend(stage for stage in attempts if stage.numCompleteTasks())

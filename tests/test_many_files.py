@@ -2,6 +2,8 @@
 
 import pytest
 
+from skyledger.jobs import maintain
+from skyledger.sources import filesystem
 from skyledger.sources.store import Store
 from tests.building import frame, observation
 from tests.inspecting import recorded_stages
@@ -33,3 +35,14 @@ def test_a_store_is_listed_without_a_task_per_folder(untuned, tmp_path, stations
     with recorded_stages(untuned) as stages:
         assert store.read().count() == len(stations)
     assert most_tasks(stages) < len(stations)
+
+
+def test_retiring_on_a_local_disk_asks_hadoop_about_no_station(spark, tmp_path, monkeypatch):
+    store, asked, resolve = Store(spark, str(tmp_path / "store")), [], filesystem._resolve
+    store.append(one_reading_each(spark, ["1-1", "2-1", "3 %-1"]))
+    monkeypatch.setattr(filesystem, "_resolve", lambda *at: asked.append(at[1]) or resolve(*at))
+    listed = frame(spark, "station_list", [{"station_id": "1-1"}])
+    assert maintain.retire(store, str(tmp_path / "archive"), 2018, listed).read().count() == 2
+    assert [path for path in asked if "usaf=" in path] == []
+    assert [folder.name for folder in tmp_path.glob("store/year=2018/*")] == ["usaf=1"]
+    assert all(path.with_name(f".{path.name}.crc").exists() for path in tmp_path.rglob("*.orc"))

@@ -5,7 +5,7 @@ import pytest
 from skyledger.jobs import maintain
 from skyledger.sources import filesystem
 from skyledger.sources.store import Store
-from tests.building import frame, observation
+from tests.building import frame, line, numbered, observation, rows_of
 from tests.inspecting import recorded_stages
 
 
@@ -46,3 +46,19 @@ def test_retiring_on_a_local_disk_asks_hadoop_about_no_station(spark, tmp_path,
     assert [path for path in asked if "usaf=" in path] == []
     assert [folder.name for folder in tmp_path.glob("store/year=2018/*")] == ["usaf=1"]
     assert all(path.with_name(f".{path.name}.crc").exists() for path in tmp_path.rglob("*.orc"))
+
+
+def test_a_merge_opens_no_file_of_another_station_or_year(spark, tmp_path):
+    store, hours = Store(spark, str(tmp_path)), [(year, 1, 1, 0) for year in (2017, 2018)]
+    rows = [observation(hour, 1, station) for hour in hours for station in ("1-1", "2-1")]
+    store.append(frame(spark, "observations", rows))
+    # Made-up damage, which would fail any job that opened this file.
+    (bystander,) = tmp_path.glob("year=2018/usaf=2/*.orc")
+    content = bystander.read_bytes()
+    bystander.write_bytes(bytes(len(content)))
+    files = {"2018/1-1-2018": [line(temperature=7)], "2017/2-1-2017": [line(2017, temperature=8)]}
+    lines, listing = frame(spark, "raw_lines", numbered(files)), frame(spark, "raw_files", [])
+    merged = maintain.upsert_lines(store, lines, listing)
+    bystander.write_bytes(content)
+    expected = {("1", "kept"): 2, ("7", "updated"): 1, ("8", "updated"): 1}
+    assert rows_of(merged, "temperature", "action") == expected

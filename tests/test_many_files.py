@@ -62,3 +62,13 @@ def test_a_merge_opens_no_file_of_another_station_or_year(spark, tmp_path):
     bystander.write_bytes(content)
     expected = {("1", "kept"): 2, ("7", "updated"): 1, ("8", "updated"): 1}
     assert rows_of(merged, "temperature", "action") == expected
+
+
+def test_a_file_that_is_replaced_whole_is_read_only_once(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.append(one_reading_each(spark, ["1-1"] * 1000 + ["2-1", "2-2"]))
+    files = {f"2018/{station}-2018": [line(temperature=7)] for station in ("1-1", "2-1")}
+    with recorded_stages(spark) as stages:
+        maintain.replace_station_years(store, frame(spark, "raw_lines", numbered(files)))
+    assert sum(stage.inputRecords() for stage in stages) < 2000
+    assert rows_of(store.read(), "wban", "temperature") == {("1", "7"): 2, ("2", "1"): 1}

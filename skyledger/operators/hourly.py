@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.measures import valid_value
 from skyledger.functions.times import epoch_hour, is_real_hour, real_date
+from skyledger.operators.skew import task_count
 from skyledger.schema import STATION
 
 
@@ -46,15 +47,17 @@ def hourly_series(observations: DataFrame, measure: str = "temperature") -> Data
 
     Hours travel folded into days, which moves up to 24 times fewer rows than ``hourly_values``.
     The result is partitioned by station, so windows and aggregates per station need no shuffle.
+    The rows are counted first, so that a task gets no more hours when the store grows.
     """
+    tasks = task_count(observations.sparkSession, observations.count())
     later_loads = (
         per_station("obs_date")
         .orderBy(F.desc("loaded_at"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        _loaded_days(observations, measure)
-        .repartition(*STATION)
+        _loaded_days(observations, measure, tasks)
+        .repartition(tasks, *STATION)
         .withColumn("revised", F.coalesce(F.bit_or("hour_bits").over(later_loads), F.lit(0)))
         .transform(unfold_hours, measure)
         .where(F.bit_get("revised", "hour") == 0)
@@ -62,7 +65,7 @@ def hourly_series(observations: DataFrame, measure: str = "temperature") -> Data
     )
 
 
-def _loaded_days(observations: DataFrame, measure: str) -> DataFrame:
+def _loaded_days(observations: DataFrame, measure: str, tasks: int) -> DataFrame:
     """What each load brought for a station and date: a ``profile``, and its hours as bits.
 
     Of the loads that brought the same hours only the last is kept, so reruns add no rows.
@@ -77,6 +80,7 @@ def _loaded_days(observations: DataFrame, measure: str) -> DataFrame:
         .groupBy(*STATION, "obs_date", "loaded_at")
         .agg(_profile(measure), F.bit_or(hour_bit).alias("hour_bits"))
         .where(F.col("hour_bits").isNotNull())
+        .repartition(tasks, "obs_date", *STATION, "hour_bits")
         .withColumn("age", F.row_number().over(newest_first))
         .where("age = 1")
     )
@@ -93,7 +97,7 @@ def reported_hours(observations: DataFrame) -> DataFrame:
         .withColumn("loaded_at", F.coalesce("loaded_at", unknown))
         .groupBy(*STATION, "obs_date")
         .agg(_profile("loaded_at", "min"))
-        .repartition(*STATION)
+        .repartition(task_count(observations.sparkSession, observations.count()), *STATION)
         .transform(unfold_hours, "loaded_at")
         .withColumn("loaded_at", F.nullif("loaded_at", unknown))
     )

@@ -1,6 +1,8 @@
 """Building blocks for keys that hold a large share of all rows."""
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.sources.scratch import checkpoint
@@ -8,6 +10,19 @@ from skyledger.sources.scratch import checkpoint
 # A million keys with a few numbers each take about 100 MB as a hash table.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Sorting so many whole readings takes about 200 MB.
+ROWS_PER_TASK = 750_000
+_ROWS_WORTH_A_CORE = 10_000
+
+
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to keep the cores busy and give each about ``ROWS_PER_TASK`` at most.
+
+    Adaptive execution sizes tasks by compressed bytes, a small part of what these rows take up.
+    """
+    cores = min(spark.sparkContext.defaultParallelism, rows // _ROWS_WORTH_A_CORE)
+    return max(1, cores, math.ceil(rows / ROWS_PER_TASK))
+
 
 def splittable(lookup: DataFrame) -> DataFrame:
     """Prepare the one-row-per-key side of a join whose other side may have a hot key.

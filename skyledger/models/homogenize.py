@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from skyledger.functions.stations import station_id
 from skyledger.models.normals import daily_means, normal_temperature, regional_normals
 from skyledger.operators.hourly import per_station
-from skyledger.operators.neighbours import nearest_stations, pair_with_neighbours
+from skyledger.operators.neighbours import nearest_stations
+from skyledger.operators.skew import task_count
 from skyledger.schema import STATION
 
 _EVIDENCE = ("neighbours", "witnesses", "t_value", "support")
 
+# A station's readings travel to its neighbours in stretches of so many days.
+_STRETCH_DAYS = 64
+
 
 @dataclass(frozen=True)
 class ShiftSearch:
@@ -98,8 +102,10 @@ def _shifts(days: DataFrame, stations: DataFrame, search: ShiftSearch) -> DataFr
         )
         .distinct()
     )
-    series = _differences(days, links).unionByName(_own_anomalies(days, stations))
-    steps = _pair_steps(series.repartition(*STATION), search)
+    # As neighbours change from period to period, a day is compared with about twice as many.
+    tasks = task_count(days.sparkSession, days.count() * 2 * search.neighbours)
+    anomalies = _own_anomalies(days, stations).repartition(tasks, *STATION)
+    steps = _pair_steps(_differences(days, links, tasks).unionByName(anomalies), search)
     return _strongest_nearby(_attributed_steps(steps, search), search)
 
 
@@ -114,21 +120,52 @@ def _own_anomalies(days: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def _differences(days: DataFrame, links: DataFrame) -> DataFrame:
-    """A station minus each neighbour per day, over shared hours so that the daily cycle cancels."""
-    by_hour = F.map_zip_with("values", "theirs", lambda _, own, theirs: own - theirs)
-    total = F.aggregate("gaps", F.lit(0), lambda so_far, gap: so_far + gap)
+def _differences(days: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
+    """A station minus each neighbour per day, over shared hours so that the daily cycle cancels.
+
+    A day on which the two share no hour has a null ``difference``. The days of all pairs are many,
+    so they are made in the station's own task and never shuffled.
+    """
+    offset = F.expr("int(slot div 24)")
+    own = F.col("own")[offset]
+    gap = F.try_element_at(own, F.col("slot") % 24) - F.col("theirs")[F.col("place")]
     return (
-        days.select(*STATION, "obs_date", "values")
-        .transform(pair_with_neighbours, links, "obs_date", "values")
-        .withColumn("gaps", F.array_compact(F.map_values(by_hour)))
-        .select(
-            *STATION,
-            "neighbour_id",
-            "near",
-            F.unix_date("obs_date").alias("day"),
-            F.try_divide(total, F.size("gaps")).alias("difference"),
-        )
+        _paired_stretches(days, links, tasks)
+        .select("*", F.posexplode("slots").alias("place", "slot"))
+        .where(own.isNotNull())
+        .groupBy(*STATION, "neighbour_id", "near", (F.col("start") + offset).alias("day"))
+        .agg(F.avg(gap).alias("difference"))
+    )
+
+
+def _paired_stretches(days: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
+    """One row per link and stretch from day ``start`` in which both report, partitioned by station.
+
+    ``own`` has the station's values for each day, or null. ``theirs`` has the neighbour's values
+    and ``slots`` their hours since the start. Both fit two bytes, as all sound temperatures do.
+    """
+    day = F.unix_date("obs_date")
+    offset = F.pmod(day, F.lit(_STRETCH_DAYS))
+    dated = days.select(*STATION, (day - offset).alias("start"), offset.alias("offset"), "values")
+    by_day = F.map_from_entries(F.collect_list(F.struct("offset", "values"))).alias("by_day")
+    stretches = dated.groupBy(*STATION, "start").agg(by_day)
+    own = f"transform(sequence(0, {_STRETCH_DAYS - 1}), day -> try_element_at(by_day, day)) AS own"
+    slots = "transform(map_entries(by_day), d -> transform(map_keys(d.value), h -> d.key * 24 + h))"
+    theirs = F.transform(F.map_values("by_day"), lambda values: F.map_values(values))
+    offered = stretches.select(
+        station_id().alias("neighbour_id"),
+        "start",
+        F.flatten(F.expr(slots)).cast("array<smallint>").alias("slots"),
+        F.flatten(theirs).cast("array<smallint>").alias("theirs"),
+    )
+    reporting = dated.select(*STATION, station_id().alias("station_id"), "start").distinct()
+    wanted, key = reporting.join(links, "station_id").drop("station_id"), ["neighbour_id", "start"]
+    return (
+        wanted.repartition(tasks, *key)
+        .join(offered.repartition(tasks, *key), key)
+        .unionByName(stretches.selectExpr(*STATION, "start", own), allowMissingColumns=True)
+        .repartition(tasks, *STATION)
+        .withColumn("own", F.first("own", ignorenulls=True).over(per_station("start")))
     )
 
 

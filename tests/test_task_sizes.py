@@ -5,8 +5,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.models import homogenize
 from skyledger.operators import climate, hourly, quality, skew
-from tests.building import frame, series
+from tests.building import frame, series, site
+from tests.inspecting import recorded_stages
 
 START = datetime(2018, 1, 1)
 STATIONS, HOURS = 100, 30
@@ -33,3 +35,14 @@ def steady(spark):
 def test_tasks_per_station_follow_the_number_of_hours(steady, monkeypatch, work):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", STATIONS * HOURS // 20)
     assert len(set(work(steady).select(F.spark_partition_id()).collect())) > 15
+
+
+def test_the_days_of_all_pairs_of_neighbours_are_not_shuffled(spark):
+    ids, days = [f"{n}-1" for n in range(9)], 200
+    temperatures = [day % 7 for day in range(days)]
+    rows = [row for name in ids for row in series(START, temperatures, 24, station=name)]
+    sites = frame(spark, "stations", [site(name, 50 + n / 10, 8.0) for n, name in enumerate(ids)])
+    shifts = homogenize.level_shifts(frame(spark, "observations", rows), sites)
+    with recorded_stages(spark) as stages:
+        assert shifts.collect() == []
+    assert max(stage.shuffleWriteRecords() for stage in stages) <= len(rows)

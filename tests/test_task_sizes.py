@@ -5,9 +5,15 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.jobs import maintain
 from skyledger.models import homogenize
 from skyledger.operators import climate, hourly, quality, skew
+from skyledger.plans.registry import PLANS
+from skyledger.schema import STATION_YEAR
+from skyledger.sources.store import Layout, Store
+from skyledger.sources.tables import read_observations
 from tests.building import frame, series, site
+from tests.comparing import assert_matches_statement
 from tests.inspecting import recorded_stages
 
 START = datetime(2018, 1, 1)
@@ -46,3 +52,24 @@ def test_the_days_of_all_pairs_of_neighbours_are_not_shuffled(spark):
     with recorded_stages(spark) as stages:
         assert shifts.collect() == []
     assert max(stage.shuffleWriteRecords() for stage in stages) <= len(rows)
+
+
+def shuffles_per_row(stages):
+    return sum(stage.shuffleWriteRecords() for stage in stages) / (STATIONS * HOURS)
+
+
+@pytest.mark.parametrize("plan", ["compact_store"])
+def test_crowded_station_years_give_the_same_rows(spark, awkward_dir, monkeypatch, plan):
+    observations = read_observations(spark, awkward_dir)
+    (largest,) = observations.groupBy(*STATION_YEAR).count().agg(F.max("count")).first()
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", largest // 2)
+    assert 0 < skew.split_crowded(observations, STATION_YEAR).ordinary_rows < observations.count()
+    assert_matches_statement(PLANS[plan](spark, awkward_dir), plan, awkward_dir)
+
+
+def test_compaction_shuffles_each_row_once(spark, steady, tmp_path):
+    store = Store(spark, str(tmp_path / "store"), Layout.BY_YEAR)
+    store.append(steady)
+    with recorded_stages(spark) as stages:
+        maintain.compact(store, str(tmp_path / "compacted"))
+    assert 1 <= shuffles_per_row(stages) < 1.2

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import climate, history, sketches, typical_year, yearly
-from skyledger.operators.skew import splittable
-from skyledger.schema import STATION, STORE_ORDER, YEAR_USAF
+from skyledger.operators.skew import gathered, splittable
+from skyledger.schema import STATION, STATION_YEAR, STORE_ORDER, YEAR_USAF
+from skyledger.session import short_scans
 from skyledger.sources import catalog
 from skyledger.sources.filesystem import literal
 from skyledger.sources.keyed_table import KeyedTable
@@ -53,24 +54,24 @@ def publish_daily_summaries(observations: DataFrame, folder: str) -> DataFrame:
 
 def publish_reading_history(observations: DataFrame, folder: str) -> DataFrame:
     """Write all versions of all readings as Parquet partitioned by ``year``, and return them."""
-    versions = history.reading_versions(observations)
-    saved = _published(versions, folder, "year", YEAR_USAF, [*STORE_ORDER[1:], "version"])
+    ordinary, crowded = map(history.reading_versions, gathered(observations, STATION_YEAR))
+    versions = ordinary.union(crowded.hint("rebalance", *YEAR_USAF))
+    with short_scans(observations.sparkSession):
+        saved = _published(versions, folder, "year", [*STORE_ORDER[1:], "version"])
     return saved.select(*versions.columns)
 
 
 def publish_typical_years(observations: DataFrame, folder: str) -> DataFrame:
     """Write each station's typical year as Parquet partitioned by ``usaf``, and return them."""
     hours = typical_year.typical_years(observations)
-    saved = _published(hours, folder, "usaf", STATION, ["wban", "month", "day", "hour"])
+    together = hours.hint("rebalance", *STATION)
+    saved = _published(together, folder, "usaf", ["wban", "month", "day", "hour"])
     # A folder name cannot tell an empty usaf from a null one.
     return saved.select(*hours.columns).fillna("", subset="usaf")
 
 
-def _published(
-    rows: DataFrame, folder: str, partition: str, together: list[str], order: list[str]
-) -> DataFrame:
-    arranged = rows.hint("rebalance", *together).sortWithinPartitions(partition, *order)
-    arranged.write.partitionBy(partition).parquet(folder)
+def _published(rows: DataFrame, folder: str, partition: str, order: list[str]) -> DataFrame:
+    rows.sortWithinPartitions(partition, *order).write.partitionBy(partition).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))
 
 

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.jobs import maintain
+from skyledger.jobs import maintain, summaries
 from skyledger.models import homogenize
 from skyledger.operators import climate, hourly, quality, skew
 from skyledger.plans.registry import PLANS
@@ -58,7 +58,7 @@ def shuffles_per_row(stages):
     return sum(stage.shuffleWriteRecords() for stage in stages) / (STATIONS * HOURS)
 
 
-@pytest.mark.parametrize("plan", ["compact_store"])
+@pytest.mark.parametrize("plan", ["compact_store", "reading_history"])
 def test_crowded_station_years_give_the_same_rows(spark, awkward_dir, monkeypatch, plan):
     observations = read_observations(spark, awkward_dir)
     (largest,) = observations.groupBy(*STATION_YEAR).count().agg(F.max("count")).first()
@@ -73,3 +73,9 @@ def test_compaction_shuffles_each_row_once(spark, steady, tmp_path):
     with recorded_stages(spark) as stages:
         maintain.compact(store, str(tmp_path / "compacted"))
     assert 1 <= shuffles_per_row(stages) < 1.2
+
+
+def test_the_history_shuffles_each_row_once(spark, steady, tmp_path):
+    with recorded_stages(spark) as stages:
+        summaries.publish_reading_history(steady, str(tmp_path / "history"))
+    assert 1 <= shuffles_per_row(stages) < 1.2

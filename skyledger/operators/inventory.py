@@ -7,8 +7,10 @@ from skyledger.functions.measures import valid_value
 from skyledger.functions.text import as_integer
 from skyledger.functions.times import epoch_hour_of, hour_start, hours_in_year, is_real_hour
 from skyledger.operators.hourly import per_station, reported_hours
-from skyledger.operators.skew import broadcast_if_small
+from skyledger.operators.skew import gathered
 from skyledger.schema import MEASURES, MISSING, STATION, STATION_HOUR, STATION_YEAR, YEAR_USAF
+from skyledger.session import short_scans
+from skyledger.sources.scratch import checkpoint
 from skyledger.years import YearRange
 
 
@@ -116,11 +118,14 @@ def reporting_schedules(observations: DataFrame) -> DataFrame:
 def repeated_hours(observations: DataFrame) -> DataFrame:
     """The station hours that are stored more than once. ``versions`` is 1 for plain copies.
 
-    Repeats are found on the key alone, so only their rows go through the distinct counts.
+    Each station-year is sorted once, in a task of bounded size, and only its repeats go on to the
+    distinct counts. One that is too large for a task goes there whole, to be reduced in parts.
     """
-    repeated = observations.groupBy(*STATION_HOUR).count().where("count > 1").drop("count")
-    return (
-        observations.join(broadcast_if_small(repeated), STATION_HOUR, "left_semi")
+    ordinary, crowded = gathered(observations.dropna(subset=STATION_HOUR), STATION_YEAR)
+    copies = F.count("*").over(Window.partitionBy(*STATION_HOUR))
+    repeats = ordinary.withColumn("repeated", copies > 1).where("repeated").drop("repeated")
+    hours = (
+        repeats.union(crowded)
         .groupBy(*STATION_HOUR)
         .agg(
             F.count("*").alias("row_count"),
@@ -130,6 +135,8 @@ def repeated_hours(observations: DataFrame) -> DataFrame:
             F.max("loaded_at").alias("last_loaded_at"),
         )
     )
+    with short_scans(observations.sparkSession):
+        return checkpoint(hours.where("row_count > 1"))
 
 
 def late_loads(observations: DataFrame) -> DataFrame:

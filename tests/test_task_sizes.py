@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs import maintain, summaries
 from skyledger.models import homogenize
-from skyledger.operators import climate, hourly, quality, skew
+from skyledger.operators import climate, hourly, inventory, quality, skew
 from skyledger.plans.registry import PLANS
 from skyledger.schema import STATION_YEAR
 from skyledger.sources.store import Layout, Store
@@ -58,7 +58,7 @@ def shuffles_per_row(stages):
     return sum(stage.shuffleWriteRecords() for stage in stages) / (STATIONS * HOURS)
 
 
-@pytest.mark.parametrize("plan", ["compact_store", "reading_history"])
+@pytest.mark.parametrize("plan", ["compact_store", "reading_history", "repeated_hours"])
 def test_crowded_station_years_give_the_same_rows(spark, awkward_dir, monkeypatch, plan):
     observations = read_observations(spark, awkward_dir)
     (largest,) = observations.groupBy(*STATION_YEAR).count().agg(F.max("count")).first()
@@ -79,3 +79,10 @@ def test_the_history_shuffles_each_row_once(spark, steady, tmp_path):
     with recorded_stages(spark) as stages:
         summaries.publish_reading_history(steady, str(tmp_path / "history"))
     assert 1 <= shuffles_per_row(stages) < 1.2
+
+
+def test_repeats_are_sought_in_tasks_that_follow_the_number_of_rows(spark, steady, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", STATIONS * HOURS // 20)
+    with recorded_stages(spark) as stages:
+        assert inventory.repeated_hours(steady.union(steady.where("usaf = '7'"))).count() == HOURS
+    assert max(stages, key=lambda stage: stage.shuffleReadRecords()).numTasks() >= 20

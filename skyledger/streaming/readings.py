@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.periods import daily_periods, join_periods
+from skyledger.operators.skew import broadcast_if_small, split_crowded, task_count
 from skyledger.schema import READING, STATION, STATION_HOUR, reading_schema
 from skyledger.sources import filesystem
 from skyledger.sources.empty import empty_frame
@@ -15,6 +16,7 @@ from skyledger.streaming.running import progress_dir_of, start
 # The table of distinct readings has a folder for each month and each of so many groups of stations.
 STATION_BUCKETS = 4
 _FOLDERS = ["year", "month", "bucket"]
+_STATION_MONTH = [*STATION, "year", "month"]
 _NULL_IN_FOLDER_NAMES = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -45,17 +47,29 @@ def append_new_readings(readings: DataFrame, folder: str) -> None:
     name = F.format_string("year=%s/month=%s/bucket=%s", *values)
     touched = arrived.select(*_FOLDERS).distinct().select(name)
     paths = [f"{folder}/{name}" for (name,) in touched.collect()]
-    known = _read_folders(spark, folder, paths).select(F.struct(*READING).alias("reading"))
-    new = (
-        arrived.groupBy(F.struct(*READING).alias("reading"))
-        .agg(F.first("bucket").alias("bucket"))
-        .join(known, "reading", "left_anti")
-        .select("reading.*", "bucket")
-    )
-    arranged = new.hint("rebalance", *_FOLDERS).sortWithinPartitions(*_FOLDERS, *STATION_HOUR)
+    known = _in_station_months_of(_read_folders(spark, folder, paths), arrived)
+    rows = arrived.withColumn("new", F.lit(True)).unionByName(known.withColumn("new", F.lit(False)))
+    # One shuffle brings together both the copies of a reading and the readings of a folder.
+    ordinary, count, crowded = split_crowded(rows, _STATION_MONTH)
+    ordinary = ordinary.repartitionByRange(task_count(spark, count), *_FOLDERS, *STATION)
+    new = _only_new(ordinary).union(_only_new(crowded).hint("rebalance", *_FOLDERS))
+    arranged = new.sortWithinPartitions(*_FOLDERS, *STATION_HOUR)
     appender(arranged).partitionBy(*_FOLDERS).parquet(folder)
 
 
+def _in_station_months_of(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The known readings of the stations and months for which more have arrived."""
+    key = F.xxhash64(*_STATION_MONTH)
+    ours, theirs = (rows.select(key.alias("shared")).distinct() for rows in (known, arrived))
+    shared = broadcast_if_small(ours.join(theirs, "shared", "left_semi"))
+    return known.join(shared, key == F.col("shared"), "left_semi")
+
+
+def _only_new(rows: DataFrame) -> DataFrame:
+    readings = rows.groupBy(*READING, "bucket").agg(F.every("new").alias("new"))
+    return readings.where("new").drop("new")
+
+
 def read_distinct_readings(spark: SparkSession, folder: str) -> DataFrame:
     """All readings that have been passed on."""
     return _read_folders(spark, folder, [folder]).select(*READING)

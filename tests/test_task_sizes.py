@@ -12,6 +12,7 @@ from skyledger.plans.registry import PLANS
 from skyledger.schema import STATION_YEAR
 from skyledger.sources.store import Layout, Store
 from skyledger.sources.tables import read_observations
+from skyledger.streaming import readings
 from tests.building import frame, series, site
 from tests.comparing import assert_matches_statement
 from tests.inspecting import recorded_stages
@@ -86,3 +87,11 @@ def test_repeats_are_sought_in_tasks_that_follow_the_number_of_rows(spark, stead
     with recorded_stages(spark) as stages:
         assert inventory.repeated_hours(steady.union(steady.where("usaf = '7'"))).count() == HOURS
     assert max(stages, key=lambda stage: stage.shuffleReadRecords()).numTasks() >= 20
+
+
+def test_new_readings_are_shuffled_once_and_other_stations_not_at_all(spark, steady, tmp_path):
+    readings.append_new_readings(steady.withColumn("wban", F.lit("2")), str(tmp_path))
+    with recorded_stages(spark) as stages:
+        readings.append_new_readings(steady, str(tmp_path))
+    assert 1 <= shuffles_per_row(stages) < 1.2
+    assert readings.read_distinct_readings(spark, str(tmp_path)).count() == 2 * STATIONS * HOURS

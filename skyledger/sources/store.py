@@ -19,7 +19,7 @@ from skyledger.schema import (
     YEAR_USAF,
     reading_schema,
 )
-from skyledger.session import scoped_settings
+from skyledger.session import many_files_per_task, scoped_settings
 from skyledger.sources import filesystem
 from skyledger.sources.empty import empty_frame
 from skyledger.sources.loads import appender, years_of
@@ -138,7 +138,7 @@ class Store:
             raise ValueError(f"{self.path} is not a typed store by station")
         self._rewrites.finish()
         highest = F.max(measure).alias(f"max_{measure}")
-        with scoped_settings(self.spark, _FOOTER_READER):
+        with many_files_per_task(self.spark), scoped_settings(self.spark, _FOOTER_READER):
             rows = self._files(self.path, self._folders(self.path, years))
             maxima = checkpoint(rows.groupBy(*YEAR_USAF).agg(highest))
         return _with_empty_usaf(maxima).dropna()

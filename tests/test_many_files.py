@@ -4,7 +4,7 @@ import pytest
 
 from skyledger.jobs import maintain
 from skyledger.sources import filesystem
-from skyledger.sources.store import Store
+from skyledger.sources.store import Layout, Store
 from tests.building import frame, line, numbered, observation, rows_of
 from tests.inspecting import recorded_stages
 
@@ -72,3 +72,11 @@ def test_a_file_that_is_replaced_whole_is_read_only_once(spark, tmp_path):
         maintain.replace_station_years(store, frame(spark, "raw_lines", numbered(files)))
     assert sum(stage.inputRecords() for stage in stages) < 2000
     assert rows_of(store.read(), "wban", "temperature") == {("1", "7"): 2, ("2", "1"): 1}
+
+
+def test_footers_are_read_without_a_task_per_folder(untuned, tmp_path, stations):
+    rows = one_reading_each(untuned, stations)
+    store = maintain.migrate_to_typed(rows, str(tmp_path), Layout.BY_STATION)
+    with recorded_stages(untuned) as stages:
+        assert store.footer_maxima("temperature").count() == len(stations)
+    assert most_tasks(stages) < len(stations)

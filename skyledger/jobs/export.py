@@ -1,6 +1,8 @@
 """Publish the store in the format in which stations deliver, for programs that read only that."""
 
 import logging
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +10,10 @@ from pyspark.sql import functions as F
 from skyledger.functions.stations import raw_file_path, station_id
 from skyledger.functions.times import date_of_hour, hour_start
 from skyledger.operators.hourly import hourly_values
-from skyledger.schema import LINE_LAYOUT, MEASURES, MISSING, STATION
+from skyledger.operators.merging import typed_readings
+from skyledger.operators.skew import broadcast_if_small, gathered
+from skyledger.schema import LINE_LAYOUT, MEASURES, MISSING, STATION, STATION_HOUR
+from skyledger.session import short_scans
 from skyledger.sources import filesystem
 from skyledger.sources.raw_folder import RawFolder
 from skyledger.sources.scratch import checkpoint
@@ -29,15 +34,32 @@ def export(observations: DataFrame, target_dir: str) -> RawFolder:
     if filesystem.children(spark, target_dir, limit=1):
         raise FileExistsError(f"{target_dir} is not empty")
     target = RawFolder(spark, target_dir)
-    hours = checkpoint(hourly_values(observations, *MEASURES))
-    target.write(_formatted_lines(hours))
-    too_wide = _too_wide_values(hours)
+    with short_scans(spark):
+        target.write_gathered(_formatted_lines(_hours_by_file(observations)))
+        too_wide = checkpoint(_too_wide_values(_hours_with_long_texts(observations)))
     if count := too_wide.count():
         too_wide.hint("rebalance").write.parquet(f"{target_dir}/{TOO_WIDE_TABLE}")
         log.warning("%d values do not fit their fields; see %s", count, TOO_WIDE_TABLE)
     return target
 
 
+def _hours_by_file(observations: DataFrame) -> DataFrame:
+    """The hourly values, with all those of one file in one partition."""
+    rows = typed_readings(observations).withColumn("file", F.xxhash64("year", station_id()))
+    ordinary, crowded = (
+        hourly_values(part, *MEASURES, also_by=("file",)) for part in gathered(rows, ["file"])
+    )
+    return ordinary.union(crowded.repartition("file"))
+
+
+def _hours_with_long_texts(observations: DataFrame) -> DataFrame:
+    """The hourly values of the hours in which any row has a text that is longer than its field."""
+    widths = {name: LINE_LAYOUT[name].width for name in MEASURES}
+    too_long = reduce(or_, (F.length(name) > width for name, width in widths.items() if width))
+    suspects = broadcast_if_small(observations.where(too_long).select(*STATION_HOUR).distinct())
+    return hourly_values(observations.join(suspects, STATION_HOUR, "left_semi"), *MEASURES)
+
+
 def _formatted_lines(hours: DataFrame) -> DataFrame:
     """Each hour's ``line``, with its ``file_path`` and its place in that file."""
     date, hour = date_of_hour(F.col("epoch_hour")), F.pmod("epoch_hour", F.lit(24))

@@ -32,14 +32,19 @@ def at_real_hours(observations: DataFrame) -> DataFrame:
     return dated.withColumn("epoch_hour", epoch_hour("obs_date", F.col("hour")))
 
 
-def hourly_values(observations: DataFrame, *measures: str) -> DataFrame:
-    """One row per station and reported ``epoch_hour``, with each measure's value or null."""
+def hourly_values(
+    observations: DataFrame, *measures: str, also_by: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per station and reported ``epoch_hour``, with each measure's value or null.
+
+    ``also_by`` keeps columns that follow from these. Rows partitioned by them need no shuffle.
+    """
     rows = at_real_hours(observations).withColumns({name: valid_value(name) for name in measures})
     newest = [
         F.max(F.when(F.col(name).isNotNull(), F.struct("loaded_at", name)))[name].alias(name)
         for name in measures
     ]
-    return rows.groupBy("epoch_hour", *STATION).agg(*newest)
+    return rows.groupBy("epoch_hour", *STATION, *also_by).agg(*newest)
 
 
 def hourly_series(observations: DataFrame, measure: str = "temperature") -> DataFrame:

@@ -195,11 +195,17 @@ class RawFolder:
             part = F.floor((F.greatest("line_no", F.lit(1)) - 1) / lines_per_part)
             suffix = F.when(F.col("in_parts"), F.format_string("/part-%08d", part)).otherwise("")
             name = F.concat(name, suffix)
+        self._write(lines.select(name.alias("name"), "line_no", "line").repartition("name"), pack)
+
+    def write_gathered(self, lines: DataFrame) -> None:
+        """Like ``write`` without its shuffle, where all lines of a file lie in one partition."""
+        filesystem.create_folder(self.spark, self.path)
+        self._write(lines.select(self._name_on_disk().alias("name"), "line_no", "line"), bytes)
+
+    def _write(self, lines: DataFrame, pack: Callable[[bytes], bytes]) -> None:
         write_files = partial(file_tasks.write_files, self.path, self.suffix, pack)
         (
-            lines.select(name.alias("name"), "line_no", "line")
-            .repartition("name")
-            .sortWithinPartitions("name", "line_no")
+            lines.sortWithinPartitions("name", "line_no")
             .select("name", F.coalesce(F.concat("line", F.lit("\n")), F.lit("")).alias("text"))
             .mapInArrow(write_files, "name string")
             .write.format("noop")

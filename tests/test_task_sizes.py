@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.jobs import maintain, summaries
+from skyledger.jobs.export import export
 from skyledger.models import homogenize
 from skyledger.operators import climate, hourly, inventory, quality, skew
 from skyledger.plans.registry import PLANS
@@ -13,7 +14,7 @@ from skyledger.schema import STATION_YEAR
 from skyledger.sources.store import Layout, Store
 from skyledger.sources.tables import read_observations
 from skyledger.streaming import readings
-from tests.building import frame, series, site
+from tests.building import data_files, frame, series, site
 from tests.comparing import assert_matches_statement
 from tests.inspecting import recorded_stages
 
@@ -95,3 +96,18 @@ def test_new_readings_are_shuffled_once_and_other_stations_not_at_all(spark, ste
         readings.append_new_readings(steady, str(tmp_path))
     assert 1 <= shuffles_per_row(stages) < 1.2
     assert readings.read_distinct_readings(spark, str(tmp_path)).count() == 2 * STATIONS * HOURS
+
+
+def test_an_export_shuffles_each_row_once(spark, steady, tmp_path):
+    with recorded_stages(spark) as stages:
+        export(steady, str(tmp_path))
+    assert 1 <= shuffles_per_row(stages) < 1.2
+
+
+def test_a_crowded_station_year_is_exported_like_any_other(steady, tmp_path, monkeypatch):
+    export(steady, str(tmp_path / "plain"))
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20 * HOURS)
+    reruns = steady.where("usaf = '7'").withColumn("run", F.explode(F.lit(list(range(20)))))
+    export(steady.union(reruns.drop("run")), str(tmp_path / "crowded"))
+    plain, crowded = (data_files(tmp_path / name, "-2018") for name in ("plain", "crowded"))
+    assert crowded == plain and len(plain) == STATIONS

@@ -6,12 +6,13 @@ from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from urllib.parse import quote, unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import without_zone
 from skyledger.operators.skew import broadcast_if_small
 from skyledger.schema import FILE_SCHEMA
+from skyledger.session import scoped_settings, unset_among
 from skyledger.sources import file_tasks, filesystem
 from skyledger.sources.empty import empty_frame
 from skyledger.sources.file_tasks import ENCODED, ENCODED_LENGTH
@@ -45,6 +46,10 @@ _NEEDS_ENCODING = "|".join(
 # The most files in one batch of a stream, so that a backlog is worked off in steps.
 FILES_PER_BATCH = 10_000
 
+# Raw files are too small to be worth reading where their blocks lie, and on a mounted folder
+# Hadoop starts a process for every file whose blocks it is asked for.
+_NO_BLOCK_LOCATIONS = {"spark.sql.sources.ignoreDataLocality": "true"}
+
 
 class RawFolder:
     """Text files, known by their ``file_path`` relative to the folder.
@@ -81,7 +86,7 @@ class RawFolder:
             return empty_frame(self.spark, f"{FILE_SCHEMA}, modified_at timestamp_ntz")
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         modified_at = without_zone(F.max("modificationTime")).alias("modified_at")
-        listing = filesystem.scan(reader, [self.path])
+        listing = self._scan(reader, [self.path])
         files = listing.groupBy(self._scanned_name()).agg(modified_at)
         return files.select(self._file_path(), "name", "modified_at")
 
@@ -102,7 +107,7 @@ class RawFolder:
         """Those of a group of gzip files that can be read to their end, judged by their bytes."""
         reader = self.spark.read.format("binaryFile").option("ignoreCorruptFiles", True)
         inflates = F.arrow_udf(file_tasks.is_intact_gzip, "boolean")("content")
-        checked = filesystem.scan(reader, self._paths(files)).where(inflates)
+        checked = self._scan(reader, self._paths(files)).where(inflates)
         return checked.select(self._scanned_name()).select(self._file_path(), "name")
 
     def read(self) -> DataFrame:
@@ -213,11 +218,15 @@ class RawFolder:
             .save()
         )
 
+    def _scan(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        with scoped_settings(self.spark, unset_among(self.spark, _NO_BLOCK_LOCATIONS)):
+            return filesystem.scan(reader, paths)
+
     def _lines(self, paths: list[str], *more: Column) -> DataFrame:
         if not paths:
             return empty_frame(self.spark, LINE_SCHEMA)
         reader = self.spark.read.format("text").option("recursiveFileLookup", True)
-        return self._with_file_path(filesystem.scan(reader, paths), *more)
+        return self._with_file_path(self._scan(reader, paths), *more)
 
     def _paths(self, files: DataFrame) -> list[str]:
         return [f"{self.path}/{name}" for (name,) in files.select("name").collect()]

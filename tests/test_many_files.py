@@ -4,8 +4,9 @@ import pytest
 
 from skyledger.jobs import maintain
 from skyledger.sources import filesystem
+from skyledger.sources.raw_folder import RawFolder
 from skyledger.sources.store import Layout, Store
-from tests.building import frame, line, numbered, observation, rows_of
+from tests.building import frame, line, numbered, observation, rows_of, write_files
 from tests.inspecting import recorded_stages
 
 
@@ -80,3 +81,15 @@ def test_footers_are_read_without_a_task_per_folder(untuned, tmp_path, stations)
     with recorded_stages(untuned) as stages:
         assert store.footer_maxima("temperature").count() == len(stations)
     assert most_tasks(stages) < len(stations)
+
+
+def test_raw_files_are_listed_without_their_block_locations(untuned, tmp_path, monkeypatch):
+    setting, seen, scan = "spark.sql.sources.ignoreDataLocality", [], filesystem.scan
+
+    def watched_scan(reader, paths):
+        seen.append(untuned.conf.get(setting))
+        return scan(reader, paths)
+
+    monkeypatch.setattr(filesystem, "scan", watched_scan)
+    assert RawFolder(untuned, write_files(tmp_path, {"1-1-2018": [line()]})).read().count() == 1
+    assert (seen, untuned.conf.get(setting)) == (["true"], "false")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.deliveries import requested_files
 from skyledger.operators.merging import readings_to_store
 from skyledger.operators.parsing import clean_lines, rejected_lines
+from skyledger.session import many_files_per_task
 from skyledger.sources.loads import stamped
 from skyledger.sources.quarantine import Quarantine
 from skyledger.sources.raw_folder import MAX_FILES_BY_NAME, RawFolder, in_groups
@@ -63,14 +64,15 @@ def convert(
         stations = spark.createDataFrame([(name,) for name in stations], "station_id string")
     raw = RawFolder(spark, raw_dir, ".gz" if gzipped else "")
     probed = checkpoint(raw.probe(requested_files(stations, years)))
-    requested = _checked(raw, probed) if gzipped else probed.withColumn("usable", F.col("found"))
-    report = _report(requested)
-    for lines in raw.scans(requested.where("usable")) if report.usable_files else ():
-        clean = clean_lines(lines, fail_on_short_line=fail_on_short_line)
-        readings = stamped(readings_to_store(clean, regroup=regroup))
-        Store(spark, store_dir, layout, compression).append(readings, regroup=False)
-        if quarantine_dir is not None:
-            Quarantine(spark, quarantine_dir).append(rejected_lines(lines))
+    with many_files_per_task(spark):
+        files = _checked(raw, probed) if gzipped else probed.withColumn("usable", F.col("found"))
+        report = _report(files)
+        for lines in raw.scans(files.where("usable")) if report.usable_files else ():
+            clean = clean_lines(lines, fail_on_short_line=fail_on_short_line)
+            readings = stamped(readings_to_store(clean, regroup=regroup))
+            Store(spark, store_dir, layout, compression).append(readings, regroup=False)
+            if quarantine_dir is not None:
+                Quarantine(spark, quarantine_dir).append(rejected_lines(lines))
     return report
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from skyledger.jobs import maintain
+from skyledger.jobs.convert import convert
 from skyledger.sources import filesystem
 from skyledger.sources.raw_folder import RawFolder
 from skyledger.sources.store import Layout, Store
@@ -93,3 +94,12 @@ def test_raw_files_are_listed_without_their_block_locations(untuned, tmp_path, m
     monkeypatch.setattr(filesystem, "scan", watched_scan)
     assert RawFolder(untuned, write_files(tmp_path, {"1-1-2018": [line()]})).read().count() == 1
     assert (seen, untuned.conf.get(setting)) == (["true"], "false")
+
+
+def test_conversion_takes_no_task_per_file(untuned, tmp_path, stations):
+    raw = write_files(tmp_path / "raw", {f"2018/{name}-2018": [line()] for name in stations})
+    untuned.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    with recorded_stages(untuned) as stages:
+        convert(untuned, [2018], stations, raw, str(tmp_path / "store"), regroup=False)
+    assert most_tasks(stages) < len(stations)
+    assert Store(untuned, str(tmp_path / "store")).read().count() == len(stations)

@@ -111,3 +111,15 @@ def test_a_crowded_station_year_is_exported_like_any_other(steady, tmp_path, mon
     export(steady.union(reruns.drop("run")), str(tmp_path / "crowded"))
     plain, crowded = (data_files(tmp_path / name, "-2018") for name in ("plain", "crowded"))
     assert crowded == plain and len(plain) == STATIONS
+
+
+def test_migration_sorts_a_large_file_in_several_tasks(spark, steady, tmp_path):
+    # Made-up remarks that don't compress, so that the one file exceeds ten megabytes.
+    pieces = "transform(sequence(1, 40), n -> sha2(concat_ws('/', usaf, day, hour, n), 512))"
+    remarked = steady.withColumn("six_hr_prep", F.array_join(F.expr(pieces), ""))
+    remarked.coalesce(1).write.parquet(str(tmp_path / "observations.parquet"), compression="none")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    with recorded_stages(session) as stages:
+        maintain.migrate_to_typed(read_observations(session, str(tmp_path)), f"{tmp_path}/typed")
+    assert stages[-1].numTasks() > 1

@@ -45,12 +45,13 @@ def test_tasks_per_station_follow_the_number_of_hours(steady, monkeypatch, work)
     assert len(set(work(steady).select(F.spark_partition_id()).collect())) > 15
 
 
-def test_the_days_of_all_pairs_of_neighbours_are_not_shuffled(spark):
+@pytest.mark.parametrize("search", [homogenize.level_shifts, homogenize.homogenize])
+def test_the_days_of_all_pairs_of_neighbours_are_not_shuffled(spark, search):
     ids, days = [f"{n}-1" for n in range(9)], 200
     temperatures = [day % 7 for day in range(days)]
     rows = [row for name in ids for row in series(START, temperatures, 24, station=name)]
     sites = frame(spark, "stations", [site(name, 50 + n / 10, 8.0) for n, name in enumerate(ids)])
-    shifts = homogenize.level_shifts(frame(spark, "observations", rows), sites)
+    shifts = search(frame(spark, "observations", rows), sites).where("shift IS NOT NULL")
     with recorded_stages(spark) as stages:
         assert shifts.collect() == []
     assert max(stage.shuffleWriteRecords() for stage in stages) <= len(rows)

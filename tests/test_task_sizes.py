@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs import maintain, summaries
 from skyledger.jobs.export import export
-from skyledger.models import homogenize
+from skyledger.models import homogenize, normals
 from skyledger.operators import climate, hourly, inventory, quality, skew
 from skyledger.plans.registry import PLANS
 from skyledger.schema import STATION_YEAR
@@ -35,6 +35,7 @@ def steady(spark):
         hourly.hourly_series,
         hourly.reported_hours,
         quality.stuck_sensor_runs,
+        normals.daily_means,
         quality.screened_yearly_max,
         quality.fill_short_gaps,
         climate.rolling_day_temperature,

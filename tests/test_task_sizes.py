@@ -1,6 +1,7 @@
 """Tasks must not grow with the store, and whole readings should be shuffled only once."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ def steady(spark):
         normals.daily_means,
         quality.screened_yearly_max,
         quality.fill_short_gaps,
+        partial(quality.temperature_spikes, jump=-1),
         climate.rolling_day_temperature,
     ],
 )

@@ -49,7 +49,7 @@ def refresh_yearly_max(table: KeyedTable, increment: DataFrame) -> bool:
 def publish_daily_summaries(observations: DataFrame, folder: str) -> DataFrame:
     """Write the daily table as Parquet partitioned by ``year``, and return it as written."""
     days = climate.daily_summaries(observations).withColumn("year", F.year("obs_date"))
-    return _published(days, folder, "year", YEAR_USAF, [*STATION, "obs_date"])
+    return _published(days.hint("rebalance", *YEAR_USAF), folder, "year", [*STATION, "obs_date"])
 
 
 def publish_reading_history(observations: DataFrame, folder: str) -> DataFrame:

@@ -30,13 +30,18 @@ def steady(spark):
     return frame(spark, "observations", rows).checkpoint()
 
 
+def daily_means(rows):
+    """A steady temperature counts as stuck, and would give no mean."""
+    return normals.daily_means(rows.withColumn("temperature", F.col("hour").cast("string")))
+
+
 @pytest.mark.parametrize(
     "work",
     [
         hourly.hourly_series,
         hourly.reported_hours,
         quality.stuck_sensor_runs,
-        normals.daily_means,
+        daily_means,
         quality.screened_yearly_max,
         quality.fill_short_gaps,
         partial(quality.temperature_spikes, jump=-1),

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.stations import station_id
 from skyledger.models.normals import daily_means, normal_temperature, regional_normals
 from skyledger.operators.hourly import per_station
-from skyledger.operators.neighbours import nearest_stations
-from skyledger.operators.skew import task_count
+from skyledger.operators.neighbours import districts, nearest_stations
+from skyledger.operators.skew import broadcast_if_small, task_count
 from skyledger.schema import STATION
 
 _EVIDENCE = ("neighbours", "witnesses", "t_value", "support")
@@ -87,7 +87,9 @@ def homogenize(
 
 
 def _sound_days(observations: DataFrame) -> DataFrame:
-    values = F.map_from_entries(F.collect_list(F.struct("hour", "temperature")))
+    # All sound temperatures fit two bytes.
+    reading = F.struct(F.col("hour").cast("tinyint"), F.col("temperature").cast("smallint"))
+    values = F.map_from_entries(F.collect_list(reading))
     return daily_means(observations, F.count("*").alias("hours"), values.alias("values"))
 
 
@@ -104,74 +106,91 @@ def _shifts(days: DataFrame, stations: DataFrame, search: ShiftSearch) -> DataFr
     )
     # As neighbours change from period to period, a day is compared with about twice as many.
     tasks = task_count(days.sparkSession, days.count() * 2 * search.neighbours)
-    anomalies = _own_anomalies(days, stations).repartition(tasks, *STATION)
-    steps = _pair_steps(_differences(days, links, tasks).unionByName(anomalies), search)
+    homes = districts(reporting, tasks)
+    offers = _offered_stretches(days, links, homes, tasks).unionByName(
+        _own_anomalies(days, stations, homes), allowMissingColumns=True
+    )
+    steps = _pair_steps(_differences(offers.repartitionById(tasks, "district")), search)
     return _strongest_nearby(_attributed_steps(steps, search), search)
 
 
-def _own_anomalies(days: DataFrame, stations: DataFrame) -> DataFrame:
-    """A station minus its seasonal normal, which serves as one more, distant neighbour."""
-    return days.join(regional_normals(days, stations).where("home"), STATION).select(
-        *STATION,
-        F.lit(None).cast("string").alias("neighbour_id"),
-        F.lit(False).alias("near"),
-        F.unix_date("obs_date").alias("day"),
-        (F.col("mean_temperature") - normal_temperature()).alias("difference"),
+def _own_anomalies(days: DataFrame, stations: DataFrame, homes: DataFrame) -> DataFrame:
+    """A station minus its seasonal normal, which serves it as one more, distant neighbour."""
+    normals = regional_normals(days, stations).where("home").withColumn("station_id", station_id())
+    housed = normals.join(homes, "station_id").select(*STATION, "district", "seasons")
+    return days.join(broadcast_if_small(housed, weight=2), STATION).select(
+        "district",
+        F.array(F.struct(*STATION, F.lit(False).alias("near"))).alias("takers"),
+        F.unix_date("obs_date").alias("start"),
+        (F.col("mean_temperature") - normal_temperature()).alias("anomaly"),
     )
 
 
-def _differences(days: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
-    """A station minus each neighbour per day, over shared hours so that the daily cycle cancels.
+def _offered_stretches(
+    days: DataFrame, links: DataFrame, homes: DataFrame, tasks: int
+) -> DataFrame:
+    """Each stretch from day ``start``, once for every ``district`` in which it has ``takers``.
 
-    A day on which the two share no hour has a null ``difference``. The days of all pairs are many,
-    so they are made in the station's own task and never shuffled.
+    ``theirs`` has the values of ``neighbour_id`` for each day, or null. Its takers are the stations
+    linked to it that report in the stretch too, and itself with a null ``near``.
     """
-    offset = F.expr("int(slot div 24)")
-    own = F.col("own")[offset]
-    gap = F.try_element_at(own, F.col("slot") % 24) - F.col("theirs")[F.col("place")]
-    return (
-        _paired_stretches(days, links, tasks)
-        .select("*", F.posexplode("slots").alias("place", "slot"))
-        .where(own.isNotNull())
-        .groupBy(*STATION, "neighbour_id", "near", (F.col("start") + offset).alias("day"))
-        .agg(F.avg(gap).alias("difference"))
+    day, key = F.unix_date("obs_date"), ["neighbour_id", "start"]
+    offset = F.pmod(day, F.lit(_STRETCH_DAYS))
+    dated = days.withColumns({"station_id": station_id(), "start": day - offset})
+    itself = homes.select("station_id", F.col("station_id").alias("neighbour_id"))
+    sources = links.unionByName(itself, allowMissingColumns=True).join(homes, "station_id")
+    wanted = (
+        dated.select(*STATION, "station_id", "start")
+        .distinct()
+        .join(sources, "station_id")
+        .repartition(tasks, *key)
+        .groupBy(*key, "district")
+        .agg(F.collect_list(F.struct(*STATION, "near")).alias("takers"))
+    )
+    by_day = F.map_from_entries(F.collect_list(F.struct("offset", "values"))).alias("by_day")
+    theirs = f"transform(sequence(0, {_STRETCH_DAYS - 1}), day -> try_element_at(by_day, day))"
+    stretches = (
+        dated.select(*STATION, "start", offset.alias("offset"), "values")
+        .withColumn("neighbour_id", station_id())
+        .repartition(tasks, *key)
+        .groupBy(*key, *STATION)
+        .agg(by_day)
+        .select(*key, F.expr(theirs).alias("theirs"))
     )
+    return wanted.join(stretches, key)
 
 
-def _paired_stretches(days: DataFrame, links: DataFrame, tasks: int) -> DataFrame:
-    """One row per link and stretch from day ``start`` in which both report, partitioned by station.
+def _differences(offers: DataFrame) -> DataFrame:
+    """A station minus each neighbour per day, over shared hours so that the daily cycle cancels.
 
-    ``own`` has the station's values for each day, or null. ``theirs`` has the neighbour's values
-    and ``slots`` their hours since the start. Both fit two bytes, as all sound temperatures do.
+    A day on which the two share no hour has a null ``difference``. Pairs and their days are many,
+    so they are made in the task of the station's district and never shuffled.
     """
-    day = F.unix_date("obs_date")
-    offset = F.pmod(day, F.lit(_STRETCH_DAYS))
-    dated = days.select(*STATION, (day - offset).alias("start"), offset.alias("offset"), "values")
-    by_day = F.map_from_entries(F.collect_list(F.struct("offset", "values"))).alias("by_day")
-    stretches = dated.groupBy(*STATION, "start").agg(by_day)
-    own = f"transform(sequence(0, {_STRETCH_DAYS - 1}), day -> try_element_at(by_day, day)) AS own"
-    slots = "transform(map_entries(by_day), d -> transform(map_keys(d.value), h -> d.key * 24 + h))"
-    theirs = F.transform(F.map_values("by_day"), lambda values: F.map_values(values))
-    offered = stretches.select(
-        station_id().alias("neighbour_id"),
-        "start",
-        F.flatten(F.expr(slots)).cast("array<smallint>").alias("slots"),
-        F.flatten(theirs).cast("array<smallint>").alias("theirs"),
-    )
-    reporting = dated.select(*STATION, station_id().alias("station_id"), "start").distinct()
-    wanted, key = reporting.join(links, "station_id").drop("station_id"), ["neighbour_id", "start"]
+    is_own, is_anomaly = F.isnull("near"), F.isnull("neighbour_id")
+    own = F.first(F.when(is_own, F.col("theirs")), ignorenulls=True)
+    gaps = "transform_values(pair.theirs, (hour, value) -> try_element_at(pair.own, hour) - value)"
+    mean_gap = "try_divide(aggregate(gaps, 0, (total, gap) -> total + gap), size(gaps))"
     return (
-        wanted.repartition(tasks, *key)
-        .join(offered.repartition(tasks, *key), key)
-        .unionByName(stretches.selectExpr(*STATION, "start", own), allowMissingColumns=True)
-        .repartition(tasks, *STATION)
-        .withColumn("own", F.first("own", ignorenulls=True).over(per_station("start")))
+        offers.select("*", F.inline("takers"))
+        .withColumn("own", own.over(per_station("district", "start")))
+        .where(~is_own)
+        .select("*", F.posexplode_outer(F.arrays_zip("own", "theirs")).alias("offset", "pair"))
+        .where(is_anomaly | (F.isnotnull("pair.own") & F.isnotnull("pair.theirs")))
+        .withColumn("gaps", F.array_compact(F.map_values(F.expr(gaps))))
+        .select(
+            *STATION,
+            "district",
+            "neighbour_id",
+            "near",
+            (F.col("start") + F.coalesce("offset", F.lit(0))).alias("day"),
+            F.coalesce("anomaly", F.expr(mean_gap)).alias("difference"),
+        )
     )
 
 
 def _pair_steps(differences: DataFrame, search: ShiftSearch) -> DataFrame:
     """Welch's test, at every day of every pair, of the days from then on against those before."""
-    in_time = per_station("neighbour_id").orderBy("day")
+    in_time = per_station("district", "neighbour_id").orderBy("day")
     powers = [F.col("difference") ** power for power in range(3)]
 
     def up_to(offset: int) -> list[Column]:
@@ -200,7 +219,9 @@ def _pair_steps(differences: DataFrame, search: ShiftSearch) -> DataFrame:
     is_copy = (F.col("before.variance") == 0) & (F.col("after.variance") == 0) & (step == 0)
     tested = sides.where(~is_copy)
     step, error = (F.rint(value * 1e6) / 1e6 for value in (step, error))
-    return tested.select(*STATION, "day", "near", step.alias("step"), error.alias("error"))
+    return tested.select(
+        *STATION, "district", "day", "near", step.alias("step"), error.alias("error")
+    )
 
 
 def _attributed_steps(steps: DataFrame, search: ShiftSearch) -> DataFrame:
@@ -213,9 +234,9 @@ def _attributed_steps(steps: DataFrame, search: ShiftSearch) -> DataFrame:
     seen_by_others = F.sum(weight * step) / F.sum(weight)
     support = F.coalesce(F.max(weight) * shift * (seen_by_others - shift / 2), F.lit(0.0))
     # Neighbours that are copies of one another see the very same step, and get one vote together.
-    suspect = F.some(clear).over(per_station("day"))
+    suspect = F.some(clear).over(per_station("district", "day"))
     voters = steps.withColumn("suspect", suspect).where("suspect").distinct()
-    votes = voters.groupBy(*STATION, "day").agg(
+    votes = voters.groupBy(*STATION, "district", "day").agg(
         shift.alias("shift"),
         F.count_if("near").alias("neighbours"),
         F.abs(F.sum(F.when(clear, F.signum(step)))).cast("long").alias("witnesses"),
@@ -229,7 +250,8 @@ def _attributed_steps(steps: DataFrame, search: ShiftSearch) -> DataFrame:
 
 def _strongest_nearby(steps: DataFrame, search: ShiftSearch) -> DataFrame:
     """A shift shows on all days around it. Keep the one where it shows most clearly."""
-    around = per_station().orderBy("day").rangeBetween(-search.window_days, search.window_days)
+    in_time = per_station("district").orderBy("day")
+    around = in_time.rangeBetween(-search.window_days, search.window_days)
     strongest_day = F.max_by("day", F.struct("confirmed", "t_value", "day")).over(around)
     return (
         steps.withColumn("strongest_day", strongest_day)

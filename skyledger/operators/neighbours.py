@@ -25,6 +25,9 @@ from skyledger.sources.scratch import checkpoint
 # The finest grid has cubes of about a millionth of the search radius.
 FINEST_LEVEL = 20
 
+# Eight cubes of this size hold the Earth.
+_OCTANT_KM = 8192.0
+
 
 def nearest_stations(
     stations: DataFrame, count: int = 5, within_km: float = 100.0, among: Sequence[str] = ()
@@ -106,6 +109,24 @@ def candidate_sites(placed: DataFrame, wanted: int, within_km: float) -> DataFra
     return searches.join(searched.select(*cell, F.col("site").alias("other"), "ids"), cell)
 
 
+def districts(stations: DataFrame, count: int) -> DataFrame:
+    """Give each ``station_id`` with a position a ``district`` below ``count``.
+
+    Districts are runs of about equally many rows along a Z-order curve, so neighbours mostly share
+    one, and a dense cluster is cut into as many as it needs.
+    """
+    levels = F.sequence(F.lit(0), F.lit(FINEST_LEVEL))
+    curve = F.transform(levels, lambda level: cubes.cube_of(_OCTANT_KM / F.pow(F.lit(2.0), level)))
+    return checkpoint(
+        stations.where(has_position())
+        .withColumns(cartesian(position()))
+        .repartitionByRange(count, curve, "station_id")
+        .select("station_id", F.spark_partition_id().alias("district"))
+        .groupBy("station_id")
+        .agg(F.min("district").alias("district"))
+    )
+
+
 def pair_with_neighbours(rows: DataFrame, links: DataFrame, moment: str, value: str) -> DataFrame:
     """Repeat each row per ``neighbour_id`` that reports at the same ``moment``, with ``theirs``.
 

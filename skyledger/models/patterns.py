@@ -16,7 +16,7 @@ from skyledger.models import factor_steps
 from skyledger.models.factor_steps import DAILY_SUMS, PATTERNS
 from skyledger.models.normals import normal_temperature, regional_normals
 from skyledger.models.seasonal import year_angle
-from skyledger.operators.skew import splittable
+from skyledger.operators.skew import splittable, task_count
 from skyledger.schema import STATION
 from skyledger.sources.empty import empty_frame
 from skyledger.sources.scratch import checkpoint
@@ -53,8 +53,12 @@ class Patterns:
             .when(F.isnotnull("seasons"), "normal")
             .otherwise("none")
         )
+        # With its seasons and loadings, a day takes the room of two readings.
+        tasks = task_count(station_days.sparkSession, 2 * station_days.count())
         return (
-            station_days.join(self.stations, STATION, "left")
+            station_days.repartition(tasks, *STATION)
+            .join(self.stations, STATION, "left")
+            .repartition(tasks, "region", "obs_date")
             .join(self.days, ["region", "obs_date"], "left")
             .select(
                 *station_days.columns,

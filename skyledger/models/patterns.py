@@ -16,6 +16,7 @@ from skyledger.models import factor_steps
 from skyledger.models.factor_steps import DAILY_SUMS, PATTERNS
 from skyledger.models.normals import normal_temperature, regional_normals
 from skyledger.models.seasonal import year_angle
+from skyledger.operators.hourly import by_station
 from skyledger.operators.skew import splittable, task_count
 from skyledger.schema import STATION
 from skyledger.sources.empty import empty_frame
@@ -24,6 +25,9 @@ from skyledger.sources.scratch import checkpoint
 # This only shares the work out; the fit does not depend on it.
 STATIONS_PER_BLOCK = 128
 
+# About so many regions listen to a station, and each gets a copy of its days.
+_REGIONS_PER_STATION = 4
+
 _SUMS_SCHEMA = "region string, day int, sums array<double>"
 _FIT_SCHEMA = (
     "region string, usaf string, wban string, loadings array<double>, correction array<double>"
@@ -133,7 +137,8 @@ def station_blocks(
     anomaly = F.col("mean_temperature") - normal_temperature()
     entry = F.struct(F.unix_date("obs_date"), year_angle("obs_date"), anomaly)
     records = checkpoint(
-        days.join(normals, STATION)
+        by_station(days, _REGIONS_PER_STATION)
+        .join(normals, STATION)
         .groupBy(*STATION, "region", "east", "north")
         .agg(F.collect_list(entry).alias("record"))
         .join(splittable(normals.groupBy("region").agg(blocks)), "region")

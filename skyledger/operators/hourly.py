@@ -21,6 +21,14 @@ def per_station(*also_by: str) -> WindowSpec:
     return Window.partitionBy(*STATION, *also_by)
 
 
+def by_station(series: DataFrame, weight: int = 1) -> DataFrame:
+    """Count rows that are cheap to read twice, and partition them by station into bounded tasks.
+
+    A row that is about to be widened or repeated counts as ``weight`` rows.
+    """
+    return series.repartition(task_count(series.sparkSession, series.count() * weight), *STATION)
+
+
 def spell_number(group: WindowSpec) -> Column:
     """A number that rows with consecutive ``obs_date`` share within a window's partition."""
     return F.unix_date("obs_date") - F.row_number().over(group.orderBy("obs_date"))

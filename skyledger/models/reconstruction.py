@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from skyledger.models.normals import daily_means
 from skyledger.models.patterns import learn_patterns
-from skyledger.operators.hourly import per_station
+from skyledger.operators.hourly import by_station, per_station
 from skyledger.schema import STATION
 
 
 def long_gaps(days: DataFrame, min_days: int) -> DataFrame:
     """One row for each date in a station's outages of at least ``min_days`` dates."""
     length = F.datediff(F.lead("obs_date").over(per_station().orderBy("obs_date")), "obs_date") - 1
-    gaps = days.withColumn("gap_days", length).where(F.col("gap_days") >= min_days)
+    gaps = by_station(days).withColumn("gap_days", length).where(F.col("gap_days") >= min_days)
     dates = gaps.withColumn("step", F.explode(F.sequence(F.lit(1), "gap_days")))
     return dates.select(*STATION, F.date_add("obs_date", "step").alias("obs_date"), "gap_days")
 

@@ -118,11 +118,13 @@ def _own_anomalies(days: DataFrame, stations: DataFrame, homes: DataFrame) -> Da
     """A station minus its seasonal normal, which serves it as one more, distant neighbour."""
     normals = regional_normals(days, stations).where("home").withColumn("station_id", station_id())
     housed = normals.join(homes, "station_id").select(*STATION, "district", "seasons")
-    return days.join(broadcast_if_small(housed, weight=2), STATION).select(
-        "district",
-        F.array(F.struct(*STATION, F.lit(False).alias("near"))).alias("takers"),
-        F.unix_date("obs_date").alias("start"),
-        (F.col("mean_temperature") - normal_temperature()).alias("anomaly"),
+    day, anomaly = F.unix_date("obs_date"), F.col("mean_temperature") - normal_temperature()
+    return (
+        days.join(broadcast_if_small(housed, weight=2), STATION)
+        .groupBy(*STATION, "district", (day - F.pmod(day, F.lit(_STRETCH_DAYS))).alias("start"))
+        .agg(F.collect_list(F.struct(day.alias("day"), anomaly.alias("value"))).alias("anomalies"))
+        .withColumn("takers", F.array(F.struct(*STATION, F.lit(False).alias("near"))))
+        .drop(*STATION)
     )
 
 
@@ -166,7 +168,8 @@ def _differences(offers: DataFrame) -> DataFrame:
     A day on which the two share no hour has a null ``difference``. Pairs and their days are many,
     so they are made in the task of the station's district and never shuffled.
     """
-    is_own, is_anomaly = F.isnull("near"), F.isnull("neighbour_id")
+    is_own, is_anomaly = F.isnull("near"), F.isnotnull("pair.anomalies")
+    lists = ("own", "theirs", "anomalies")
     own = F.first(F.when(is_own, F.col("theirs")), ignorenulls=True)
     gaps = "transform_values(pair.theirs, (hour, value) -> try_element_at(pair.own, hour) - value)"
     mean_gap = "try_divide(aggregate(gaps, 0, (total, gap) -> total + gap), size(gaps))"
@@ -174,7 +177,8 @@ def _differences(offers: DataFrame) -> DataFrame:
         offers.select("*", F.inline("takers"))
         .withColumn("own", own.over(per_station("district", "start")))
         .where(~is_own)
-        .select("*", F.posexplode_outer(F.arrays_zip("own", "theirs")).alias("offset", "pair"))
+        .withColumns({name: F.coalesce(name, F.array()) for name in lists})
+        .select("*", F.posexplode(F.arrays_zip(*lists)).alias("offset", "pair"))
         .where(is_anomaly | (F.isnotnull("pair.own") & F.isnotnull("pair.theirs")))
         .withColumn("gaps", F.array_compact(F.map_values(F.expr(gaps))))
         .select(
@@ -182,8 +186,8 @@ def _differences(offers: DataFrame) -> DataFrame:
             "district",
             "neighbour_id",
             "near",
-            (F.col("start") + F.coalesce("offset", F.lit(0))).alias("day"),
-            F.coalesce("anomaly", F.expr(mean_gap)).alias("difference"),
+            F.coalesce("pair.anomalies.day", F.col("start") + F.col("offset")).alias("day"),
+            F.coalesce("pair.anomalies.value", F.expr(mean_gap)).alias("difference"),
         )
     )
 

@@ -34,6 +34,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def local_path(spark: SparkSession, path: str) -> str | None:
+    """The plain absolute form of a path on a local or mounted disk; None for other storage."""
+    return _on_local_disk(qualified(spark, path))
+
+
+def umask(spark: SparkSession) -> int:
+    """The permission bits that the session withholds from new files and folders."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return spark._jvm.org.apache.hadoop.fs.permission.FsPermission.getUMask(settings).toShort()
+
+
 def scanned_name(spark: SparkSession, folder: str) -> Column:
     """The path below ``folder`` of the file from which a scan took a row."""
     prefix = _resolve(spark, qualified(spark, folder))[1].toUri().toString().rstrip("/")

@@ -27,7 +27,10 @@ LINES_PER_PART = 250_000
 # The most files that one scan is given by name.
 MAX_FILES_BY_NAME = 100_000
 
-# Beyond that number, tasks open the files themselves: this many each, if none exceeds this size.
+# Spark looks up the names of a scan in one process, so from this many on, tasks open the files.
+MANY_FILES = 1_000
+
+# A task then opens about so many files at most, and none that exceeds this size.
 FILES_PER_TASK = 256
 SMALL_FILE_BYTES = 16 * 2**20
 
@@ -78,7 +81,8 @@ class RawFolder:
                 "file_path", "name", "listed IS NOT NULL AS found", "bigint(NULL) AS size"
             )
         schema = f"{FILE_SCHEMA}, found boolean, size bigint"
-        return names.mapInArrow(partial(file_tasks.probe, self.path, self.suffix), schema)
+        spread = names.repartition(self.spark.sparkContext.defaultParallelism, "name")
+        return spread.mapInArrow(partial(file_tasks.probe, self.path, self.suffix), schema)
 
     def files(self) -> DataFrame:
         """``file_path``, ``name`` and ``modified_at`` of every file that has content."""
@@ -152,20 +156,16 @@ class RawFolder:
         """
         files = probed.where("found")
         count = files.count()
-        if count <= max_by_name:
-            yield self.read_files(files)
-            return
         is_small = (F.col("size") <= SMALL_FILE_BYTES).eqNullSafe(True)
-        if file_tasks.can_open(self.path):
-            yield (
-                files.where(is_small)
-                .repartition(math.ceil(count / FILES_PER_TASK), "name")
-                .mapInArrow(
-                    partial(file_tasks.read_files, self.path), "file_path string, line binary"
-                )
-                .withColumn("line", F.col("line").cast("string"))
-            )
-        yield from map(self.read_files, in_groups(files.where(~is_small), max(max_by_name, 1)))
+        small, others = files.where(is_small), files.where(~is_small)
+        if count > max_by_name:
+            if file_tasks.can_open(self.path):
+                yield self._opened_by_tasks(small, count)
+            yield from map(self.read_files, in_groups(others, max(max_by_name, 1)))
+        elif count >= MANY_FILES and file_tasks.can_open(self.path):
+            yield self._opened_by_tasks(small, count).unionByName(self.read_files(others))
+        else:
+            yield self.read_files(files)
 
     def stream(self, max_files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The lines of all files as a stream. A file must land whole, for instance by renaming."""
@@ -228,6 +228,15 @@ class RawFolder:
         reader = self.spark.read.format("text").option("recursiveFileLookup", True)
         return self._with_file_path(self._scan(reader, paths), *more)
 
+    def _opened_by_tasks(self, files: DataFrame, count: int) -> DataFrame:
+        """The lines of up to ``count`` small files, whose names no one process gets to see."""
+        tasks = max(math.ceil(count / FILES_PER_TASK), self.spark.sparkContext.defaultParallelism)
+        return (
+            files.repartition(tasks, "name")
+            .mapInArrow(partial(file_tasks.read_files, self.path), "file_path string, line binary")
+            .withColumn("line", F.col("line").cast("string"))
+        )
+
     def _paths(self, files: DataFrame) -> list[str]:
         return [f"{self.path}/{name}" for (name,) in files.select("name").collect()]
 

@@ -20,7 +20,7 @@ from skyledger.schema import (
     reading_schema,
 )
 from skyledger.session import many_files_per_task, scoped_settings
-from skyledger.sources import filesystem
+from skyledger.sources import filesystem, local_orc
 from skyledger.sources.empty import empty_frame
 from skyledger.sources.loads import appender, years_of
 from skyledger.sources.rewrites import Rewrite, Rewrites
@@ -174,6 +174,9 @@ class Store:
         if regroup:
             rows = in_store_order(rows)
         layout = self._layout()
+        if layout is Layout.BY_STATION and local_orc.can_append(rows, root, self.compression):
+            local_orc.append(rows, root, layout.value, self.compression)
+            return
         writer = appender(rows).option("compression", self.compression)
         if layout is Layout.BY_STATION:
             writer = writer.option("orc.compress.size", _SMALL_FILE_BUFFER_BYTES)

@@ -103,3 +103,29 @@ def test_conversion_takes_no_task_per_file(untuned, tmp_path, stations):
         convert(untuned, [2018], stations, raw, str(tmp_path / "store"), regroup=False)
     assert most_tasks(stages) < len(stations)
     assert Store(untuned, str(tmp_path / "store")).read().count() == len(stations)
+
+
+def test_a_local_store_is_written_without_a_process_per_station(spark, tmp_path):
+    stations, store = [f"{n}-1" for n in range(500)], Store(spark, str(tmp_path))
+    rows = one_reading_each(spark, stations)
+    # Hadoop watches each process that it starts from a new thread, and threads are numbered.
+    first_thread = spark._jvm.java.lang.Thread().getId()
+    store.append(rows)
+    assert spark._jvm.java.lang.Thread().getId() - first_thread < len(stations)
+    assert store.read().count() == len(stations)
+
+
+def test_a_thousand_files_are_opened_by_tasks_in_one_scan_with_the_long_ones(spark, tmp_path):
+    small = {f"2018/{n}-1-2018": [line(temperature=n)] for n in range(1_000)}
+    lines = frame(spark, "raw_lines", numbered(small | {"2018/long-1-2018": [line()] * 4}))
+    raw = RawFolder(spark, str(tmp_path))
+    raw.write(lines, lines_per_part=2)
+    (scan,) = raw.scans(raw.probe(lines.select("file_path").distinct()))
+    assert len(scan.inputFiles()) == 2
+    assert rows_of(scan) == rows_of(lines, "file_path", "line")
+
+
+def test_requested_files_are_looked_up_on_every_core(spark, tmp_path, stations):
+    requested = frame(spark, "raw_files", [{"file_path": name} for name in stations]).coalesce(1)
+    probed = RawFolder(spark, str(tmp_path)).probe(requested)
+    assert probed.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism

stream_distinct_readings: plan each append from one count

Symptom: Every batch was read five times and the stored folders it touches four times, to append its new readings once.
Evidence: On 11.0 million observations the run read 103,362,997 rows in 19 scanning stages; listing folders, matching station-months, finding crowded groups and sampling range bounds each scanned the readings again.
Fix: Count the rows per station and month once, and take the folders, shared months, crowded groups and task bounds from those counts, so that both sides are read twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2617 -> 1977 s, shuffle 4.86 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 5.55 -> 3.15 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 738 -> 638 MB; at 6 GB of input CPU 12929 -> 11689 s, shuffle 29.15 -> 29.18 GB, spill 0.00 -> 0.00 GB, read 33.75 -> 19.12 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 2226 -> 2376 s, shuffle 4.89 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 3.21 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 772 -> 638 MB.

@@ -3,7 +3,7 @@
 import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.sources.scratch import checkpoint
@@ -33,14 +33,25 @@ class Groups(NamedTuple):
     crowded: DataFrame
 
 
-def split_crowded(rows: DataFrame, keys: list[str]) -> Groups:
+def group_sizes(rows: DataFrame, keys: list[str], *also_by: str) -> DataFrame:
+    """The ``count`` of rows per ``group``, a hash of ``keys``, with columns that follow from it."""
+    return rows.groupBy(F.xxhash64(*keys).alias("group"), *also_by).count()
+
+
+def _is_crowded() -> Column:
+    return F.col("count") > ROWS_PER_TASK
+
+
+def split_crowded(rows: DataFrame, keys: list[str], sizes: DataFrame | None = None) -> Groups:
     """Count the groups, and set apart those with more rows than one task should get.
 
     Where rows seldom repeat, reducing them before a shuffle costs a sort and saves nothing. Only
     crowded groups need it, of which there is at most one for every ``ROWS_PER_TASK`` rows.
+    A caller that has their :func:`group_sizes` passes them, and the rows are not read.
     """
-    group, is_crowded = F.xxhash64(*keys), F.col("count") > ROWS_PER_TASK
-    sizes = rows.groupBy(group.alias("group")).count()
+    group, is_crowded = F.xxhash64(*keys), _is_crowded()
+    if sizes is None:
+        sizes = group_sizes(rows, keys)
     count, crowded = sizes.agg(
         F.sum(F.when(~is_crowded, F.col("count"))),
         F.collect_list(F.when(is_crowded, F.col("group"))),
@@ -54,6 +65,29 @@ def gathered(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     return ordinary.repartition(task_count(rows.sparkSession, count), *keys), crowded
 
 
+def dealt_evenly(groups: Groups, sizes: DataFrame, folder: list[str], keys: list[str]) -> DataFrame:
+    """Partition the ordinary rows by a new column ``task``, with each folder in few tasks.
+
+    Unlike ``repartitionByRange``, this does not read the rows for a sample. The folders are laid
+    end to end by the ``sizes`` of their groups, and each task gets an equal stretch. Rows of a
+    folder that agree in ``keys`` stay together. Only one row per folder is broadcast.
+    """
+    tasks, folder_id = task_count(sizes.sparkSession, groups.ordinary_rows), F.xxhash64(*folder)
+    spans = (
+        sizes.where(~_is_crowded())
+        .groupBy(folder_id.alias("folder_id"))
+        .agg(F.sum("count").alias("length"))
+        .withColumn("start", F.sum("length").over(Window.orderBy("folder_id")) - F.col("length"))
+    )
+    position = F.col("start") + F.pmod(F.hash(*keys), "length")
+    task = F.coalesce(F.floor(position * tasks / max(groups.ordinary_rows, 1)), F.lit(0))
+    return (
+        groups.ordinary.join(F.broadcast(spans), folder_id == F.col("folder_id"), "left")
+        .select(*groups.ordinary.columns, task.cast("int").alias("task"))
+        .repartitionById(tasks, "task")
+    )
+
+
 def splittable(lookup: DataFrame) -> DataFrame:
     """Prepare the one-row-per-key side of a join whose other side may have a hot key.
 

@@ -1,16 +1,17 @@
 """Streams over whole readings, whatever their measures hold."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.periods import daily_periods, join_periods
-from skyledger.operators.skew import broadcast_if_small, split_crowded, task_count
+from skyledger.operators.skew import broadcast_if_small, dealt_evenly, group_sizes, split_crowded
 from skyledger.schema import READING, STATION, STATION_HOUR, reading_schema
 from skyledger.sources import filesystem
 from skyledger.sources.empty import empty_frame
 from skyledger.sources.keyed_table import KeyedTable
 from skyledger.sources.loads import appender
+from skyledger.sources.scratch import checkpoint
 from skyledger.streaming.running import progress_dir_of, start
 
 # The table of distinct readings has a folder for each month and each of so many groups of stations.
@@ -36,38 +37,46 @@ def append_new_readings(readings: DataFrame, folder: str) -> None:
     """Append the readings that the table lacks, reading only the folders that they belong in.
 
     Done again after a stop, even one in the middle of a commit, this adds just what is missing.
+    Rows are counted once per station and month, and the whole append is planned from those counts.
     """
     spark = readings.sparkSession
-    arrived = readings.select(
-        *READING, F.pmod(F.xxhash64(*STATION), STATION_BUCKETS).alias("bucket")
-    )
+    arrived = readings.select(*READING, _bucket())
+    arrivals = checkpoint(group_sizes(arrived, _STATION_MONTH, *_FOLDERS))
     values = [
         F.coalesce(F.col(key).cast("string"), F.lit(_NULL_IN_FOLDER_NAMES)) for key in _FOLDERS
     ]
     name = F.format_string("year=%s/month=%s/bucket=%s", *values)
-    touched = arrived.select(*_FOLDERS).distinct().select(name)
+    touched = arrivals.select(*_FOLDERS).distinct().select(name)
     paths = [f"{folder}/{name}" for (name,) in touched.collect()]
-    known = _in_station_months_of(_read_folders(spark, folder, paths), arrived)
+    known, sizes = _in_station_months_of(_read_folders(spark, folder, paths), arrivals)
     rows = arrived.withColumn("new", F.lit(True)).unionByName(known.withColumn("new", F.lit(False)))
     # One shuffle brings together both the copies of a reading and the readings of a folder.
-    ordinary, count, crowded = split_crowded(rows, _STATION_MONTH)
-    ordinary = ordinary.repartitionByRange(task_count(spark, count), *_FOLDERS, *STATION)
-    new = _only_new(ordinary).union(_only_new(crowded).hint("rebalance", *_FOLDERS))
+    groups = split_crowded(rows, _STATION_MONTH, sizes)
+    ordinary = dealt_evenly(groups, sizes, _FOLDERS, STATION)
+    new = _only_new(ordinary, "task").union(_only_new(groups.crowded).hint("rebalance", *_FOLDERS))
     arranged = new.sortWithinPartitions(*_FOLDERS, *STATION_HOUR)
     appender(arranged).partitionBy(*_FOLDERS).parquet(folder)
 
 
-def _in_station_months_of(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The known readings of the stations and months for which more have arrived."""
-    key = F.xxhash64(*_STATION_MONTH)
-    ours, theirs = (rows.select(key.alias("shared")).distinct() for rows in (known, arrived))
-    shared = broadcast_if_small(ours.join(theirs, "shared", "left_semi"))
-    return known.join(shared, key == F.col("shared"), "left_semi")
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(*STATION), STATION_BUCKETS).alias("bucket")
+
+
+def _in_station_months_of(known: DataFrame, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The known readings of the stations and months for which more have arrived.
+
+    With them come the counts of ``arrivals``, raised by those of the known readings.
+    """
+    stored = group_sizes(known, _STATION_MONTH).withColumnRenamed("count", "stored")
+    total = F.col("count") + F.coalesce("stored", F.lit(0))
+    sizes = checkpoint(arrivals.join(stored, "group", "left").withColumn("count", total))
+    shared = broadcast_if_small(sizes.where("stored > 0").select("group"))
+    return known.join(shared, F.xxhash64(*_STATION_MONTH) == F.col("group"), "left_semi"), sizes
 
 
-def _only_new(rows: DataFrame) -> DataFrame:
-    readings = rows.groupBy(*READING, "bucket").agg(F.every("new").alias("new"))
-    return readings.where("new").drop("new")
+def _only_new(rows: DataFrame, *also_by: str) -> DataFrame:
+    readings = rows.groupBy(*READING, *also_by).agg(F.every("new").alias("new"))
+    return readings.where("new").select(*READING, _bucket())
 
 
 def read_distinct_readings(spark: SparkSession, folder: str) -> DataFrame:

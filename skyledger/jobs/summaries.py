typical_weather_year: shuffle the chosen hours once

Symptom: The hours of the typical months crossed the network twice, first to be reduced to hourly values and then to be written by station.
Evidence: On 11.0 million observations (0.06 GB) the run shuffled 568 MB: 222 MB by hour, with a load time beside each of six measures, and 157 MB by station.
Fix: Send the chosen rows by station once, as numbers, and reduce and write them in that task; a count over the key columns sizes the tasks and sets apart crowded stations, which are still reduced first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1781 -> 1691 s, shuffle 6.36 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.36 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 411 -> 545 MB; at 6 GB of input CPU 9751 -> 7702 s, shuffle 39.42 -> 21.02 GB, spill 0.00 -> 0.00 GB, read 7.75 -> 8.17 GB, longest task 30 -> 11 s, peak JVM execution memory of a task 537 -> 738 MB; with hot keys, at 1 GB of input CPU 2176 -> 1766 s, shuffle 6.42 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.37 GB, longest task 32 -> 10 s, peak JVM execution memory of a task 411 -> 579 MB.

@@ -64,8 +64,7 @@ def publish_reading_history(observations: DataFrame, folder: str) -> DataFrame:
 def publish_typical_years(observations: DataFrame, folder: str) -> DataFrame:
     """Write each station's typical year as Parquet partitioned by ``usaf``, and return them."""
     hours = typical_year.typical_years(observations)
-    together = hours.hint("rebalance", *STATION)
-    saved = _published(together, folder, "usaf", ["wban", "month", "day", "hour"])
+    saved = _published(hours, folder, "usaf", ["wban", "month", "day", "hour"])
     # A folder name cannot tell an empty usaf from a null one.
     return saved.select(*hours.columns).fillna("", subset="usaf")
 

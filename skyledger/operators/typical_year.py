@@ -3,36 +3,57 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.measures import valid_value
 from skyledger.functions.times import date_of_hour
 from skyledger.operators.hourly import daily_temperatures, hourly_values, per_station
-from skyledger.operators.skew import broadcast_if_small
+from skyledger.operators.skew import broadcast_if_small, split_crowded, task_count
 from skyledger.schema import STATION
 
 WEATHER = ["temperature", "dew", "sea_level", "wind_direction", "wind_speed", "sky_coverage"]
 
 _MONTH = [*STATION, "year", "month"]
 
+# A task sorts its rows twice and writes a file per station, so a row counts as so many plain ones.
+_ROW_WEIGHT = 4
+
 
 def typical_years(observations: DataFrame, min_days: int = 20) -> DataFrame:
     """The hours with a temperature of each station's :func:`typical_months`, without 29 February.
 
     Only the rows of those months are reduced to hourly values. Nothing is filled or smoothed.
+    They are shuffled once, as numbers, and the result is partitioned by station. A crowded station
+    is reduced first, and its hours brought together afterwards.
     """
     observations = observations.where("NOT (month = 2 AND day = 29)")
-    months = broadcast_if_small(typical_months(observations, min_days))
+    # The score is carried along as text, which is exact. Grouping by a double costs another sort.
+    score = F.col("score").cast("string")
+    months = broadcast_if_small(typical_months(observations, min_days).withColumn("score", score))
+    chosen = observations.join(months, _MONTH)
+    chosen = chosen.withColumns({name: valid_value(name) for name in WEATHER})
+    ordinary, size, crowded = split_crowded(chosen, STATION, _station_sizes(observations, months))
+    ordinary = ordinary.repartition(task_count(observations.sparkSession, size), *STATION)
+    return _scored_hours(ordinary).union(_scored_hours(crowded).hint("rebalance", *STATION))
+
+
+def _station_sizes(observations: DataFrame, months: DataFrame) -> DataFrame:
+    """Each station's weighted number of rows in ``months``, to which only counts are joined."""
+    counts = observations.groupBy(*_MONTH).count().join(months, _MONTH, "left_semi")
+    stations = counts.groupBy(F.xxhash64(*STATION).alias("group"))
+    return stations.agg((F.sum("count") * _ROW_WEIGHT).alias("count"))
+
+
+def _scored_hours(chosen: DataFrame) -> DataFrame:
     date = date_of_hour(F.col("epoch_hour"))
     return (
-        hourly_values(observations.join(months, _MONTH, "left_semi"), *WEATHER)
+        hourly_values(chosen, *WEATHER, also_by=("score",))
         .where(F.col("temperature").isNotNull())
-        .withColumns({"year": F.year(date), "month": F.month(date)})
-        .join(months, _MONTH)
         .select(
             *STATION,
-            "month",
+            F.month(date).alias("month"),
             F.dayofmonth(date).alias("day"),
             F.pmod("epoch_hour", F.lit(24)).alias("hour"),
-            F.col("year").alias("source_year"),
-            "score",
+            F.year(date).alias("source_year"),
+            F.col("score").cast("double"),
             *WEATHER,
         )
     )

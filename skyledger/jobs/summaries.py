@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import climate, history, sketches, typical_year, yearly
-from skyledger.operators.skew import gathered, splittable
+from skyledger.operators.skew import splittable
 from skyledger.schema import STATION, STATION_YEAR, STORE_ORDER, YEAR_USAF
 from skyledger.session import short_scans
 from skyledger.sources import catalog
@@ -54,7 +54,8 @@ def publish_daily_summaries(observations: DataFrame, folder: str) -> DataFrame:
 
 def publish_reading_history(observations: DataFrame, folder: str) -> DataFrame:
     """Write all versions of all readings as Parquet partitioned by ``year``, and return them."""
-    ordinary, crowded = map(history.reading_versions, gathered(observations, STATION_YEAR))
+    parts = history.gathered_readings(observations, STATION_YEAR)
+    ordinary, crowded = map(history.reading_versions, parts)
     versions = ordinary.union(crowded.hint("rebalance", *YEAR_USAF))
     with short_scans(observations.sparkSession):
         saved = _published(versions, folder, "year", [*STORE_ORDER[1:], "version"])

@@ -1,11 +1,41 @@
 """How a table came to be: the versions of its readings, and the deliveries that brought them."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import epoch_hour_of
+from skyledger.operators.skew import gathered
 from skyledger.schema import MEASURES, STATION_HOUR
 
+_SEPARATOR = "|"
+
+
+def gathered_readings(observations: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Like ``gathered``, but the measures travel as one line, which is cut after the shuffle.
+
+    A text column takes at least 16 bytes in a shuffled row, and a measure has few characters.
+    Where a measure is null or holds the separator, the row's measures travel apart.
+    """
+    texts = [name for name, kind in observations.dtypes if name in MEASURES and kind == "string"]
+    joinable = reduce(and_, (~F.col(name).contains(_SEPARATOR) for name in texts), F.lit(True))
+    lines = (
+        observations.withColumn("line", F.when(joinable, F.concat_ws(_SEPARATOR, *texts)))
+        .withColumn("apart", F.when(F.col("line").isNull(), F.struct(*texts)))
+        .drop(*texts)
+    )
+
+    def field(number: int) -> Column:
+        return F.substring_index(F.substring_index("line", _SEPARATOR, number), _SEPARATOR, -1)
+
+    measures = {name: F.coalesce(field(n), f"apart.{name}") for n, name in enumerate(texts, 1)}
+    ordinary, crowded = (
+        part.withColumns(measures).select(*observations.columns) for part in gathered(lines, keys)
+    )
+    return ordinary, crowded
+
 
 def reading_versions(observations: DataFrame) -> DataFrame:
     """Every version of each station's hour, current from ``valid_from`` until before ``valid_to``.
